@@ -28,7 +28,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their `file_name` and a `line_no` that runs through the files in name order."""
     placed = read_lines(spark, path).select(
         "line",
-        "_metadata.file_name",
+        source_file_name().alias("file_name"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
@@ -37,6 +37,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_no", "file_name", "line")
 
 
+def source_file_name() -> Column:
+    """The name of the file that a line was read from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when a file at `path` is added, removed or rewritten."""
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)

@@ -39,3 +39,9 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(request):
+    """One of the folders above, named by an indirect parameter."""
+    return request.getfixturevalue(request.param)

@@ -80,3 +80,9 @@ def with_baseline(train: pd.DataFrame, rows: pd.DataFrame, penalty: float = 4.75
 
 def rmse(rows: pd.DataFrame, pred: str) -> float:
     return float(np.sqrt(((rows.rating - rows[pred]) ** 2).mean(skipna=False)))
+
+
+def write_lines(path, lines) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
