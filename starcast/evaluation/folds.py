@@ -17,7 +17,7 @@ from starcast.functions.ratings import rated, rated_on
 from starcast.models.baseline import DEFAULT_PENALTY, column_for
 from starcast.operators.joins import lookup
 from starcast.operators.reshape import record
-from starcast.sources.scratch import materialise, materialise_all
+from starcast.sources.scratch import materialise_all
 
 
 def cross_validate(
@@ -77,15 +77,9 @@ def _score_parts(
     every_part = F.explode(F.lit(sorted({*occupied, *always})).cast("array<int>"))
     contributions = movie_parts.withColumn("predicted", every_part).where(is_training)
     n, total = F.sum("n"), F.sum("sum")
-    fits = contributions.groupBy("predicted").agg(n.alias("n_train"), (total / n).alias("mu"))
-
-    # Each movie's predicted level, mu plus its effect, in each fit.
-    mu = F.max("mu")
-    excess = total - n * mu
-    levels = materialise(
-        contributions.join(F.broadcast(fits), "predicted")
-        .groupBy("movie_id", "predicted")
-        .agg(*((mu + shrunk_mean(excess, n, p)).alias(column_for("level", p)) for p in grid))
+    fits, movie_fits = materialise_all(
+        contributions.groupBy("predicted").agg(n.alias("n_train"), (total / n).alias("mu")),
+        contributions.groupBy("movie_id", "predicted").agg(n.alias("n"), total.alias("sum")),
     )
 
     # A user's effect matters only in the fits that predict some rating of theirs.
@@ -94,9 +88,10 @@ def _score_parts(
         .withColumn("predicted", F.explode("parts"))
         .where(is_test | is_training)
     )
-    is_scored = is_test & F.isnotnull(column_for("level", grid[0]))
+    is_scored = is_test & F.isnotnull("n")
     per_user = (
-        lookup(roles, levels, ["movie_id", "predicted"])
+        lookup(roles, movie_fits, ["movie_id", "predicted"])
+        .join(F.broadcast(fits), "predicted", "left")
         .groupBy("user_id", "predicted")
         .agg(
             F.count_if(is_test).alias("n_test"),
@@ -131,7 +126,10 @@ def _squared_error(is_training: Column, is_scored: Column, penalty: float) -> Co
     Squared distances from the effect are the scatter around the test mean plus the gap between
     that mean and the effect. So no user table has to be joined back to the test rows.
     """
-    deviation = F.col("rating") - F.col(column_for("level", penalty))
+    mu, movie_n = F.col("mu"), F.col("n")
+    deviation = F.col("rating") - mu - shrunk_mean(F.col("sum") - movie_n * mu, movie_n, penalty)
     b_u = F.try_divide(F.sum(F.when(is_training, deviation)), F.count_if(is_training) + penalty)
     tested, n = F.when(is_scored, deviation), F.count_if(is_scored)
-    return n * (F.var_pop(tested) + (F.avg(tested) - b_u) ** 2)
+    mean = F.try_divide(F.sum(tested), n)
+    scatter = F.greatest(F.sum(tested * tested) - n * mean * mean, F.lit(0.0))
+    return scatter + n * (mean - b_u) * (mean - b_u)

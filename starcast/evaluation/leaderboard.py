@@ -13,7 +13,7 @@ from starcast.functions.numbers import root_mean_square
 from starcast.functions.ratings import rated
 from starcast.models.baseline import Baseline, fit_baseline
 from starcast.models.genre import add_genre_effects, genre_trait
-from starcast.models.rate import RateModel, add_rate_effect, age_trait
+from starcast.models.rate import RateModel, add_rate_effect, bucket_tally, bucket_trait
 from starcast.operators.reshape import ranked_summary_rows, record
 from starcast.session import concurrently
 
@@ -45,18 +45,18 @@ def rank_models(
     baseline_grid: Sequence[float] = BASELINE_GRID,
     rate_grid: Sequence[float] = THREE_EFFECT_GRID,
 ) -> Leaderboard:
-    """Fit the baseline, genre and rate models, each plain and shrunk, in four scans of `train`.
+    """Fit the baseline, genre and rate models, each plain and shrunk, in three scans of `train`.
 
     The shrunk genre model borrows the baseline's best penalty for its genre effects. Genre
     models skip movies without genres, which `n_scored` makes visible.
     """
-    traits = movies.select("movie_id", age_trait(), genre_trait())
-    baseline = fit_baseline(train, [0.0, *baseline_grid, *rate_grid], traits)
+    penalties, traits = [0.0, *baseline_grid, *rate_grid], [bucket_trait(), genre_trait()]
+    baseline = fit_baseline(train, penalties, movies, traits, [bucket_tally()])
     shrunk, rate, genre = concurrently(
         train.sparkSession,
         [
             lambda: tune(baseline, test, baseline_grid),
-            lambda: tune(add_rate_effect(baseline, train, [0.0, *rate_grid]), test, rate_grid),
+            lambda: tune(add_rate_effect(baseline, [0.0, *rate_grid]), test, rate_grid),
             lambda: add_genre_effects(baseline, train, [0.0, *baseline_grid]),
         ],
     )

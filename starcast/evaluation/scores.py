@@ -75,7 +75,8 @@ def refit_gain(
     )
     scored = rated(holdout)
     for name, baseline in zip(fits, baselines):
-        scored = baseline.attach(scored).select(*scored.columns, baseline.error(penalty).alias(name))
+        error = baseline.error(penalty).alias(name)
+        scored = baseline.attach(scored).select(*scored.columns, error)
     return summary_rows(
         scored,
         (

@@ -97,7 +97,8 @@ parted AS (SELECT *, CAST(year({RATED_ON}) AS INTEGER) AS part FROM train WHERE
 fits AS (SELECT DISTINCT part AS predicted FROM parted),
 {_part_scores("4.75", "part < predicted")}
 SELECT predicted AS year, n_train, n_scored, n_unscored, rmse
-FROM scores JOIN (SELECT predicted, count(*) AS n_train FROM training GROUP BY ALL) USING (predicted)
+FROM scores
+JOIN (SELECT predicted, count(*) AS n_train FROM training GROUP BY ALL) USING (predicted)
 """
 
 EFFECT_MAGNITUDES = f"WITH {rate_fit(THREE_EFFECT_GRID)}" + " UNION ALL ".join(
@@ -139,7 +140,8 @@ differences AS (
 SELECT model_a, model_b, count(difference) AS n, avg(difference) AS mean_diff,
        stddev_samp(difference) / sqrt(count(difference)) AS se,
        CASE WHEN abs(mean_diff) > 3 * se THEN if(mean_diff < 0, model_a, model_b) END AS better
-FROM (SELECT a.model AS model_a, b.model AS model_b FROM models a JOIN models b ON a.model < b.model)
+FROM (SELECT a.model AS model_a, b.model AS model_b
+      FROM models a JOIN models b ON a.model < b.model)
 LEFT JOIN differences USING (model_a, model_b) GROUP BY model_a, model_b
 """
 

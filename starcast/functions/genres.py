@@ -43,6 +43,11 @@ def modelled_genres() -> Column:
     return F.array_remove(listed_genres(), NO_GENRE)
 
 
+def genre_keys() -> Column:
+    """The modelled genres as 64-bit hashes, which are cheaper to shuffle than names."""
+    return F.transform(modelled_genres(), lambda genre: F.xxhash64(genre))
+
+
 def has_genre_string() -> Column:
     """True unless `genres` is the bare marker; null, and so filtered out, if it is null."""
     return F.col("genres") != NO_GENRE

@@ -12,6 +12,7 @@ AS_OF_YEAR = 2018
 LOWEST_BUCKET = 50
 BUCKET_STEP = 100
 HIGHEST_BUCKET = 1500
+BUCKETS = (LOWEST_BUCKET, *range(BUCKET_STEP, HIGHEST_BUCKET + 1, BUCKET_STEP))
 
 
 def release_year() -> Column:

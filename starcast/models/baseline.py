@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ class Baseline(AdditiveModel):
     movies: DataFrame
     users: DataFrame
 
-    @property
+    @cached_property
     def mu(self) -> Column:
         """The mean rating as a column."""
         return mean_column(self.mean)
@@ -91,45 +92,44 @@ class Baseline(AdditiveModel):
     def prediction(self, penalty: float) -> Column:
         return self.mu + movie_effect(penalty) + user_effect(penalty)
 
-    def residual_totals(self, ratings: DataFrame, by: str, penalties: Iterable[float]) -> DataFrame:
-        """Per value of the movie trait `by`: `n` ratings, and their summed error per penalty."""
-        sums = [F.sum(self.error(p)).alias(column_for("residual", p)) for p in penalties]
-        return self.attach(rated(ratings)).groupBy(by).agg(F.count("*").alias("n"), *sums)
-
 
 def fit_baseline(
     ratings: DataFrame,
     penalties: Iterable[float] = (DEFAULT_PENALTY,),
-    traits: DataFrame | None = None,
+    movies: DataFrame | None = None,
+    traits: Sequence[Column] = (),
+    tallies: Sequence[Column] = (),
 ) -> Baseline:
     """Fit on the finite ratings, repeats included.
 
-    `traits`, with at most one row per `movie_id`, adds columns to the movie table. Later
-    effects that depend on them then need no join of their own.
+    Later effects can have the same scans prepare what they need. `traits` are columns over a
+    movie's totals and its row in the catalogue `movies`, and are added to the movie table.
+    `tallies` are aggregates over a user's ratings and their traits, added to the user table.
     """
     totals = movie_totals(ratings)
-    if traits is not None:
-        totals = totals.join(traits, "movie_id", "left")
-    return fit_from_totals(ratings, totals, penalties)
+    if traits:
+        totals = totals.join(movies, "movie_id", "left").select(*totals.columns, *traits)
+    return fit_from_totals(ratings, totals, penalties, tallies)
 
 
-def fit_from_totals(ratings: DataFrame, totals: DataFrame, penalties: Iterable[float]) -> Baseline:
+def fit_from_totals(
+    ratings: DataFrame,
+    totals: DataFrame,
+    penalties: Iterable[float],
+    tallies: Sequence[Column] = (),
+) -> Baseline:
     """Fit in one scan of `ratings`, given their `movie_totals`."""
     penalties = tuple(dict.fromkeys(map(float, penalties)))
     movies, mean = fit_movie_effects(totals, penalties)
     n, centred = F.count("*"), F.col("rating") - mean_column(mean)
-    effects = movies.select("movie_id", *map(movie_effect, penalties))
+    effects = [
+        shrunk_mean(F.sum(centred - movie_effect(p)), n, p).alias(column_for("b_u", p))
+        for p in penalties
+    ]
     users = (
-        lookup(rated(ratings), effects, "movie_id")
+        lookup(rated(ratings), movies, "movie_id")
         .groupBy("user_id")
-        .agg(
-            n.alias("user_n"),
-            F.sum("rating").alias("user_total"),
-            *(
-                shrunk_mean(F.sum(centred - movie_effect(p)), n, p).alias(column_for("b_u", p))
-                for p in penalties
-            ),
-        )
+        .agg(n.alias("user_n"), F.sum("rating").alias("user_total"), *effects, *tallies)
     )
     return Baseline(mean, penalties, movies, materialise(users))
 

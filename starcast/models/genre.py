@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.genres import STANDARD_GENRES, has_genre_string, modelled_genres
 from starcast.functions.numbers import shrunk_mean
+from starcast.functions.ratings import rated
 from starcast.models.baseline import (
     DEFAULT_PENALTY,
     AdditiveModel,
@@ -39,7 +40,7 @@ def genre_offset(penalty: float) -> Column:
 
 
 def genre_trait() -> Column:
-    """What a baseline must carry from the catalogue for `add_genre_effects`.
+    """The movie trait that `add_genre_effects` needs.
 
     It is null for the movies that the genre model does not score: those that are unlisted, or
     whose genres are null or just the no-genre marker.
@@ -111,8 +112,8 @@ def fit_genre_model(
 ) -> GenreModel:
     """Fit movie, user and genre effects in turn."""
     penalties = tuple(penalties)
-    traits = movies.select("movie_id", genre_trait())
-    baseline = fit_baseline(ratings, penalties if shrink_baseline else [0.0], traits)
+    beneath = penalties if shrink_baseline else [0.0]
+    baseline = fit_baseline(ratings, beneath, movies, [genre_trait()])
     return add_genre_effects(baseline, ratings, penalties, shrink_baseline)
 
 
@@ -124,9 +125,12 @@ def add_genre_effects(
 ) -> GenreModel:
     """Fit genre effects on top of a baseline that has `genre_trait`."""
     beneath = {float(p): float(p) if shrink_baseline else 0.0 for p in penalties}
-    totals = baseline.residual_totals(ratings, "movie_genres", sorted(set(beneath.values())))
+    sums = [F.sum(baseline.error(p)).alias(column_for("residual", p)) for p in {*beneath.values()}]
     combinations = materialise(
-        totals.withColumnRenamed("movie_genres", "genres").dropna(subset="genres")
+        baseline.attach(rated(ratings))
+        .groupBy(F.col("movie_genres").alias("genres"))
+        .agg(F.count("*").alias("n"), *sums)
+        .dropna(subset="genres")
     )
     n = F.sum("n")
     genres = (

@@ -137,8 +137,7 @@ def predict_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_genre_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict like `predict_genre`, with genre effects shrunk by the baseline's best penalty."""
     tables = Tables(spark, data_dir)
-    traits = tables.movies.select("movie_id", genre_trait())
-    baseline = fit_baseline(tables.ratings, [0.0, *BASELINE_GRID], traits)
+    baseline = fit_baseline(tables.ratings, [0.0, *BASELINE_GRID], tables.movies, [genre_trait()])
     penalty = tune(baseline, tables.probe, BASELINE_GRID).penalty
     rows = with_genres_listed(tables.probe, tables.movies).withColumn("lam", F.lit(penalty))
     return add_genre_effects(baseline, tables.ratings, [penalty]).predict(rows, penalty)

@@ -3,28 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import shrunk_mean
-from starcast.functions.popularity import AS_OF_YEAR, rate_bucket, release_year
-from starcast.models.baseline import AdditiveModel, Baseline, column_for, fit_baseline
+from starcast.functions.popularity import AS_OF_YEAR, BUCKETS, rate_bucket, release_year
+from starcast.models.baseline import (
+    AdditiveModel,
+    Baseline,
+    column_for,
+    fit_baseline,
+    movie_effect,
+    user_effect,
+)
+from starcast.operators.reshape import add_up
 from starcast.sources.scratch import materialise
 
 # The penalty that jobs use for this model when they do not tune one.
 DEFAULT_RATE_PENALTY = 4.0
 
+_BUCKET_LABELS = ("NULL", *map(str, BUCKETS))
+
 
 def rate_effect(penalty: float) -> Column:
     """The bucket effect, on rows that a rate model was attached to."""
     return F.col(column_for("b_y", penalty))
 
 
-def age_trait(as_of_year: int = AS_OF_YEAR) -> Column:
-    """What a baseline must carry from the catalogue for `add_rate_effect`."""
-    return (as_of_year - release_year()).alias("movie_age")
+def bucket_trait(as_of_year: int = AS_OF_YEAR) -> Column:
+    """The movie trait that `add_rate_effect` needs."""
+    return rate_bucket(F.col("movie_n"), as_of_year - release_year()).alias("bucket")
+
+
+def bucket_tally() -> Column:
+    """The user tally that `add_rate_effect` needs: their number of ratings in each bucket."""
+    counts = ", ".join(f"count_if(bucket <=> {label})" for label in _BUCKET_LABELS)
+    return F.expr(f"array({counts}) AS bucket_counts")
 
 
 @dataclass(frozen=True)
@@ -63,23 +79,36 @@ def fit_rate_model(
     as_of_year: int = AS_OF_YEAR,
 ) -> RateModel:
     """Fit movie, user and bucket effects in turn, all three shrunk by the same penalty."""
-    baseline = fit_baseline(ratings, penalties, movies.select("movie_id", age_trait(as_of_year)))
-    return add_rate_effect(baseline, ratings, baseline.penalties)
+    bucket = bucket_trait(as_of_year)
+    baseline = fit_baseline(ratings, penalties, movies, [bucket], [bucket_tally()])
+    return add_rate_effect(baseline, baseline.penalties)
 
 
-def add_rate_effect(
-    baseline: Baseline, ratings: DataFrame, penalties: Iterable[float]
-) -> RateModel:
-    """Fit bucket effects on top of a baseline that has `age_trait` and these penalties."""
-    penalties = tuple(dict.fromkeys(map(float, penalties)))
-    bucket = rate_bucket(F.col("movie_n"), F.col("movie_age"))
-    baseline = replace(baseline, movies=baseline.movies.withColumn("bucket", bucket))
-    buckets = baseline.residual_totals(ratings, "bucket", penalties).select(
+def add_rate_effect(baseline: Baseline, penalties: Iterable[float]) -> RateModel:
+    """Fit bucket effects on a baseline with these penalties, `bucket_trait` and `bucket_tally`.
+
+    The ratings are not read again. A bucket's summed residual is what shrinkage left of its
+    movies' totals, less each user's effect once for every rating they have in the bucket.
+    """
+    residuals = {float(p): column_for("residual", p) for p in penalties}
+    n = F.col("n_bucket")
+    left_by_movies = baseline.movies.select(
+        "bucket",
+        F.lit(0).alias("n_bucket"),
+        *((p * movie_effect(p)).alias(name) for p, name in residuals.items()),
+    )
+    taken_by_users = (
+        baseline.users.select("*", F.posexplode("bucket_counts").alias("index", "n_bucket"))
+        .where(n > 0)
+        .select(
+            F.expr(f"array({', '.join(_BUCKET_LABELS)})[index] AS bucket"),
+            n,
+            *((-n * user_effect(p)).alias(name) for p, name in residuals.items()),
+        )
+    )
+    buckets = add_up(left_by_movies, taken_by_users, ["bucket"]).select(
         F.col("bucket").alias("rate_bucket"),
-        F.col("n").alias("n_bucket"),
-        *(
-            shrunk_mean(F.col(column_for("residual", p)), F.col("n"), p).alias(column_for("b_y", p))
-            for p in penalties
-        ),
+        n,
+        *(shrunk_mean(F.col(r), n, p).alias(column_for("b_y", p)) for p, r in residuals.items()),
     )
-    return RateModel(baseline, penalties, materialise(buckets))
+    return RateModel(baseline, tuple(residuals), materialise(buckets))

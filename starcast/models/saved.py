@@ -35,9 +35,8 @@ class SavedModel:
         """Pick one of the penalties that `model` was fitted for."""
         rates = None
         if isinstance(model, RateModel):
-            rates = model.movies.select(
-                "movie_id", "bucket", F.col("n_bucket").alias("n"), rate_effect(penalty).alias("b_y")
-            )
+            b_y = rate_effect(penalty).alias("b_y")
+            rates = model.movies.select("movie_id", "bucket", F.col("n_bucket").alias("n"), b_y)
             model = model.baseline
         movies = model.movies.select(
             "movie_id", F.col("movie_n").alias("n"), movie_effect(penalty).alias("b_i")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -15,8 +16,8 @@ def values(column: ArrowColumn) -> np.ndarray:
 
 
 def lengths(lists: ArrowColumn) -> np.ndarray:
-    """The length of each list."""
-    return values(pc.list_value_length(lists)).astype(np.int64)
+    """The length of each list; 0 for a null one."""
+    return values(pc.list_value_length(lists).fill_null(0)).astype(np.int64)
 
 
 def elements(lists: ArrowColumn, field: str | None = None) -> np.ndarray:
@@ -30,6 +31,22 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    """For lists of these sizes laid end to end, where each starts, and then where all end."""
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`range(start, start + size)` for each start and size, end to end."""
+    shifts = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    return np.arange(len(shifts)) + shifts
+
+
+def encode(ids: ArrowColumn | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number ids from 0 in order of first appearance: each id's code, and each code's id."""
+    return pd.factorize(np.asarray(ids))
+
+
 def matrix(lists: ArrowColumn, width: int) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     return elements(lists).reshape(-1, width)
@@ -37,10 +54,4 @@ def matrix(lists: ArrowColumn, width: int) -> np.ndarray:
 
 def to_lists(rows: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(offsets, rows.ravel())
-
-
-def sum_rows(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the matrix rows in each group, for groups numbered from 0."""
-    return np.column_stack([np.bincount(groups, column) for column in rows.T])
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

@@ -13,6 +13,9 @@ from starcast.sources.scratch import materialise
 # The share of rows that is inspected to find hot keys. It affects balance, never the result.
 HOT_KEY_SAMPLE = 0.01
 
+# Up to this many stored bytes per task, a shuffled table is hashed, which spares sorting the rows.
+HASHED_BYTES_PER_TASK = 16 * 2**20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
@@ -20,8 +23,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The size is that of the files behind the table, so pass a stored or materialised table or
     a projection of one. Spark overstates the size of a pending join, which is then shuffled.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -66,7 +68,13 @@ def _lookup(
     # The partition id spreads even identical rows, and a retried task gets the same one.
     spread = sliced(rows, F.spark_partition_id() % slices)
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
+    bytes_per_task = _size_in_bytes(table) // shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if bytes_per_task <= HASHED_BYTES_PER_TASK else "merge"
+    return spread.join(copied.hint(strategy), [*keys, "_slice"], how).drop("_slice")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:

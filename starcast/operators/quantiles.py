@@ -1,8 +1,8 @@
-"""Exact quartiles and box plots. Spark's `percentile` would hold a whole group in memory."""
+"""Exact quantiles and box plots. Spark's `percentile` would hold a whole group in memory."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +18,26 @@ WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
 
 
-def quartiles(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """`q1`, `median` and `q3` of the non-null values of each group, linearly interpolated.
+def quantiles(
+    frame: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """A named column per probability, for each group's non-null values, linearly interpolated.
 
     Equal values are counted first, which leaves a handful of rows for a rating scale. If the
-    counts are too large for one task, the quartiles are picked out of a distributed sort.
+    counts are too large for one task, the quantiles are picked out of a distributed sort.
     """
     values = frame.select(*by, F.col(value).alias("value")).dropna(subset="value")
     counts = materialise(values.groupBy(*by, "value").count())
     if not fits_broadcast(counts):
-        return _quartiles_by_position(counts, by)
+        return _quantiles_by_position(counts, probabilities, by)
     return counts.groupBy(*by).agg(
-        *(F.percentile("value", p, F.col("count")).alias(name) for name, p in QUARTILES.items())
+        *(F.percentile("value", p, F.col("count")).alias(name) for name, p in probabilities.items())
     )
 
 
-def _quartiles_by_position(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _quantiles_by_position(
+    counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
     # A struct equals itself even when its fields are null, so the null group joins as well.
     grouped = counts.withColumn("group", F.struct(F.lit(0).alias("_all"), *by))
     placed = materialise(running_total(grouped, [*by, "value"], F.col("count"), "end"))
@@ -52,14 +56,14 @@ def _quartiles_by_position(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         lookup(placed, materialise(spans), "group")
         .groupBy(*by)
-        .agg(*(quantile(p).alias(name) for name, p in QUARTILES.items()))
+        .agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
     )
 
 
 def box_statistics(frame: DataFrame, value: str, by: str) -> DataFrame:
     """Per group, the null one included: `n`, quartiles, whisker ends and `n_outliers`."""
     group = F.struct(by).alias("group")
-    boxes = materialise(quartiles(frame, value, [by]).select(group, *QUARTILES))
+    boxes = materialise(quantiles(frame, value, QUARTILES, [by]).select(group, *QUARTILES))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     return (

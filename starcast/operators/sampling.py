@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.quantiles import quartiles
+from starcast.operators.quantiles import QUARTILES, quantiles
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialise_with
 
@@ -32,27 +32,35 @@ def identify_rows(frame: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Dat
     put all copies of a row into one task.
     """
     columns, copies = frame.columns, F.col("_copies")
-    counted, seen = materialise_with(
-        frame.groupBy(columns).agg(F.count("*").alias("_copies")), most=F.max(copies)
-    )
-    runs = counted.where(copies <= copies_per_run).withColumn("_first", F.lit(1).cast("long"))
-    if (seen["most"] or 0) > copies_per_run:
-        firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_run)))
-        long_runs = counted.where(copies > copies_per_run).withColumn("_first", firsts)
-        tasks = shuffle_partitions(frame.sparkSession)
-        runs = runs.unionByName(long_runs.repartition(tasks, *columns, "_first"))
 
-    last = F.least(copies, F.col("_first") + (copies_per_run - 1))
-    numbered = runs.withColumn("_copy", F.explode(F.sequence("_first", last)))
-    # The hash skips nulls, so their places are hashed as well.
-    row_id = F.xxhash64(*columns, *map(F.isnull, columns), "_copy")
-    return numbered.select(*columns, row_id.alias("row_id"))
+    def numbered(runs: DataFrame, first: Column) -> DataFrame:
+        last = F.least(copies, first + (copies_per_run - 1))
+        rebuilt = runs.withColumn("_copy", F.explode(F.sequence(first.cast("long"), last)))
+        # The hash skips nulls, so their places are hashed as well.
+        return rebuilt.withColumn("row_id", F.xxhash64(*columns, *map(F.isnull, columns), "_copy"))
+
+    counted = frame.groupBy(columns).agg(F.count("*").alias("_copies"))
+    has_more = (copies > copies_per_run) & (F.col("_copy") == 1)
+    first_runs, seen = materialise_with(
+        numbered(counted, F.lit(1)).withColumn("_copies", F.when(has_more, copies)).drop("_copy"),
+        unfinished=F.count(copies),
+    )
+    identified = first_runs.select(*columns, "row_id")
+    if not seen["unfinished"]:
+        return identified
+
+    firsts = F.sequence(F.lit(copies_per_run + 1), copies, F.lit(copies_per_run))
+    later_runs = (
+        first_runs.dropna(subset="_copies")
+        .withColumn("_first", F.explode(firsts))
+        .repartition(shuffle_partitions(frame.sparkSession), "row_id", "_first")
+    )
+    return identified.union(numbered(later_runs, F.col("_first")).select(identified.columns))
 
 
 def quartile_stratum(frame: DataFrame, target: str) -> Column:
     """The number of distinct quartiles of `target`, above its minimum, that a row exceeds."""
-    minimum = frame.agg(F.min(target)).scalar()
-    *cuts, lowest = quartiles(frame, target).select("*", minimum).first()
+    lowest, *cuts = quantiles(frame, target, {"lowest": 0.0, **QUARTILES}).first()
     exceeded = [(F.col(target) > cut).cast("int") for cut in set(cuts) if cut != lowest]
     return sum(exceeded, F.lit(0))
 
@@ -76,15 +84,14 @@ def _last_drawn_tickets(tickets: DataFrame, share: Fraction) -> dict[int, int]:
     """Radix selection: each pass narrows a stratum to the bin in which its quota runs out."""
     last_drawn: dict[int, int] = {}
     quotas: dict[int, int] = {}
-    shift = TICKET_BITS
+    shift = TICKET_BITS - HISTOGRAM_BITS
     while True:
-        shift = max(shift - HISTOGRAM_BITS, 0)
         prefix = F.shiftright("ticket", shift)
         histograms = defaultdict(list)
         for stratum, bin_number, n in tickets.groupBy("stratum", prefix).count().collect():
             histograms[stratum].append((bin_number, n))
 
-        open_bins = {}
+        open_bins, fullest = {}, 0
         for stratum, bins in histograms.items():
             quota = quotas.get(stratum, math.ceil(share * sum(n for _, n in bins)))
             for bin_number, n in sorted(bins):
@@ -92,12 +99,15 @@ def _last_drawn_tickets(tickets: DataFrame, share: Fraction) -> dict[int, int]:
                     break
                 if quota < n and shift:
                     open_bins[stratum], quotas[stratum] = bin_number, quota
+                    fullest = max(fullest, n)
                     break
                 quota -= n
                 last_drawn[stratum] = ((bin_number + 1) << shift) - 1
         if not open_bins:
             return last_drawn
         tickets = tickets.where(prefix == _by_stratum(open_bins))
+        # Once fewer tickets are left than a histogram has bins, each can have a bin of its own.
+        shift = max(shift - HISTOGRAM_BITS, 0) if fullest > 2**HISTOGRAM_BITS else 0
 
 
 def _by_stratum(values: dict[int, int]) -> Column:

@@ -70,7 +70,8 @@ def _read_on(
     )
     needed = top_per_group(pages, "user_id", ["page"], count).drop("rank")
     listed = F.sum(free).over(Window.partitionBy("user_id").orderBy("page")) - free
-    return lookup(_free_places(needed.withColumn("listed", listed), count), placed, "place", "inner")
+    picks = _free_places(needed.withColumn("listed", listed), count)
+    return lookup(picks, placed, "place", "inner")
 
 
 def _masks(places: DataFrame) -> DataFrame:

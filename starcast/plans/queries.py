@@ -63,7 +63,7 @@ def return_cold_rows(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into the table of latest ratings, which a first run fills from the history."""
+    """Upsert the feed into the latest ratings, which a first run fills from the history."""
     tables, store = Tables(spark, data_dir), open_output(spark, output)
     if "latest_ratings" not in store.tables:
         store = merges.store_history(store, tables.ratings)

@@ -61,7 +61,8 @@ def run_study(
     def profile() -> dict[str, DataFrame]:
         splits = run.read("splits")
         development = splits.where(F.col("split") != "validation")
-        return {**profile_tables(development, run.read("movies")), "split_sizes": count_splits(splits)}
+        profiles = profile_tables(development, run.read("movies"))
+        return {**profiles, "split_sizes": count_splits(splits)}
 
     def model() -> dict[str, DataFrame]:
         board = rank_models(

@@ -53,7 +53,7 @@ def combinations_per_genre(summary: DataFrame) -> DataFrame:
 
 
 def vocabulary(summary: DataFrame) -> DataFrame:
-    """The single genres in code point order: `position`, and `model_position` without the marker."""
+    """The genres in code point order: `position`, and `model_position` without the marker."""
     genre, position = F.col("genre"), F.col("position")
     numbered = number_rows(combinations_per_genre(summary), ["genre"], "position")
     markers = numbered.agg(F.count_if(genre == NO_GENRE)).scalar()

@@ -99,7 +99,9 @@ RATINGS_PER_YEAR = f"WITH {INPUTS}, {MOVIE_RATES} SELECT * FROM movie_rates"
 
 RATE_TREND = f"""
 WITH {INPUTS}, {MOVIE_RATES},
-points AS (SELECT CAST(yrate AS DOUBLE) AS x, mean_rating AS y FROM movie_rates WHERE x IS NOT NULL),
+points AS (
+    SELECT CAST(yrate AS DOUBLE) AS x, mean_rating AS y FROM movie_rates WHERE x IS NOT NULL
+),
 grid AS (
     SELECT CAST(range AS INTEGER) AS point_no, low + (high - low) * range / 79 AS yrate
     FROM range(80), (SELECT min(x) AS low, max(x) AS high FROM points)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.genres import modelled_genres
+from starcast.functions.genres import genre_keys
 from starcast.functions.ratings import rated
 from starcast.operators.joins import lookup
 from starcast.operators.nearest import SearchSettings, nearest_neighbours
@@ -22,12 +22,14 @@ def nearest_in_taste(
     A user is the vector of their mean rating per genre, 0 where they rated none, and distance
     is Euclidean. Users who rated no genre at all are left out. The search is approximate.
     """
-    dims = F.transform(modelled_genres(), lambda genre: F.xxhash64(genre))
+    catalogue = movies.select("movie_id", genre_keys().alias("dims"))
     profiles = (
-        lookup(rated(ratings), movies.select("movie_id", dims.alias("dims")), "movie_id", "inner")
+        lookup(rated(ratings), catalogue, "movie_id", "inner")
         .select(F.col("user_id").alias("id"), F.explode("dims").alias("dim"), "rating")
         .groupBy("id", "dim")
         .agg(F.avg("rating").alias("value"))
+        # Lists gain nothing from being combined before the shuffle, so shuffle the plain rows.
+        .repartition("id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("dim", "value"))).alias("vector"))
     )

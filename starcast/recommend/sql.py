@@ -20,12 +20,15 @@ def _top_ten_unseen(users: str, seen: str, order: str) -> str:
 BEST_UNSEEN_MOVIES = f"""
 WITH {baseline_fit()}
 SELECT user_id, rank, movie_id, mu + b_i + b_u AS pred
-FROM {_top_ten_unseen("user_fit", "ratings", "round(b_i, 9)")} JOIN user_fit USING (user_id), overall
+FROM {_top_ten_unseen("user_fit", "ratings", "round(b_i, 9)")}
+JOIN user_fit USING (user_id), overall
 """
 
 LIST_QUALITY = f"""
 WITH {baseline_fit()},
-liked AS (SELECT DISTINCT user_id, movie_id FROM test SEMI JOIN train USING (user_id) WHERE rating >= 4)
+liked AS (
+    SELECT DISTINCT user_id, movie_id FROM test SEMI JOIN train USING (user_id) WHERE rating >= 4
+)
 """ + " UNION ALL ".join(
     f"""
     SELECT '{method}' AS method, count(*) AS n_users,

@@ -17,6 +17,8 @@ SEPARATOR = "::"
 # Field formats. Spaces around a number are ignored, and 18 digits always fit a BIGINT.
 INTEGER = " *[0-9]{1,18} *"
 DECIMAL = r" *-?[0-9]+(?:\.[0-9]+)? *"
+ANY_FIELD = "[^:]*+(?::(?!:)[^:]*+)*+"
+RATING_LINE = rf"\A{SEPARATOR.join([INTEGER, INTEGER, ANY_FIELD, ANY_FIELD])}\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,21 +54,22 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed rating columns, `n_fields` and `accepted` to each `line`.
 
     A line is accepted if it has four fields and both ids are readable. An unreadable rating or
-    time only becomes null: the line still says who saw what.
+    time only becomes null: the line still says who saw what. The typed columns of other lines
+    mean nothing.
     """
+    # Exploding a one-element array keeps Spark from splitting the line again in every filter.
+    split = lines.withColumn("_fields", F.explode(F.array(F.split("line", SEPARATOR))))
     fields = F.col("_fields")
-    typed = lines.withColumn("_fields", F.split("line", SEPARATOR)).withColumns(
+    return split.withColumns(
         {
-            "user_id": _number(F.get(fields, 0), INTEGER, "long"),
-            "movie_id": _number(F.get(fields, 1), INTEGER, "long"),
+            "user_id": F.get(fields, 0).try_cast("long"),
+            "movie_id": F.get(fields, 1).try_cast("long"),
             "rating": _number(F.get(fields, 2), DECIMAL, "double"),
             "rated_at": _number(F.get(fields, 3), INTEGER, "long"),
             "n_fields": F.size(fields),
+            "accepted": F.col("line").rlike(RATING_LINE),
         }
-    )
-    starts_with_ids = F.col("line").rlike(rf"\A{INTEGER}{SEPARATOR}{INTEGER}{SEPARATOR}")
-    accepted = starts_with_ids & (F.col("n_fields") == len(RATING_COLUMNS))
-    return typed.withColumn("accepted", accepted).drop("_fields")
+    ).drop("_fields")
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rows of `lines` that are not ratings, unchanged."""
-    return parse_rating_lines(lines).where(~F.col("accepted")).select(lines.columns)
+    return lines.where(~F.col("line").rlike(RATING_LINE))
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

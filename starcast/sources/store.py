@@ -22,10 +22,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starcast.session import concurrently
+from starcast.session import concurrently, overridden
 from starcast.sources import files
 from starcast.sources.scratch import scratch_path
 
+# With a file open per folder, a task need not sort its rows by folder first.
+FEW_FOLDER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -79,7 +82,8 @@ class Store:
             tables[name] = {"schema": frame.schema.jsonValue(), "folders": [*earlier, folder]}
             column = (partition_by or {}).get(name)
             writes.append(partial(frame.write.parquet, f"{self.root}/{folder}", partitionBy=column))
-        concurrently(self.spark, writes)
+        with overridden(self.spark, FEW_FOLDER_SETTINGS if partition_by else {}):
+            concurrently(self.spark, writes)
 
         commit = {"tables": tables, "properties": {**self.properties, **(properties or {})}}
         files.create_once(self.spark, _commit_path(self.root, version), json.dumps(commit))

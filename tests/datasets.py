@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _ID, _TEXT, _INSTANT = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
-_RATING = {"user_id": _ID, "movie_id": _ID, "rating": pa.float64(), "rated_at": _ID}
+_PAIR = {"user_id": _ID, "movie_id": _ID}
+_RATING = {**_PAIR, "rating": pa.float64(), "rated_at": _ID}
 SCHEMAS = {
     "ratings": _RATING,
     "probe_ratings": _RATING,
@@ -17,7 +18,7 @@ SCHEMAS = {
     "rating_lines": {"line_no": _ID, "file_name": _TEXT, "line": _TEXT},
     "movie_lines": {"line_no": _ID, "line": _TEXT},
     "rating_feed": {**_RATING, "received_at": _INSTANT},
-    "score_requests": {"request_id": _ID, "user_id": _ID, "movie_id": _ID, "requested_at": _INSTANT},
+    "score_requests": {"request_id": _ID, **_PAIR, "requested_at": _INSTANT},
 }
 
 LARGEST_ID = 2**63 - 1

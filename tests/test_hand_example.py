@@ -1,7 +1,6 @@
 """Eight made-up ratings whose effects were worked out with exact fractions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starcast.evaluation.scores import leak_check, score
 from starcast.evaluation.tuning import tune
@@ -40,7 +39,8 @@ def held_out(spark):
 
 @pytest.fixture(scope="module")
 def models(spark):
-    train, movies = spark.createDataFrame(TRAIN, SCHEMA), spark.createDataFrame(MOVIES, MOVIE_SCHEMA)
+    train = spark.createDataFrame(TRAIN, SCHEMA)
+    movies = spark.createDataFrame(MOVIES, MOVIE_SCHEMA)
     return {
         "baseline": fit_baseline(train, [0, 1]),
         "genre": fit_genre_model(train, movies, [0, 1]),

@@ -55,7 +55,8 @@ def test_titles_survive_loading(spark, tmp_path):
 def test_a_rating_meets_every_catalogue_line_of_its_movie(spark, tmp_path):
     ratings = write_lines(tmp_path / "ratings.dat", ["1::1::4::9", "1::2::3::9"])
     movies = write_lines(tmp_path / "movies.dat", ["1::A::War", "01::B", "x::C::Drama"])
-    assert rows_of(load_delivery(spark, ratings, movies, str(tmp_path / "out")).read("ratings")) == [
+    store = load_delivery(spark, ratings, movies, str(tmp_path / "out"))
+    assert rows_of(store.read("ratings")) == [
         (1, 1, 4.0, 9, "A", "War"),
         (1, 1, 4.0, 9, "B", ""),
         (1, 2, 3.0, 9, None, None),
@@ -162,7 +163,7 @@ def test_refreshing_in_batches_equals_a_full_refit(spark, odd_dir, tmp_path):
     assert training.refresh_baseline(store, tables.feed).version == store.version == 3
 
 
-def test_stopped_training_leaves_the_earlier_model(spark, odd_dir, sample_dir, tmp_path, monkeypatch):
+def test_stopped_training_keeps_the_old_model(spark, odd_dir, sample_dir, tmp_path, monkeypatch):
     before = rows_of(queries.train_final_model(spark, odd_dir, str(tmp_path)).drop("lam"))
     monkeypatch.setattr(files, "create_once", stop)
     with pytest.raises(Stopped):

@@ -29,7 +29,7 @@ from tests.support import (
 both_samples = pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
 
 # So small that baskets are chunked, and that some movies are split while others stay whole.
-TIGHT_LIMITS = WorkLimits(ratings_per_basket=7, products_per_movie=400, products_per_task=3000)
+TIGHT_LIMITS = WorkLimits(ratings_per_basket=7, products_per_movie=400, products_per_shard=3000)
 
 
 def known_pairs(data_dir):

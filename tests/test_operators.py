@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.operators.histogram import log_histogram
 from starcast.operators.joins import fits_broadcast, lookup
 from starcast.operators.nearest import SearchSettings, nearest_neighbours
-from starcast.operators.quantiles import quartiles
+from starcast.operators.quantiles import QUARTILES, quantiles
 from starcast.operators.ranking import running_total
 from starcast.operators.smoothing import local_linear_trend
 from starcast.operators.solver import conjugate_gradient
@@ -72,7 +72,7 @@ def test_running_total(spark):
 def test_quartiles_are_exact(spark, distributed, rows):
     frame = spark.createDataFrame([(g, x / 3) for g, x in rows] + [(1, None)], "g INT, x DOUBLE")
     with without_broadcasts(spark) if distributed else nullcontext():
-        found = {row[0]: row[1:] for row in quartiles(frame, "x", ["g"]).collect()}
+        found = {row[0]: row[1:] for row in quantiles(frame, "x", QUARTILES, ["g"]).collect()}
     assert found.keys() == {group for group, _ in rows}
     for group, values in found.items():
         members = [x / 3 for g, x in rows if g == group]

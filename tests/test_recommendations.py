@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starcast.operators.coratings import WorkLimits
 from starcast.recommend import queries
-from starcast.sources.tables import PAIR
+from starcast.recommend.implicit import co_viewing_lists
+from starcast.sources.tables import PAIR, Tables
 from tests.support import genre_indicators, read_rated, read_table
 
 
@@ -17,7 +19,8 @@ def viewing_matrix(data_dir):
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
-def test_implicit_lists_are_the_top_of_all_unseen_movies(spark, data_dir):
+@pytest.mark.parametrize("limits", [WorkLimits(), WorkLimits(7, 400, 3000)], ids=["whole", "split"])
+def test_implicit_lists_are_the_top_of_all_unseen_movies(spark, data_dir, limits):
     seen = viewing_matrix(data_dir)
     viewed = seen.to_numpy(float)
     together = viewed.T @ viewed
@@ -28,7 +31,7 @@ def test_implicit_lists_are_the_top_of_all_unseen_movies(spark, data_dir):
     scores = share + viewed @ lift / (1 + (viewed.sum(axis=1, keepdims=True) - 1) / 10)
     scores = pd.DataFrame(scores, seen.index, seen.columns).mask(seen)
 
-    lists = queries.implicit_recommendations(spark, data_dir).toPandas().sort_values("rank")
+    lists = co_viewing_lists(Tables(spark, data_dir).ratings, limits=limits).sort("rank").toPandas()
     for user, candidates in scores.iterrows():
         listed, best = lists[lists.user_id == user], candidates.dropna().nlargest(10)
         assert list(listed["rank"]) == list(range(1, len(best) + 1))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import rated
+from starcast.operators import sampling
 from starcast.operators.sampling import identify_rows, stratified_draw
 from starcast.plans import queries
 from starcast.plans.splits import (
@@ -79,6 +80,13 @@ def test_the_quota_is_exact(spark, fraction, expected):
     assert stratified_draw(rows, "y", fraction, seed=1).where("drawn").count() == expected
 
 
+def test_the_draw_does_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rows = identify_rows(spark.range(2000).withColumn("y", F.col("id") % 5 / 2))
+    expected = rows_of(stratified_draw(rows, "y", 0.3, seed=1))
+    monkeypatch.setattr(sampling, "HISTOGRAM_BITS", 2)
+    assert rows_of(stratified_draw(rows, "y", 0.3, seed=1)) == expected
+
+
 def test_two_draws_with_one_seed_are_independent(spark, sample_dir):
     ratings = Tables(spark, sample_dir).ratings
     rows = split_three_ways(ratings, Draw(0.1, 5), Draw(0.2, 5)).toPandas()

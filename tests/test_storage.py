@@ -62,7 +62,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_a_scratch_scope_frees_its_own_tables_only(spark):
     outside = materialise(spark.range(3))
     with scratch_scope(spark):
-        inside = [table.inputFiles()[0] for table in materialise_all(spark.range(4), spark.range(5))]
+        tables = materialise_all(spark.range(4), spark.range(5))
+        inside = [table.inputFiles()[0] for table in tables]
         assert all(files.exists(spark, file) for file in inside)
     assert not any(files.exists(spark, file) for file in inside)
     assert outside.count() == 3
