@@ -1,4 +1,4 @@
-"""Where the baseline errs: by support, by genre, by novelty, and in the tails."""
+"""Where the baseline errs: by support, by genre, by novelty, by prediction, and in the tails."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.genres import listed_genres
-from starcast.functions.numbers import root_mean_square
-from starcast.functions.ratings import rated
+from starcast.functions.numbers import ROUNDING_NOISE, root_mean_square
+from starcast.functions.ratings import RATING_SCALE, rated
 from starcast.models.baseline import DEFAULT_PENALTY, fit_baseline
 from starcast.models.saved import SavedModel
 from starcast.operators.reshape import record, summary_rows
@@ -85,6 +85,29 @@ def by_novelty(train: DataFrame, rows: DataFrame, penalty: float = DEFAULT_PENAL
     return statuses.select("status", "n", share.alias("share"), "rmse", "rmse_mean_only")
 
 
+def by_prediction(train: DataFrame, test: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Per half-star `band` of the prediction: what was predicted and what was really given.
+
+    A band is named after its lower edge. `rmse_clipped` is the error if predictions were kept
+    within the rating scale, which the models themselves do not do.
+    """
+    baseline = fit_baseline(train, [penalty])
+    rating, pred = F.col("rating"), F.col("pred")
+    clipped = F.greatest(F.lit(min(RATING_SCALE)), F.least(F.lit(max(RATING_SCALE)), pred))
+    return (
+        baseline.predict(rated(test), penalty)
+        .dropna(subset="pred")
+        .groupBy((F.floor(2 * (pred + ROUNDING_NOISE)) / 2).alias("band"))
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.avg(pred).alias("mean_pred"),
+            F.avg(rating).alias("mean_rating"),
+            root_mean_square(rating - pred).alias("rmse"),
+            root_mean_square(rating - clipped).alias("rmse_clipped"),
+        )
+    )
+
+
 def absolute_error_quantiles(
     train: DataFrame,
     test: DataFrame,

@@ -105,6 +105,12 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.by_novelty(tables.ratings, tables.holdout)
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that high and low predictions come true, and what clipping them would gain."""
+    tables = Tables(spark, data_dir)
+    return breakdowns.by_prediction(tables.ratings, tables.probe)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tails of the baseline's absolute test errors."""
     tables = Tables(spark, data_dir)

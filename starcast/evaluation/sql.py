@@ -175,3 +175,11 @@ SELECT replace({STATUS}, 'scored', 'known') AS status, count(*) AS n,
        sqrt(avg(pow(rating - mu, 2))) AS rmse_mean_only
 FROM {with_baseline("holdout")} GROUP BY status
 """
+
+PREDICTION_CALIBRATION = f"""
+WITH {baseline_fit()}
+SELECT floor(2 * round(base, 12)) / 2 AS band, count(*) AS n_scored, avg(base) AS mean_pred,
+       avg(rating) AS mean_rating, sqrt(avg(pow(rating - base, 2))) AS rmse,
+       sqrt(avg(pow(rating - greatest(0.5, least(5, base)), 2))) AS rmse_clipped
+FROM {with_baseline("test")} WHERE base IS NOT NULL GROUP BY band
+"""

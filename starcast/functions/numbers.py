@@ -11,6 +11,9 @@ Z_95 = 1.96
 # Scores are ordered at this many decimals, so that summation order cannot break a tie.
 RANKING_DECIMALS = 9
 
+# A difference in stars that is this small comes from rounding, and its sign means nothing.
+ROUNDING_NOISE = 1e-12
+
 
 def shrunk_mean(total: Column, n: Column, penalty: float) -> Column:
     """The mean of `n` values, pulled towards zero as if `penalty` zeros had been seen too."""

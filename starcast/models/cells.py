@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.numbers import ROUNDING_NOISE
 from starcast.functions.ratings import rated
 from starcast.models.baseline import Baseline
 from starcast.sources.tables import PAIR
 
-# A residual this small is rounding noise around an exact fit, and its sign means nothing.
-RESIDUAL_NOISE = 1e-12
-
 
 def mean_cells(ratings: DataFrame) -> DataFrame:
-    """Each pair's mean finite rating, as `value`."""
-    return rated(ratings).groupBy(PAIR).agg(F.avg("rating").alias("value"))
+    """Each pair's mean finite rating as `value`, and the number of `repeats` behind it."""
+    pairs = rated(ratings).groupBy(PAIR)
+    return pairs.agg(F.avg("rating").alias("value"), F.count("*").alias("repeats"))
 
 
 def residual_cells(ratings: DataFrame, baseline: Baseline, penalty: float) -> DataFrame:
     """Each pair's mean rating minus the baseline, as `value`, with the user's `user_n`."""
     residual = F.col("value") - baseline.prediction(penalty)
-    value = F.when(F.abs(residual) < RESIDUAL_NOISE, 0.0).otherwise(residual)
+    value = F.when(F.abs(residual) < ROUNDING_NOISE, 0.0).otherwise(residual)
     return baseline.attach(mean_cells(ratings)).select(*PAIR, value.alias("value"), "user_n")
 
 

@@ -8,8 +8,8 @@ multiplied by their number of genres.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -85,6 +85,18 @@ class GenreModel(AdditiveModel):
         matrix = self._members().groupBy("genres").agg(*cells)
         return matrix.withColumn("total", sum(map(F.col, columns)))
 
+    def borrowing(self, lenders: Mapping[str, str]) -> GenreModel:
+        """The model in which each key of `lenders` has the effect of its value, not its own.
+
+        `{'drama': 'Drama'}` lets a rare misspelling use the effect of the real genre.
+        """
+        genre = F.col("genre")
+        genres = self.genres.where(~genre.isin(list(lenders)))
+        for borrower, lender in lenders.items():
+            lent = self.genres.where(genre == lender).withColumn("genre", F.lit(borrower))
+            genres = genres.unionByName(lent)
+        return replace(self, genres=genres)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         return self.attach_offsets(self.baseline.attach(rows))
 

@@ -65,8 +65,10 @@ def _lookup(
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
-    # The partition id spreads even identical rows, and a retried task gets the same one.
-    spread = sliced(rows, F.spark_partition_id() % slices)
+    # A row's other ids spread it within a partition, and the partition's number spreads even
+    # identical rows. Unlike a random number, both are the same when a task is retried.
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    spread = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), slices))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     bytes_per_task = _size_in_bytes(table) // shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if bytes_per_task <= HASHED_BYTES_PER_TASK else "merge"

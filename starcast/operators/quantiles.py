@@ -60,20 +60,27 @@ def _quantiles_by_position(
     )
 
 
-def box_statistics(frame: DataFrame, value: str, by: str) -> DataFrame:
-    """Per group, the null one included: `n`, quartiles, whisker ends and `n_outliers`."""
-    group = F.struct(by).alias("group")
+def with_box(frame: DataFrame, value: str, by: str) -> DataFrame:
+    """Add the quartiles of each row's group, the null one included, and `is_outlier`."""
+    group = F.struct(by).alias("_group")
     boxes = materialise(quantiles(frame, value, QUARTILES, [by]).select(group, *QUARTILES))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    boxed = lookup(frame.select("*", group), boxes, "_group")
+    return boxed.withColumn("is_outlier", ~inside).drop("_group")
+
+
+def box_statistics(frame: DataFrame, value: str, by: str) -> DataFrame:
+    """Per group: `n`, the quartiles, the furthest values that are no outliers, `n_outliers`."""
+    inlier = F.when(~F.col("is_outlier"), F.col(value))
     return (
-        lookup(frame.select(group, by, value), boxes, "group")
+        with_box(frame, value, by)
         .groupBy(by)
         .agg(
             F.count(value).alias("n"),
             *(F.max(name).alias(name) for name in QUARTILES),
-            F.min(F.when(inside, F.col(value))).alias("whisker_lo"),
-            F.max(F.when(inside, F.col(value))).alias("whisker_hi"),
-            F.count_if(~inside).alias("n_outliers"),
+            F.min(inlier).alias("whisker_lo"),
+            F.max(inlier).alias("whisker_hi"),
+            F.count_if("is_outlier").alias("n_outliers"),
         )
     )

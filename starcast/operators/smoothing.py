@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import Z_95
@@ -37,7 +37,11 @@ def local_linear_trend(
     point = Window.partitionBy("point_no")
     offset, reach, weight = F.col("level") - F.col("at"), F.col("reach"), F.col("weight")
     distance, mass = F.abs(offset), n * weight
-    centred = offset - F.col("centre")
+    centred = F.col("centred")
+
+    def weighted_mean(value: Column) -> Column:
+        return F.try_divide(F.sum(mass * value).over(point), "total_mass")
+
     tricube = F.when(distance < reach, (1 - (distance / reach) ** 3) ** 3).otherwise(0.0)
     weighted = (
         levels.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -45,7 +49,10 @@ def local_linear_trend(
         .withColumn("reach", F.percentile(distance, span).over(point))
         .withColumn("weight", tricube)
         .withColumn("total_mass", F.sum(mass).over(point))
-        .withColumn("centre", F.try_divide(F.sum(mass * offset).over(point), "total_mass"))
+        .withColumn("centre", weighted_mean(offset))
+        .withColumn("centred", offset - F.col("centre"))
+        # Centring again keeps the slope exact where one level has nearly all the weight.
+        .withColumn("centred", centred - weighted_mean(centred))
         .withColumn("spread", F.sum(mass * centred * centred).over(point))
     )
 

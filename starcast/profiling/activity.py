@@ -1,11 +1,11 @@
-"""How often movies are rated and how much users rate."""
+"""How often movies are rated, how much users rate, and which ratings they give."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import finite_rating
+from starcast.functions.ratings import RATING_SCALE, finite_rating, rated
 from starcast.operators.histogram import log_histogram
 
 
@@ -34,3 +34,10 @@ def rows_per(ratings: DataFrame, key: str) -> DataFrame:
 def activity_histogram(counts: DataFrame, counted_as: str, bins: int = 30) -> DataFrame:
     """A log-scale histogram of `n_rows`, with the height of each bin in `counted_as`."""
     return log_histogram(counts, "n_rows", bins).withColumnRenamed("n", counted_as)
+
+
+def value_counts(ratings: DataFrame) -> DataFrame:
+    """Per finite `rating`: `n_ratings`, their `share` of all, and whether it is `on_scale`."""
+    counts = rated(ratings).groupBy("rating").agg(F.count("*").alias("n_ratings"))
+    share = F.col("n_ratings") / counts.agg(F.sum("n_ratings")).scalar()
+    return counts.withColumns({"share": share, "on_scale": F.col("rating").isin(*RATING_SCALE)})

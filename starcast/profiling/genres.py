@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.genres import NO_GENRE, listed_genres
-from starcast.functions.numbers import for_ranking, shown_count, shown_mean
+from starcast.functions.numbers import ROUNDING_NOISE, for_ranking, shown_count, shown_mean
 from starcast.operators.joins import lookup
 from starcast.operators.ranking import number_rows
 from starcast.operators.reshape import record, summary_rows
@@ -28,7 +28,8 @@ def combination_intervals(
     # Scatter within the movies plus that between their means; exactly 0 if these are all equal.
     movie_mean = F.col("total") / F.col("n")
     between = F.greatest(F.sum(F.col("total") * movie_mean) - total * total / n, F.lit(0.0))
-    scatter = F.sum("scatter") + F.when(F.min(movie_mean) < F.max(movie_mean), between).otherwise(0)
+    means_differ = F.max(movie_mean) - F.min(movie_mean) > ROUNDING_NOISE
+    scatter = F.sum("scatter") + F.when(means_differ, between).otherwise(0)
     mean, se = total / n, F.sqrt(F.try_divide(scatter, n - 1) / n)
     intervals = (
         summary.where("n > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.popularity import AS_OF_YEAR, rate_bucket, release_year, yearly_rate
-from starcast.operators.quantiles import box_statistics
+from starcast.operators.quantiles import box_statistics, with_box
 from starcast.operators.smoothing import local_linear_trend
 
 
@@ -31,3 +31,10 @@ def trend(rates: DataFrame) -> DataFrame:
 def boxes(rates: DataFrame) -> DataFrame:
     """Box-plot statistics of the movies' mean ratings in each bucket."""
     return box_statistics(rates, "mean_rating", "bucket").withColumnRenamed("n", "n_movies")
+
+
+def outliers(rates: DataFrame) -> DataFrame:
+    """The movies beyond their bucket's whiskers, and the `side` that they lie on."""
+    side = F.when(F.col("mean_rating") > F.col("median"), "above").otherwise("below")
+    boxed = with_box(rates, "mean_rating", "bucket").where("is_outlier")
+    return boxed.select("bucket", "movie_id", "n", "mean_rating", side.alias("side"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.popularity import release_year
 from starcast.operators.joins import lookup
 from starcast.profiling import genres, popularity
-from starcast.profiling.activity import activity_histogram, movie_summary, rows_per
+from starcast.profiling.activity import activity_histogram, movie_summary, rows_per, value_counts
 from starcast.profiling.report import profile_tables
 from starcast.sources.scratch import materialise
 from starcast.sources.store import open_output
@@ -28,6 +28,11 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select(*RATING_COLUMNS, "title", "genres", "year")
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each rating value is given, marking the values that are off the scale."""
+    return value_counts(Tables(spark, data_dir).ratings)
+
+
 def movie_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count movies by how often they are rated, in 30 bins on a log scale."""
     return activity_histogram(rows_per(Tables(spark, data_dir).ratings, "movie_id"), "n_movies")
@@ -85,6 +90,11 @@ def rate_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.boxes(materialise(rates))
 
 
+def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the movies that the box plot draws as points: rated unlike others as popular."""
+    return popularity.outliers(materialise(ratings_per_year(spark, data_dir)))
+
+
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return movie_summary(tables.ratings, tables.movies)

@@ -134,21 +134,37 @@ SELECT point_no, yrate, fit, fit - 1.96 * sqrt(variance * leverage) AS lo,
 FROM fits, pooled
 """
 
-RATE_BOXES = f"""
-WITH {INPUTS}, {MOVIE_RATES},
+_MARKED_MOVIES = f"""
+{INPUTS}, {MOVIE_RATES},
 boxes AS (
     SELECT bucket, quantile_cont(mean_rating, 0.25) AS q1, median(mean_rating) AS median,
            quantile_cont(mean_rating, 0.75) AS q3
     FROM movie_rates GROUP BY bucket
 ),
 marked AS (
-    SELECT boxes.*, mean_rating,
+    SELECT boxes.*, movie_id, n, mean_rating,
            greatest(q1 - mean_rating, mean_rating - q3) > 1.5 * (q3 - q1) + 1e-9 AS outlier
     FROM movie_rates JOIN boxes ON boxes.bucket IS NOT DISTINCT FROM movie_rates.bucket
 )
+"""
+
+RATE_BOXES = f"""
+WITH {_MARKED_MOVIES}
 SELECT bucket, count(*) AS n_movies, q1, median, q3,
        min(mean_rating) FILTER (NOT outlier) AS whisker_lo,
        max(mean_rating) FILTER (NOT outlier) AS whisker_hi,
        count(*) FILTER (outlier) AS n_outliers
 FROM marked GROUP BY bucket, q1, median, q3
 """
+
+RATE_OUTLIERS = f"""
+WITH {_MARKED_MOVIES}
+SELECT bucket, movie_id, n, mean_rating, if(mean_rating > q3, 'above', 'below') AS side
+FROM marked WHERE outlier
+"""
+
+RATING_DISTRIBUTION = """
+SELECT rating, count(*) AS n_ratings, count(*) / sum(count(*)) OVER () AS share,
+       rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) AS on_scale
+FROM ratings WHERE isfinite(rating) GROUP BY rating
+"""

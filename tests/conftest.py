@@ -13,6 +13,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs: quick compilation matters more than fast code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # Far from UTC, so that a date taken in the session's zone fails a test.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

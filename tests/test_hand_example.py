@@ -92,6 +92,12 @@ def test_scores(models, held_out, name, penalty, n_scored, rmse):
     assert tuple(result) == pytest.approx((n_scored, len(TEST) - n_scored, rmse), abs=1e-6)
 
 
+@pytest.mark.parametrize(("penalty", "rmse"), [(0, 0.416667), (1, 0.348055)])
+def test_a_genre_can_borrow_anothers_effect(models, held_out, penalty, rmse):
+    model = models["genre"].borrowing({"Horror": "IMAX"})
+    assert score(model, held_out, penalty).first().rmse == pytest.approx(rmse, abs=1e-6)
+
+
 def test_leak_check_sets_the_size_of_the_effects_beside_the_error(models, held_out):
     result = leak_check(models["rate"], {"test": held_out}, 1.0).first()
     assert (result.magnitude, result.rmse) == pytest.approx((0.609659, 0.411732), abs=1e-6)

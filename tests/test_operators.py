@@ -104,6 +104,12 @@ def test_the_trend_is_a_weighted_least_squares_line(spark):
         assert point.lo < point.fit < point.hi
 
 
+def test_the_trend_stays_exact_beside_a_far_outlier(spark):
+    frame = spark.createDataFrame([(0, 9.0), (1, 1.0), (90_001, 4.0)], "x BIGINT, y DOUBLE")
+    for point in local_linear_trend(frame, "x", "y").where("point_no >= 40").collect():
+        assert point.fit == pytest.approx(1 + (point.x - 1) / 30_000, rel=1e-10)
+
+
 def test_a_single_x_supports_no_trend(spark):
     frame = spark.createDataFrame([(3, 1.0), (3, 2.0)], "x BIGINT, y DOUBLE")
     trend = local_linear_trend(frame, "x", "y", points=2)
