@@ -6,7 +6,7 @@ All these fits run in one plan, keyed by the part that they predict.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def cross_validate(
     fold = (F.pmod("user_id", modulus) + F.pmod("movie_id", modulus)) % folds
     scores = _score_parts(
         rated(ratings).withColumn("part", fold.cast("int")),
-        lambda part, predicted: part != predicted,
+        F.col("part") != F.col("predicted"),
         grid,
         always=range(folds),
     )
@@ -47,31 +47,24 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     """Predict each year's dated ratings, from the second year on, from the earlier years only."""
     dated = rated(ratings).withColumn("part", F.year(rated_on())).dropna(subset="part")
     return (
-        _score_parts(dated, lambda part, predicted: part < predicted, [penalty])
+        _score_parts(dated, F.col("part") < F.col("predicted"), [penalty])
         .where(F.col("n_train") > 0)
         .select(F.col("predicted").alias("year"), "n_train", "n_scored", "n_unscored", "rmse")
     )
 
 
 def _score_parts(
-    rows: DataFrame,
-    trains: Callable[[Column, Column], Column],
-    grid: Sequence[float],
-    always: Sequence[int] = (),
+    rows: DataFrame, is_training: Column, grid: Sequence[float], always: Sequence[int] = ()
 ) -> DataFrame:
     """Per `predicted` part and `lam`: `n_train`, `n_scored`, `n_unscored` and `rmse`.
 
-    `trains(part, predicted)` says whether a part is training data for another. Parts must be
+    `is_training` says whether a `part` is training data for a `predicted` one. Parts must be
     few, like folds or calendar years; those in `always` are reported even if they are empty.
     """
-    part, predicted = F.col("part"), F.col("predicted")
-    is_test, is_training = part == predicted, trains(part, predicted)
+    active = rows.select("user_id", "part").distinct().groupBy("user_id")
     movie_parts, user_parts = materialise_all(
         rows.groupBy("movie_id", "part").agg(F.count("*").alias("n"), F.sum("rating").alias("sum")),
-        rows.select("user_id", "part")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.collect_list("part").alias("parts")),
+        active.agg(F.collect_list("part").alias("parts")),
     )
     occupied = [row.part for row in movie_parts.select("part").distinct().collect()]
     every_part = F.explode(F.lit(sorted({*occupied, *always})).cast("array<int>"))
@@ -86,38 +79,46 @@ def _score_parts(
     roles = (
         lookup(rows, user_parts, "user_id")
         .withColumn("predicted", F.explode("parts"))
-        .where(is_test | is_training)
+        .withColumn("is_test", F.col("part") == F.col("predicted"))
+        .where(F.col("is_test") | is_training)
     )
-    is_scored = is_test & F.isnotnull("n")
-    per_user = (
-        lookup(roles, movie_fits, ["movie_id", "predicted"])
-        .join(F.broadcast(fits), "predicted", "left")
-        .groupBy("user_id", "predicted")
-        .agg(
-            F.count_if(is_test).alias("n_test"),
-            F.when(F.count_if(is_training) > 0, F.count_if(is_scored)).alias("n_scored"),
-            *(_squared_error(is_training, is_scored, p).alias(column_for("sse", p)) for p in grid),
-        )
+    roles = lookup(roles, movie_fits, ["movie_id", "predicted"])
+    per_user = _user_errors(roles.join(F.broadcast(fits), "predicted", "left"), grid)
+
+    reported = rows.sparkSession.range(1, numPartitions=1).select(every_part.alias("predicted"))
+    parts = reported.unionByName(fits, allowMissingColumns=True)
+    return _part_errors(per_user.unionByName(parts, allowMissingColumns=True), grid)
+
+
+def _user_errors(roles: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Per user and fit: `n_test` rows, the `n_scored` among them, and their squared error."""
+    is_training = ~F.col("is_test")
+    is_scored = F.col("is_test") & F.isnotnull("n")
+    has_effect = F.bool_or(is_training)
+    errors = [
+        F.when(has_effect, _squared_error(is_training, is_scored, p)).alias(column_for("sse", p))
+        for p in grid
+    ]
+    return roles.groupBy("user_id", "predicted").agg(
+        F.count_if("is_test").alias("n_test"),
+        F.when(has_effect, F.count_if(is_scored)).alias("n_scored"),
+        *errors,
     )
 
+
+def _part_errors(per_user: DataFrame, grid: Sequence[float]) -> DataFrame:
     n_scored = F.zeroifnull(F.sum("n_scored"))
     curve = [
         record(lam=float(p), rmse=F.sqrt(F.try_divide(F.sum(column_for("sse", p)), n_scored)))
         for p in grid
     ]
-    reported = rows.sparkSession.range(1, numPartitions=1).select(every_part.alias("predicted"))
-    return (
-        per_user.unionByName(fits, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
-        .groupBy("predicted")
-        .agg(
-            F.zeroifnull(F.max("n_train")).alias("n_train"),
-            n_scored.alias("n_scored"),
-            (F.zeroifnull(F.sum("n_test")) - n_scored).alias("n_unscored"),
-            F.array(*curve).alias("curve"),
-        )
-        .select("predicted", "n_train", "n_scored", "n_unscored", F.inline("curve"))
+    parts = per_user.groupBy("predicted").agg(
+        F.zeroifnull(F.max("n_train")).alias("n_train"),
+        n_scored.alias("n_scored"),
+        (F.zeroifnull(F.sum("n_test")) - n_scored).alias("n_unscored"),
+        F.array(*curve).alias("curve"),
     )
+    return parts.select("predicted", "n_train", "n_scored", "n_unscored", F.inline("curve"))
 
 
 def _squared_error(is_training: Column, is_scored: Column, penalty: float) -> Column:

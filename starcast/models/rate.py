@@ -58,18 +58,20 @@ class RateModel(AdditiveModel):
     @property
     def movies(self) -> DataFrame:
         """The baseline's movie table with each movie's `bucket` and that bucket's effects."""
-        return self._with_bucket_effects(self.baseline.movies)
+        return with_bucket_effects(self.baseline.movies, self.buckets)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        return self._with_bucket_effects(self.baseline.attach(rows))
+        return with_bucket_effects(self.baseline.attach(rows), self.buckets)
 
     def prediction(self, penalty: float) -> Column:
         return self.baseline.prediction(penalty) + rate_effect(penalty)
 
-    def _with_bucket_effects(self, rows: DataFrame) -> DataFrame:
-        # There are at most 17 buckets, however large the data.
-        same_bucket = F.col("bucket").eqNullSafe(F.col("rate_bucket"))
-        return rows.join(F.broadcast(self.buckets), same_bucket, "left").drop("rate_bucket")
+
+def with_bucket_effects(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join the row of `buckets` whose `rate_bucket` is each row's `bucket`, null or not."""
+    # There are at most 17 buckets, however large the data.
+    same_bucket = F.col("bucket").eqNullSafe(F.col("rate_bucket"))
+    return rows.join(F.broadcast(buckets), same_bucket, "left").drop("rate_bucket")
 
 
 def fit_rate_model(

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models.baseline import Baseline, mean_column, movie_effect, user_effect
-from starcast.models.rate import RateModel, rate_effect
+from starcast.models.rate import RateModel, rate_effect, with_bucket_effects
 from starcast.operators.joins import lookup_each
 from starcast.operators.reshape import stack
-from starcast.sources.scratch import materialise
 from starcast.sources.store import Store
 
 
@@ -21,7 +19,8 @@ class SavedModel:
     """Everything that is needed to predict, without the training ratings.
 
     `movies` holds `movie_id`, `n` and `b_i`; `users` holds `user_id`, `n` and `b_u`. A model
-    with a popularity effect also has `rates`: `movie_id`, `bucket`, the bucket's `n` and `b_y`.
+    with a popularity effect also has each movie's `bucket`, and `rates`: `rate_bucket`,
+    `n_bucket` and `b_y`.
     """
 
     mean: float | None
@@ -33,13 +32,13 @@ class SavedModel:
     @classmethod
     def of(cls, model: Baseline | RateModel, penalty: float) -> SavedModel:
         """Pick one of the penalties that `model` was fitted for."""
-        rates = None
+        rates, traits = None, []
         if isinstance(model, RateModel):
             b_y = rate_effect(penalty).alias("b_y")
-            rates = model.movies.select("movie_id", "bucket", F.col("n_bucket").alias("n"), b_y)
+            rates, traits = model.buckets.select("rate_bucket", "n_bucket", b_y), ["bucket"]
             model = model.baseline
         movies = model.movies.select(
-            "movie_id", F.col("movie_n").alias("n"), movie_effect(penalty).alias("b_i")
+            "movie_id", F.col("movie_n").alias("n"), movie_effect(penalty).alias("b_i"), *traits
         )
         users = model.users.select(
             "user_id", F.col("user_n").alias("n"), user_effect(penalty).alias("b_u")
@@ -74,17 +73,17 @@ class SavedModel:
         The status is 'scored', 'unknown_user', 'unknown_movie' or 'unknown_both'. Unless it is
         'scored' the prediction is null, or with `fallback` the sum of the effects that exist.
         """
-        attached = lookup_each(
-            rows, user_id=self.users.select("user_id", "b_u"), movie_id=self._movie_terms
-        )
-        b_u, b_i = F.col("b_u"), F.col("b_i")
+        attached = lookup_each(rows, user_id=self.users.drop("n"), movie_id=self.movies.drop("n"))
+        user, movie = F.col("b_u"), F.col("b_i")
+        if self.rates is not None:
+            attached, movie = with_bucket_effects(attached, self.rates), movie + F.col("b_y")
         status = (
-            F.when(b_u.isNull() & b_i.isNull(), "unknown_both")
-            .when(b_u.isNull(), "unknown_user")
-            .when(b_i.isNull(), "unknown_movie")
+            F.when(user.isNull() & movie.isNull(), "unknown_both")
+            .when(user.isNull(), "unknown_user")
+            .when(movie.isNull(), "unknown_movie")
             .otherwise("scored")
         )
-        effects = F.zeroifnull(b_i) + F.zeroifnull(b_u) if fallback else b_i + b_u
+        effects = F.zeroifnull(movie) + F.zeroifnull(user) if fallback else movie + user
         pred = mean_column(self.mean) + effects
         return attached.select(*rows.columns, status.alias("status"), pred.alias("pred"))
 
@@ -101,13 +100,6 @@ class SavedModel:
             "user": listed(self.users, "user_id", "n", "b_u"),
         }
         if self.rates is not None:
-            kinds["rate"] = listed(self.rates, "movie_id", "n", "b_y")
+            per_movie = with_bucket_effects(self.movies, self.rates)
+            kinds["rate"] = listed(per_movie, "movie_id", "n_bucket", "b_y")
         return stack(kinds, "kind")
-
-    @cached_property
-    def _movie_terms(self) -> DataFrame:
-        """All that a movie adds to a prediction, as `b_i`, so that requests meet one table."""
-        if self.rates is None:
-            return self.movies.select("movie_id", "b_i")
-        both = self.movies.join(self.rates, "movie_id")
-        return materialise(both.select("movie_id", (F.col("b_i") + F.col("b_y")).alias("b_i")))

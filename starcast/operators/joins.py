@@ -13,9 +13,6 @@ from starcast.sources.scratch import materialise
 # The share of rows that is inspected to find hot keys. It affects balance, never the result.
 HOT_KEY_SAMPLE = 0.01
 
-# Up to this many stored bytes per task, a shuffled table is hashed, which spares sorting the rows.
-HASHED_BYTES_PER_TASK = 16 * 2**20
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
@@ -23,7 +20,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The size is that of the files behind the table, so pass a stored or materialised table or
     a projection of one. Spark overstates the size of a pending join, which is then shuffled.
     """
-    return _size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _fits_in_memory(table, pieces=1)
 
 
 def lookup(
@@ -70,13 +67,15 @@ def _lookup(
     ids = [name for name in rows.columns if name.endswith("_id")]
     spread = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), slices))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    bytes_per_task = _size_in_bytes(table) // shuffle_partitions(rows.sparkSession)
-    strategy = "shuffle_hash" if bytes_per_task <= HASHED_BYTES_PER_TASK else "merge"
+    # Hashing the table spares sorting the rows, but unlike a sort it cannot spill.
+    hashable = _fits_in_memory(table, pieces=shuffle_partitions(rows.sparkSession))
+    strategy = "shuffle_hash" if hashable else "merge"
     return spread.join(copied.hint(strategy), [*keys, "_slice"], how).drop("_slice")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _fits_in_memory(table: DataFrame, pieces: int) -> bool:
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= pieces * table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:

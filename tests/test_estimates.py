@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from starcast.evaluation import queries
+from starcast.evaluation.folds import cross_validate
 from starcast.profiling.queries import approx_genre_audience
+from starcast.sources.tables import Tables
 from tests.support import read_rated, read_table, rmse, rows_of, with_baseline
 
 samples = pytest.mark.parametrize("data_dir", ["larger_sample_dir", "odd_dir"], indirect=True)
@@ -24,6 +26,16 @@ def test_the_searched_penalty_beats_a_fine_grid(spark, data_dir):
     assert found.rmse <= min(map(error, np.linspace(0, 20, 401))) * (1 + 1e-9)
 
 
+def test_cross_validation_takes_any_grid_and_number_of_folds(spark, sample_dir):
+    ratings = read_rated(sample_dir)
+    fold = (ratings.user_id + ratings.movie_id) % 3
+    found = cross_validate(Tables(spark, sample_dir).ratings, [0, 9], folds=3).collect()
+    assert len(found) == 6
+    for row in found:
+        scored = with_baseline(ratings[fold != row.fold], ratings[fold == row.fold], row.lam)
+        assert (row.n_scored, row.rmse) == pytest.approx((len(scored), rmse(scored, "base")))
+
+
 @samples
 def test_error_quantiles_are_right_in_rank(spark, data_dir):
     scored = with_baseline(read_rated(data_dir), read_rated(data_dir, "probe_ratings"))

@@ -34,11 +34,15 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_sliced_lookup_equals_a_plain_join(spark, skewed, how):
+@pytest.mark.parametrize(("limit", "join"), [("4k", "ShuffledHashJoin"), ("-1", "SortMergeJoin")])
+def test_a_sliced_lookup_equals_a_plain_join(spark, skewed, capsys, how, limit, join):
     rows, table = skewed
     expected = Counter(rows.join(table, "key", how).collect())
-    with without_broadcasts(spark):
-        assert Counter(lookup(rows, table, "key", how).collect()) == expected
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(rows, table, "key", how)
+        joined.explain()
+        assert Counter(joined.collect()) == expected
+    assert join in capsys.readouterr().out
 
 
 def test_a_sliced_lookup_spreads_the_hot_key(spark, skewed):

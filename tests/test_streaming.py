@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from starcast.models.baseline import fit_baseline
+from starcast.models.rate import fit_rate_model
 from starcast.models.saved import SavedModel
 from starcast.sources import files
 from starcast.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA
@@ -131,6 +132,15 @@ def test_daily_errors_count_every_delivered_row(spark, tmp_path, model):
     assert late[1:] == pytest.approx((3, 1, -1.5 / 3, math.sqrt(2.75 / 3)))
 
 
+def test_a_three_effect_model_serves_every_batch(spark, tmp_path):
+    history = spark.createDataFrame(HISTORY, RATING_SCHEMA)
+    movies = spark.createDataFrame([(1, "A (2018)", "War")], MOVIE_SCHEMA)
+    model = SavedModel.of(fit_rate_model(history, movies, [1]), 1)
+    output = run_with_replays(spark, tmp_path, partial(statistics.start_error_monitor, model=model))
+    biases = [day.bias for day in sorted(statistics.current_daily_errors(spark, output).collect())]
+    assert biases == pytest.approx([-2.5 / 3 - 0.25, -1.5 / 3 - 0.25])
+
+
 def test_each_request_is_answered_once(spark, tmp_path, model):
     waves = [[(1, 1, 2, EARLY), (2, None, 1, EARLY)], [(3, 2, 9, LATE), (4, 9, 9, LATE)]]
     start = partial(scoring.start_scoring, model=model)
