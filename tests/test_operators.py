@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starcast.operators.arrays import highest_per_group
 from starcast.operators.histogram import log_histogram
 from starcast.operators.joins import fits_broadcast, lookup
 from starcast.operators.nearest import SearchSettings, nearest_neighbours
@@ -83,6 +84,19 @@ def test_quartiles_are_exact(spark, distributed, rows):
         assert values == pytest.approx(tuple(np.quantile(members, [0.25, 0.5, 0.75])))
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 9000]), st.floats(0, 50) | st.floats(0, 1e-14))))
+def test_highest_per_group_is_exact_despite_its_rough_sort(rows):
+    groups, scores = np.reshape(rows, (-1, 2)).T
+    order = sorted(range(len(rows)), key=lambda i: -scores[i])
+    expected = [
+        (position, rank)
+        for group in sorted(set(groups))
+        for rank, position in enumerate([i for i in order if groups[i] == group][:3], start=1)
+    ]
+    assert list(zip(*highest_per_group(groups.astype(int), scores, 3))) == expected
+
+
 def test_a_value_on_a_histogram_edge_falls_into_the_lower_bin(spark):
     bins = log_histogram(spark.createDataFrame([(1,), (10,), (100,)], "x BIGINT"), "x").collect()
     assert len(bins) == 30

@@ -10,6 +10,7 @@ from starcast.operators.coratings import WorkLimits
 from starcast.recommend import queries
 from starcast.recommend.implicit import co_viewing_lists
 from starcast.sources.tables import PAIR, Tables
+from tests.datasets import write_tables
 from tests.support import genre_indicators, read_rated, read_table
 
 
@@ -75,6 +76,12 @@ def test_similar_users_are_near_the_true_neighbours(spark, data_dir):
     assert (distances <= 1.1 * np.array(exact) + 1e-6).mean() >= 0.95
 
 
+def test_a_lone_user_has_no_neighbours_and_nothing_unseen(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 4.0, 0)], movies=[(1, None, "War")])
+    for query in (queries.implicit_recommendations, queries.similar_users, queries.similar_movies):
+        assert query(spark, data_dir).collect() == []
+
+
 @pytest.mark.parametrize("query", [queries.implicit_recommendations, queries.similar_users])
 def test_no_ratings_give_no_lists(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
