@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from starcast.sources.scratch import materialise
 HOT_KEY_SAMPLE = 0.01
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table or a projection of one. Other plans are overstated."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -24,38 +31,60 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    frequency: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` without sending all rows of a hot key to one task.
 
     A table of checked size is broadcast. Beyond that, both sides are shuffled, and each hot key
     is cut into as many slices as its share of `rows` calls for. `how` is 'left', 'inner',
     'semi' or 'anti'.
+
+    `frequency` has one row per key: the key's columns, then a count that is roughly in
+    proportion to the key's rows. Pass it where such counts exist, since otherwise `rows` is
+    computed an extra time to sample it. A stream cannot be sampled and must pass it.
     """
-    return _lookup(rows, table, [on] if isinstance(on, str) else list(on), how, rows)
+    keys = [on] if isinstance(on, str) else list(on)
+    return _lookup(rows, table, keys, how, frequency, rows)
 
 
-def lookup_each(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+def lookup_each(
+    rows: DataFrame,
+    how: str = "left",
+    frequencies: Mapping[str, DataFrame] | None = None,
+    **tables: DataFrame,
+) -> DataFrame:
     """Chain lookups, each given as `key=table`. Hot keys are found without running any join."""
     joined = rows
     for key, table in tables.items():
-        joined = _lookup(joined, table, [key], how, rows)
+        joined = _lookup(joined, table, [key], how, (frequencies or {}).get(key), rows)
     return joined
 
 
 def _lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, key_source: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    frequency: DataFrame | None,
+    key_source: DataFrame,
 ) -> DataFrame:
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        # A stream cannot be inspected in advance; adaptive execution splits each batch's skew.
+    if frequency is None and rows.isStreaming:
         return rows.join(table, keys, how)
+    if frequency is None:
+        frequency = key_source.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = F.broadcast(_hot_keys(key_source.select(key_hash.alias("_key"))))
+    partitions, schema = shuffle_partitions(rows.sparkSession), rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))
+    hot = F.broadcast(_hot_keys(frequency, key_hash, partitions))
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
@@ -65,23 +94,24 @@ def _lookup(
     # A row's other ids spread it within a partition, and the partition's number spreads even
     # identical rows. Unlike a random number, both are the same when a task is retried.
     ids = [name for name in rows.columns if name.endswith("_id")]
-    spread = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), slices))
+    matches_nothing = reduce(or_, (F.col(key).isNull() for key in keys))
+    choices = F.when(matches_nothing, 2 * partitions).otherwise(slices)
+    spread = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), choices))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     # Hashing the table spares sorting the rows, but unlike a sort it cannot spill.
-    hashable = _fits_in_memory(table, pieces=shuffle_partitions(rows.sparkSession))
-    strategy = "shuffle_hash" if hashable else "merge"
+    strategy = "shuffle_hash" if _fits_in_memory(table, pieces=partitions) else "merge"
     return spread.join(copied.hint(strategy), [*keys, "_slice"], how).drop("_slice")
 
 
 def _fits_in_memory(table: DataFrame, pieces: int) -> bool:
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= pieces * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes(table) <= pieces * table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _hot_keys(frequency: DataFrame, key_hash: Column, partitions: int) -> DataFrame:
     """The keys that would fill over half a shuffle partition: under two per partition."""
-    half_partitions = 2 * shuffle_partitions(keys.sparkSession)
-    counts = keys.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * half_partitions).cast("int")
-    return materialise(counts.select("_key", slices.alias("_slices")).where("_slices > 1"))
+    count = F.col(frequency.columns[-1])
+    share = F.try_divide(count, frequency.agg(F.sum(count)).scalar())
+    slices = F.ceil(share * 2 * partitions).cast("int")
+    return materialise(
+        frequency.select(key_hash.alias("_key"), slices.alias("_slices")).where("_slices > 1")
+    )
