@@ -1,0 +1,236 @@
+"""Largest inner products by collision counting: query-aware LSH (Huang and others, 2015).
+
+Vectors are sorted along single random projections. A window centred on the query grows in every
+sorted array at once, which stands in for rehashing with wider buckets, and a vector that falls
+into enough windows is scored exactly. The windows stop growing when they cover the distance of
+the k-th best vector, so recall does not depend on how clustered the data is. Only the work does.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from statistics import NormalDist
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.operators import arrays
+from starcast.operators.ranking import top_per_group
+from starcast.operators.shards import Shards, deal
+
+# Bounds on the factor by which the windows grow in one step.
+SLOWEST_GROWTH, FASTEST_GROWTH = 1.1, 4.0
+FIRST_RADIUS = 1 / 64
+# How often a vector at the radius falls into one window, whose half-width is the radius.
+COLLISION_CHANCE = 2 * NormalDist().cdf(1) - 1
+
+# Given a query and which of a block's vectors to skip, returns the places and scores examined.
+Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Hashing:
+    """The index: about `recall` or more of the true neighbours reach the collision threshold."""
+
+    projections: int = 64
+    recall: float = 0.95
+    seed: int = 0
+
+    @property
+    def threshold(self) -> int:
+        """The number of windows that a vector must fall into to be verified."""
+        mean = self.projections * COLLISION_CHANCE
+        counts = NormalDist(mean, math.sqrt(mean * (1 - COLLISION_CHANCE)))
+        return max(1, math.ceil(counts.inv_cdf(1 - self.recall)))
+
+    def directions(self, width: int) -> np.ndarray:
+        """Random directions of unit variance. Orthogonal ones make the counts less noisy."""
+        random = np.random.default_rng(self.seed)
+        shape = (math.ceil(self.projections / width), width, min(width, self.projections))
+        frames = np.linalg.qr(random.standard_normal(shape)).Q
+        return np.hstack(frames).T[: self.projections] * math.sqrt(width)
+
+
+class CollisionIndex:
+    """The sorted projections of one block of vectors."""
+
+    def __init__(self, hashing: Hashing, count: int, vectors: np.ndarray):
+        self._vectors, self._count, self._threshold = vectors, count, hashing.threshold
+        # One more coordinate puts all vectors on the unit sphere, where the largest inner
+        # product is the smallest distance (Neyshabur and Srebro, 2015).
+        norms = _norms(vectors)
+        self._scale = norms.max()
+        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
+        # Directions drawn in enough dimensions project like Gaussian ones, however few are used.
+        self._directions = hashing.directions(max(lifted.shape[1], 32))[:, : lifted.shape[1]]
+        projected = self._directions @ lifted.T
+        order = np.argsort(projected, axis=1)
+        # The arrays lie end to end, each in its own band of values, so one search serves all.
+        reach = np.linalg.norm(self._directions, axis=1).max()
+        self._widest = 2 * reach + 1
+        self._bands = 3 * self._widest * np.arange(len(projected))
+        self._keys = (np.take_along_axis(projected, order, axis=1) + self._bands[:, None]).ravel()
+        self._order = order.ravel()
+
+    def __call__(self, query: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and exact scores of the vectors that collide with `query` often enough."""
+        norm = _norms(query[None])[0]
+        centres = self._directions[:, :-1] @ (query / norm) + self._bands
+        low = high = np.searchsorted(self._keys, centres)
+        collisions = np.where(skipped, -len(centres), 0)
+        waiting = ~skipped
+        wanted = min(self._count, np.count_nonzero(waiting))
+        places, scores = np.empty(0, np.intp), np.empty(0)
+        radius, needed = FIRST_RADIUS, self._widest
+        while wanted:
+            lower, higher = np.searchsorted(self._keys, [centres - radius, centres + radius])
+            collisions += self._count_between(np.r_[lower, high], np.r_[low, higher])
+            low, high = lower, higher
+            frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
+            waiting[frequent] = False
+            places = np.concatenate([places, frequent])
+            scores = np.concatenate([scores, _inner_products(self._vectors[frequent], query)])
+            if len(scores) >= wanted:
+                cosine = np.partition(scores, -wanted)[-wanted] / norm / self._scale
+                needed = min(needed, math.sqrt(max(0.0, 2 - 2 * cosine)))
+            if radius >= needed:
+                break
+            # Counts grow no faster than the radius, so this step seldom overshoots.
+            shortfall = self._threshold / max(1, np.partition(collisions, -wanted)[-wanted])
+            radius = min(needed, radius * min(max(shortfall, SLOWEST_GROWTH), FASTEST_GROWTH))
+        return places, scores
+
+    def _count_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        runs = [self._order[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.bincount(np.concatenate(runs), minlength=len(self._vectors))
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int = 20,
+    hashing: Hashing = Hashing(),
+    block_values: int = 2**20,
+) -> DataFrame:
+    """Each query's `count` nearest vectors found: `query_id`, `rank` from 1, `vec_id`, `score`.
+
+    Both tables have `vec_id` and `embedding`. The score is the inner product in double precision,
+    and ties go to the smaller id. A query meets neither its own id nor vectors of another length.
+    Rows with a null id, and vectors that are null, zero or not wholly finite, take no part. Of
+    rows that repeat an id, the best score counts. Every vector is indexed, in blocks of about
+    `block_values` numbers, and a task holds one such block and one of queries.
+    """
+    index = partial(CollisionIndex, hashing, count)
+    return _search_blocks(vectors, queries, count, index, block_values)
+
+
+def measure_recall(
+    found: DataFrame, vectors: DataFrame, queries: DataFrame, count: int = 20
+) -> float:
+    """The share of the true neighbours of `queries`, by brute force, that are among `found`."""
+    exact = _search_blocks(vectors, queries, count, _exhaustive, 2**20)
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    return marked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    nonzero = F.exists("embedding", lambda x: x != 0)
+    return typed.where(F.col("vec_id").isNotNull() & finite & nonzero)
+
+
+def _search_blocks(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    index: Callable[[np.ndarray], Search],
+    block_values: int,
+) -> DataFrame:
+    """Bring every block of queries to every block of vectors, and merge the blocks' best."""
+    vectors, queries = _usable(vectors), _usable(queries)
+
+    def blocks_of(rows: DataFrame) -> int:
+        # The projections of a short vector weigh more than the vector.
+        values = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(64)))).first()[0]
+        return math.ceil((values or 1) / block_values)
+
+    blocks = blocks_of(vectors)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    batches = max(blocks_of(queries), math.ceil(cores / blocks))
+    cells = Shards(blocks * batches)
+
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+        spread = rows.withColumn(own, deal(parts, "vec_id"))
+        spread = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        shard = (F.col("block") * batches + F.col("batch")).cast("long").alias("shard")
+        return cells.group(spread.select("vec_id", "embedding", shard))
+
+    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
+        return _search_cell(block, batch, count, index)
+
+    best = (
+        dealt(vectors, "block", blocks, "batch", batches)
+        .cogroup(dealt(queries, "batch", batches, "block", blocks))
+        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    )
+    ranked = top_per_group(best, "query_id", [F.desc("score"), "vec_id"], count)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _search_cell(
+    block: pa.Table, batch: pa.Table, count: int, index: Callable[[np.ndarray], Search]
+) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    widths = np.intersect1d(arrays.lengths(block["embedding"]), arrays.lengths(batch["embedding"]))
+    for width in widths:
+        ids, vectors = _of_width(block, width)
+        search = index(vectors)
+        repeats = len(ids) - len(np.unique(ids))
+        for query_id, query in zip(*_of_width(batch, width)):
+            places, scores = search(query, ids == query_id)
+            best = _best_distinct(ids[places], scores, count, repeats)
+            found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
+    table = pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
+    merged = table.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    return merged.rename_columns({"score_max": "score"})
+
+
+def _of_width(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of one length, without repeated rows."""
+    rows = rows.filter(arrays.lengths(rows["embedding"]) == width)
+    ids, vectors = arrays.values(rows["vec_id"]), arrays.matrix(rows["embedding"], width)
+    whole = np.column_stack([ids, vectors.view(np.int64)]).view(f"V{8 * (width + 1)}").ravel()
+    first = np.unique(whole, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
+def _best_distinct(ids: np.ndarray, scores: np.ndarray, count: int, repeats: int) -> np.ndarray:
+    """The positions of the `count` best scores with distinct ids, if `repeats` ids recur."""
+    rank = min(count + repeats, len(scores))
+    near = np.flatnonzero(scores >= np.partition(scores, -rank)[-rank]) if rank else np.arange(0)
+    near = near[np.lexsort((ids[near], -scores[near]))]
+    return near[np.sort(np.unique(ids[near], return_index=True)[1])][:count]
+
+
+def _exhaustive(vectors: np.ndarray) -> Search:
+    return lambda query, skipped: (
+        np.flatnonzero(~skipped),
+        _inner_products(vectors, query)[~skipped],
+    )
+
+
+def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this gives equal vectors equal scores wherever they lie."""
+    return np.einsum("ij,j->i", vectors, query)
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
