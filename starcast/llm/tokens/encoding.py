@@ -3,89 +3,127 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+from collections.abc import Callable, Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.batches import split_words
 from starcast.operators import arrays
 
-# A split pattern none of whose pieces holds or depends on white space.
+# The steps of a lower-casing word BPE. None of them looks across white space, and a run of
+# letters is a piece of its own.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# To a stem of Latin-1 letters, these steps do nothing but lower-case it, cut it off from the rest
+# of its word, and write each byte as a character.
+STEM_AND_REST = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-@]*)$"
 REMEMBERED_BYTES = 2**26
 
 
 class TextEncoder:
-    """Gives the ids that the `tokenizers` library gives, without its special tokens.
+    """Gives the ids that the `tokenizers` library gives, without adding its special tokens.
 
-    Where the tokenizer treats every word on its own, it is asked once per distinct word, which
-    is several times faster. Any other tokenizer is given the whole texts.
+    A word BPE is asked once per distinct word, which is several times faster. Any other
+    tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = encodes_words_alone(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._by_word = _is_word_bpe(self._tokenizer)
+        self._stems, self._rests = _Memo(), _Memo()
+        if self._by_word:
+            self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each closed by `end_id`, and each text's count."""
         if self._by_word:
             words, codes, counts = split_words(texts.cast(pa.string()))
-            pieces = self._recall(words).take(codes)
+            pieces = self._encode_words(words).take(codes)
             ends = arrays.values(pieces.offsets)[np.cumsum(counts)]
         else:
             pieces = self._ask(texts)
             ends = arrays.values(pieces.offsets)[1:]
         return np.insert(arrays.elements(pieces), ends, end_id), np.diff(ends, prepend=0) + 1
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, asking the tokenizer only about those not yet remembered."""
-        needed_at = arrays.values(pc.index_in(self._words, value_set=words).fill_null(-1))
-        source = np.full(len(words), -1)
-        source[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
-        new = words.filter(source < 0)
-        source[source < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._ask(new)])
-        if self._words.nbytes + ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(source)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A word without such a stem is all rest."""
+        stems, rests = pc.extract_regex(words, STEM_AND_REST).flatten()
+        halves = [
+            self._stems.recall(pc.utf8_lower(stems.fill_null("")), self._ask_model),
+            self._rests.recall(pc.coalesce(rests, words), self._ask),
+        ]
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(arrays.values(in_turn.offsets)[::2], in_turn.values)
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        return _id_lists(
+            encoding.ids
             for some in batched(texts.to_pylist(), 256)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         )
-        ids, ends = [], [0]
-        for encoding in encodings:
-            ids += encoding.ids
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(ends, pa.array(np.array(ids, np.uint32)))
 
+    def _ask_model(self, stems: pa.Array) -> pa.ListArray:
+        """Stems need no normalising or splitting, which would take two thirds of the time."""
+        alphabet = sorted(ByteLevel.alphabet())
+        unprintable = sorted(set(map(chr, range(256))) - set(alphabet))
+        spelled = " ".join(stems.to_numpy(zero_copy_only=False)).encode().decode("latin-1")
+        for byte, stand_in in zip(unprintable, alphabet[-len(unprintable) :]):
+            spelled = spelled if byte.isascii() else spelled.replace(byte, stand_in)
+        tokenize = self._tokenizer.model.tokenize
+        return _id_lists([token.id for token in tokenize(stem)] for stem in spelled.split(" "))
+
+
+class _Memo:
+    """Asks about each string once, and remembers answers up to a fixed size."""
+
+    def __init__(self):
+        self._known, self._answers = pa.array([], pa.string()), _id_lists([])
+
+    def recall(self, strings: pa.Array, ask: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        encoded = strings.dictionary_encode()
+        distinct, answers = encoded.dictionary, self._answers
+        needed_at = arrays.values(pc.index_in(self._known, value_set=distinct).fill_null(-1))
+        source = np.full(len(distinct), -1)
+        source[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
+        if len(new := distinct.filter(source < 0)):
+            source[source < 0] = len(answers) + np.arange(len(new))
+            answers = pa.concat_arrays([answers, ask(new)])
+            if self._known.nbytes + answers.nbytes < REMEMBERED_BYTES:
+                self._known, self._answers = pa.concat_arrays([self._known, new]), answers
+        return answers.take(source[arrays.values(encoded.indices)])
 
-def encodes_words_alone(definition: dict) -> bool:
-    """Whether a tokenizer is built only from steps that never look across white space."""
 
-    def steps(stage: dict | None, name: str) -> list[dict]:
-        return stage.get(name, [stage]) if stage else []
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, ends = [], [0]
+    for own in lists:
+        ids += own
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), pa.array(ids, pa.uint32()))
 
-    def keeps_words_apart(step: dict) -> bool:
-        folds_space = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        return folds_space or step["type"] in ("NFC", "NFD", "Lowercase")
 
-    def drops_white_space(step: dict) -> bool:
-        pieces = {"pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True}
-        return step in ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, {"type": "Split"} | pieces)
+def _is_word_bpe(tokenizer: Tokenizer) -> bool:
+    def steps(stage, name: str) -> list[dict] | None:
+        return None if stage is None else json.loads(stage.__getstate__()).get(name)
 
-    splitters = steps(definition.get("pre_tokenizer"), "pretokenizers")
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return (
-        all(map(keeps_words_apart, steps(definition.get("normalizer"), "normalizers")))
-        and any(map(drops_white_space, splitters[:1]))
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all([t["content"]] == t["content"].split() for t in definition.get("added_tokens", []))
-        and not definition["model"].get("dropout")
+        steps(tokenizer.normalizer, "normalizers") == WORD_NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == WORD_SPLITTERS
+        and getattr(tokenizer.model, "dropout", True) is None
+        and all(token.startswith("<") and token.split() == [token] for token in added)
     )

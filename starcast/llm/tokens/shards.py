@@ -41,7 +41,7 @@ SHARD = pa.schema(
     }
 )
 STORED_BYTES_PER_TASK = 2**27
-TEXT_BYTES_AT_ONCE = 2**23
+TEXT_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -174,6 +174,8 @@ def _build_shards(
     part, offset, filled, doc_ids, runs = 0, 0, 0, [], []
 
     def shard() -> pa.RecordBatch:
+        # Arrow keeps freed memory to itself, where the arrays built next could not use it.
+        pa.default_memory_pool().release_unused()
         row = asdict(WaveletMatrix.build(np.concatenate(runs)))
         row |= {"part": part, "offset": offset, "n_tokens": filled, "doc_ids": doc_ids}
         return pa.RecordBatch.from_pylist([row | {"doc_tokens": [*map(len, runs)]}], SHARD)

@@ -19,7 +19,7 @@ from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import read_table, rows_of
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "Σ", "İ", "'s", "<|endoftext|>"]
-PLAIN = ["a", "The", "thing", "é", "ß", ".", ",", "!", "7"]
+PLAIN = ["a", "The", "thing", "É", "ß", "í", "Þ", "×", ".", ",", "!", "7"]
 TEXTS = st.lists(st.sampled_from(AWKWARD + PLAIN) | st.text(max_size=3)).map("".join)
 
 
