@@ -28,6 +28,9 @@ SLOWEST_GROWTH, FASTEST_GROWTH = 1.1, 4.0
 FIRST_RADIUS = 1 / 64
 # How often a vector at the radius falls into one window, whose half-width is the radius.
 COLLISION_CHANCE = 2 * NormalDist().cdf(1) - 1
+# Walking to an entry of a sorted array takes about as long as testing this many ranks.
+WALKING_COST = 32
+VERIFIED_AT_ONCE = 192
 
 # Given a query and which of a block's vectors to skip, returns the places and scores examined.
 Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -75,39 +78,52 @@ class CollisionIndex:
         self._widest = 2 * reach + 1
         self._bands = 3 * self._widest * np.arange(len(projected))
         self._keys = (np.take_along_axis(projected, order, axis=1) + self._bands[:, None]).ravel()
-        self._order = order.ravel()
+        self._order = order.ravel().astype(np.min_scalar_type(len(vectors)))
+        self._ranks = np.argsort(order, axis=1).astype(self._order.dtype)
+        self._shifted, self._inside = np.empty_like(self._ranks), np.empty(order.shape, bool)
 
     def __call__(self, query: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and exact scores of the vectors that collide with `query` often enough."""
         norm = _norms(query[None])[0]
         centres = self._directions[:, :-1] @ (query / norm) + self._bands
-        low = high = np.searchsorted(self._keys, centres)
-        collisions = np.where(skipped, -len(centres), 0)
-        waiting = ~skipped
+        windows = np.searchsorted(self._keys, [centres, centres])
+        collisions, waiting = np.zeros(len(skipped), np.min_scalar_type(len(centres))), ~skipped
         wanted = min(self._count, np.count_nonzero(waiting))
         places, scores = np.empty(0, np.intp), np.empty(0)
         radius, needed = FIRST_RADIUS, self._widest
         while wanted:
-            lower, higher = np.searchsorted(self._keys, [centres - radius, centres + radius])
-            collisions += self._count_between(np.r_[lower, high], np.r_[low, higher])
-            low, high = lower, higher
+            wider = np.searchsorted(self._keys, [centres - radius, centres + radius])
+            collisions, windows = self._recount(collisions, windows, wider), wider
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[frequent] = False
             places = np.concatenate([places, frequent])
-            scores = np.concatenate([scores, _inner_products(self._vectors[frequent], query)])
+            scores = np.concatenate([scores, *self._verify(frequent, query)])
             if len(scores) >= wanted:
                 cosine = np.partition(scores, -wanted)[-wanted] / norm / self._scale
                 needed = min(needed, math.sqrt(max(0.0, 2 - 2 * cosine)))
             if radius >= needed:
                 break
             # Counts grow no faster than the radius, so this step seldom overshoots.
-            shortfall = self._threshold / max(1, np.partition(collisions, -wanted)[-wanted])
+            shortfall = self._threshold / max(1, np.sort(collisions, kind="stable")[-wanted])
             radius = min(needed, radius * min(max(shortfall, SLOWEST_GROWTH), FASTEST_GROWTH))
         return places, scores
 
-    def _count_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        runs = [self._order[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(runs), minlength=len(self._vectors))
+    def _recount(self, collisions: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Walk the entries that the windows gain or, if they are many, test every rank at once."""
+        if np.abs(new - old).sum() * WALKING_COST < self._order.size:
+            bounds = np.hstack([[new[0], old[0]], [old[1], new[1]]]).T.tolist()
+            gained = np.concatenate([self._order[start:end] for start, end in bounds])
+            return collisions + np.bincount(gained, None, len(collisions)).astype(collisions.dtype)
+        firsts = len(collisions) * np.arange(len(self._ranks))
+        low, high = (new - firsts).astype(self._ranks.dtype)[:, :, None]
+        # An unsigned rank below the window wraps round to a number beyond it.
+        np.less(np.subtract(self._ranks, low, out=self._shifted), high - low, out=self._inside)
+        return self._inside.view(np.uint8).sum(axis=0, dtype=collisions.dtype)
+
+    def _verify(self, places: np.ndarray, query: np.ndarray) -> list[np.ndarray]:
+        """Exact scores, in runs that stay in the processor's cache."""
+        runs = (places[i : i + VERIFIED_AT_ONCE] for i in range(0, len(places), VERIFIED_AT_ONCE))
+        return [_inner_products(self._vectors.take(run, axis=0), query) for run in runs]
 
 
 def nearest_neighbours(
