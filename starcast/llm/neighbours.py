@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
@@ -24,12 +25,14 @@ from starcast.operators.ranking import top_per_group
 from starcast.operators.shards import Shards, deal
 
 # Bounds on the factor by which the windows grow in one step.
-SLOWEST_GROWTH, FASTEST_GROWTH = 1.1, 4.0
-FIRST_RADIUS = 1 / 64
+SLOWEST_GROWTH, FASTEST_GROWTH = 1.25, 4.0
+# Windows start at the median radius that this many of a block's own vectors need as queries.
+TRIAL_QUERIES, SMALLEST_RADIUS = 9, 1 / 64
 # How often a vector at the radius falls into one window, whose half-width is the radius.
 COLLISION_CHANCE = 2 * NormalDist().cdf(1) - 1
-# Walking to an entry of a sorted array takes about as long as testing this many ranks.
-WALKING_COST = 32
+# Walking to an entry of a sorted array takes about as long as testing this many page numbers.
+WALKING_COST = 64
+PAGES = 255
 VERIFIED_AT_ONCE = 192
 
 # Given a query and which of a block's vectors to skip, returns the places and scores examined.
@@ -40,7 +43,7 @@ Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 class Hashing:
     """The index: about `recall` or more of the true neighbours reach the collision threshold."""
 
-    projections: int = 64
+    projections: int = 128
     recall: float = 0.95
     seed: int = 0
 
@@ -77,22 +80,30 @@ class CollisionIndex:
         reach = np.linalg.norm(self._directions, axis=1).max()
         self._widest = 2 * reach + 1
         self._bands = 3 * self._widest * np.arange(len(projected))
-        self._keys = (np.take_along_axis(projected, order, axis=1) + self._bands[:, None]).ravel()
-        self._order = order.ravel().astype(np.min_scalar_type(len(vectors)))
-        self._ranks = np.argsort(order, axis=1).astype(self._order.dtype)
-        self._shifted, self._inside = np.empty_like(self._ranks), np.empty(order.shape, bool)
+        keys = np.take_along_axis(projected, order, axis=1) + self._bands[:, None]
+        # Windows cover whole pages, so a vector's place in an array takes one byte.
+        self._page_size = math.ceil(len(vectors) / PAGES)
+        self._page_keys = keys[:, :: self._page_size].copy()
+        self._order = order.astype(np.min_scalar_type(len(vectors)))
+        self._pages = (np.argsort(order, axis=1) // self._page_size).astype(np.uint8)
+        self._shifted, self._inside = np.empty_like(self._pages), np.empty(order.shape, bool)
+
+        trials = np.linspace(0, len(vectors) - 1, TRIAL_QUERIES).astype(int)
+        cosines = np.sort((vectors[trials] / norms[trials, None]) @ lifted[:, :-1].T)
+        typical = np.median(cosines[:, -min(count + 1, len(vectors))])
+        self._first_radius = min(max(_chord(typical), SMALLEST_RADIUS), self._widest)
 
     def __call__(self, query: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and exact scores of the vectors that collide with `query` often enough."""
         norm = _norms(query[None])[0]
         centres = self._directions[:, :-1] @ (query / norm) + self._bands
-        windows = np.searchsorted(self._keys, [centres, centres])
+        windows = self._windows(centres, 0.0)[[0, 0]]
         collisions, waiting = np.zeros(len(skipped), np.min_scalar_type(len(centres))), ~skipped
         wanted = min(self._count, np.count_nonzero(waiting))
         places, scores = np.empty(0, np.intp), np.empty(0)
-        radius, needed = FIRST_RADIUS, self._widest
+        radius, needed = self._first_radius, self._widest
         while wanted:
-            wider = np.searchsorted(self._keys, [centres - radius, centres + radius])
+            wider = self._windows(centres, radius)
             collisions, windows = self._recount(collisions, windows, wider), wider
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[frequent] = False
@@ -100,7 +111,7 @@ class CollisionIndex:
             scores = np.concatenate([scores, *self._verify(frequent, query)])
             if len(scores) >= wanted:
                 cosine = np.partition(scores, -wanted)[-wanted] / norm / self._scale
-                needed = min(needed, math.sqrt(max(0.0, 2 - 2 * cosine)))
+                needed = min(needed, _chord(cosine))
             if radius >= needed:
                 break
             # Counts grow no faster than the radius, so this step seldom overshoots.
@@ -108,16 +119,23 @@ class CollisionIndex:
             radius = min(needed, radius * min(max(shortfall, SLOWEST_GROWTH), FASTEST_GROWTH))
         return places, scores
 
+    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In each array, the first page within `radius` of the centre and the first beyond it."""
+        found = np.searchsorted(self._page_keys.ravel(), [centres - radius, centres + radius])
+        low, high = found - self._page_keys.shape[1] * np.arange(len(centres))
+        return np.array([np.maximum(low - 1, 0), high])
+
     def _recount(self, collisions: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """Walk the entries that the windows gain or, if they are many, test every rank at once."""
-        if np.abs(new - old).sum() * WALKING_COST < self._order.size:
-            bounds = np.hstack([[new[0], old[0]], [old[1], new[1]]]).T.tolist()
-            gained = np.concatenate([self._order[start:end] for start, end in bounds])
-            return collisions + np.bincount(gained, None, len(collisions)).astype(collisions.dtype)
-        firsts = len(collisions) * np.arange(len(self._ranks))
-        low, high = (new - firsts).astype(self._ranks.dtype)[:, :, None]
-        # An unsigned rank below the window wraps round to a number beyond it.
-        np.less(np.subtract(self._ranks, low, out=self._shifted), high - low, out=self._inside)
+        """Walk the entries that the windows gain or, if they are many, test all pages at once."""
+        if np.abs(new - old).sum() * WALKING_COST < self._page_keys.size:
+            edges = (self._page_size * np.array([new[0], *old, new[1]]).T).tolist()
+            runs = ((ids[a:b], ids[c:d]) for ids, (a, b, c, d) in zip(self._order, edges))
+            gained = np.bincount(np.concatenate([*chain(*runs)]), minlength=len(collisions))
+            return collisions + gained.astype(collisions.dtype)
+        low, high = new.astype(np.uint8)[:, :, None]
+        # An unsigned page number below the window wraps round to one beyond it.
+        np.subtract(self._pages, low, out=self._shifted)
+        np.less(self._shifted, high - low, out=self._inside)
         return self._inside.view(np.uint8).sum(axis=0, dtype=collisions.dtype)
 
     def _verify(self, places: np.ndarray, query: np.ndarray) -> list[np.ndarray]:
@@ -247,6 +265,11 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", vectors, query)
 
 
+def _chord(cosine: float) -> float:
+    """The distance between two unit vectors."""
+    return math.sqrt(max(0.0, 2 - 2 * cosine))
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1)
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
