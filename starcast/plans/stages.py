@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ logger = logging.getLogger(__name__)
 class StagedRun:
     """Commits each stage to a store, together with the `inputs` that it was computed from.
 
-    A later run with equal inputs skips the committed stages. With other inputs it starts over.
+    A later run with equal inputs skips the committed stages. With other inputs it starts over,
+    and none of its versions shows a table of the earlier run.
     """
 
     def __init__(self, spark: SparkSession, output: str, inputs: Mapping[str, Any]):
@@ -26,6 +28,13 @@ class StagedRun:
         self._inputs = json.dumps(inputs, sort_keys=True)
         resumes = self.store.properties.get("inputs") == self._inputs
         self._done = list(self.store.properties["stages"]) if resumes else []
+        if not resumes:
+            self.store = replace(self.store, tables={})
+
+    @staticmethod
+    def inputs_of(store: Store) -> dict[str, Any]:
+        """The inputs that a store's tables were computed from."""
+        return json.loads(store.properties["inputs"])
 
     def read(self, table: str) -> DataFrame:
         """A table that an earlier stage committed."""

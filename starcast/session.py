@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A rating takes a few bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # With a file open per folder, a task need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording a call site for every column expression slows down wide tuning plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

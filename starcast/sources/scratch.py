@@ -63,6 +63,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(location)
 
 
+class Steps:
+    """Scratch space for a loop in which a step reads no tables but those of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._last = spark, None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one step, and then free what the step before it wrote."""
+        folder = scratch_path(self._spark, "step")
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+        if self._last:
+            system, location = files.locate(self._spark, self._last)
+            system.delete(location, True)
+        self._last = folder
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result."""
     spark = frame.sparkSession

@@ -14,21 +14,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starcast.session import concurrently, overridden
+from starcast.session import concurrently
 from starcast.sources import files
 from starcast.sources.scratch import scratch_path
 
-# With a file open per folder, a task need not sort its rows by folder first.
-FEW_FOLDER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
-
 
 @dataclass(frozen=True)
 class Store:
@@ -46,8 +43,7 @@ class Store:
         version = _latest_version(spark, root)
         if not version:
             return cls(spark, root)
-        commit = json.loads(files.read_text(spark, _commit_path(root, version)))
-        return cls(spark, root, version, commit["tables"], commit["properties"])
+        return cls(spark, root, version, **_read_commit(spark, root, version))
 
     def read(self, name: str) -> DataFrame:
         """A table as of this version, with the schema it was written with."""
@@ -67,27 +63,46 @@ class Store:
         *,
         append: Collection[str] = (),
         partition_by: Mapping[str, str] | None = None,
+        derived: Mapping[str, Callable[[Store], DataFrame]] | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> Store:
         """Write `frames` and return the next version.
 
         A frame replaces the table of its name, or adds to it if the name is in `append`.
-        `partition_by` gives a replaced table one folder per value of a column. Tables and
-        properties that are not mentioned carry over.
+        `partition_by` gives a replaced table one folder per value of a column. `derived` tables
+        are computed from the store with `frames` written, and appear in the same version. Tables
+        and properties that are not mentioned carry over.
         """
-        version, tables, writes = self.version + 1, dict(self.tables), []
+        draft = self._write(frames, append, partition_by or {})
+        draft = draft._write({name: make(draft) for name, make in (derived or {}).items()}, (), {})
+        version = self.version + 1
+        commit = {"tables": draft.tables, "properties": {**self.properties, **(properties or {})}}
+        files.create_once(self.spark, _commit_path(self.root, version), json.dumps(commit))
+        return Store(self.spark, self.root, version, **commit)
+
+    def expired_folders(self, keep: int = 1) -> list[str]:
+        """The table folders that none of the last `keep` versions needs. Nothing is removed."""
+
+        def folders(versions: range) -> set[str]:
+            tables = (_read_commit(self.spark, self.root, v)["tables"].values() for v in versions)
+            return {folder for own in tables for table in own for folder in table["folders"]}
+
+        first_kept = max(1, self.version - max(keep, 1) + 1)
+        expired = folders(range(1, first_kept)) - folders(range(first_kept, self.version + 1))
+        return sorted(f"{self.root}/{folder}" for folder in expired)
+
+    def _write(
+        self, frames: Mapping[str, DataFrame], append: Collection[str], columns: Mapping[str, str]
+    ) -> Store:
+        tables, writes = dict(self.tables), []
         for name, frame in frames.items():
-            folder = f"{name}/{version:06d}-{uuid.uuid4().hex[:12]}"
+            folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
             earlier = tables[name]["folders"] if name in append and name in tables else []
             tables[name] = {"schema": frame.schema.jsonValue(), "folders": [*earlier, folder]}
-            column = (partition_by or {}).get(name)
-            writes.append(partial(frame.write.parquet, f"{self.root}/{folder}", partitionBy=column))
-        with overridden(self.spark, FEW_FOLDER_SETTINGS if partition_by else {}):
-            concurrently(self.spark, writes)
-
-        commit = {"tables": tables, "properties": {**self.properties, **(properties or {})}}
-        files.create_once(self.spark, _commit_path(self.root, version), json.dumps(commit))
-        return Store(self.spark, self.root, version, **commit)
+            path = f"{self.root}/{folder}"
+            writes.append(partial(frame.write.parquet, path, partitionBy=columns.get(name)))
+        concurrently(self.spark, writes)
+        return replace(self, tables=tables)
 
 
 def open_output(spark: SparkSession, output: str | None) -> Store:
@@ -99,6 +114,10 @@ def _commit_path(root: str, version: int) -> str:
     return f"{root}/_commits/{version:06d}.json"
 
 
+def _read_commit(spark: SparkSession, root: str, version: int) -> dict[str, Any]:
+    return json.loads(files.read_text(spark, _commit_path(root, version)))
+
+
 def _latest_version(spark: SparkSession, root: str) -> int:
     """Versions have no gaps, so bisection finds the last without listing a long history."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcast.sources import files
 from starcast.sources.scratch import (
     CHECKPOINT_SETTING,
+    Steps,
     materialise,
     materialise_all,
     scratch_scope,
@@ -37,6 +38,33 @@ def test_a_failed_commit_leaves_the_earlier_version_in_use(spark, tmp_path):
         reopened.read("other")
 
 
+def test_derived_tables_appear_with_their_source_or_not_at_all(spark, tmp_path):
+    start, frames = Store.open(spark, str(tmp_path)), {"numbers": spark.range(4)}
+    with pytest.raises(FileNotFoundError):
+        start.commit(frames, derived={"total": lambda draft: draft.read("missing")})
+    assert Store.open(spark, str(tmp_path)).version == 0
+    total = {"total": lambda draft: draft.read("numbers").groupBy().sum()}
+    store = start.commit(frames, derived=total)
+    assert (store.version, store.read("total").first()[0]) == (1, 6)
+
+
+def test_expired_folders_are_those_that_no_kept_version_needs(spark, tmp_path):
+    first = Store.open(spark, str(tmp_path)).commit({"kept": spark.range(1), "new": spark.range(1)})
+    last = first.commit({"new": spark.range(2)}).commit({"new": spark.range(3)})
+    assert last.expired_folders(keep=2) == [f"{tmp_path}/{first.tables['new']['folders'][0]}"]
+    assert [len(last.expired_folders(keep)) for keep in (0, 1, 3, 9)] == [2, 2, 0, 0]
+
+
+def test_a_loop_keeps_only_the_tables_of_its_last_step(spark):
+    table, steps, written = spark.range(3), Steps(spark), []
+    for _ in range(3):
+        with steps.next():
+            table = materialise(table.selectExpr("id + 1 AS id"))
+        written.append(table.inputFiles()[0])
+    assert [files.exists(spark, file) for file in written] == [False, False, True]
+    assert table.groupBy().sum().first()[0] == 12
+
+
 def test_the_second_of_two_rival_commits_fails(spark, tmp_path):
     start = Store.open(spark, str(tmp_path))
     start.commit({"numbers": spark.range(1)})
