@@ -6,10 +6,13 @@ for, and would damage titles that contain quotes or backslashes.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.ranking import number_rows
+from starcast.sources import files
 from starcast.sources.tables import RATING_COLUMNS
 
 SEPARATOR = "::"
@@ -20,9 +23,21 @@ DECIMAL = r" *-?[0-9]+(?:\.[0-9]+)? *"
 ANY_FIELD = "[^:]*+(?::(?!:)[^:]*+)*+"
 RATING_LINE = rf"\A{SEPARATOR.join([INTEGER, INTEGER, ANY_FIELD, ANY_FIELD])}\z"
 
+# Hidden names that are no data: markers, checksums, logs of writers and unfinished uploads.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|.*\.(crc|tmp)")
+
+
+def refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Raise if a delivery has files that Spark would pass over in silence."""
+    hidden = files.hidden_files(spark, path)
+    lost = [name for name in hidden if not BOOKKEEPING.fullmatch(name.rpartition("/")[2])]
+    if lost:
+        raise ValueError(f"names that start with '_' or '.' cannot be read; rename {lost}")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the text files at `path`: a file, a folder tree or a glob."""
+    refuse_hidden_files(spark, path)
     return spark.read.schema("line STRING").text(path, recursiveFileLookup=True)
 
 

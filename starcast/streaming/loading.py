@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.ratings import rated, rated_on
 from starcast.session import shuffle_partitions
-from starcast.sources.delivery import parse_rating_lines, source_file_name
+from starcast.sources.delivery import parse_rating_lines, refuse_hidden_files, source_file_name
 from starcast.sources.tables import FEED_SCHEMA, RATING_COLUMNS, RATING_SCHEMA
 from starcast.streaming.runtime import Pace, append_to_table, read_appended, read_landing
 
@@ -30,8 +30,10 @@ def start_file_loader(
 
     Typed rows go to the folder `outcome=loaded` and unreadable lines to `outcome=quarantined`.
     They share one sink, so a file is read once and both halves appear together. `file_name` is
-    an expression over `_metadata` for deliveries whose files come in several parts.
+    an expression over `_metadata` for deliveries whose files come in several parts. Files whose
+    names Spark would skip are refused each time the loader starts.
     """
+    refuse_hidden_files(spark, landing)
     name = source_file_name() if file_name is None else file_name
     lines = read_landing(spark, landing, "text", "line STRING", pace)
     accepted = F.col("accepted")
