@@ -82,16 +82,30 @@ class Baseline(AdditiveModel):
         """The mean rating as a column."""
         return mean_column(self.mean)
 
+    @cached_property
+    def frequencies(self) -> dict[str, DataFrame]:
+        """The number of ratings by `user_id` and by `movie_id`, which tell lookups the hot keys."""
+        return {
+            "user_id": self.users.select("user_id", "user_n"),
+            "movie_id": self.movies.select("movie_id", "movie_n"),
+        }
+
     def attach(self, rows: DataFrame) -> DataFrame:
-        return lookup_each(rows, user_id=self.users, movie_id=self.movies)
+        return self._attach(rows, "left")
 
     def attach_known(self, rows: DataFrame) -> DataFrame:
         """Like `attach`, keeping only the rows whose user and movie both have an effect."""
-        return lookup_each(rows, "inner", user_id=self.users, movie_id=self.movies)
+        return self._attach(rows, "inner")
 
     def prediction(self, penalty: float) -> Column:
         return self.mu + movie_effect(penalty) + user_effect(penalty)
 
+    def _attach(self, rows: DataFrame, how: str) -> DataFrame:
+        # Movie effects follow from the totals, so the table stays narrow for any grid.
+        effects = _movie_effects(self.mean, self.penalties)
+        tables = {"user_id": self.users, "movie_id": self.movies.drop(*effects)}
+        return lookup_each(rows, how, self.frequencies, **tables).withColumns(effects)
+
 
 def fit_baseline(
     ratings: DataFrame,
@@ -126,8 +140,10 @@ def fit_from_totals(
         shrunk_mean(F.sum(centred - movie_effect(p)), n, p).alias(column_for("b_u", p))
         for p in penalties
     ]
+    derived, counts = _movie_effects(mean, penalties), movies.select("movie_id", "movie_n")
     users = (
-        lookup(rated(ratings), movies, "movie_id")
+        lookup(rated(ratings), movies.drop(*derived), "movie_id", frequency=counts)
+        .withColumns(derived)
         .groupBy("user_id")
         .agg(n.alias("user_n"), F.sum("rating").alias("user_total"), *effects, *tallies)
     )
@@ -152,11 +168,15 @@ def fit_movie_effects(
         raise ValueError(f"expected one or more penalties of at least 0, not {penalties}")
     n, total = F.col("movie_n"), F.col("movie_total")
     totals, seen = materialise_with(totals, mean=F.try_divide(F.sum(total), F.sum(n)))
-    excess = total - n * mean_column(seen["mean"])
-    effects = {column_for("b_i", p): shrunk_mean(excess, n, p) for p in penalties}
-    return totals.withColumns(effects), seen["mean"]
+    return totals.withColumns(_movie_effects(seen["mean"], penalties)), seen["mean"]
 
 
 def mean_column(mean: float | None) -> Column:
     """A mean as a DOUBLE column, also when there was nothing to average."""
     return F.lit(mean).cast("double")
+
+
+def _movie_effects(mean: float | None, penalties: Iterable[float]) -> dict[str, Column]:
+    mu = "NULL" if mean is None else f"'{mean!r}'"
+    excess = f"(movie_total - movie_n * double({mu}))"
+    return {column_for("b_i", p): F.expr(f"{excess} / (movie_n + {float(p)}d)") for p in penalties}

@@ -103,7 +103,8 @@ class GenreModel(AdditiveModel):
     def attach_offsets(self, attached: DataFrame) -> DataFrame:
         """Add the genre offsets to rows that the baseline is already attached to."""
         offsets = self.offsets.withColumnRenamed("genres", "movie_genres").drop("n_genres")
-        return lookup(attached, offsets, "movie_genres")
+        counts = self.combinations.select(F.col("genres").alias("movie_genres"), "n")
+        return lookup(attached, offsets, "movie_genres", frequency=counts)
 
     def prediction(self, penalty: float) -> Column:
         baseline = self.baseline.prediction(penalty if self.shrink_baseline else 0.0)
@@ -113,7 +114,7 @@ class GenreModel(AdditiveModel):
         members = self.combinations.select(
             "genres", F.explode_outer(modelled_genres()).alias("genre")
         )
-        return lookup(members, self.genres, "genre")
+        return lookup(members, self.genres, "genre", frequency=self.genres.select("genre", "n"))
 
 
 def fit_genre_model(

@@ -9,17 +9,18 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.genres import modelled_genres
 from starcast.functions.numbers import shrunk_mean
-from starcast.functions.ratings import rated
 from starcast.models.baseline import DEFAULT_PENALTY, mean_column
+from starcast.models.cells import mean_cells
 from starcast.models.saved import SavedModel
 from starcast.operators.joins import lookup
 from starcast.operators.solver import conjugate_gradient
 from starcast.sources.scratch import materialise, materialise_with
+from starcast.sources.tables import PAIR
 
 # Up to this many genres, their normal equations are collected and solved as a dense matrix.
 MAX_DENSE_GENRES = 1000
@@ -35,41 +36,55 @@ def fit_joint_model(
     """Ridge regression of the ratings, around their mean, on movies and users.
 
     With a catalogue in `movies`, genres are regressors too, and each movie's `b_i` includes the
-    effects of its genres. Effects come within about `tolerance` stars of the exact solution.
+    effects of its genres. The mean plus any effect comes within about the share `tolerance` of
+    its exact value. The ratings are read once; the steps work on weighted pairs.
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the effects are not unique")
-    mean = rated(ratings).agg(F.avg("rating")).first()[0]
-    rows = rated(ratings).select(
-        "user_id", "movie_id", (F.col("rating") - mean_column(mean)).alias("centred")
-    )
+    n = F.sum("repeats")
+    cells, seen = materialise_with(mean_cells(ratings), mean=F.try_divide(_total("value"), n))
+    mean = mean_column(seen["mean"])
+    rows = cells.select(*PAIR, "repeats", (F.col("value") - mean).alias("centred"))
     if movies is None:
         movie_side = _MovieRidge(penalty)
     else:
         movie_side = _MovieAndGenreRidge(penalty, rows, movies, max_dense_genres)
 
-    def absorbed_by_movies(user_values: DataFrame) -> DataFrame:
-        effects = movie_side.fit(lookup(rows, user_values, "user_id"))
-        per_user = lookup(rows, effects.drop("n"), "movie_id").groupBy("user_id")
-        return per_user.agg(F.sum("b_i").alias("value"))
+    def joined(table: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+        return lookup(rows, table.drop("n"), key, frequency=counted.select(key, "n"))
 
-    first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value")).drop("n")
-    system = (
-        lookup(rows, first_effects, "movie_id")
+    first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value"))
+    system = materialise(
+        joined(first_effects, "movie_id", first_effects)
         .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.sum(F.col("centred") - F.col("b_i")).alias("target"))
+        .agg(n.alias("n"), (_total("centred") - _total("b_i")).alias("target"))
         .withColumn("diagonal", F.col("n") + float(penalty))
     )
-    solved = conjugate_gradient(system, "user_id", absorbed_by_movies, tolerance * penalty)
-    users = solved.select("user_id", "n", F.col("x").alias("b_u"))
-    left_over = lookup(rows, users.drop("n"), "user_id").withColumn(
-        "value", F.col("centred") - F.col("b_u")
-    )
-    return SavedModel(mean, float(penalty), movie_side.fit(left_over), users)
+
+    def absorbed_by_movies(user_values: DataFrame) -> DataFrame:
+        effects = movie_side.fit(joined(user_values, "user_id", system))
+        per_user = joined(effects, "movie_id", effects).groupBy("user_id")
+        return per_user.agg(_total("b_i").alias("value"))
+
+    def solve(stars: float) -> SavedModel:
+        solved = conjugate_gradient(system, "user_id", absorbed_by_movies, stars * penalty)
+        users = solved.select("user_id", "n", F.col("x").alias("b_u"))
+        left_over = joined(users, "user_id", users).withColumn("value", F.expr("centred - b_u"))
+        return SavedModel(seen["mean"], float(penalty), movie_side.fit(left_over), users)
+
+    # An error in stars is also a bound on the relative error, unless a value is below one star.
+    model = solve(tolerance)
+    effects = model.movies.select("b_i").union(model.users.select("b_u"))
+    smallest = effects.agg(F.min(F.abs(mean + F.col("b_i")))).first()[0]
+    return model if smallest is None or smallest >= 1 else solve(tolerance * smallest / 2)
+
+
+def _total(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("repeats"))
 
 
 def _sums_per_movie(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    return rows.groupBy("movie_id").agg(F.sum("repeats").alias("n"), _total("value").alias("total"))
 
 
 class _MovieRidge:
@@ -97,7 +112,7 @@ class _MovieAndGenreRidge:
         weight = shrunk_mean(F.col("count"), F.col("count"), penalty)
         self.gram, seen = materialise_with(
             rows.groupBy("movie_id")
-            .count()
+            .agg(F.sum("repeats").alias("count"))
             .join(self.catalogue, "movie_id")
             .groupBy("genre_list")
             .agg(F.sum(weight).alias("weight"))

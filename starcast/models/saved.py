@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models.baseline import Baseline, mean_column, movie_effect, user_effect
+from starcast.models.genre import GenreModel, genre_offset
 from starcast.models.rate import RateModel, rate_effect, with_bucket_effects
 from starcast.operators.joins import lookup_each
 from starcast.operators.reshape import stack
@@ -20,7 +21,8 @@ class SavedModel:
 
     `movies` holds `movie_id`, `n` and `b_i`; `users` holds `user_id`, `n` and `b_u`. A model
     with a popularity effect also has each movie's `bucket`, and `rates`: `rate_bucket`,
-    `n_bucket` and `b_y`.
+    `n_bucket` and `b_y`. A genre model has `b_g` instead: the sum of a movie's genre effects, or
+    null if it has no genre string.
     """
 
     mean: float | None
@@ -30,20 +32,24 @@ class SavedModel:
     rates: DataFrame | None = None
 
     @classmethod
-    def of(cls, model: Baseline | RateModel, penalty: float) -> SavedModel:
+    def of(cls, model: Baseline | RateModel | GenreModel, penalty: float) -> SavedModel:
         """Pick one of the penalties that `model` was fitted for."""
         rates, traits = None, []
         if isinstance(model, RateModel):
             b_y = rate_effect(penalty).alias("b_y")
             rates, traits = model.buckets.select("rate_bucket", "n_bucket", b_y), ["bucket"]
-            model = model.baseline
-        movies = model.movies.select(
-            "movie_id", F.col("movie_n").alias("n"), movie_effect(penalty).alias("b_i"), *traits
+        baseline = model if isinstance(model, Baseline) else model.baseline
+        movies, beneath = baseline.movies, penalty
+        if isinstance(model, GenreModel):
+            movies, traits = model.attach_offsets(movies), [genre_offset(penalty).alias("b_g")]
+            beneath = penalty if model.shrink_baseline else 0.0
+        movies = movies.select(
+            "movie_id", F.col("movie_n").alias("n"), movie_effect(beneath).alias("b_i"), *traits
         )
-        users = model.users.select(
-            "user_id", F.col("user_n").alias("n"), user_effect(penalty).alias("b_u")
+        users = baseline.users.select(
+            "user_id", F.col("user_n").alias("n"), user_effect(beneath).alias("b_u")
         )
-        return cls(model.mean, float(penalty), movies, users, rates)
+        return cls(baseline.mean, float(penalty), movies, users, rates)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SavedModel:
@@ -51,13 +57,14 @@ class SavedModel:
         return cls.read(Store.open(spark, path))
 
     @classmethod
-    def read(cls, store: Store) -> SavedModel:
-        """The model in one version of a store."""
-        mean, penalty, has_rates = store.read("model").first()
-        rates = store.read("rate_effects") if has_rates else None
-        return cls(mean, penalty, store.read("movie_effects"), store.read("user_effects"), rates)
-
-    def tables(self) -> dict[str, DataFrame]:
+    def read(cls, store: Store, prefix: str = "") -> SavedModel:
+        """The model in one version of a store, whose table names start with `prefix`."""
+        mean, penalty, has_rates = store.read(f"{prefix}model").first()
+        movies, users = store.read(f"{prefix}movie_effects"), store.read(f"{prefix}user_effects")
+        rates = store.read(f"{prefix}rate_effects") if has_rates else None
+        return cls(mean, penalty, movies, users, rates)
+
+    def tables(self, prefix: str = "") -> dict[str, DataFrame]:
         """What to commit to a store. One commit makes the whole model visible at once."""
         settings = self.movies.sparkSession.range(1, numPartitions=1).select(
             mean_column(self.mean).alias("mu"),
@@ -65,26 +72,33 @@ class SavedModel:
             F.lit(self.rates is not None).alias("has_rates"),
         )
         tables = {"model": settings, "movie_effects": self.movies, "user_effects": self.users}
-        return tables if self.rates is None else {**tables, "rate_effects": self.rates}
+        if self.rates is not None:
+            tables["rate_effects"] = self.rates
+        return {prefix + name: table for name, table in tables.items()}
 
     def score(self, rows: DataFrame, fallback: bool = False) -> DataFrame:
         """`rows` with a `status` and a `pred`.
 
-        The status is 'scored', 'unknown_user', 'unknown_movie' or 'unknown_both'. Unless it is
-        'scored' the prediction is null, or with `fallback` the sum of the effects that exist.
+        The status is 'scored', 'unknown_user', 'unknown_movie' or 'unknown_both', or for a genre
+        model 'no_genres'. Unless it is 'scored' the prediction is null, or with `fallback` the
+        sum of the effects that exist.
         """
-        attached = lookup_each(rows, user_id=self.users.drop("n"), movie_id=self.movies.drop("n"))
+        tables = {"user_id": self.users, "movie_id": self.movies}
+        counts = {key: table.select(key, "n") for key, table in tables.items()}
+        attached = lookup_each(rows, "left", counts, **{k: t.drop("n") for k, t in tables.items()})
         user, movie = F.col("b_u"), F.col("b_i")
+        genres = F.col("b_g") if "b_g" in self.movies.columns else F.lit(0.0)
         if self.rates is not None:
             attached, movie = with_bucket_effects(attached, self.rates), movie + F.col("b_y")
         status = (
             F.when(user.isNull() & movie.isNull(), "unknown_both")
             .when(user.isNull(), "unknown_user")
             .when(movie.isNull(), "unknown_movie")
+            .when(genres.isNull(), "no_genres")
             .otherwise("scored")
         )
-        effects = F.zeroifnull(movie) + F.zeroifnull(user) if fallback else movie + user
-        pred = mean_column(self.mean) + effects
+        effects = [movie, user, genres]
+        pred = mean_column(self.mean) + sum(map(F.zeroifnull, effects) if fallback else effects)
         return attached.select(*rows.columns, status.alias("status"), pred.alias("pred"))
 
     def coefficients(self) -> DataFrame:

@@ -52,6 +52,21 @@ def matrix(lists: ArrowColumn, width: int) -> np.ndarray:
     return elements(lists).reshape(-1, width)
 
 
+def dense(vectors: ArrowColumn, dims: np.ndarray | None = None) -> np.ndarray:
+    """Sparse vectors, lists of `dim` and `value`, as rows over sorted `dims` that cover theirs."""
+    used = elements(vectors, "dim")
+    dims = np.unique(used) if dims is None else dims
+    rows = np.zeros((len(vectors), len(dims)))
+    rows[owners(lengths(vectors)), np.searchsorted(dims, used)] = elements(vectors, "value")
+    return rows
+
+
+def groups(ids: ArrowColumn | np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct id, in order."""
+    codes, _ = encode(ids)
+    return np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))[:-1]
+
+
 def to_lists(rows: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

@@ -46,7 +46,8 @@ def lookup(
 
     `frequency` has one row per key: the key's columns, then a count that is roughly in
     proportion to the key's rows. Pass it where such counts exist, since otherwise `rows` is
-    computed an extra time to sample it. A stream cannot be sampled and must pass it.
+    computed an extra time to sample it. A stream cannot be sampled, so without it only adaptive
+    execution splits its skew.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return _lookup(rows, table, keys, how, frequency, rows)

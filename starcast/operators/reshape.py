@@ -27,6 +27,11 @@ def record(**fields: Any) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. For many elements this is far quicker to build than columns."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def summary_rows(frame: DataFrame, rows: Iterable[Column]) -> DataFrame:
     """One output row per record of aggregates, all computed in a single pass over `frame`."""
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

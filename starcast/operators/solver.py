@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialise, materialise_with
+from starcast.sources.scratch import Steps, materialise, materialise_with
 
 # An equation that sums very many terms cannot be met more closely than this share of its size.
 ROUNDING_FLOOR = 1e-11
@@ -26,14 +26,14 @@ def conjugate_gradient(
     vector, as rows of `key` and `value`, to C times that vector. The search is preconditioned
     by D and ends when no equation is off by more than `tolerance`.
 
-    All vectors stay distributed. Each step writes its state, so lineage does not grow and a
-    lost executor costs at most one step.
+    All vectors stay distributed. Each step writes its state and frees the one before, so neither
+    lineage nor disk use grows, and a lost executor costs at most one step.
     """
     r, p, q, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
     state = materialise(system).withColumns(
         {"x": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
     )
-    earlier_energy = float("inf")
+    earlier_energy, steps = float("inf"), Steps(system.sparkSession)
     for _ in range(max_steps + 1):
         energy, worst = state.agg(
             F.sum(r * r / diagonal), F.max(F.abs(r) - ROUNDING_FLOOR * diagonal)
@@ -42,12 +42,13 @@ def conjugate_gradient(
             return state.select(*system.columns, "x")
 
         state = state.withColumn("direction", r / diagonal + energy / earlier_energy * p)
-        coupled = coupling(state.select(key, p.alias("value")))
         product = diagonal * p - F.zeroifnull("value")
-        state, seen = materialise_with(
-            state.join(coupled, key, "left").withColumn("product", product).drop("value"),
-            curvature=F.sum(p * q),
-        )
+        with steps.next():
+            coupled = coupling(state.select(key, p.alias("value")))
+            state, seen = materialise_with(
+                state.join(coupled, key, "left").withColumn("product", product).drop("value"),
+                curvature=F.sum(p * q),
+            )
         step = energy / seen["curvature"]
         state = state.withColumns({"x": F.col("x") + step * p, "residual": r - step * q})
         earlier_energy = energy

@@ -5,14 +5,17 @@ import pandas as pd
 import pytest
 
 from starcast.models import queries
+from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import FactorModel, fit_factor_model
 from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.sql import SLOPE_ONE_PREDICTIONS
+from starcast.operators import coratings
 from starcast.operators.coratings import WorkLimits
 from starcast.recommend.sql import SIMILAR_MOVIES
+from starcast.session import overridden
 from starcast.sources.store import Store
 from starcast.sources.tables import PAIR, Tables
 from tests.datasets import write_tables
@@ -72,6 +75,16 @@ def test_joint_effects_minimise_the_penalised_error(spark, data_dir):
     assert list(found.n) == list(design.sum(axis=0))
     exact = mean + ridge(design, train.rating - mean, 4.75)
     np.testing.assert_allclose(found.adjusted_mean, exact, rtol=0, atol=1e-3)
+    np.testing.assert_allclose(found.adjusted_mean, exact, rtol=1e-3)
+
+
+def test_adjusted_means_near_zero_keep_their_relative_accuracy(spark, odd_dir, tmp_path):
+    train = read_rated(odd_dir).assign(rating=lambda rows: (rows.rating - 3) / 100, rated_at=0)
+    data_dir = write_tables(tmp_path, ratings=list(train.itertuples(index=False)))
+    mean = train.rating.mean()
+    exact = mean + ridge(id_indicators(train, train), train.rating - mean, 4.75)
+    found = queries.joint_ridge_effects(spark, data_dir).toPandas().sort_values(["kind", "id"])
+    np.testing.assert_allclose(found.adjusted_mean, exact, rtol=1e-3)
 
 
 @both_samples
@@ -144,6 +157,55 @@ def test_latent_models_accept_unanimous_ratings(spark, tmp_path, query):
     assert [row.pred for row in found] == pytest.approx([3.0] * 3, abs=0.01)
 
 
+def test_a_hot_movie_and_a_large_user_leave_few_pairs_in_scratch(spark, tmp_path, monkeypatch):
+    stars = np.random.default_rng(0).integers(1, 11, 4000) / 2
+    pairs = [(0, movie) for movie in range(1000)] + [(user, 0) for user in range(1, 1501)]
+    pairs += [(user, 1 + user % 999) for user in range(1, 1501)]
+    ratings = [(*pair, rating, 0) for pair, rating in zip(pairs, stars)]
+    data_dir, written, write = write_tables(tmp_path, ratings=ratings), [], coratings.materialise
+
+    def recording(frame):
+        written.append(write(frame))
+        return written[-1]
+
+    monkeypatch.setattr(coratings, "materialise", recording)
+    model = fit_neighbourhood_model(Tables(spark, data_dir).ratings, limits=WorkLimits(300, 1200))
+    assert_matches_sql(model.neighbours, SIMILAR_MOVIES, data_dir)
+    # Of a million pairs, 20 per movie are written, and for the split movie 20 per shard.
+    per_movie = dict(written[-1].groupBy("movie_id").count().collect())
+    assert per_movie.pop(0) <= 20 * 8 and max(per_movie.values()) == 20
+
+
+def test_factors_keep_their_lead_when_one_user_has_a_third_of_the_rows(
+    spark, larger_sample_dir, tmp_path
+):
+    tables = {}
+    for name in ("ratings", "probe_ratings"):
+        rows = read_rated(larger_sample_dir, name).assign(rated_at=0)
+        rows.loc[rows.user_id % 3 == 0, "user_id"] = -1
+        tables[name] = list(rows.itertuples(index=False))
+    data_dir = write_tables(tmp_path, **tables)
+    pairs = known_pairs(data_dir)
+    pairs["pred"] = predictions_for(pairs, queries.matrix_factorization(spark, data_dir))
+    scored = read_rated(data_dir, "probe_ratings").merge(pairs)
+    assert rmse(scored, "pred") < 0.99 * rmse(scored, "base")
+
+
+def test_a_boltzmann_machine_does_not_depend_on_the_number_of_tasks(spark):
+    ratings = spark.range(15_000).selectExpr(
+        "if(id < 12000, 0, id % 100) AS user_id",
+        "if(id < 12000, id, id % 37) AS movie_id",
+        "1 + pmod(hash(id), 9) / 2 AS rating",
+    )
+
+    def predicted(tasks):
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            model = fit_boltzmann_machine(ratings.repartition(tasks), epochs=2)
+            return model.predict(distinct_pairs(ratings)).toArrow()
+
+    assert_same_rows(predicted(1), predicted(17))
+
+
 def test_stored_factors_equal_those_of_another_fit(spark, sample_dir, tmp_path):
     queries.matrix_factorization(spark, sample_dir, str(tmp_path))
     stored = FactorModel.read(Store.open(spark, str(tmp_path)))

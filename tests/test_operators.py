@@ -46,13 +46,16 @@ def test_a_sliced_lookup_equals_a_plain_join(spark, skewed, capsys, how, limit,
     assert join in capsys.readouterr().out
 
 
-def test_a_sliced_lookup_spreads_the_hot_key(spark, skewed):
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_sliced_lookup_spreads_the_hot_key(spark, skewed, counted):
+    frequency = skewed[0].dropna().groupBy("key").count() if counted else None
     many_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with without_broadcasts(spark), overridden(spark, many_tasks):
-        loads = lookup(*skewed, "key").groupBy(F.spark_partition_id()).count().collect()
+        joined = lookup(*skewed, "key", frequency=frequency)
+        loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load for _, load in loads) < 60_000 / 6
 
 
@@ -196,6 +199,12 @@ def test_the_neighbour_search_adds_orders_until_it_is_accurate(spark):
     assert neighbour_quality(spark, vectors, weak_start) >= 0.93
 
 
+def test_the_neighbour_search_never_returns_less_than_its_target(spark):
+    hopeless = SearchSettings(block_size=12, orders_per_attempt=1, max_attempts=1)
+    with pytest.raises(ArithmeticError, match="short of its target"):
+        neighbour_quality(spark, np.random.default_rng(0).random((600, 8)) + 0.1, hopeless)
+
+
 @pytest.mark.parametrize("n_points", [2, 6, 7])
 def test_few_points_are_searched_exactly(spark, n_points):
     vectors = np.array([[1 + i // 3, math.pi] for i in range(n_points)])
