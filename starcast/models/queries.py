@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.tuning import BASELINE_GRID, tune, tuned_baseline, tuned_rate_model
 from starcast.functions.ratings import rated
+from starcast.models.audiences import fit_audience_regression
 from starcast.models.baseline import (
     DEFAULT_PENALTY,
     fit_baseline,
@@ -30,6 +31,7 @@ from starcast.models.genre import (
 )
 from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
+from starcast.models.peers import peer_predictions
 from starcast.models.rate import DEFAULT_RATE_PENALTY, fit_rate_model, rate_effect
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.temporal import fit_temporal_model
@@ -175,6 +177,19 @@ def user_centric_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(distinct_pairs(tables.probe))
 
 
+def movie_centric_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the known test pairs with a ridge regression on raters' tastes for every movie."""
+    tables = Tables(spark, data_dir)
+    model = fit_audience_regression(tables.ratings, tables.movies)
+    return model.predict(distinct_pairs(tables.probe))
+
+
+def predict_from_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the known test pairs from the movie's twenty raters nearest in taste to the user."""
+    tables = Tables(spark, data_dir)
+    return peer_predictions(tables.ratings, tables.movies, distinct_pairs(tables.probe))
+
+
 def predict_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the known test pairs from what the user thought of similar movies."""
     tables = Tables(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.user_genres import taste_profiles
+from starcast.recommend.hybrid import hybrid_lists
 from starcast.recommend.implicit import co_viewing_lists, count_hits
 from starcast.recommend.lists import best_unseen_movies, genre_charts, list_quality
 from starcast.recommend.similar_users import nearest_in_taste
@@ -22,6 +23,12 @@ def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_unseen_movies(Tables(spark, data_dir).ratings)
 
 
+def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten unseen movies of the catalogue by their ratings and the user's genre taste."""
+    tables = Tables(spark, data_dir)
+    return hybrid_lists(tables.ratings, tables.movies)
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare best-rated with most-rated lists by the test movies that users liked."""
     tables = Tables(spark, data_dir)
@@ -39,9 +46,10 @@ def implicit_recommendations(
 ) -> DataFrame:
     """Store ten movies per user learned from viewing alone, with their hits on the test set."""
     tables = Tables(spark, data_dir)
-    store = open_output(spark, output)
-    store = store.commit({"recommendations": co_viewing_lists(tables.ratings)})
-    store = store.commit({"hits": count_hits(store.read("recommendations"), tables.probe)})
+    store = open_output(spark, output).commit(
+        {"recommendations": co_viewing_lists(tables.ratings)},
+        derived={"hits": lambda draft: count_hits(draft.read("recommendations"), tables.probe)},
+    )
     logger.info("recommended %d pairs, %d of them in the test set", *store.read("hits").first())
     return store.read("recommendations")
 

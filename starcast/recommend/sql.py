@@ -64,3 +64,24 @@ FROM residuals JOIN model_genres USING (movie_id) GROUP BY user_id, user_n, genr
 """
 
 SIMILAR_MOVIES = f"WITH {baseline_fit()}, {NEIGHBOURS} SELECT * FROM neighbours"
+
+BEST_MOVIES_BY_RATINGS_AND_TASTE = f"""
+WITH {baseline_fit()},
+affinities AS (
+    SELECT user_id, genre, sum(residual) / (count(*) + 4.75) AS affinity
+    FROM residuals JOIN model_genres USING (movie_id) GROUP BY ALL
+),
+scores AS (
+    SELECT user_id, movie_id, mu + coalesce(b_i, 0) + b_u + avg(coalesce(affinity, 0)) AS score
+    FROM (SELECT user_id, b_u, movie_id FROM user_fit, movies) CROSS JOIN overall
+    ANTI JOIN ratings USING (user_id, movie_id)
+    LEFT JOIN movie_fit USING (movie_id) LEFT JOIN model_genres USING (movie_id)
+    LEFT JOIN affinities USING (user_id, genre)
+    GROUP BY user_id, movie_id, mu, b_i, b_u
+)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)
+            AS INTEGER) AS rank,
+       movie_id, score
+FROM scores QUALIFY rank <= 10
+"""
