@@ -6,16 +6,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.evaluation import queries as evaluation_queries
+from starcast.evaluation.leaderboard import MODEL_NAMES
 from starcast.models import queries as model_queries
 from starcast.models.saved import SavedModel
 from starcast.plans import queries as job_queries
 from starcast.plans.ingest import load_delivery, load_movies, load_ratings
 from starcast.plans.splits import HOLDOUT_DRAW, TEST_DRAW, Draw, split_delivery
-from starcast.plans.study import run_study, study_results
+from starcast.plans.study import StudySettings, run_study, study_results
 from starcast.profiling import queries as profiling_queries
 from starcast.quality import queries as quality_queries
 from starcast.recommend import queries as recommend_queries
@@ -80,6 +82,11 @@ def _show(args: argparse.Namespace) -> None:
         _print_tables(store)
 
 
+def _expired(args: argparse.Namespace) -> None:
+    for folder in Store.open(_session(), args.store).expired_folders(args.keep):
+        print(folder)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     if args.ratings and args.movies:
         store = load_delivery(_session(), args.ratings, args.movies, args.output)
@@ -98,7 +105,8 @@ def _split(args: argparse.Namespace) -> None:
 
 
 def _study(args: argparse.Namespace) -> None:
-    store = run_study(_session(), args.ratings, args.movies, args.output, *_draws(args))
+    settings = StudySettings(*(getattr(args, field.name) for field in fields(StudySettings)))
+    store = run_study(_session(), args.ratings, args.movies, args.output, *_draws(args), settings)
     study_results(store).show()
 
 
@@ -144,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("store")
     show.add_argument("table", nargs="?")
 
+    expired = command("expired", _expired, "list the folders that only old versions need")
+    expired.add_argument("store")
+    expired.add_argument("--keep", type=int, default=1, help="versions that must stay readable")
+
     ingest = command("ingest", _ingest, "load raw text files into typed tables")
     split = command("split", _split, "turn raw files into train, test and validation sets")
     study = command("study", _study, "run the whole study, from raw files to the final score")
@@ -155,6 +167,12 @@ def _parser() -> argparse.ArgumentParser:
         for name, draw in (("holdout", HOLDOUT_DRAW), ("test", TEST_DRAW)):
             job.add_argument(f"--{name}-fraction", type=float, default=draw.fraction)
             job.add_argument(f"--{name}-seed", type=int, default=draw.seed)
+    study.add_argument("--as-of-year", type=int, help="year up to which movie ages are counted")
+    study.add_argument("--charted-from", type=int, help="ratings that a charted combination needs")
+    study.add_argument("--baseline-grid", type=float, nargs="+", help="penalties to try")
+    study.add_argument("--rate-grid", type=float, nargs="+", help="penalties to try")
+    study.add_argument("--final-model", choices=MODEL_NAMES, help="model to store and validate")
+    study.set_defaults(**asdict(StudySettings()))
 
     _add_streams(command("stream", _stream, "run a streaming job on a landing folder"))
     return parser

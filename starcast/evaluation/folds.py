@@ -29,12 +29,7 @@ def cross_validate(
     """
     modulus = F.lit(folds)
     fold = (F.pmod("user_id", modulus) + F.pmod("movie_id", modulus)) % folds
-    scores = _score_parts(
-        rated(ratings).withColumn("part", fold.cast("int")),
-        F.col("part") != F.col("predicted"),
-        grid,
-        always=range(folds),
-    )
+    scores = _score_parts(rated(ratings).withColumn("part", fold.cast("int")), grid, range(folds))
     by_merit = Window.partitionBy("fold").orderBy(F.asc_nulls_last("cv_rmse"), "lam")
     return (
         scores.select("lam", F.col("predicted").alias("fold"), "n_scored", "n_unscored", "rmse")
@@ -47,47 +42,63 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     """Predict each year's dated ratings, from the second year on, from the earlier years only."""
     dated = rated(ratings).withColumn("part", F.year(rated_on())).dropna(subset="part")
     return (
-        _score_parts(dated, F.col("part") < F.col("predicted"), [penalty])
+        _score_parts(dated, [penalty])
         .where(F.col("n_train") > 0)
         .select(F.col("predicted").alias("year"), "n_train", "n_scored", "n_unscored", "rmse")
     )
 
 
-def _score_parts(
-    rows: DataFrame, is_training: Column, grid: Sequence[float], always: Sequence[int] = ()
-) -> DataFrame:
+def _score_parts(rows: DataFrame, grid: Sequence[float], folds: Sequence[int] = ()) -> DataFrame:
     """Per `predicted` part and `lam`: `n_train`, `n_scored`, `n_unscored` and `rmse`.
 
-    `is_training` says whether a `part` is training data for a `predicted` one. Parts must be
-    few, like folds or calendar years; those in `always` are reported even if they are empty.
+    Each of the `folds`, empty or not, is predicted from all the others. Without folds, each part
+    is predicted from the earlier ones. There may be thousands of parts, as of calendar years.
     """
-    active = rows.select("user_id", "part").distinct().groupBy("user_id")
+    part, predicted = F.col("part"), F.col("predicted")
+    is_training = part != predicted if folds else part < predicted
+    active = rows.groupBy("user_id", "part").count().groupBy("user_id")
     movie_parts, user_parts = materialise_all(
         rows.groupBy("movie_id", "part").agg(F.count("*").alias("n"), F.sum("rating").alias("sum")),
-        active.agg(F.collect_list("part").alias("parts")),
+        active.agg(F.collect_list("part").alias("parts"), F.sum("count").alias("count")),
     )
-    occupied = [row.part for row in movie_parts.select("part").distinct().collect()]
-    every_part = F.explode(F.lit(sorted({*occupied, *always})).cast("array<int>"))
-    contributions = movie_parts.withColumn("predicted", every_part).where(is_training)
-    n, total = F.sum("n"), F.sum("sum")
-    fits, movie_fits = materialise_all(
-        contributions.groupBy("predicted").agg(n.alias("n_train"), (total / n).alias("mu")),
-        contributions.groupBy("movie_id", "predicted").agg(n.alias("n"), total.alias("sum")),
-    )
-
     # A user's effect matters only in the fits that predict some rating of theirs.
     roles = (
-        lookup(rows, user_parts, "user_id")
+        lookup(rows, user_parts.drop("count"), "user_id", frequency=user_parts.drop("parts"))
         .withColumn("predicted", F.explode("parts"))
-        .withColumn("is_test", F.col("part") == F.col("predicted"))
+        .withColumn("is_test", part == predicted)
         .where(F.col("is_test") | is_training)
     )
-    roles = lookup(roles, movie_fits, ["movie_id", "predicted"])
-    per_user = _user_errors(roles.join(F.broadcast(fits), "predicted", "left"), grid)
 
-    reported = rows.sparkSession.range(1, numPartitions=1).select(every_part.alias("predicted"))
-    parts = reported.unionByName(fits, allowMissingColumns=True)
-    return _part_errors(per_user.unionByName(parts, allowMissingColumns=True), grid)
+    def fitted(sums: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+        """Running totals give `n` and `sum` of the training parts, for the `wanted` parts only."""
+        own = sums.withColumnRenamed("part", "predicted")
+        in_order = Window.partitionBy(key).orderBy("predicted")
+        sides = [in_order.rangeBetween(Window.unboundedPreceding, -1)]
+        if folds:
+            sides.append(in_order.rangeBetween(1, Window.unboundedFollowing))
+        totals = {c: sum(F.zeroifnull(F.sum(c).over(side)) for side in sides) for c in ("n", "sum")}
+        together = wanted.unionByName(own, allowMissingColumns=True)
+        return together.withColumns(totals).dropna(subset="count")
+
+    overall = movie_parts.groupBy("part").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    if folds:
+        every_fold = F.explode(F.lit(list(folds))).alias("predicted")
+        reported = rows.sparkSession.range(1, numPartitions=1).select(every_fold)
+        movies = movie_parts.groupBy("movie_id").agg(F.sum("n").alias("count"))
+        wanted = movies.select("movie_id", every_fold, "count")
+    else:
+        reported = overall.select(part.alias("predicted"))
+        wanted = roles.groupBy("movie_id", "predicted").count()
+    fits = fitted(overall, reported.withColumn("count", F.lit(1)), F.isnull("predicted"))
+    fits, movie_fits = materialise_all(
+        fits.select("predicted", F.col("n").alias("n_train"), F.try_divide("sum", "n").alias("mu")),
+        fitted(movie_parts, wanted, F.col("movie_id")),
+    )
+    keys = ["movie_id", "predicted"]
+    trained = movie_fits.where("n > 0").drop("count")
+    roles = lookup(roles, trained, keys, frequency=movie_fits.select(*keys, "count"))
+    per_user = _user_errors(roles.join(F.broadcast(fits), "predicted", "left"), grid)
+    return _part_errors(per_user.unionByName(fits, allowMissingColumns=True), grid)
 
 
 def _user_errors(roles: DataFrame, grid: Sequence[float]) -> DataFrame:

@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.evaluation.tuning import BASELINE_GRID, THREE_EFFECT_GRID, Tuned, tune
+from starcast.evaluation.tuning import BASELINE_GRID, THREE_EFFECT_GRID
 from starcast.functions.numbers import root_mean_square
+from starcast.functions.popularity import AS_OF_YEAR
 from starcast.functions.ratings import rated
-from starcast.models.baseline import Baseline, fit_baseline
+from starcast.models.baseline import AdditiveModel, fit_baseline
 from starcast.models.genre import add_genre_effects, genre_trait
-from starcast.models.rate import RateModel, add_rate_effect, bucket_tally, bucket_trait
-from starcast.operators.reshape import ranked_summary_rows, record
+from starcast.models.rate import add_rate_effect, bucket_tally, bucket_trait
 from starcast.session import concurrently
 
+MODEL_NAMES = ("baseline", "baseline_reg", "genre", "genre_reg", "rate", "rate_reg")
+
 # Models whose errors agree to this many decimals are tied, and listed by name.
 TIE_DECIMALS = 6
 
+_SCORE = {"lam": pa.float64(), "n_scored": pa.int64(), "rmse": pa.float64()}
+_CURVE = pa.schema({**_SCORE, "is_best": pa.bool_()})
+_RANKING = pa.schema({"model": pa.string(), **_SCORE, "rank": pa.int32()})
+
 
 @dataclass(frozen=True)
 class Leaderboard:
-    """`table` holds `model`, `lam`, `n_scored`, `rmse` and `rank`."""
+    """Each entrant's model and penalty by name, and the tables that describe the contest.
 
-    table: DataFrame
-    baseline: Tuned[Baseline]
-    rate: Tuned[RateModel]
+    These are `leaderboard`, with `model`, `lam`, `n_scored`, `rmse` and `rank`, and the tuning
+    curves behind it: `baseline_curve` and `rate_curve`.
+    """
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The ranking and the two tuning curves behind it, by the names they are stored under."""
-        return {
-            "leaderboard": self.table,
-            "baseline_curve": self.baseline.curve,
-            "rate_curve": self.rate.curve,
-        }
+    entrants: Mapping[str, tuple[AdditiveModel, float]]
+    tables: Mapping[str, DataFrame]
 
 
 def rank_models(
@@ -44,35 +47,63 @@ def rank_models(
     movies: DataFrame,
     baseline_grid: Sequence[float] = BASELINE_GRID,
     rate_grid: Sequence[float] = THREE_EFFECT_GRID,
+    as_of_year: int = AS_OF_YEAR,
 ) -> Leaderboard:
-    """Fit the baseline, genre and rate models, each plain and shrunk, in three scans of `train`.
+    """Fit the baseline, genre and rate models, each plain and shrunk, and rank them on `test`.
 
-    The shrunk genre model borrows the baseline's best penalty for its genre effects. Genre
-    models skip movies without genres, which `n_scored` makes visible.
+    This takes three scans of `train` and one of `test`. The shrunk genre model borrows the
+    baseline's best penalty for its genre effects. Genre models skip movies without genres, which
+    `n_scored` makes visible.
     """
-    penalties, traits = [0.0, *baseline_grid, *rate_grid], [bucket_trait(), genre_trait()]
+    spark = train.sparkSession
+    traits = [bucket_trait(as_of_year), genre_trait()]
+    penalties = [0.0, *baseline_grid, *rate_grid]
     baseline = fit_baseline(train, penalties, movies, traits, [bucket_tally()])
-    shrunk, rate, genre = concurrently(
-        train.sparkSession,
+    rate, genre = concurrently(
+        spark,
         [
-            lambda: tune(baseline, test, baseline_grid),
-            lambda: tune(add_rate_effect(baseline, [0.0, *rate_grid]), test, rate_grid),
+            lambda: add_rate_effect(baseline, [0.0, *rate_grid]),
             lambda: add_genre_effects(baseline, train, [0.0, *baseline_grid]),
         ],
     )
-    entrants = {
-        "baseline": (baseline, 0.0),
-        "baseline_reg": (baseline, shrunk.penalty),
-        "genre": (genre, 0.0),
-        "genre_reg": (genre, shrunk.penalty),
-        "rate": (rate.model, 0.0),
-        "rate_reg": (rate.model, rate.penalty),
+    models = {"baseline": baseline, "genre": genre, "rate": rate}
+    grids = {"baseline": baseline_grid, "genre": baseline_grid, "rate": rate_grid}
+    scores = _score_all(genre.attach_offsets(rate.attach(rated(test))), models, grids)
+
+    def frame(rows: list[dict], schema: pa.Schema) -> DataFrame:
+        return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
+
+    best, tables = {}, {}
+    for family in ("baseline", "rate"):
+        curve = [scores[family, p] for p in sorted(set(grids[family]))]
+        best[family] = min(curve, key=_error)["lam"]
+        marked = [point | {"is_best": point["lam"] == best[family]} for point in curve]
+        tables[f"{family}_curve"] = frame(marked, _CURVE)
+    best["genre"] = best["baseline"]
+
+    chosen = {family: (family, 0.0) for family in models}
+    chosen |= {f"{family}_reg": (family, best[family]) for family in models}
+    rows = [scores[choice] | {"model": name} for name, choice in chosen.items()]
+    rows.sort(key=lambda row: (round(_error(row), TIE_DECIMALS), row["model"]))
+    tables["leaderboard"] = frame([row | {"rank": i} for i, row in enumerate(rows, 1)], _RANKING)
+    return Leaderboard({name: (models[family], p) for name, (family, p) in chosen.items()}, tables)
+
+
+def _score_all(
+    attached: DataFrame, models: Mapping[str, AdditiveModel], grids: Mapping[str, Sequence[float]]
+) -> dict[tuple[str, float], dict]:
+    """`lam`, `n_scored` and `rmse` of each model, plain and at every penalty, in one pass."""
+    contenders = [(family, float(p)) for family in models for p in (0, *grids[family])]
+    names = [f"error_{index}" for index in range(len(contenders))]
+    errors = attached.select(*(models[family].error(p) for family, p in contenders)).toDF(*names)
+    counts, rmses = errors.agg(
+        F.array(*map(F.count, names)), F.array(*(root_mean_square(F.col(name)) for name in names))
+    ).first()
+    return {
+        (family, p): {"lam": p, "n_scored": n, "rmse": rmse}
+        for (family, p), n, rmse in zip(contenders, counts, rmses)
     }
-    rows = []
-    for name, (model, penalty) in entrants.items():
-        error = model.error(penalty)
-        rmse = root_mean_square(error)
-        row = record(model=name, lam=penalty, n_scored=F.count(error), rmse=rmse)
-        rows.append((F.round(rmse, TIE_DECIMALS), row))
-    attached = genre.attach_offsets(rate.model.attach(rated(test)))
-    return Leaderboard(ranked_summary_rows(attached, rows), shrunk, rate)
+
+
+def _error(score: dict) -> float:
+    return math.inf if score["rmse"] is None else score["rmse"]

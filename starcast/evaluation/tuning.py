@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import root_mean_square
+from starcast.functions.popularity import AS_OF_YEAR
 from starcast.functions.ratings import rated
 from starcast.models.baseline import (
     AdditiveModel,
@@ -69,10 +70,14 @@ def tuned_baseline(
 
 
 def tuned_rate_model(
-    train: DataFrame, test: DataFrame, movies: DataFrame, grid: Iterable[float] = THREE_EFFECT_GRID
+    train: DataFrame,
+    test: DataFrame,
+    movies: DataFrame,
+    grid: Iterable[float] = THREE_EFFECT_GRID,
+    as_of_year: int = AS_OF_YEAR,
 ) -> Tuned[RateModel]:
     """The movie, user and popularity model at its best penalty."""
-    return tune(fit_rate_model(train, movies, grid), test)
+    return tune(fit_rate_model(train, movies, grid, as_of_year), test)
 
 
 def two_way_curve(

@@ -19,15 +19,20 @@ FENCE_SLACK = 1e-9
 
 
 def quantiles(
-    frame: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
+    frame: DataFrame,
+    value: str,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """A named column per probability, for each group's non-null values, linearly interpolated.
 
     Equal values are counted first, which leaves a handful of rows for a rating scale. If the
-    counts are too large for one task, the quantiles are picked out of a distributed sort.
+    counts are too large for one task, the quantiles are picked out of a distributed sort. A row
+    counts as often as its `weight` column says, if one is named.
     """
-    values = frame.select(*by, F.col(value).alias("value")).dropna(subset="value")
-    counts = materialise(values.groupBy(*by, "value").count())
+    values = frame.dropna(subset=value).groupBy(*by, F.col(value).alias("value"))
+    counts = materialise(values.agg(F.sum(weight or F.lit(1)).alias("count")))
     if not fits_broadcast(counts):
         return _quantiles_by_position(counts, probabilities, by)
     return counts.groupBy(*by).agg(
@@ -70,17 +75,13 @@ def with_box(frame: DataFrame, value: str, by: str) -> DataFrame:
     return boxed.withColumn("is_outlier", ~inside).drop("_group")
 
 
-def box_statistics(frame: DataFrame, value: str, by: str) -> DataFrame:
-    """Per group: `n`, the quartiles, the furthest values that are no outliers, `n_outliers`."""
+def box_statistics(boxed: DataFrame, value: str, by: str) -> DataFrame:
+    """Per group of rows `with_box`: `n`, the quartiles, both whiskers and `n_outliers`."""
     inlier = F.when(~F.col("is_outlier"), F.col(value))
-    return (
-        with_box(frame, value, by)
-        .groupBy(by)
-        .agg(
-            F.count(value).alias("n"),
-            *(F.max(name).alias(name) for name in QUARTILES),
-            F.min(inlier).alias("whisker_lo"),
-            F.max(inlier).alias("whisker_hi"),
-            F.count_if("is_outlier").alias("n_outliers"),
-        )
+    return boxed.groupBy(by).agg(
+        F.count(value).alias("n"),
+        *(F.max(name).alias(name) for name in QUARTILES),
+        F.min(inlier).alias("whisker_lo"),
+        F.max(inlier).alias("whisker_hi"),
+        F.count_if("is_outlier").alias("n_outliers"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.quantiles import QUARTILES, quantiles
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialise_with
+from starcast.sources.scratch import materialise, materialise_with
 
 # A row that repeats more often than this is rebuilt by several tasks.
 COPIES_PER_RUN = 100_000
@@ -58,37 +58,40 @@ def identify_rows(frame: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Dat
     return identified.union(numbered(later_runs, F.col("_first")).select(identified.columns))
 
 
-def quartile_stratum(frame: DataFrame, target: str) -> Column:
-    """The number of distinct quartiles of `target`, above its minimum, that a row exceeds."""
-    lowest, *cuts = quantiles(frame, target, {"lowest": 0.0, **QUARTILES}).first()
-    exceeded = [(F.col(target) > cut).cast("int") for cut in set(cuts) if cut != lowest]
-    return sum(exceeded, F.lit(0))
-
-
 def stratified_draw(identified: DataFrame, target: str, fraction: float, seed: int) -> DataFrame:
     """Add `stratum`, and mark ceil(fraction * n) of each stratum's n rows as `drawn`.
 
-    `identified` comes from `identify_rows`. Draws with different seeds are independent.
+    The stratum is the number of distinct quartiles of `target`, above its minimum, that a row
+    exceeds. `identified` comes from `identify_rows`, and is read twice whatever its size. Draws
+    with different seeds are independent.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction to draw must be from 0 to 1, not {fraction}")
-    rows = identified.withColumn("stratum", quartile_stratum(identified, target))
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 64 - TICKET_BITS)
+    shift = TICKET_BITS - HISTOGRAM_BITS
+    rounded = F.shiftleft(F.shiftright(ticket, shift), shift).alias("ticket")
+    coarse = materialise(identified.groupBy(target, rounded).count())
+
+    lowest, *cuts = quantiles(coarse, target, {"lowest": 0.0, **QUARTILES}, weight="count").first()
+    exceeded = [(F.col(target) > cut).cast("int") for cut in set(cuts) if cut != lowest]
+    stratum = sum(exceeded, F.lit(0))
+    rows = identified.withColumn("stratum", stratum)
+    tickets = rows.select("stratum", ticket.alias("ticket"), F.lit(1).alias("count"))
     # Read as a decimal, 0.1 of 30 rows is 3; the nearest double would make it 4.
     share = Fraction(str(fraction))
-    last_drawn = _last_drawn_tickets(rows.select("stratum", ticket.alias("ticket")), share)
+    last_drawn = _last_drawn_tickets(coarse.withColumn("stratum", stratum), tickets, share)
     return rows.withColumn("drawn", ticket <= _by_stratum(last_drawn))
 
 
-def _last_drawn_tickets(tickets: DataFrame, share: Fraction) -> dict[int, int]:
+def _last_drawn_tickets(coarse: DataFrame, tickets: DataFrame, share: Fraction) -> dict[int, int]:
     """Radix selection: each pass narrows a stratum to the bin in which its quota runs out."""
     last_drawn: dict[int, int] = {}
     quotas: dict[int, int] = {}
-    shift = TICKET_BITS - HISTOGRAM_BITS
+    counted, shift = coarse, TICKET_BITS - HISTOGRAM_BITS
     while True:
         prefix = F.shiftright("ticket", shift)
         histograms = defaultdict(list)
-        for stratum, bin_number, n in tickets.groupBy("stratum", prefix).count().collect():
+        for stratum, bin_number, n in counted.groupBy("stratum", prefix).sum("count").collect():
             histograms[stratum].append((bin_number, n))
 
         open_bins, fullest = {}, 0
@@ -108,6 +111,7 @@ def _last_drawn_tickets(tickets: DataFrame, share: Fraction) -> dict[int, int]:
         tickets = tickets.where(prefix == _by_stratum(open_bins))
         # Once fewer tickets are left than a histogram has bins, each can have a bin of its own.
         shift = max(shift - HISTOGRAM_BITS, 0) if fullest > 2**HISTOGRAM_BITS else 0
+        counted = tickets = materialise(tickets) if shift else tickets
 
 
 def _by_stratum(values: dict[int, int]) -> Column:

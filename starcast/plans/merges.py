@@ -10,31 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import rated
+from starcast.operators.joins import stored_bytes
 from starcast.sources.delivery import parse_movie_lines
-from starcast.sources.scratch import materialise
+from starcast.sources.scratch import materialise_with
 from starcast.sources.store import Store
 from starcast.sources.tables import PAIR, RATING_COLUMNS
 
+# Changes are folded into the table once they reach this share of its size, or this many batches.
+COMPACT_AT_SHARE, COMPACT_AT_BATCHES = 0.25, 100
+
 
 def store_history(store: Store, history: DataFrame) -> Store:
     """Start the table of latest ratings from a history in which pairs may repeat."""
     rows = rated(history).withColumns(
         {"received_at": F.lit(None).cast("timestamp"), "in_history": F.lit(True)}
     )
-    return store.commit({"latest_ratings": _latest_per_pair(rows)})
+    return _store_whole(store, _latest_per_pair(rows))
 
 
 def merge_feed(store: Store, feed: DataFrame) -> Store:
     """Upsert a batch of arrived ratings. Batches may come in any order, and more than once.
 
-    Only the stored rows that the batch touches compete with it. While the batch's pairs are
-    small enough for Spark to broadcast, the rest of the table is copied without a shuffle.
+    The batch's winners are appended to a table of changes, so the stored ratings are neither read
+    nor rewritten until enough changes have gathered to pay for that.
     """
     stored = store.read("latest_ratings")
-    arrivals = materialise(_latest_per_pair(rated(feed).withColumn("in_history", F.lit(False))))
-    contested = stored.join(arrivals, PAIR, "semi").unionByName(arrivals)
-    merged = stored.join(arrivals, PAIR, "anti").unionByName(_latest_per_pair(contested))
-    return store.commit({"latest_ratings": merged})
+    arrivals = _latest_per_pair(rated(feed).withColumn("in_history", F.lit(False)))
+    news, seen = materialise_with(arrivals.subtract(store.read("rating_changes")), n=F.count("*"))
+    if not seen["n"]:
+        return store
+    store = store.commit({"rating_changes": news}, append=["rating_changes"])
+    large = stored_bytes(store.read("rating_changes")) > COMPACT_AT_SHARE * stored_bytes(stored)
+    many = len(store.tables["rating_changes"]["folders"]) > COMPACT_AT_BATCHES
+    return _store_whole(store, _with_changes(store)) if large or many else store
 
 
 def latest_ratings(store: Store) -> DataFrame:
@@ -44,7 +52,18 @@ def latest_ratings(store: Store) -> DataFrame:
         .when(F.isnotnull("received_at"), "updated")
         .otherwise("kept")
     )
-    return store.read("latest_ratings").select(*RATING_COLUMNS, status.alias("status"))
+    return _with_changes(store).select(*RATING_COLUMNS, status.alias("status"))
+
+
+def _with_changes(store: Store) -> DataFrame:
+    """While Spark can broadcast the changed pairs, the rest of the table is not shuffled."""
+    stored, changes = store.read("latest_ratings"), store.read("rating_changes")
+    contested = stored.join(changes, PAIR, "semi").unionByName(changes)
+    return stored.join(changes, PAIR, "anti").unionByName(_latest_per_pair(contested))
+
+
+def _store_whole(store: Store, latest: DataFrame) -> Store:
+    return store.commit({"latest_ratings": latest, "rating_changes": latest.limit(0)})
 
 
 def _latest_per_pair(rows: DataFrame) -> DataFrame:
@@ -59,10 +78,11 @@ def _latest_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def merge_movie_lines(store: Store, lines: DataFrame) -> Store:
-    """Upsert numbered catalogue lines into `movies`, and store the unusable ones as `quarantine`.
+    """Upsert numbered catalogue lines into `movies`, and add the unusable ones to `quarantine`.
 
     `status` tells what this merge did to each movie: inserted, updated, unchanged, or kept if no
-    line mentions it. No movie is deleted.
+    line mentions it. No movie is deleted. Quarantined lines carry a digest of their `delivery`,
+    and are added only the first time that it comes.
     """
     stored = store.read("movies").select("movie_id", F.struct("title", "genres").alias("old"))
     delivered = latest_entries(lines).select("movie_id", F.struct("title", "genres").alias("new"))
@@ -78,7 +98,11 @@ def merge_movie_lines(store: Store, lines: DataFrame) -> Store:
         .select("movie_id", F.coalesce(new, old).alias("entry"), status.alias("status"))
         .select("movie_id", "entry.*", "status")
     )
-    return store.commit({"movies": movies, "quarantine": unusable_movie_lines(lines)})
+    digest = lines.agg(F.bit_xor(F.xxhash64("line_no", "line"))).first()[0] or 0
+    rejected = unusable_movie_lines(lines).withColumn("delivery", F.lit(digest).cast("long"))
+    if "quarantine" in store.tables:
+        rejected = rejected.subtract(store.read("quarantine").where(F.col("delivery") == digest))
+    return store.commit({"movies": movies, "quarantine": rejected}, append=["quarantine"])
 
 
 def latest_entries(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.leaderboard import rank_models
 from starcast.evaluation.tuning import tuned_rate_model
+from starcast.models.baseline import DEFAULT_PENALTY
+from starcast.models.genre import fit_genre_model
 from starcast.models.rate import DEFAULT_RATE_PENALTY, fit_rate_model
 from starcast.models.saved import SavedModel
 from starcast.operators.reshape import stack
@@ -21,21 +23,20 @@ from starcast.sources.tables import Tables
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set aside a stratified tenth of the ratings, storing `development` and `validation`."""
+    """Set aside a stratified tenth of the ratings, and store each side for reloading."""
     labelled = splits.split_off_holdout(Tables(spark, data_dir).ratings)
-    is_validation = F.col("split") == "validation"
-    store = open_output(spark, output).commit(
-        {"development": labelled.where(~is_validation), "validation": labelled.where(is_validation)}
-    )
-    return store.read("development").unionByName(store.read("validation"))
+    store = open_output(spark, output)
+    return store.commit({"splits": labelled}, partition_by=splits.FOLDER_PER_SPLIT).read("splits")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the ratings 80/20 by rating stratum, and report the size of each side."""
     labelled = splits.split_off_test(Tables(spark, data_dir).ratings)
-    store = open_output(spark, output)
-    store = store.commit({"splits": labelled}, partition_by=splits.FOLDER_PER_SPLIT)
-    store = store.commit({"split_sizes": splits.count_splits(store.read("splits"))})
+    store = open_output(spark, output).commit(
+        {"splits": labelled},
+        partition_by=splits.FOLDER_PER_SPLIT,
+        derived={"split_sizes": lambda draft: splits.count_splits(draft.read("splits"))},
+    )
     splits.log_split_sizes(store)
     return store.read("splits")
 
@@ -82,7 +83,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = N
     """Rank the six additive models by test error, storing the table and both tuning curves."""
     tables = Tables(spark, data_dir)
     board = rank_models(tables.ratings, tables.probe, tables.movies)
-    return open_output(spark, output).commit(board.tables()).read("leaderboard")
+    return open_output(spark, output).commit(board.tables).read("leaderboard")
 
 
 def train_final_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,6 +113,23 @@ def score_with_saved_model(
     return store.commit({"predictions": answers}).read("predictions")
 
 
+def serve_genre_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the plain and the shrunk genre model, then validate and answer from storage alone."""
+    tables, penalties = Tables(spark, data_dir), {"genre": 0.0, "genre_reg": DEFAULT_PENALTY}
+    fitted, stored = fit_genre_model(tables.ratings, tables.movies, penalties.values()), {}
+    for name, penalty in penalties.items():
+        stored |= SavedModel.of(fitted, penalty).tables(f"{name}_")
+    store = open_output(spark, output).commit(stored)
+
+    models = {name: SavedModel.read(store, f"{name}_") for name in penalties}
+    scores = {name: training.final_score(model, tables.holdout) for name, model in models.items()}
+    requests = tables.requests.drop("requested_at")
+    shrunk = models["genre_reg"].score(requests).selectExpr(*requests.columns, "pred AS pred_reg")
+    answers = models["genre"].score(shrunk).select(*requests.columns, "status", "pred", "pred_reg")
+    store = store.commit({"holdout_scores": stack(scores, "model"), "predictions": answers})
+    return store.read("predictions")
+
+
 def refresh_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update a stored baseline with the feed, and list each coefficient beside its old value.
 
@@ -120,7 +138,4 @@ def refresh_effects(spark: SparkSession, data_dir: str, output: str | None = Non
     tables, store = Tables(spark, data_dir), open_output(spark, output)
     if "applied_feed" not in store.tables:
         store = training.store_refreshable_baseline(store, tables.ratings)
-    old = SavedModel.read(store).coefficients()
-    new = SavedModel.read(training.refresh_baseline(store, tables.feed)).coefficients()
-    before = old.select("kind", "id", F.col("effect").alias("old_effect"))
-    return new.join(before, ["kind", "id"], "left")
+    return training.last_refresh(training.refresh_baseline(store, tables.feed))

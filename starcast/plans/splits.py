@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import shown_count
 from starcast.functions.ratings import finite_rating, rated
-from starcast.operators.joins import lookup
+from starcast.operators.joins import fits_broadcast, lookup, lookup_each
 from starcast.operators.reshape import stack
 from starcast.operators.sampling import identify_rows, stratified_draw
 from starcast.operators.warmth import mark_warm
@@ -24,7 +24,7 @@ from starcast.plans.stages import StagedRun
 from starcast.sources.delivery import accepted_ratings, fingerprint, read_lines
 from starcast.sources.scratch import materialise
 from starcast.sources.store import Store
-from starcast.sources.tables import RATING_COLUMNS
+from starcast.sources.tables import PAIR, RATING_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -74,10 +74,26 @@ def split_three_ways(
 def _label(identified: DataFrame, draw: Draw, labels: tuple[str, str, str]) -> DataFrame:
     undrawn, warm, cold = labels
     rows = stratified_draw(identified, "rating", draw.fraction, draw.seed)
-    kept = rows.where(~F.col("drawn")).withColumn("split", F.lit(undrawn))
-    held = mark_warm(rows.where("drawn"), kept)
-    held = held.withColumn("split", F.when(F.col("warm"), warm).otherwise(cold)).drop("warm")
-    return kept.unionByName(held).drop("drawn")
+    is_drawn = F.col("drawn")
+    # A user or movie is cold if all its rows were drawn. One pass finds both kinds.
+    ids = rows.select(F.posexplode(F.array(*PAIR)).alias("kind", "id"), "drawn")
+    tallies = F.bool_and("drawn").alias("drawn"), F.count("*").alias("n")
+    cold_ids = materialise(ids.groupBy("kind", "id").agg(*tallies).where(is_drawn).drop("drawn"))
+    tables = {
+        key: cold_ids.where(F.col("kind") == kind).select("id", "n").toDF(key, f"_cold_{kind}")
+        for kind, key in enumerate(PAIR)
+    }
+    is_cold = F.isnotnull("_cold_0") | F.isnotnull("_cold_1")
+    split = F.when(~is_drawn, undrawn).when(is_cold, cold).otherwise(warm).alias("split")
+
+    def labelled(some: DataFrame) -> DataFrame:
+        return lookup_each(some, "left", tables, **tables).select(*rows.columns, split)
+
+    if all(map(fits_broadcast, tables.values())):
+        return labelled(rows).drop("drawn")
+    # A second read of the rows costs less than shuffling the undrawn ones.
+    kept = rows.where(~is_drawn).withColumn("split", F.lit(undrawn))
+    return kept.unionByName(labelled(rows.where(is_drawn))).drop("drawn")
 
 
 def repair_holdout(development: DataFrame, holdout: DataFrame) -> dict[str, DataFrame]:
@@ -98,6 +114,11 @@ def load_split(store: Store, name: str) -> DataFrame:
     return store.read("splits").where(F.col("split") == name).drop("split")
 
 
+def load_development(store: Store) -> DataFrame:
+    """Every stored split but the validation set, so returned rows are included."""
+    return store.read("splits").where(F.col("split") != "validation").drop("split")
+
+
 def count_splits(splits: DataFrame) -> DataFrame:
     """Each split's `n_rows`, also formatted as `n_shown`."""
     n = F.count("*")

@@ -128,3 +128,16 @@ SELECT refit.*, earlier.effect AS old_effect
 FROM {_baseline_coefficients(f"(FROM train UNION ALL FROM {DISTINCT_FEED})")} refit
 LEFT JOIN {_baseline_coefficients("train")} earlier USING (kind, id)
 """
+
+GENRE_MODEL_ANSWERS = f"""
+WITH {baseline_fit("0")}, {genre_fit("0, 4.75")},
+sums AS (
+    SELECT movie_id, max(sum_beta) FILTER (genre_lam = 0) AS plain,
+           max(sum_beta) FILTER (genre_lam > 0) AS shrunk
+    FROM offsets GROUP BY movie_id
+)
+SELECT request_id, user_id, movie_id,
+       CASE WHEN base IS NOT NULL AND plain IS NULL THEN 'no_genres' ELSE {STATUS} END AS status,
+       base + plain AS pred, base + shrunk AS pred_reg
+FROM {with_baseline("score_requests")} LEFT JOIN sums USING (movie_id)
+"""

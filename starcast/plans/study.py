@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.evaluation.leaderboard import rank_models
+from starcast.evaluation.leaderboard import MODEL_NAMES, rank_models
+from starcast.evaluation.tuning import BASELINE_GRID, THREE_EFFECT_GRID
+from starcast.functions.popularity import AS_OF_YEAR
 from starcast.models.saved import SavedModel
 from starcast.operators.reshape import stack
 from starcast.plans.ingest import rating_tables
@@ -17,18 +22,36 @@ from starcast.plans.splits import (
     Draw,
     count_splits,
     delivery_inputs,
+    load_development,
     load_split,
     log_split_sizes,
     split_three_ways,
 )
 from starcast.plans.stages import StagedRun
 from starcast.plans.training import final_score
+from starcast.profiling.genres import CHARTED_FROM
 from starcast.profiling.report import profile_tables
 from starcast.sources.delivery import read_numbered_lines
 from starcast.sources.store import Store
 
-# The model that is stored and validated, under its name on the leaderboard.
-FINAL_MODEL = "rate_reg"
+
+@dataclass(frozen=True)
+class StudySettings:
+    """The choices of a study besides its draws.
+
+    Movie ages count up to `as_of_year`, and genre combinations are charted from `charted_from`
+    ratings. `final_model` is the leaderboard's name of the model that is stored and validated.
+    """
+
+    as_of_year: int = AS_OF_YEAR
+    charted_from: int = CHARTED_FROM
+    baseline_grid: Sequence[float] = BASELINE_GRID
+    rate_grid: Sequence[float] = THREE_EFFECT_GRID
+    final_model: str = "rate_reg"
+
+    def __post_init__(self):
+        if self.final_model not in MODEL_NAMES:
+            raise ValueError(f"the final model must be one of {MODEL_NAMES}")
 
 
 def run_study(
@@ -38,14 +61,15 @@ def run_study(
     output: str,
     holdout: Draw = HOLDOUT_DRAW,
     test: Draw = TEST_DRAW,
+    settings: StudySettings = StudySettings(),
 ) -> Store:
     """Load, split, profile, model and validate, committing each stage to `output`.
 
-    Started again on the same files, the study continues after its last committed stage. The
-    validation set is read by the last stage only.
+    Started again with the same files and settings, the study continues after its last committed
+    stage. The validation set is read by the last stage only.
     """
     inputs = delivery_inputs(spark, rating_files, movie_files, holdout, test)
-    run = StagedRun(spark, output, {"job": "study", **inputs})
+    run = StagedRun(spark, output, {"job": "study", **inputs, **asdict(settings)})
 
     def load() -> dict[str, DataFrame]:
         lines = read_numbered_lines(spark, movie_files)
@@ -59,16 +83,15 @@ def run_study(
         return {"splits": split_three_ways(run.read("ratings"), holdout, test)}
 
     def profile() -> dict[str, DataFrame]:
-        splits = run.read("splits")
-        development = splits.where(F.col("split") != "validation")
-        profiles = profile_tables(development, run.read("movies"))
-        return {**profiles, "split_sizes": count_splits(splits)}
+        development, movies = load_development(run.store), run.read("movies")
+        profiles = profile_tables(development, movies, settings.as_of_year, settings.charted_from)
+        return {**profiles, "split_sizes": count_splits(run.read("splits"))}
 
     def model() -> dict[str, DataFrame]:
-        board = rank_models(
-            load_split(run.store, "train"), load_split(run.store, "test"), run.read("movies")
-        )
-        return {**board.tables(), **SavedModel.of(board.rate.model, board.rate.penalty).tables()}
+        sets = [load_split(run.store, name) for name in ("train", "test")]
+        grids = settings.baseline_grid, settings.rate_grid
+        board = rank_models(*sets, run.read("movies"), *grids, settings.as_of_year)
+        return {**board.tables, **SavedModel.of(*board.entrants[settings.final_model]).tables()}
 
     def validate() -> dict[str, DataFrame]:
         validation = load_split(run.store, "validation")
@@ -85,8 +108,9 @@ def run_study(
 
 def study_results(store: Store) -> DataFrame:
     """The leaderboard and the final model's hold-out score, told apart by `scored_on`."""
+    name = StagedRun.inputs_of(store)["final_model"]
     final = store.read("final_score").withColumns(
-        {"model": F.lit(FINAL_MODEL), "rank": F.lit(None).cast("int")}
+        {"model": F.lit(name), "rank": F.lit(None).cast("int")}
     )
     scores = {"test": store.read("leaderboard"), "validation": final.drop("n_unscored")}
     return stack(scores, "scored_on")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.scores import error_summary
 from starcast.evaluation.tuning import THREE_EFFECT_GRID, tuned_rate_model
+from starcast.functions.popularity import AS_OF_YEAR
 from starcast.functions.ratings import finite_rating, rated
 from starcast.models.baseline import (
     DEFAULT_PENALTY,
@@ -30,9 +31,10 @@ def train_and_store(
     test: DataFrame,
     movies: DataFrame,
     grid: Sequence[float] = THREE_EFFECT_GRID,
+    as_of_year: int = AS_OF_YEAR,
 ) -> Store:
     """Tune the movie, user and popularity model, and commit it together with its `rate_curve`."""
-    tuned = tuned_rate_model(train, test, movies, grid)
+    tuned = tuned_rate_model(train, test, movies, grid, as_of_year)
     model = SavedModel.of(tuned.model, tuned.penalty)
     return store.commit({**model.tables(), "rate_curve": tuned.curve})
 
@@ -68,9 +70,19 @@ def refresh_baseline(store: Store, feed: DataFrame) -> Store:
 
     totals = add_up(store.read("movie_totals"), movie_totals(new), ["movie_id"])
     ratings = store.read("history").unionByName(applied).unionByName(new)
-    penalty = SavedModel.read(store).penalty
-    tables = _baseline_tables(fit_from_totals(ratings, totals, [penalty]), penalty)
-    return store.commit({**tables, "applied_feed": new}, append=["applied_feed"])
+    old = SavedModel.read(store)
+    tables = _baseline_tables(fit_from_totals(ratings, totals, [old.penalty]), old.penalty)
+    tables |= {"applied_feed": new, "earlier_coefficients": old.coefficients()}
+    return store.commit(tables, append=["applied_feed"])
+
+
+def last_refresh(store: Store) -> DataFrame:
+    """Each coefficient beside its `old_effect` from before the last feed that brought news."""
+    current = SavedModel.read(store).coefficients()
+    refreshed = "earlier_coefficients" in store.tables
+    earlier = store.read("earlier_coefficients") if refreshed else current
+    before = earlier.select("kind", "id", F.col("effect").alias("old_effect"))
+    return current.join(before, ["kind", "id"], "left")
 
 
 def _baseline_tables(baseline: Baseline, penalty: float) -> dict[str, DataFrame]:

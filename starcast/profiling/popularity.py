@@ -28,13 +28,12 @@ def trend(rates: DataFrame) -> DataFrame:
     return local_linear_trend(rates, "yrate", "mean_rating")
 
 
-def boxes(rates: DataFrame) -> DataFrame:
-    """Box-plot statistics of the movies' mean ratings in each bucket."""
-    return box_statistics(rates, "mean_rating", "bucket").withColumnRenamed("n", "n_movies")
-
-
-def outliers(rates: DataFrame) -> DataFrame:
-    """The movies beyond their bucket's whiskers, and the `side` that they lie on."""
-    side = F.when(F.col("mean_rating") > F.col("median"), "above").otherwise("below")
-    boxed = with_box(rates, "mean_rating", "bucket").where("is_outlier")
-    return boxed.select("bucket", "movie_id", "n", "mean_rating", side.alias("side"))
+def box_plot(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The box statistics of the movies' mean ratings in each bucket, and the outliers.
+
+    These are the movies beyond their bucket's whiskers, with the `side` that they lie on.
+    """
+    boxed = with_box(rates, "mean_rating", "bucket")
+    boxes = box_statistics(boxed, "mean_rating", "bucket").withColumnRenamed("n", "n_movies")
+    side = F.when(F.col("mean_rating") > F.col("median"), "above").otherwise("below").alias("side")
+    return boxes, boxed.where("is_outlier").select("bucket", "movie_id", "n", "mean_rating", side)

@@ -87,12 +87,14 @@ def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outliers of movies' mean ratings per popularity bucket."""
     rates = ratings_per_year(spark, data_dir).select("bucket", "mean_rating")
-    return popularity.boxes(materialise(rates))
+    boxes, _ = popularity.box_plot(materialise(rates))
+    return boxes
 
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that the box plot draws as points: rated unlike others as popular."""
-    return popularity.outliers(materialise(ratings_per_year(spark, data_dir)))
+    _, outliers = popularity.box_plot(materialise(ratings_per_year(spark, data_dir)))
+    return outliers
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

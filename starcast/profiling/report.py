@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.genres import NO_GENRE
+from starcast.functions.popularity import AS_OF_YEAR
 from starcast.profiling import genres, popularity
 from starcast.profiling.activity import activity_histogram, movie_summary, rows_per
 from starcast.session import concurrently
 from starcast.sources.scratch import materialise_all
 
 
-def profile_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+def profile_tables(
+    ratings: DataFrame,
+    movies: DataFrame,
+    as_of_year: int = AS_OF_YEAR,
+    charted_from: int = genres.CHARTED_FROM,
+) -> dict[str, DataFrame]:
     """The headline figures and the data behind every chart, by the names they are stored under."""
     summary, users = materialise_all(movie_summary(ratings, movies), rows_per(ratings, "user_id"))
-    means, rates = genres.genre_means(summary), popularity.movie_rates(summary)
+    means, rates = genres.genre_means(summary), popularity.movie_rates(summary, as_of_year)
+    intervals = partial(genres.combination_intervals, summary, charted_from)
     staged = {
         "movie_histogram": lambda: activity_histogram(summary, "n_movies"),
         "user_histogram": lambda: activity_histogram(users, "n_users"),
-        "combination_intervals": lambda: genres.combination_intervals(summary).where("charted"),
+        "combination_intervals": lambda: intervals().where("charted"),
         "rate_trend": lambda: popularity.trend(rates),
-        "rate_boxes": lambda: popularity.boxes(rates),
+        "box_plot": lambda: popularity.box_plot(rates),
     }
+    charts = dict(zip(staged, concurrently(ratings.sparkSession, staged.values())))
+    charts["rate_boxes"], charts["rate_outliers"] = charts.pop("box_plot")
     return {
         "headline": _headline(summary, users),
         "genre_means": means,
         "genre_extremes": genres.extremes(means),
         "movie_rates": rates,
-        **dict(zip(staged, concurrently(ratings.sparkSession, staged.values()))),
+        **charts,
     }
 
 

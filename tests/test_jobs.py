@@ -4,10 +4,17 @@ The delivered files are made up for these tests, broken lines included.
 """
 
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.cli import main
+from starcast.evaluation import folds
+from starcast.evaluation.scores import score
+from starcast.evaluation.sql import YEARLY_BACKTEST
+from starcast.models import sql as fits
+from starcast.models.genre import fit_genre_model
 from starcast.models.saved import SavedModel
 from starcast.plans import merges, queries, sql, study, training
 from starcast.plans.ingest import load_delivery, load_movies, load_ratings
@@ -16,7 +23,8 @@ from starcast.session import overridden
 from starcast.sources import files
 from starcast.sources.delivery import read_numbered_lines
 from starcast.sources.store import Store
-from starcast.sources.tables import Tables
+from starcast.sources.tables import FEED_SCHEMA, Tables
+from starcast.streaming.loading import start_file_loader
 from tests.datasets import write_tables
 from tests.support import assert_matches_sql, read_table, rows_of, write_lines
 
@@ -46,6 +54,16 @@ def test_every_rating_line_is_loaded_or_quarantined(spark, tmp_path):
     assert quarantined == {"": "a.dat", " x ": "a.dat", '"5::6::7::8': "b.dat"}
 
 
+@pytest.mark.parametrize("name", ["_b.dat", ".c.dat", "late/_d.dat", "_e/f.dat"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for file in ("a.dat", "_SUCCESS", name):
+        write_lines(tmp_path / "in" / file, ["1::2::3::4"])
+    for load in (load_ratings, start_file_loader):
+        with pytest.raises(ValueError, match=name.removesuffix("/f.dat")) as refusal:
+            load(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert "_SUCCESS" not in str(refusal.value)
+
+
 def test_titles_survive_loading(spark, tmp_path):
     path = write_lines(tmp_path / "movies.dat", ['1::"Ζεύς" \\ 🎬 (2001) ::War|', ""])
     movies = load_movies(spark, path, str(tmp_path / "out")).read("movies")
@@ -121,6 +139,94 @@ def test_the_study_resumes_and_scores_its_own_splits(spark, delivery, tmp_path,
     assert scored_on == {"test": 6, "validation": 1}
 
 
+def test_a_study_takes_its_settings_and_shows_nothing_stale(spark, delivery, tmp_path, monkeypatch):
+    output, paths = str(tmp_path / "out"), ["--ratings", delivery[0], "--movies", delivery[1]]
+    settings = "--as-of-year 2030 --charted-from 40 --baseline-grid 1 9 --final-model genre_reg"
+    main(["study", *paths, "--output", output, *settings.split()])
+    store = Store.open(spark, output)
+    assert {row.year + row.years for row in store.read("movie_rates").dropna().collect()} == {2030}
+    assert min(row.n for row in store.read("combination_intervals").collect()) >= 40
+    assert sorted(row.lam for row in store.read("baseline_curve").collect()) == [1, 9]
+    final = study.study_results(store).where("scored_on = 'validation'").first()
+    refitted = fit_genre_model(study.load_split(store, "train"), store.read("movies"), [final.lam])
+    expected = score(refitted, study.load_split(store, "validation"), final.lam).first()
+    assert (final.model, final.n_scored) == ("genre_reg", expected.n_scored)
+    assert final.rmse == pytest.approx(expected.rmse)
+
+    monkeypatch.setattr(study, "split_three_ways", stop)
+    with pytest.raises(Stopped):
+        study.run_study(spark, *delivery, output)
+    loaded = {"ratings", "quarantine", "movies", "movie_quarantine"}
+    assert Store.open(spark, output).tables.keys() == loaded
+
+
+def test_both_tuning_curves_are_stored(spark, odd_dir, tmp_path):
+    baseline = f"WITH {fits.baseline_fit(fits.BASELINE_GRID)} FROM {fits.BASELINE_CURVE}"
+    rate = f"WITH {fits.rate_fit(fits.THREE_EFFECT_GRID)} FROM {fits.RATE_CURVE}"
+    for job, curves in [
+        (queries.model_leaderboard, {"baseline_curve": baseline, "rate_curve": rate}),
+        (queries.train_final_model, {"rate_curve": rate}),
+    ]:
+        output = str(tmp_path / job.__name__)
+        job(spark, odd_dir, output)
+        for table, statement in curves.items():
+            assert_matches_sql(Store.open(spark, output).read(table), statement, odd_dir)
+
+
+def test_both_stored_genre_models_are_scored_on_the_holdout(spark, odd_dir, tmp_path):
+    queries.serve_genre_model(spark, odd_dir, str(tmp_path))
+    scores = Store.open(spark, str(tmp_path)).read("holdout_scores").drop("model", "n_unscored")
+    statement = f"""
+        WITH {fits.baseline_fit("0")}, {fits.genre_fit("0, 4.75")}
+        SELECT genre_lam AS lam, count(pred) AS n_scored, sqrt(avg(pow(rating - pred, 2))) AS rmse
+        FROM {fits.with_genres("holdout")} GROUP BY genre_lam
+    """
+    assert_matches_sql(scores, statement, odd_dir)
+
+
+def test_a_small_batch_leaves_the_stored_ratings_untouched(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    start = merges.store_history(Store.open(spark, str(tmp_path)), tables.ratings)
+    user, movie, *_ = merges.latest_ratings(start).first()
+    now = datetime(2030, 1, 1, tzinfo=UTC)
+    batch = spark.createDataFrame([(user, movie, 0.25, 2**40, now)], FEED_SCHEMA)
+    merged = merges.merge_feed(start, batch)
+    assert merged.tables["latest_ratings"] == start.tables["latest_ratings"]
+    changed = merges.latest_ratings(merged).where("status != 'kept'")
+    assert rows_of(changed) == [(user, movie, 0.25, 2**40, "updated")]
+    assert merges.merge_feed(merged, batch) == merged
+
+
+def test_a_second_catalogue_adds_to_the_quarantine(spark, odd_dir, tmp_path):
+    queries.merge_catalogue(spark, odd_dir, str(tmp_path))
+    store, lines = Store.open(spark, str(tmp_path)), spark.sql("SELECT 1L line_no, 'bad' line")
+    for _ in range(2):
+        store = merges.merge_movie_lines(store, lines)
+    quarantined = sorted(row.line[:4] for row in store.read("quarantine").collect())
+    assert quarantined == ["", "::No", "bad", "m21:"]
+
+
+def test_refreshing_twice_reports_the_same_old_effects(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        refreshed = queries.refresh_effects(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(refreshed, sql.REFRESHED_COEFFICIENTS, odd_dir)
+
+
+def test_a_backtest_over_five_hundred_years_fits_only_what_it_needs(spark, tmp_path, monkeypatch):
+    year, written, write = 31_556_952, [], folds.materialise_all
+    rows = [(i // 3, i % 40, 1.0 + i % 9 / 2, (i % 500) * year + year // 2) for i in range(1000)]
+    data_dir = write_tables(tmp_path, ratings=rows)
+
+    def recording(*frames):
+        written.extend(write(*frames))
+        return written[-len(frames) :]
+
+    monkeypatch.setattr(folds, "materialise_all", recording)
+    result = folds.backtest_by_year(Tables(spark, data_dir).ratings)
+    assert_matches_sql(result, YEARLY_BACKTEST, data_dir)
+    assert max(table.count() for table in written) <= 2 * len(rows)
+
+
 def overlapping_batches(feed):
     """The feed out of order, with its middle and one whole batch sent twice."""
     day = F.dayofmonth("received_at")

@@ -15,13 +15,14 @@ from starcast.plans.splits import (
     HOLDOUT_LABELS,
     TEST_LABELS,
     Draw,
+    load_development,
     load_split,
     split_off_test,
     split_three_ways,
 )
 from starcast.sources.store import Store
 from starcast.sources.tables import RATING_COLUMNS, Tables
-from tests.support import rows_of
+from tests.support import rows_of, without_broadcasts
 
 
 def strata_of(ratings):
@@ -65,6 +66,17 @@ def test_the_seed_decides_the_draw_and_the_layout_does_not(spark, odd_dir):
     assert rows_of(split_off_test(ratings, Draw(0.2, seed=2))) != first
 
 
+def test_the_holdout_is_reloaded_by_side_and_does_not_depend_on_the_join(spark, odd_dir, tmp_path):
+    with without_broadcasts(spark):
+        queries.holdout_split(spark, odd_dir, str(tmp_path))
+    store = Store.open(spark, str(tmp_path))
+    labelled = rows_of(queries.holdout_split(spark, odd_dir))
+    held = [row[:-1] for row in labelled if row[-1] == "validation"]
+    assert rows_of(load_split(store, "validation")) == held
+    assert rows_of(load_development(store)) == [r[:-1] for r in labelled if r[-1] != "validation"]
+    assert 0 < len(held) < len(labelled) / 9
+
+
 def test_copies_of_one_row_are_drawn_independently(spark):
     copies = F.col("id") < 3000
     rows = spark.range(9000).select(F.when(~copies, F.col("id")).alias("x"), F.lit(3.0).alias("y"))
