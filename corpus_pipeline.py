@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.llm import stages
 from starcast.llm.tables import Corpus
-from starcast.sources.scratch import scratch_path, scratch_scope
+from starcast.plans.stages import StagedRun
+from starcast.session import build_session
+from starcast.sources.delivery import fingerprint
+from starcast.sources.scratch import scratch_path
 
 STAGES = [
     ("quality", stages.filter_quality),
@@ -17,17 +26,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the index of the token shards.
 
-    Each result is written as Parquet and read again, so a lost executor repeats part of one
-    stage at most. A stage's own intermediate tables are freed as soon as its result is written.
+    Each result is committed as a Parquet table to the store at `output`, by default a scratch
+    one, and read again by the next stage. The table `token_shards` holds the `path` of the shard
+    files. Started again on the same input, a stopped run continues after its last stage.
     """
+    output = output or scratch_path(spark, "pipeline")
+    inputs = {t: fingerprint(spark, f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark")}
+    progress = StagedRun(spark, output, inputs)
+
+    def tables(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> dict[str, DataFrame]:
+        if stage is not stages.tokenize:
+            return {name: stage(spark, docs, sf_dir)}
+        path = f"{output}/shards-{uuid.uuid4().hex[:12]}"
+        location = spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
+        return {name: stage(spark, docs, sf_dir, path), "token_shards": location}
+
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        progress.stage(name, partial(tables, name, stage, docs))
+        docs = progress.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="store to commit the stages to")
+    args = parser.parse_args()
+    index = run(build_session("corpus-pipeline"), args.data, args.output)
+    index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
