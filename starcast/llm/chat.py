@@ -44,6 +44,7 @@ ALIASES = {
     "model": ASSISTANT,
     "function": TOOL,
 }
+ROUTE_SCHEMA = "chat STRUCT<conv_id BIGINT>, piece BIGINT, part INT, entry INT, leave INT"
 RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -232,7 +233,7 @@ def _split(rows: DataFrame, automaton: Automaton, part_messages: int) -> DataFra
     routes = (
         pieces.select("chat", "piece", crossing_costs("roles").alias("costs"))
         .groupBy("chat")
-        .applyInArrow(route, "chat STRUCT<conv_id LONG>, piece LONG, part INT, entry INT, leave INT")
+        .applyInArrow(route, ROUTE_SCHEMA)
     )
     return pieces.join(routes, ["chat", "piece"]).drop("piece")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
 from starcast.operators.shards import Shards
-from starcast.sources.scratch import materialise_with
+from starcast.sources.scratch import Steps, materialise_with
 
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
 
@@ -37,12 +37,13 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     and others (2014), with each task contracting all the links that it sees. The number of links
     never grows, and the number of passes is logarithmic in practice.
     """
-    spark = links.sparkSession
+    spark, steps = links.sparkSession, Steps(links.sparkSession)
     while True:
-        links, all_links = materialise_with(links, count=F.count("*"))
-        smallest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        smallest, children = materialise_with(smallest, count=F.count("*"))
-        climbed = lookup(links, smallest, "parent")
+        with steps.next():
+            links, all_links = materialise_with(links, count=F.count("*"))
+            smallest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+            smallest, children = materialise_with(smallest, count=F.count("*"))
+            climbed = lookup(links, smallest, "parent")
         if children == all_links and climbed.where("grandparent IS NOT NULL").isEmpty():
             return links
         shortcuts = climbed.select("node", F.coalesce("grandparent", "parent").alias("parent"))

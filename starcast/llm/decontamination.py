@@ -64,7 +64,8 @@ def flag_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     Clean documents have 0 in both numbers. See `find_leaks` for what counts and for `settings`.
     """
     per_document = find_leaks(docs, items, **settings).groupBy("key")
-    found = materialise(per_document.agg(F.count("*").alias("n"), F.max("containment").alias("top")))
+    figures = F.count("*").alias("n"), F.max("containment").alias("top")
+    found = materialise(per_document.agg(*figures))
     return lookup(docs.select(document_key()), found, "key", frequency=found.drop("top")).select(
         "key.doc_id",
         F.col("n").isNotNull().alias("contaminated"),
@@ -104,7 +105,7 @@ def _shingles(texts: DataFrame, name: str, width: int) -> DataFrame:
 
 
 def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
-    """Each `item`'s `size`, size `partition`, `signature` and the `collisions` a match must have."""
+    """Each `item`'s `size`, size `partition`, `signature` and the `collisions` a match needs."""
     spread = item_shingles.groupBy("hash").count()
     templates = materialise(spread.where(F.col("count") > TEMPLATE_ITEMS))
     order = F.struct(F.col("count").isNotNull().alias("is_template"), "hash")

@@ -83,7 +83,9 @@ TEMPLATES = (
         "|0#/2#/19##|19##-20##|#.#######|^ ### ###|## ## ## #|19## 19## 20## 20##|1#########",
         f"{PLAIN}|It had _ views|It cost $_ in all",
     ),
-    Template("", "################|^##-###-####|0#########", "site.example/item/_|id=_&x|lot A-_-B"),
+    Template(
+        "", "################|^##-###-####|0#########", "site.example/item/_|id=_&x|lot A-_-B"
+    ),
     Template(
         "phone",
         "(###) ###-####|^##-###-####|^##.###.####|+1 (###) 555-####|+1 ^## ### ####"

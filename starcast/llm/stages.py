@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights. Repeats keep their id."""
+    """Leave out and repeat documents, ids unchanged, until the sources have their weights."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), **MIX)
 
 

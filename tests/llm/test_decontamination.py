@@ -50,7 +50,7 @@ def test_items_of_every_size_are_found_exactly_around_the_threshold(spark, broad
     assert {(row.doc_id, row.item_id): row.containment for row in found} == expected
 
 
-def test_the_query_flags_exactly_the_contaminated_documents_without_python(spark, larger_sample_dir):
+def test_the_query_flags_exactly_the_leaks_without_python(spark, larger_sample_dir):
     docs = read_table(larger_sample_dir, "documents")[["doc_id", "text"]].values
     expected = all_leaks(docs, read_table(larger_sample_dir, "benchmark").values)
     result = queries.benchmark_leaks(spark, larger_sample_dir)

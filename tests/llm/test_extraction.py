@@ -47,7 +47,8 @@ def test_the_article_is_found_in_every_layout(layout):
 
 
 def test_references_are_decoded_and_inline_markup_splits_no_word():
-    page = "<p> Fish &amp;\n\t<b>ch</b>ips&#33;<!-- x --> &lt;p&gt;<span hidden>no</span><p>caf&eacute;<a hre"
+    page = "<p> Fish &amp;\n\t<b>ch</b>ips&#33;<!-- x --> &lt;p&gt;<span hidden>no</span>"
+    page += "<p>caf&eacute;<a hre"
     assert main_text(page) == "Fish & chips! <p>\ncafé"
 
 
@@ -62,7 +63,7 @@ def test_smoothing_and_clustering():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <h1> <nav> <article> <li> <td> <svg> </svg> <a&#x20;href=x> <br/>"
+            "<p> </p> <div> </div> <h1> <nav> <article> <li> <td> <svg> </svg> <a/href=x> <br/>"
             " </body> <![x <!-- <script> & &#9999999; < word".split()
         )
     )

@@ -50,7 +50,8 @@ def test_recall_holds_over_many_blocks_with_unequal_norms(spark, width):
 
 def test_few_vectors_are_verified_where_the_data_has_clusters():
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.normal(size=(100, 64)), 40, axis=0) + random.normal(0, 0.2, (4000, 64))
+    centres = np.repeat(random.normal(size=(100, 64)), 40, axis=0)
+    vectors = centres + random.normal(0, 0.2, centres.shape)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     places, _ = CollisionIndex(Hashing(), 10, vectors)(vectors[0], np.arange(4000) == 0)
     assert 10 <= len(places) < 40

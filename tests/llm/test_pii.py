@@ -90,7 +90,8 @@ def test_long_runs_and_many_spans_take_linear_time(spark, model):
     letters, digits, domain, many = spans_of(spark, model, texts)
     assert letters == digits == []
     assert [(span.start, span.end) for span in domain] == [(0, 200_001)]
-    assert [(span.start, span.end) for span in many] == [(i + 2, i + 8) for i in range(0, 180_000, 9)]
+    expected = [(i + 2, i + 8) for i in range(0, 180_000, 9)]
+    assert [(span.start, span.end) for span in many] == expected
 
 
 def test_odd_rows_and_other_columns_pass_through(spark, model):

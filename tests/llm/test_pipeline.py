@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starcast.llm.tokens import TokenShards
 from starcast.sources.scratch import materialise
+from starcast.sources.store import Store
 from tests.llm.support import DOCUMENT, documents, odd_rows, prose, with_clashing_columns
 
 ITEM = prose(999, 30)
@@ -42,6 +44,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert sorted(ids["tokens"], key=repr) == sorted(ids["mixing"], key=repr)
 
 
+def test_a_stopped_run_resumes_and_leaves_its_shards(spark, sample_dir, tmp_path, monkeypatch):
+    output, stages = str(tmp_path), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3])
+    corpus_pipeline.run(spark, sample_dir, output)
+    finished = [(name, pytest.fail) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[3:])
+    index, store = corpus_pipeline.run(spark, sample_dir, output), Store.open(spark, output)
+    shards = TokenShards(spark, store.read("token_shards").first().path)
+    assert shards.documents().count() == index.count() == store.read("mixing").count() > 0
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     pq.write_table(DOCUMENT.empty_table(), f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)

@@ -33,7 +33,9 @@ def smallest_reachable(prints: dict) -> dict:
     return dict(zip(prints, labels.tolist()))
 
 
-@pytest.mark.parametrize("ring", [Ring(), Ring(3, 4, 1), Ring(3, 7, 4), Ring(2, 5, 5), Ring(0, 1, 1)])
+@pytest.mark.parametrize(
+    "ring", [Ring(), Ring(3, 4, 1), Ring(3, 7, 4), Ring(2, 5, 5), Ring(0, 1, 1)]
+)
 def test_every_difference_within_the_distance_passes_some_key_and_its_chains(ring):
     places = (c for size in range(ring.distance + 1) for c in combinations(range(64), size))
     differences = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64)
@@ -49,7 +51,8 @@ def test_every_difference_within_the_distance_passes_some_key_and_its_chains(rin
 def test_splitting_crowded_buckets_loses_no_link(spark):
     draws = random.Random(0)
     centre, weak = draws.getrandbits(64), draws.sample(range(64), 30)
-    crowd = {centre ^ sum(1 << b for b in draws.sample(weak, draws.randint(3, 7))) for _ in range(900)}
+    flips = (draws.sample(weak, draws.randint(3, 7)) for _ in range(900))
+    crowd = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     unsigned = np.array([*crowd, *(draws.getrandbits(64) for _ in range(200))], np.uint64)
     signed = unsigned.view(np.int64)
     links = near_links(spark.createDataFrame(pa.table({"fingerprint": signed})), bucket_limit=16)

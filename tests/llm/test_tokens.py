@@ -16,7 +16,7 @@ from starcast.llm.tokens import TokenShards
 from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BLOCK_BITS, WaveletMatrix
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import read_table, rows_of
+from tests.support import read_table
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "Σ", "İ", "'s", "<|endoftext|>"]
 PLAIN = ["a", "The", "thing", "É", "ß", "í", "Þ", "×", ".", ",", "!", "7"]
@@ -73,7 +73,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids_for_any_text(name):
 def test_shards_answer_lookups_and_are_smaller_than_plain_ids(spark, tmp_path, tokenizer):
     texts = [prose(i, 4000) for i in range(40)]
     docs = documents(spark, reversed(list(enumerate(texts))))
-    shards = TokenShards.write(docs, str(tmp_path / "out"), tokenizer_file(), 1, shard_tokens=20_000)
+    path = str(tmp_path / "out")
+    shards = TokenShards.write(docs, path, tokenizer_file(), 1, shard_tokens=20_000)
     per_text = plain_ids(texts, tokenizer)
     stream = np.concatenate(per_text)
     files = list((tmp_path / "out").glob("*.parquet"))
@@ -84,7 +85,8 @@ def test_shards_answer_lookups_and_are_smaller_than_plain_ids(spark, tmp_path, t
     found = dict(shards.tokens_at([*positions, len(stream)]).collect())
     assert found == {position: stream[position] for position in positions}
     token = int(stream[3])
-    assert dict(shards.counts([0, 1, token]).collect()) == {0: 0, 1: 40, token: sum(stream == token)}
+    counts = dict(shards.counts([0, 1, token]).collect())
+    assert counts == {0: 0, 1: 40, token: sum(stream == token)}
     places = [(i, j) for i, ids in enumerate(per_text) for j, own in enumerate(ids) if own == token]
     expected = [(p, *place) for p, place in zip(np.flatnonzero(stream == token), places)]
     assert sorted(map(tuple, shards.occurrences(token).collect())) == expected
@@ -95,7 +97,8 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path, tokenizer):
     shards = TokenShards.write(docs, str(tmp_path / "odd"), tokenizer_file(), 1, shard_tokens=100)
     rows = sorted(shards.documents().collect(), key=lambda row: row.start)
     assert [row.doc_id for row in rows] == [-9, 1, 1, 2, 3, 4, 5, 6, 6, None]
-    assert [row.start for row in rows[1:]] == np.cumsum([row.n_tokens for row in rows[:-1]]).tolist()
+    assert np.diff([row.start for row in rows]).tolist() == [row.n_tokens for row in rows[:-1]]
+    assert rows[0].start == 0
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
     expected = [(doc_id, *plain_ids([text], tokenizer)) for doc_id, text, _ in odd_rows()]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
