@@ -18,15 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import document_key, whole_text
+from starcast.llm.documents import document_key, screen, take_copies, whole_text
 from starcast.operators.joins import fits_broadcast, lookup
 from starcast.sources.scratch import materialise, materialise_all
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # A shingle of more items than this is a template's, and enters a signature only as a last resort.
 TEMPLATE_ITEMS = 8
-# The size, in 64-bit words, of the bit set that screens hashes for a benchmark too large to send.
-SCREEN_WORDS = 2**20
 
 
 def find_leaks(
@@ -76,9 +74,9 @@ def flag_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds no item."""
-    found = materialise(find_leaks(docs, items, **settings).groupBy("key").count())
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    return lookup(keyed, found.select("key"), "key", "anti", frequency=found).select("row.*")
+    found = find_leaks(docs, items, **settings).select("key").distinct()
+    plan = found.withColumns({"rows": F.lit(1), "copies": F.lit(0)})
+    return take_copies(docs, document_key(), plan, few_changes=True)
 
 
 def _words() -> Column:
@@ -154,6 +152,8 @@ def _shared_shingles(
     suspects, hashes = materialise_all(
         candidates.groupBy("key").count(), item_shingles.select("hash").distinct()
     )
+    if not fits_broadcast(suspects):
+        docs = screen(docs, suspects, F.xxhash64("key"), "semi")
     texts = lookup(docs, suspects.select("key"), "key", "semi", frequency=suspects)
     present = _probe(_shingles(texts, "key", width), hashes, "semi").select("key", "shingle")
     wanted = lookup(candidates, item_shingles.select("item", "shingle"), "item", "inner")
@@ -164,9 +164,5 @@ def _shared_shingles(
 def _probe(shingles: DataFrame, index: DataFrame, how: str) -> DataFrame:
     """Join on `hash`. Before a shuffle, a bit set of fixed size drops hashes that cannot match."""
     if not fits_broadcast(index):
-        word = F.pmod(F.shiftright("hash", 6), F.lit(SCREEN_WORDS))
-        bit = F.expr("shiftleft(1L, int(hash & 63))")
-        screen = index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-        shingles = materialise(shingles.join(F.broadcast(screen), is_set, "semi"))
+        shingles = materialise(screen(shingles, index, F.col("hash"), "semi"))
     return lookup(shingles, index, "hash", how)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import fits_broadcast, lookup
 from starcast.sources.scratch import materialise_with
 
+SCREEN_WORDS = 2**20
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -27,22 +31,39 @@ def document_key(*more: str) -> Column:
     ).alias("key")
 
 
-def take_copies(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
+def screen(rows: DataFrame, members: DataFrame, hashed: Column, how: str) -> DataFrame:
+    """Without a shuffle, the rows that may be among `members` ('semi') or surely are not ('anti').
+
+    `hashed` is a 64-bit hash on both sides. The members are broadcast as a bit set of at most
+    SCREEN_WORDS words, which lets ever more rows through as their number nears that of its bits.
+    """
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bits = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bits), is_set, how)
+
+
+def take_copies(docs: DataFrame, key: Column, plan: DataFrame, few_changes: bool) -> DataFrame:
     """Each document as often as `plan` says, with exactly the columns of `docs`.
 
-    `plan` has one row per `key`: how many `rows` of `docs` have it, and how many `copies` are
-    wanted of them together.
+    `plan` has at most one row per `key`: how many `rows` of `docs` have it, and how many `copies`
+    are wanted of them together. Other documents stay as they are. With `few_changes`, the texts
+    are read twice where that spares shuffling those that stay.
     """
     remainder = F.col("copies") % F.col("rows")
     changes, found = materialise_with(
         plan.where("rows != 1 OR copies != 1"), uneven=F.count_if(remainder > 0)
     )
-    keyed = docs.select(key, F.struct("*").alias("row"))
+    keyed, taken = docs.select(key, F.struct("*").alias("row")), []
+    if few_changes and not fits_broadcast(changes):
+        untouched, keyed = (screen(keyed, changes, F.xxhash64("key"), h) for h in ("anti", "semi"))
+        taken.append(untouched.select("row", F.lit(1).alias("times")))
     marked = lookup(keyed, changes, "key", frequency=changes.select("key", "rows"))
-    taken = marked.select("row", F.expr("coalesce(copies DIV rows, 1)").alias("times"))
+    taken.append(marked.select("row", F.expr("coalesce(copies DIV rows, 1)").alias("times")))
     if found["uneven"]:
         one_each = marked.where(remainder > 0).groupBy("key", remainder.alias("times"))
         rest = one_each.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        taken = taken.unionByName(rest.select("row", "times"))
+        taken.append(rest.select("row", "times"))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))
-    return taken.select("row", repeats).select("row.*")
+    return reduce(DataFrame.unionByName, taken).select("row", repeats).select("row.*")

@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """The mix that `plan_mix` decides on: the rows of `docs`, each left out, kept or repeated."""
     per_key = plan_mix(docs, weights, **settings).groupBy("key")
     plan = per_key.agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
-    return take_copies(docs, document_key("source"), plan)
+    return take_copies(docs, document_key("source"), plan, few_changes=False)
 
 
 def fly(sizes: list[int], chances: list[float], draws: random.Random) -> list[int]:

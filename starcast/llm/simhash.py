@@ -165,7 +165,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     groups = near_duplicate_groups(docs, **settings)
     stays = F.max(F.col("key") == F.col("leader")).cast("long")
     plan = groups.groupBy("key").agg(F.count("*").alias("rows"), stays.alias("copies"))
-    return take_copies(docs, document_key(), plan)
+    return take_copies(docs, document_key(), plan, few_changes=True)
 
 
 def _signed(bits: int) -> int:
