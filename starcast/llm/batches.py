@@ -16,7 +16,10 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of at most `limit` bytes plus one text."""
     starts = arrays.offsets(arrays.values(pc.binary_length(texts)))[:-1]
     cuts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    for start, end in pairwise([*cuts, len(texts)]):
+        yield slice(start, end)
+    # Workers are reused, and Arrow would keep what it has freed from their later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

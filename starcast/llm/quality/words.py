@@ -17,7 +17,7 @@ PUNCTUATION = string.punctuation + "‘’“”«»¿¡…–—·•。、！
 SENTENCE_ENDS = ".?!…。！？"
 # What is left of a word without the punctuation around it.
 NOTHING, LOWER, TITLE, UPPER, NUMBER, OTHER = range(6)
-BYTES_AT_ONCE = 2**22
+BYTES_AT_ONCE = 2**21
 
 
 class Words:
