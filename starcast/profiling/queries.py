@@ -86,8 +86,7 @@ def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outliers of movies' mean ratings per popularity bucket."""
-    rates = ratings_per_year(spark, data_dir).select("bucket", "mean_rating")
-    boxes, _ = popularity.box_plot(materialise(rates))
+    boxes, _ = popularity.box_plot(materialise(ratings_per_year(spark, data_dir)))
     return boxes
 
 
