@@ -75,16 +75,10 @@ def to_lists(rows: np.ndarray) -> pa.ListArray:
 def highest_per_group(
     groups: np.ndarray, scores: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and ranks of each numbered group's `count` highest non-negative scores.
+    """The positions and ranks of each numbered group's `count` highest scores.
 
-    The earlier position wins a tie. One fast sort of a rounded key rules out most entries, so
-    that the slow exact sort sees few.
+    The earlier position wins a tie.
     """
-    rough = groups - scores / (2 * scores.max(initial=1))
-    bounds = offsets(np.bincount(groups))
-    last = np.minimum(bounds[:-1] + count, bounds[1:]) - 1
-    kept = np.flatnonzero(rough <= np.sort(rough)[last][groups])
-    kept = kept[np.lexsort((-scores[kept], groups[kept]))]
-    sizes = np.bincount(groups[kept])
+    order, sizes = np.lexsort((-scores, groups)), np.bincount(groups)
     ranks = ranges(np.ones_like(sizes), sizes)
-    return kept[ranks <= count], ranks[ranks <= count]
+    return order[ranks <= count], ranks[ranks <= count]

@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import arrays
-from starcast.operators.joins import lookup
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialise
 
 
 def deal(hands: Column | int, *keys: Column | str) -> Column:
@@ -44,29 +37,3 @@ class Shards:
         tasks = min(self.count, shuffle_partitions(frame.sparkSession))
         placed = frame.withColumn("_task", (F.col("shard") % tasks).cast("int"))
         return placed.repartitionById(tasks, "_task").groupBy("_task", "shard")
-
-
-class ShardedRatings:
-    """Rating rows with a `shard`, each shard of which can be given the movies that it touches.
-
-    A movie's row travels once per shard instead of once per rating, and is never broadcast.
-    """
-
-    def __init__(self, rows: DataFrame, shards: Shards):
-        self._rows, self._shards = rows, shards
-        self._touched = materialise(rows.select("shard", "movie_id").distinct())
-
-    def apply(
-        self,
-        movies: DataFrame,
-        function: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Call `function` with a shard's rows, its movies, and each row's index in these."""
-
-        def run(rows: pa.Table, touched: pa.Table) -> pa.Table:
-            index = pc.index_in(rows["movie_id"], touched["movie_id"])
-            return function(rows, touched, arrays.values(index))
-
-        touched = self._shards.group(lookup(self._touched, movies, "movie_id"))
-        return self._shards.group(self._rows).cogroup(touched).applyInArrow(run, schema)

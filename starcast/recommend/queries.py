@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.user_genres import taste_profiles
 from starcast.recommend.hybrid import hybrid_lists
-from starcast.recommend.implicit import co_viewing_lists, count_hits
+from starcast.recommend.implicit import count_hits, fit_viewing_model
 from starcast.recommend.lists import best_unseen_movies, genre_charts, list_quality
 from starcast.recommend.similar_users import nearest_in_taste
 from starcast.sources.store import open_output
@@ -47,7 +47,7 @@ def implicit_recommendations(
     """Store ten movies per user learned from viewing alone, with their hits on the test set."""
     tables = Tables(spark, data_dir)
     store = open_output(spark, output).commit(
-        {"recommendations": co_viewing_lists(tables.ratings)},
+        {"recommendations": fit_viewing_model(tables.ratings).lists()},
         derived={"hits": lambda draft: count_hits(draft.read("recommendations"), tables.probe)},
     )
     logger.info("recommended %d pairs, %d of them in the test set", *store.read("hits").first())

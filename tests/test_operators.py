@@ -89,7 +89,7 @@ def test_quartiles_are_exact(spark, distributed, rows):
 
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from([1, 2, 9000]), st.floats(0, 50) | st.floats(0, 1e-14))))
-def test_highest_per_group_is_exact_despite_its_rough_sort(rows):
+def test_highest_per_group_is_exact(rows):
     groups, scores = np.reshape(rows, (-1, 2)).T
     order = sorted(range(len(rows)), key=lambda i: -scores[i])
     expected = [

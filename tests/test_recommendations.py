@@ -6,12 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starcast.operators.coratings import WorkLimits
+from starcast.operators import inner_products
+from starcast.operators.inner_products import Tile, best_unseen
 from starcast.recommend import queries
-from starcast.recommend.implicit import co_viewing_lists
+from starcast.recommend.implicit import fit_viewing_model
 from starcast.sources.tables import PAIR, Tables
 from tests.datasets import write_tables
-from tests.support import genre_indicators, read_rated, read_table
+from tests.support import genre_indicators, read_rated, read_table, without_broadcasts
 
 
 def viewing_matrix(data_dir):
@@ -19,25 +20,66 @@ def viewing_matrix(data_dir):
     return ratings.groupby(PAIR).size().unstack(fill_value=0) > 0
 
 
+def movie_factors(model):
+    return np.stack(model.movies.sort("movie_id").toPandas().factors)
+
+
 @pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
-@pytest.mark.parametrize("limits", [WorkLimits(), WorkLimits(7, 400, 3000)], ids=["whole", "split"])
-def test_implicit_lists_are_the_top_of_all_unseen_movies(spark, data_dir, limits):
-    seen = viewing_matrix(data_dir)
+def test_implicit_lists_are_the_top_of_all_unseen_movies(spark, data_dir):
+    seen, model = viewing_matrix(data_dir), fit_viewing_model(Tables(spark, data_dir).ratings)
     viewed = seen.to_numpy(float)
-    together = viewed.T @ viewed
-    np.fill_diagonal(together, 0)
-    share, picks = viewed.sum(axis=0) / viewed.sum(), together.sum(axis=1, keepdims=True)
-    lift = np.clip((together - picks * share) / (picks + 100), 0, None)
-    lift[np.argsort(np.argsort(-lift.round(9), kind="stable")) >= 10] = 0
-    scores = share + viewed @ lift / (1 + (viewed.sum(axis=1, keepdims=True) - 1) / 10)
+    factors = movie_factors(model)
+    tastes = viewed @ factors / (viewed.sum(axis=1, keepdims=True) + 5)
+    scores = viewed.sum(axis=0) / viewed.sum() * (1 + tastes @ factors.T)
     scores = pd.DataFrame(scores, seen.index, seen.columns).mask(seen)
 
-    lists = co_viewing_lists(Tables(spark, data_dir).ratings, limits=limits).sort("rank").toPandas()
-    for user, candidates in scores.iterrows():
-        listed, best = lists[lists.user_id == user], candidates.dropna().nlargest(10)
-        assert list(listed["rank"]) == list(range(1, len(best) + 1))
-        np.testing.assert_allclose(listed.score, best)
-        np.testing.assert_allclose(listed.score, candidates[listed.movie_id])
+    for tile in (Tile(), Tile(users=50, movies=7)):
+        lists = model.lists(tile=tile).sort("rank").toPandas()
+        assert not lists.duplicated(PAIR).any()
+        for user, candidates in scores.iterrows():
+            listed, best = lists[lists.user_id == user], candidates.dropna().nlargest(10)
+            assert list(listed["rank"]) == list(range(1, len(best) + 1))
+            np.testing.assert_allclose(listed.score, best)
+            np.testing.assert_allclose(listed.score, candidates[listed.movie_id])
+
+
+def test_viewing_factors_are_the_leading_eigenvectors(spark):
+    # Made-up viewings: three audiences that each favour a third of the movies.
+    chance = np.where(np.arange(300)[:, None] % 3 == np.arange(30) % 3, 0.7, 0.03)
+    viewed = 1.0 * (np.random.default_rng(0).random(chance.shape) < chance)
+    audience = viewed.sum(axis=0)
+    together = viewed.T / (viewed.sum(axis=1) + 20) @ viewed
+    np.fill_diagonal(together, 0)
+    share = audience / audience.sum()
+    values, axes = np.linalg.eig((np.eye(30) - share) @ (together / (audience[:, None] + 20)))
+    leading = axes[:, np.argsort(-values.real)[:2]].real
+    expected = leading @ np.linalg.solve(leading.T * share @ leading, leading.T)
+
+    ratings = spark.createDataFrame(pd.DataFrame(np.argwhere(viewed), columns=PAIR))
+    with without_broadcasts(spark):
+        model = fit_viewing_model(ratings, rank=2, tolerance=1e-5)
+    factors = movie_factors(model)
+    np.testing.assert_allclose(factors @ factors.T, expected, atol=0.01)
+
+
+def test_only_users_who_must_read_beyond_the_first_page(spark, monkeypatch):
+    # Biases fall with the id, in tied pairs. Only user 1 has a taste for the obscure movie 39.
+    movies = spark.range(40).selectExpr(
+        "id AS movie_id", "1 / (1 + id DIV 2) AS bias", "array(if(id = 39, 1d, 0d)) AS factors"
+    )
+    users = spark.range(100).selectExpr("id AS user_id", "array(if(id = 1, 2d, 0d)) AS taste")
+    seen = spark.range(11).selectExpr("2L AS user_id", "id AS movie_id")
+    n_readers, read_pages = [], inner_products._read_pages
+
+    def counting(readers, *others):
+        n_readers.append(readers.count())
+        return read_pages(readers, *others)
+
+    monkeypatch.setattr(inner_products, "_read_pages", counting)
+    found = best_unseen(users, seen, movies, 3, Tile(movies=10)).sort("rank").toPandas()
+    expected = dict.fromkeys(range(100), [0, 1, 2]) | {1: [39, 0, 1], 2: [11, 12, 13]}
+    assert found.groupby("user_id").movie_id.agg(list).to_dict() == expected
+    assert n_readers == [100, 2]
 
 
 def test_implicit_lists_beat_popularity_and_say_so(spark, larger_sample_dir, caplog):
