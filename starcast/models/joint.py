@@ -17,7 +17,7 @@ from starcast.functions.numbers import shrunk_mean
 from starcast.models.baseline import DEFAULT_PENALTY, mean_column
 from starcast.models.cells import mean_cells
 from starcast.models.saved import SavedModel
-from starcast.operators.joins import lookup
+from starcast.operators.joins import PinnedRows, lookup
 from starcast.operators.solver import conjugate_gradient
 from starcast.sources.scratch import materialise, materialise_with
 from starcast.sources.tables import PAIR
@@ -37,7 +37,7 @@ def fit_joint_model(
 
     With a catalogue in `movies`, genres are regressors too, and each movie's `b_i` includes the
     effects of its genres. The mean plus any effect comes within about the share `tolerance` of
-    its exact value. The ratings are read once; the steps work on weighted pairs.
+    its exact value. The ratings are read once; the steps move vectors to weighted pairs.
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the effects are not unique")
@@ -50,33 +50,31 @@ def fit_joint_model(
     else:
         movie_side = _MovieAndGenreRidge(penalty, rows, movies, max_dense_genres)
 
-    def joined(table: DataFrame, key: str, counted: DataFrame) -> DataFrame:
-        return lookup(rows, table.drop("n"), key, frequency=counted.select(key, "n"))
-
-    first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value"))
-    system = materialise(
-        joined(first_effects, "movie_id", first_effects)
-        .groupBy("user_id")
-        .agg(n.alias("n"), (_total("centred") - _total("b_i")).alias("target"))
-        .withColumn("diagonal", F.col("n") + float(penalty))
-    )
-
     def absorbed_by_movies(user_values: DataFrame) -> DataFrame:
-        effects = movie_side.fit(joined(user_values, "user_id", system))
-        per_user = joined(effects, "movie_id", effects).groupBy("user_id")
+        effects = movie_side.fit(pinned.lookup(user_values, "user_id"))
+        per_user = pinned.lookup(effects.drop("n"), "movie_id").groupBy("user_id")
         return per_user.agg(_total("b_i").alias("value"))
 
     def solve(stars: float) -> SavedModel:
         solved = conjugate_gradient(system, "user_id", absorbed_by_movies, stars * penalty)
         users = solved.select("user_id", "n", F.col("x").alias("b_u"))
-        left_over = joined(users, "user_id", users).withColumn("value", F.expr("centred - b_u"))
-        return SavedModel(seen["mean"], float(penalty), movie_side.fit(left_over), users)
-
-    # An error in stars is also a bound on the relative error, unless a value is below one star.
-    model = solve(tolerance)
-    effects = model.movies.select("b_i").union(model.users.select("b_u"))
-    smallest = effects.agg(F.min(F.abs(mean + F.col("b_i")))).first()[0]
-    return model if smallest is None or smallest >= 1 else solve(tolerance * smallest / 2)
+        known = pinned.lookup(users.drop("n"), "user_id")
+        effects = movie_side.fit(known.withColumn("value", F.expr("centred - b_u")))
+        return SavedModel(seen["mean"], float(penalty), effects, users)
+
+    first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value"))
+    with PinnedRows(rows) as pinned:
+        system = (
+            pinned.lookup(first_effects.drop("n"), "movie_id")
+            .groupBy("user_id")
+            .agg(n.alias("n"), (_total("centred") - _total("b_i")).alias("target"))
+            .withColumn("diagonal", F.col("n") + float(penalty))
+        )
+        # An error in stars also bounds the relative error, unless a value is below one star.
+        model = solve(tolerance)
+        effects = model.movies.select("b_i").union(model.users.select("b_u"))
+        smallest = effects.agg(F.min(F.abs(mean + F.col("b_i")))).first()[0]
+        return model if smallest is None or smallest >= 1 else solve(tolerance * smallest / 2)
 
 
 def _total(column: str) -> Column:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from contextvars import copy_context
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,69 @@ def lookup_each(
     return joined
 
 
+class PinnedRows(AbstractContextManager):
+    """Stored rows that a loop joins to new tables at every step, moving only these tables.
+
+    The first time that a table is too large to broadcast, the rows are partitioned by its key,
+    hot keys sliced, and cached on the executors' disks until the block ends. What an executor
+    loses is computed again from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._pinned: dict[str, tuple[_Slicing, DataFrame]] = {}
+        # The lists of hot keys must outlast the scratch space of the step that first needs them.
+        self._scope = copy_context()
+
+    def lookup(self, table: DataFrame, key: str) -> DataFrame:
+        """Like a left `lookup` of the rows in `table`."""
+        if fits_broadcast(table):
+            return lookup(self._rows, table, key)
+        if key not in self._pinned:
+            slicing = self._scope.run(_Slicing, self._rows, [key], self._rows.groupBy(key).count())
+            placed = slicing.spread().repartition(slicing.partitions, key, "_slice")
+            self._pinned[key] = slicing, placed.persist(StorageLevel.DISK_ONLY)
+            # The planner knows how a cache is partitioned only once it is filled.
+            placed.count()
+        slicing, placed = self._pinned[key]
+        return slicing.join(placed, table, "left")
+
+    def __exit__(self, *error: object) -> None:
+        for _, placed in self._pinned.values():
+            placed.unpersist()
+
+
+class _Slicing:
+    """A shuffled join in which each hot key is cut into slices that go to different tasks."""
+
+    def __init__(self, rows: DataFrame, keys: list[str], frequency: DataFrame):
+        self._rows, self._keys = rows, keys
+        self.partitions, schema = shuffle_partitions(rows.sparkSession), rows.schema.toNullable()
+        self._key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))
+        self._hot = F.broadcast(_hot_keys(frequency, self._key_hash, self.partitions))
+        self._slices = F.coalesce("_slices", F.lit(1))
+
+    def spread(self) -> DataFrame:
+        """The rows, each with one `_slice` of its key."""
+        # A row's other ids spread it within a partition, and the partition's number spreads even
+        # identical rows. Unlike a random number, both are the same when a task is retried.
+        ids = [name for name in self._rows.columns if name.endswith("_id")]
+        matches_nothing = reduce(or_, (F.col(key).isNull() for key in self._keys))
+        choices = F.when(matches_nothing, 2 * self.partitions).otherwise(self._slices)
+        return self._sliced(self._rows, F.pmod(F.hash(F.spark_partition_id(), *ids), choices))
+
+    def join(self, spread: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join the `spread` rows to `table`, whose rows are copied to every slice of their key."""
+        copied = self._sliced(table, F.explode(F.sequence(F.lit(0), self._slices - 1)))
+        # Hashing the table spares sorting the rows, but unlike a sort it cannot spill.
+        strategy = "shuffle_hash" if _fits_in_memory(table, pieces=self.partitions) else "merge"
+        return spread.join(copied.hint(strategy), [*self._keys, "_slice"], how).drop("_slice")
+
+    def _sliced(self, side: DataFrame, slice_number: Column) -> DataFrame:
+        marked = side.withColumn("_key", self._key_hash).join(self._hot, "_key", "left")
+        return marked.select(*side.columns, slice_number.alias("_slice"))
+
+
 def _lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -82,26 +148,8 @@ def _lookup(
         return rows.join(table, keys, how)
     if frequency is None:
         frequency = key_source.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-
-    partitions, schema = shuffle_partitions(rows.sparkSession), rows.schema.toNullable()
-    key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))
-    hot = F.broadcast(_hot_keys(frequency, key_hash, partitions))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
-        return marked.select(*side.columns, slice_number.alias("_slice"))
-
-    # A row's other ids spread it within a partition, and the partition's number spreads even
-    # identical rows. Unlike a random number, both are the same when a task is retried.
-    ids = [name for name in rows.columns if name.endswith("_id")]
-    matches_nothing = reduce(or_, (F.col(key).isNull() for key in keys))
-    choices = F.when(matches_nothing, 2 * partitions).otherwise(slices)
-    spread = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), choices))
-    copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    # Hashing the table spares sorting the rows, but unlike a sort it cannot spill.
-    strategy = "shuffle_hash" if _fits_in_memory(table, pieces=partitions) else "merge"
-    return spread.join(copied.hint(strategy), [*keys, "_slice"], how).drop("_slice")
+    slicing = _Slicing(rows, keys, frequency)
+    return slicing.join(slicing.spread(), table, how)
 
 
 def _fits_in_memory(table: DataFrame, pieces: int) -> bool:

@@ -16,9 +16,9 @@ def running_total(
 ) -> DataFrame:
     """Add `name`: the sum of the whole-number `weight` up to and including each row.
 
-    `order` must leave no ties. The rows are cut into sorted ranges, each range is summed on its
-    own, and one total per range is collected to tell every range where it starts. The ranges
-    are written first because their bounds are sampled and would differ between evaluations.
+    Rows that tie in `order` come in any order. The rows are cut into sorted ranges, each range is
+    summed on its own, and one total per range is collected to tell every range where it starts.
+    The ranges are written first because their sampled bounds would differ between evaluations.
     """
     ranged = materialise(
         frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

@@ -27,6 +27,7 @@ from tests.support import (
     read_table,
     rmse,
     with_baseline,
+    without_broadcasts,
 )
 
 both_samples = pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
@@ -206,6 +207,15 @@ def test_a_boltzmann_machine_does_not_depend_on_the_number_of_tasks(spark):
     assert_same_rows(predicted(1), predicted(17))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.joint_ridge_effects, queries.matrix_factorization, queries.boltzmann_machine]
+)
+def test_training_loops_learn_the_same_without_broadcasts(spark, odd_dir, query):
+    expected = query(spark, odd_dir).toArrow()
+    with without_broadcasts(spark):
+        assert_same_rows(query(spark, odd_dir).toArrow(), expected)
+
+
 def test_stored_factors_equal_those_of_another_fit(spark, sample_dir, tmp_path):
     queries.matrix_factorization(spark, sample_dir, str(tmp_path))
     stored = FactorModel.read(Store.open(spark, str(tmp_path)))

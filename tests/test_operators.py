@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.arrays import highest_per_group
 from starcast.operators.histogram import log_histogram
-from starcast.operators.joins import fits_broadcast, lookup
+from starcast.operators.joins import PinnedRows, fits_broadcast, lookup
 from starcast.operators.nearest import SearchSettings, nearest_neighbours
 from starcast.operators.quantiles import QUARTILES, quantiles
 from starcast.operators.ranking import running_total
@@ -20,7 +20,7 @@ from starcast.operators.smoothing import local_linear_trend
 from starcast.operators.solver import conjugate_gradient
 from starcast.operators.unseen import first_unseen
 from starcast.session import overridden
-from starcast.sources.scratch import materialise
+from starcast.sources.scratch import Steps, materialise
 from tests.support import rows_of, without_broadcasts
 
 
@@ -59,6 +59,23 @@ def test_a_sliced_lookup_spreads_the_hot_key(spark, skewed, counted):
     assert max(load for _, load in loads) < 60_000 / 6
 
 
+def test_pinned_rows_stay_balanced_and_in_place_while_steps_come_and_go(spark, skewed, capsys):
+    rows, table = skewed
+    expected, steps = Counter(rows.join(table, "key", "left").collect()), Steps(spark)
+    many_tasks = overridden(spark, {"spark.sql.shuffle.partitions": "32"})
+    with without_broadcasts(spark), many_tasks, PinnedRows(rows) as pinned:
+        for _ in range(3):
+            with steps.next():
+                joined = pinned.lookup(table, "key")
+                joined.explain()
+                found = joined.withColumn("task", F.spark_partition_id()).collect()
+            assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+            assert Counter(row[:-1] for row in found) == expected
+            assert max(Counter(row.task for row in found).values()) < 60_000 / 6
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert Counter(joined.collect()) == expected
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed):
     _, table = skewed
     assert fits_broadcast(table)
