@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators import arrays
+from starcast.operators.ranking import number_rows
 from starcast.session import shuffle_partitions
+from starcast.sources.scratch import materialise_with
 
 # The multiplier of the published algorithm's linear congruential generator.
 MULTIPLIER = 2862933555777941757
+# A range is crowded if it has this many rows more than twice a task's fair share.
+SPARE_ROWS = 1000
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -49,29 +53,40 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed: int =
     """Add `shard`, and `slot`, which counts a shard's rows from 0 in a shuffled, repeatable order.
 
     Every row is kept, whatever is null or repeated, and columns of these two names are replaced.
-    The order is that of a seeded hash of `doc_id`, then of `text`. Each shard is numbered in
-    ranges of that hash, so no task gets a whole shard, even if one `key` fills it.
+    The order is that of a seeded hash of `doc_id`, then of a hash of `text`. Each shard is
+    numbered in ranges of the first hash, which are counted without reading a text. A range that a
+    hot key, a reused or null id or a repeated row crowds is cut further, with the same result.
     """
-    ranges = math.ceil(2 * shuffle_partitions(docs.sparkSession) / max(shards, 1))
+    partitions = shuffle_partitions(docs.sparkSession)
+    ranges = math.ceil(2 * partitions / max(shards, 1))
     ticket = F.xxhash64(F.lit(seed), "doc_id")
     placed = docs.select(
         F.struct("*").alias("row"),
         shard_of(key, shards).alias("shard"),
-        ticket.alias("ticket"),
+        F.struct(ticket, "doc_id", F.xxhash64("text")).alias("order"),
         F.shiftright((F.shiftright(ticket, 32) + 2**31) * ranges, 32).alias("range"),
     )
-    earlier = Window.partitionBy("shard").orderBy("range")
     # At most `shards` rows plus two per shuffle partition, whatever the data.
-    starts = (
-        placed.groupBy("shard", "range")
-        .count()
-        .select("shard", "range", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
+    sizes, rows = materialise_with(
+        placed.groupBy("shard", "range").count(),
+        total=F.zeroifnull(F.sum("count")),
+        most=F.zeroifnull(F.max("count")),
+    )
+    limit = 2 * rows["total"] / partitions + SPARE_ROWS
+    starts = sizes.withColumn("crowded", F.col("count") > limit).withColumns(
+        {"start": _rows_before("shard"), "crowd_start": _rows_before("crowded")}
+    )
+    placed = placed.join(F.broadcast(starts), ["shard", "range"], "left")
+
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order"))
+    if rows["most"] <= limit:
+        return _slotted(placed, place)
+    # Copies of a row can stand in any order, so the task that read them tells them apart.
+    crowd = placed.where("crowded").withColumn("reader", F.spark_partition_id())
+    crowd = number_rows(crowd, ["shard", "order", "reader"], "place")
+    return _slotted(placed.where("NOT crowded"), place).union(
+        _slotted(crowd, F.col("place") - F.col("crowd_start"))
     )
-    within = Window.partitionBy("shard", "range").orderBy("ticket", "row.doc_id", "row.text")
-    slot = F.col("start") + F.row_number().over(within) - 1
-    numbered = placed.join(F.broadcast(starts), ["shard", "range"], "left").withColumn("slot", slot)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return numbered.select(row.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id") -> DataFrame:
@@ -85,3 +100,16 @@ def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id") -
 def rows_to_move(sharded: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that leave their `shard` when there are `shards` in all, with their `new_shard`."""
     return sharded.withColumn("new_shard", shard_of(key, shards)).where("new_shard != shard")
+
+
+def _rows_before(among: str) -> Column:
+    """The rows in earlier ranges that have the same value in the column `among`."""
+    in_order = Window.partitionBy(among).orderBy("shard", "range")
+    return F.sum("count").over(in_order) - F.col("count")
+
+
+def _slotted(placed: DataFrame, place: Column) -> DataFrame:
+    """The original rows with their `shard` and `slot`, given their `place` from 1 in the range."""
+    slotted = placed.withColumn("slot", F.col("start") + place - 1)
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return slotted.select(row.alias("row")).select("row.*")

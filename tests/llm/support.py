@@ -48,6 +48,13 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def mostly_one_row(spark, rows: int):
+    """Documents in 16 partitions, of which three quarters are copies of one row without an id."""
+    return spark.range(rows, numPartitions=16).selectExpr(
+        "if(id % 4 = 0, id, NULL) AS doc_id", "'some words' AS text", "'a' AS source"
+    )
+
+
 def with_clashing_columns(docs):
     return docs.selectExpr("*", *(f"'kept' AS `{name}`" for name in CLASHING))
 
