@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import fits_broadcast, lookup
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialise_with
 
 SCREEN_WORDS = 2**20
+# More copies of one row than this are written by several tasks.
+COPIES_PER_RUN = 10_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -64,6 +67,14 @@ def take_copies(docs: DataFrame, key: Column, plan: DataFrame, few_changes: bool
     if found["uneven"]:
         one_each = marked.where(remainder > 0).groupBy("key", remainder.alias("times"))
         rest = one_each.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        taken.append(rest.select("row", "times"))
+        taken.append(_in_runs(rest))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))
     return reduce(DataFrame.unionByName, taken).select("row", repeats).select("row.*")
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """Cut each `row`'s `times` into bounded runs, and deal these to the tasks."""
+    left = F.explode(F.sequence("times", F.lit(1), F.lit(-COPIES_PER_RUN)))
+    runs = rows.withColumn("left", left)
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), "key", "left")
+    return dealt.select("row", F.least("left", F.lit(COPIES_PER_RUN)).alias("times"))

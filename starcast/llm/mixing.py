@@ -23,6 +23,7 @@ from starcast.llm.documents import document_key, take_copies, whole_text
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
 from starcast.operators.ranking import number_rows
+from starcast.operators.sampling import identify_rows
 from starcast.sources.scratch import materialise, materialise_with
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,13 +59,13 @@ def plan_mix(
     Returns for each row of `docs`, repeated rows included: `key`, `doc_id`, `source`, `size` in
     words (0 for a null text), `source_size`, the source's `target` and `copies`. A source without
     words gets no copies. The result depends on `seed` but not on order or partitioning. No task
-    holds much more than `block_rows` documents of a source.
+    holds much more than `block_rows` documents of a source, even if all are one repeated row.
     """
     if block_rows < 8:
         raise ValueError("a block must hold at least 8 rows")
     origin = F.struct("source").alias("origin")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    units = materialise(docs.select(document_key("source"), origin, size.alias("size")))
+    units = identify_rows(docs.select(document_key("source"), origin, size.alias("size")))
     sources = (
         units.groupBy("origin")
         .agg(F.count("*").alias("rows"), F.sum("size").alias("source_size"))
@@ -82,7 +83,7 @@ def plan_mix(
         "target",
         F.floor(epochs).alias("whole"),
         (epochs - F.floor(epochs)).alias("chance"),
-        F.xxhash64(F.lit(seed), "key").alias("ticket"),
+        F.xxhash64(F.lit(seed), "row_id").alias("ticket"),
         F.ceil(F.col("rows") / block_rows).alias("blocks"),
     )
     copies = (F.col("whole") + F.col("chance")).cast("long").alias("copies")

@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starcast.llm import queries
+from starcast.llm import mixing, queries
 from starcast.llm.mixing import cyclic_weights, fly, mix_sources, plan_mix
-from tests.llm.support import documents, odd_rows, with_clashing_columns
+from tests.llm.support import documents, mostly_one_row, odd_rows, with_clashing_columns
 from tests.support import read_table, rows_of, without_broadcasts
 
 
@@ -64,6 +64,21 @@ def test_the_mix_holds_each_odd_row_as_often_as_planned(spark):
     assert 0 < planned[10, "a"] < 7 and {row[2] for row in taken} == {"a", None}
 
 
+def test_a_repeated_row_is_flown_and_copied_by_several_tasks(spark, monkeypatch):
+    fly_block = mixing._fly_block
+
+    def bounded(block):
+        assert len(block) < 6_000
+        return fly_block(block)
+
+    monkeypatch.setattr(mixing, "_fly_block", bounded)
+    monkeypatch.setattr("starcast.llm.documents.COPIES_PER_RUN", 100)
+    docs = mostly_one_row(spark, 20_000)
+    mixed = mix_sources(docs, cyclic_weights(docs, (1,)), budget=0.9)
+    tasks = Counter(task for (task,) in mixed.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 18_000 and max(tasks.values()) < 4_000
+
+
 def test_tables_without_words_give_an_empty_mix(spark):
     for rows in ([], [(1, None, "a"), (2, " ", None)]):
         docs = documents(spark, rows)
