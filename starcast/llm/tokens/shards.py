@@ -74,10 +74,11 @@ class TokenShards:
         spark = docs.sparkSession
         # Long tasks make the most of the words that they remember.
         tasks = Shards.of_size(spark, stored_bytes(docs), STORED_BYTES_PER_TASK).count
-        order = [F.asc_nulls_last("doc_id"), "digest"]
+        # Copies of a row can stand in any order, so the task that read them tells them apart.
+        order = [F.asc_nulls_last("doc_id"), "digest", "reader"]
         ordered = (
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .withColumn("digest", F.xxhash64("text"))
+            .withColumns({"digest": F.xxhash64("text"), "reader": F.spark_partition_id()})
             .repartitionByRange(min(tasks, shuffle_partitions(spark)), *order)
             .sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")

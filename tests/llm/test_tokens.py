@@ -15,7 +15,7 @@ from starcast.llm import queries
 from starcast.llm.tokens import TokenShards
 from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BLOCK_BITS, WaveletMatrix
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, mostly_one_row, odd_rows, prose, with_clashing_columns
 from tests.support import read_table
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "Σ", "İ", "'s", "<|endoftext|>"]
@@ -106,6 +106,16 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path, tokenizer):
     assert empty.documents().collect() == []
 
 
+def test_a_repeated_row_is_encoded_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "out")
+    shards = TokenShards.write(mostly_one_row(spark, 4000), path, tokenizer_file(), 1)
+    rows = shards.documents().sort("start").collect()
+    assert [row.doc_id for row in rows] == [*range(0, 4000, 4), *[None] * 3000]
+    assert [row.start for row in rows] == list(range(0, 3 * 4000, 3))
+    per_task = spark.read.parquet(path).groupBy("part").sum("n_tokens").collect()
+    assert max(tokens for _, tokens in per_task) < 3 * 2500
+
+
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_dir, tokenizer):
     docs = read_table(sample_dir, "documents").sort_values("doc_id")
     start, expected = 0, []
