@@ -9,7 +9,7 @@ the k-th best vector, so recall does not depend on how clustered the data is. On
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -35,8 +35,9 @@ WALKING_COST = 64
 PAGES = 255
 VERIFIED_AT_ONCE = 192
 
-# Given a query and which of a block's vectors to skip, returns the places and scores examined.
-Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given a query and which of a block's vectors to skip, a search returns places and their scores.
+Examined = tuple[np.ndarray, np.ndarray]
+Search = Callable[[np.ndarray, np.ndarray], Examined]
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class CollisionIndex:
         typical = np.median(cosines[:, -min(count + 1, len(vectors))])
         self._first_radius = min(max(_chord(typical), SMALLEST_RADIUS), self._widest)
 
-    def __call__(self, query: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, query: np.ndarray, skipped: np.ndarray) -> Examined:
         """The places and exact scores of the vectors that collide with `query` often enough."""
         norm = _norms(query[None])[0]
         centres = self._directions[:, :-1] @ (query / norm) + self._bands
@@ -157,8 +158,11 @@ def nearest_neighbours(
     and ties go to the smaller id. A query meets neither its own id nor vectors of another length.
     Rows with a null id, and vectors that are null, zero or not wholly finite, take no part. Of
     rows that repeat an id, the best score counts. Every vector is indexed, in blocks of about
-    `block_values` numbers, and a task holds one such block and one of queries.
+    `block_values` numbers, and a task holds one such block and one of queries, even if one id
+    has most of the rows.
     """
+    if count < 1:
+        raise ValueError("at least one neighbour must be asked for")
     index = partial(CollisionIndex, hashing, count)
     return _search_blocks(vectors, queries, count, index, block_values)
 
@@ -180,6 +184,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _measured(rows: DataFrame, block_values: int) -> tuple[DataFrame, int, bool]:
+    """The distinct rows, a number of blocks that holds them, and whether any id recurs."""
+    # The projections of a short vector weigh more than the vector.
+    weight = F.sum(F.greatest(F.size("embedding"), F.lit(64)))
+    values, recurs = rows.agg(weight, F.count_distinct("vec_id") < F.count("*")).first()
+    return rows.distinct() if recurs else rows, math.ceil((values or 1) / block_values), recurs
+
+
 def _search_blocks(
     vectors: DataFrame,
     queries: DataFrame,
@@ -188,20 +200,14 @@ def _search_blocks(
     block_values: int,
 ) -> DataFrame:
     """Bring every block of queries to every block of vectors, and merge the blocks' best."""
-    vectors, queries = _usable(vectors), _usable(queries)
-
-    def blocks_of(rows: DataFrame) -> int:
-        # The projections of a short vector weigh more than the vector.
-        values = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(64)))).first()[0]
-        return math.ceil((values or 1) / block_values)
-
-    blocks = blocks_of(vectors)
+    vectors, blocks, reused_vector_ids = _measured(_usable(vectors), block_values)
+    queries, batches, reused_query_ids = _measured(_usable(queries), block_values)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    batches = max(blocks_of(queries), math.ceil(cores / blocks))
+    batches = max(batches, math.ceil(cores / blocks))
     cells = Shards(blocks * batches)
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        spread = rows.withColumn(own, deal(parts, "vec_id"))
+        spread = rows.withColumn(own, deal(parts, "vec_id", "embedding"))
         spread = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         shard = (F.col("block") * batches + F.col("batch")).cast("long").alias("shard")
         return cells.group(spread.select("vec_id", "embedding", shard))
@@ -214,6 +220,8 @@ def _search_blocks(
         .cogroup(dealt(queries, "batch", batches, "block", blocks))
         .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     )
+    if reused_vector_ids or reused_query_ids:
+        best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(best, "query_id", [F.desc("score"), "vec_id"], count)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -226,18 +234,14 @@ def _search_cell(
     for width in widths:
         ids, vectors = _of_width(block, width)
         search = index(vectors)
-        repeats = len(ids) - len(np.unique(ids))
         for query_id, query in zip(*_of_width(batch, width)):
-            places, scores = search(query, ids == query_id)
-            best = _best_distinct(ids[places], scores, count, repeats)
-            found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
-    table = pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
-    merged = table.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    return merged.rename_columns({"score_max": "score"})
+            for best, scores in _best_distinct(partial(search, query), ids, ids == query_id, count):
+                found.append((np.full(len(best), query_id), best, scores))
+    return pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
 
 
 def _of_width(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of one length, without repeated rows."""
+    """The ids and vectors of one length, in an order that does not depend on the given one."""
     rows = rows.filter(arrays.lengths(rows["embedding"]) == width)
     ids, vectors = arrays.values(rows["vec_id"]), arrays.matrix(rows["embedding"], width)
     whole = np.column_stack([ids, vectors.view(np.int64)]).view(f"V{8 * (width + 1)}").ravel()
@@ -245,12 +249,22 @@ def _of_width(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[first], vectors[first]
 
 
-def _best_distinct(ids: np.ndarray, scores: np.ndarray, count: int, repeats: int) -> np.ndarray:
-    """The positions of the `count` best scores with distinct ids, if `repeats` ids recur."""
-    rank = min(count + repeats, len(scores))
-    near = np.flatnonzero(scores >= np.partition(scores, -rank)[-rank]) if rank else np.arange(0)
-    near = near[np.lexsort((ids[near], -scores[near]))]
-    return near[np.sort(np.unique(ids[near], return_index=True)[1])][:count]
+def _best_distinct(
+    search: Callable[[np.ndarray], Examined], ids: np.ndarray, skipped: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids with their best scores. If ids recur among the nearest, search again without those."""
+    missing = count
+    while not skipped.all():
+        places, scores = search(skipped)
+        rank = min(missing, len(scores))
+        near = np.flatnonzero(scores >= np.partition(scores, -rank)[-rank])
+        near = near[np.lexsort((ids[places[near]], -scores[near]))[:rank]]
+        best, first = np.unique(ids[places[near]], return_index=True)
+        yield best, scores[near[first]]
+        missing -= len(best)
+        if not missing:
+            return
+        skipped = skipped | np.isin(ids, best)
 
 
 def _exhaustive(vectors: np.ndarray) -> Search:

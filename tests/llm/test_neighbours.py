@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.llm import queries
+from starcast.llm import neighbours, queries
 from starcast.llm.neighbours import CollisionIndex, Hashing, measure_recall, nearest_neighbours
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import read_table
@@ -84,3 +84,20 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 2"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 1, -3.0)]
     assert nearest_neighbours(frame(spark, [], VECTOR), vectors).collect() == []
+
+
+def test_a_reused_id_is_spread_over_blocks_and_listed_once(spark, monkeypatch):
+    search_cell = neighbours._search_cell
+
+    def bounded(block, *others):
+        assert len(block) < 200
+        return search_cell(block, *others)
+
+    monkeypatch.setattr(neighbours, "_search_cell", bounded)
+    # Id 7 has 498 different vectors, and 500 further copies of the longest.
+    vectors = spark.range(1, 1001).selectExpr(
+        "if(id < 3, id, 7) AS vec_id", "array(double(least(id, 500)), 1d) AS embedding"
+    )
+    query = spark.range(1).selectExpr("id AS vec_id", "array(1d, 0d) AS embedding")
+    found = nearest_neighbours(vectors, query, 3, block_values=64 * 100).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 7, 500), (0, 2, 2, 2), (0, 3, 1, 1)]
