@@ -177,6 +177,34 @@ def test_a_hot_movie_and_a_large_user_leave_few_pairs_in_scratch(spark, tmp_path
     assert per_movie.pop(0) <= 20 * 8 and max(per_movie.values()) == 20
 
 
+def shard_loads(cells, limits):
+    """Per shard of the product: the ratings that are `moved` to it, and its `products`."""
+    parcels, _ = coratings._parcels(cells, limits)
+    loads = parcels.selectExpr(
+        "shard",
+        "size(partner_id) + size(movie_id) AS moved",
+        "aggregate(zip_with(n_partners, n_receivers, (p, r) -> p * r), 0L, (a, b) -> a + b)"
+        " AS products",
+    )
+    return loads.toPandas().groupby("shard").sum()
+
+
+def test_copies_of_a_rating_grow_with_the_root_of_the_number_of_shards(spark):
+    cells = spark.range(6000).selectExpr("id % 3 AS user_id", "id DIV 3 AS movie_id", "1D AS value")
+    for side in (5, 20):
+        loads = shard_loads(cells, WorkLimits(700, products_per_shard=3 * 2000**2 // side**2))
+        assert side**2 <= len(loads) < 1.5 * side**2
+        assert loads.moved.sum() <= 6000 * 2 * (len(loads) ** 0.5 + 3)
+
+
+def test_a_movie_with_a_third_of_the_ratings_overloads_no_shard(spark):
+    cells = spark.range(90_000).selectExpr(
+        "id DIV 3 AS user_id", "if(id % 3 = 0, -1, id) AS movie_id", "1D AS value"
+    )
+    loads = shard_loads(cells, WorkLimits(products_per_movie=200, products_per_shard=1200))
+    assert len(loads) > 200 and loads.products.max() < 1200
+
+
 def test_factors_keep_their_lead_when_one_user_has_a_third_of_the_rows(
     spark, larger_sample_dir, tmp_path
 ):
