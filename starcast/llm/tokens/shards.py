@@ -6,12 +6,11 @@ import os
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,9 +19,9 @@ from starcast.llm.documents import whole_text
 from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BitPlane, WaveletMatrix
 from starcast.operators import arrays
-from starcast.operators.joins import stored_bytes
+from starcast.operators.joins import lookup, stored_bytes
 from starcast.operators.shards import Shards
-from starcast.session import shuffle_partitions
+from starcast.sources.scratch import materialise
 
 # A shard is a Parquet file with one row. `part` is the range of ids that a task wrote, and
 # `offset` the number of tokens in that part's earlier shards.
@@ -40,7 +39,7 @@ SHARD = pa.schema(
         "planes": pa.list_(PLANE),
     }
 )
-STORED_BYTES_PER_TASK = 2**27
+STORED_BYTES_PER_TASK = 2**26
 TEXT_BYTES_AT_ONCE = 2**22
 
 
@@ -72,14 +71,14 @@ class TokenShards:
         it to `shard_tokens`, so no document is cut. Executors need no copy of `tokenizer_file`.
         """
         spark = docs.sparkSession
-        # Long tasks make the most of the words that they remember.
-        tasks = Shards.of_size(spark, stored_bytes(docs), STORED_BYTES_PER_TASK).count
+        # Long tasks make the most of the words that they remember, but must sort in memory.
+        tasks = Shards.of_size(spark, _size(docs), STORED_BYTES_PER_TASK).count
         # Copies of a row can stand in any order, so the task that read them tells them apart.
         order = [F.asc_nulls_last("doc_id"), "digest", "reader"]
         ordered = (
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .withColumns({"digest": F.xxhash64("text"), "reader": F.spark_partition_id()})
-            .repartitionByRange(min(tasks, shuffle_partitions(spark)), *order)
+            .repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         )
@@ -141,10 +140,19 @@ class TokenShards:
     def _shards(self) -> DataFrame:
         """The shards with their `start` in the corpus, from one total per writing task."""
         shards = self.spark.read.schema(from_arrow_schema(SHARD)).parquet(self.path)
-        totals = dict(shards.groupBy("part").sum("n_tokens").collect())
-        starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-        part_start = F.get(F.lit(list(starts)).cast("array<long>"), "part")
-        return shards.withColumn("start", part_start + F.col("offset"))
+        totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+        in_order = Window.partitionBy(F.isnull("part")).orderBy("part")
+        before = (F.sum("total").over(in_order) - F.col("total")).alias("before")
+        starts = materialise(totals.select("part", before))
+        placed = lookup(shards, starts, "part", frequency=totals)
+        return placed.withColumn("start", F.col("before") + F.col("offset"))
+
+
+def _size(docs: DataFrame) -> int:
+    """The bytes of a stored table, or else of the texts: estimates of other plans are far off."""
+    if docs._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation":
+        return stored_bytes(docs)
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length(whole_text())))).first()[0]
 
 
 def _longs(*columns: list[int]) -> list[pa.Array]:
