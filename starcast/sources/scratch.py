@@ -33,7 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+    folder = tempfile.mkdtemp(prefix="starcast-")
+    system, location = files.locate(spark, folder)
+    context.setCheckpointDir(folder)
+    system.deleteOnExit(location)
     return context.getCheckpointDir()
 
 

@@ -1,5 +1,8 @@
 """Stores change all at once, and scratch tables live in the shared folder."""
 
+import os
+import subprocess
+import sys
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -73,6 +76,22 @@ def test_the_second_of_two_rival_commits_fails(spark, tmp_path):
     assert Store.open(spark, str(tmp_path)).read("numbers").count() == 1
 
 
+def test_a_local_application_leaves_no_scratch_folder_behind(tmp_path):
+    script = (
+        "from starcast.session import build_session\n"
+        "from starcast.sources import scratch\n"
+        "spark = build_session(master='local[1]')\n"
+        "spark.sparkContext.setCheckpointDir(None)\n"
+        "scratch.CHECKPOINT_SETTING = 'a.setting.that.is.unset'\n"
+        "print(scratch.scratch_path(spark, 'table'))"
+    )
+    settings = {**os.environ, "TMPDIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    # The JVM holds the pipes open, so this also waits for its shutdown.
+    done = subprocess.run([sys.executable, "-c", script], env=settings, capture_output=True)
+    assert f"{tmp_path}/starcast-" in done.stdout.decode()
+    assert not list(tmp_path.glob("starcast-*"))
+
+
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     written = materialise(spark.range(3)).inputFiles()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
