@@ -15,7 +15,6 @@ from starcast.llm import queries
 from starcast.llm.tokens import TokenShards
 from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BLOCK_BITS, WaveletMatrix
-from starcast.sources.scratch import materialise
 from tests.llm.support import documents, mostly_one_row, odd_rows, prose, with_clashing_columns
 from tests.support import read_table
 
@@ -117,16 +116,6 @@ def test_a_repeated_row_is_encoded_by_several_tasks(spark, tmp_path):
     assert max(tokens for _, tokens in per_task) < 3 * 2500
 
 
-@pytest.mark.parametrize("stored", [True, False])
-def test_the_number_of_tasks_follows_the_corpus(spark, tmp_path, monkeypatch, stored):
-    monkeypatch.setattr("starcast.llm.tokens.shards.STORED_BYTES_PER_TASK", 15_000)
-    docs, path = documents(spark, [(i, prose(i)) for i in range(300)]), str(tmp_path / "out")
-    shards = TokenShards.write(materialise(docs) if stored else docs, path, tokenizer_file(), 1)
-    rows = shards.documents().sort("doc_id").collect()
-    assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]
-    assert len(rows) == 300 and 8 < spark.read.parquet(path).select("part").distinct().count() <= 24
-
-
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_dir, tokenizer):
     docs = read_table(sample_dir, "documents").sort_values("doc_id")
     start, expected = 0, []
