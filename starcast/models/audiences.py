@@ -14,7 +14,6 @@ from starcast.models.baseline import DEFAULT_PENALTY
 from starcast.models.cells import mean_cells
 from starcast.models.user_genres import DEFAULT_WEIGHT_PENALTY, Tastes, fit_tastes
 from starcast.operators import arrays
-from starcast.operators.joins import lookup_each
 from starcast.operators.shards import Shards, deal
 from starcast.sources.scratch import materialise
 
@@ -31,8 +30,7 @@ class AudienceRegression:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and movie are both known, with `pred`."""
-        known, counts = self.tastes.attach_known(rows), self.tastes.baseline.frequencies
-        known = lookup_each(known, "left", counts, movie_id=self.weights)
+        known = self.tastes.attach_known(rows, movie_id=self.weights)
         terms = F.transform("vector", lambda taste: F.col("weights")[taste["dim"]] * taste["value"])
         appeal = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.nvl(term, F.lit(0)))
         return known.select(*rows.columns, (self.tastes.base + F.zeroifnull(appeal)).alias("pred"))
@@ -54,7 +52,7 @@ def fit_audience_regression(
     total = tastes.baseline.movies.agg(F.zeroifnull(F.sum("movie_n"))).first()[0]
     shards = Shards.of_size(ratings.sparkSession, total, 10 * ratings_per_piece)
     pieces = F.ceil(F.col("movie_n") / ratings_per_piece)
-    raters = tastes.attach_known(mean_cells(ratings)).dropna(subset="vector")
+    raters = tastes.attach_training(mean_cells(ratings)).dropna(subset="vector")
     raters = shards.assign(raters, "movie_id", deal(pieces, "user_id")).select(
         "shard",
         "movie_id",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import shrunk_mean
 from starcast.functions.ratings import finite_rating, rated
-from starcast.operators.joins import lookup, lookup_each
+from starcast.operators.joins import Lookup, lookup, lookup_batch, lookup_each
 from starcast.sources.scratch import materialise, materialise_with
 
 # The penalty that jobs use when they do not tune one.
@@ -84,7 +84,7 @@ class Baseline(AdditiveModel):
 
     @cached_property
     def frequencies(self) -> dict[str, DataFrame]:
-        """The number of ratings by `user_id` and by `movie_id`, which tell lookups the hot keys."""
+        """The training ratings by `user_id` and by `movie_id`, which tell lookups their hot keys."""
         return {
             "user_id": self.users.select("user_id", "user_n"),
             "movie_id": self.movies.select("movie_id", "movie_n"),
@@ -93,18 +93,33 @@ class Baseline(AdditiveModel):
     def attach(self, rows: DataFrame) -> DataFrame:
         return self._attach(rows, "left")
 
-    def attach_known(self, rows: DataFrame) -> DataFrame:
-        """Like `attach`, keeping only the rows whose user and movie both have an effect."""
-        return self._attach(rows, "inner")
+    def attach_known(self, rows: DataFrame, **more: DataFrame) -> DataFrame:
+        """Like `attach`, keeping only the rows whose user and movie both have an effect.
+
+        `more` tables, given as `key=table`, are looked up along the way and need not match.
+        """
+        return self._attach(rows, "inner", *(Lookup(*each) for each in more.items()))
+
+    def attach_training(self, rows: DataFrame) -> DataFrame:
+        """Like `attach` for the fitted ratings themselves, whose hot keys are known already."""
+        attached = lookup_each(rows, "left", self.frequencies, **self._tables)
+        return attached.withColumns(self._effects)
 
     def prediction(self, penalty: float) -> Column:
         return self.mu + movie_effect(penalty) + user_effect(penalty)
 
-    def _attach(self, rows: DataFrame, how: str) -> DataFrame:
-        # Movie effects follow from the totals, so the table stays narrow for any grid.
-        effects = _movie_effects(self.mean, self.penalties)
-        tables = {"user_id": self.users, "movie_id": self.movies.drop(*effects)}
-        return lookup_each(rows, how, self.frequencies, **tables).withColumns(effects)
+    @cached_property
+    def _effects(self) -> dict[str, Column]:
+        return _movie_effects(self.mean, self.penalties)
+
+    @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        """Movie effects follow from the totals, so their table stays narrow for any grid."""
+        return {"user_id": self.users, "movie_id": self.movies.drop(*self._effects)}
+
+    def _attach(self, rows: DataFrame, how: str, *more: Lookup) -> DataFrame:
+        own = (Lookup(key, table, how) for key, table in self._tables.items())
+        return lookup_batch(rows, *own, *more).withColumns(self._effects)
 
 
 def fit_baseline(

@@ -21,7 +21,8 @@ def residual_cells(ratings: DataFrame, baseline: Baseline, penalty: float) -> Da
     """Each pair's mean rating minus the baseline, as `value`, with the user's `user_n`."""
     residual = F.col("value") - baseline.prediction(penalty)
     value = F.when(F.abs(residual) < ROUNDING_NOISE, 0.0).otherwise(residual)
-    return baseline.attach(mean_cells(ratings)).select(*PAIR, value.alias("value"), "user_n")
+    cells = baseline.attach_training(mean_cells(ratings))
+    return cells.select(*PAIR, value.alias("value"), "user_n")
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:

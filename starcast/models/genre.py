@@ -140,7 +140,7 @@ def add_genre_effects(
     beneath = {float(p): float(p) if shrink_baseline else 0.0 for p in penalties}
     sums = [F.sum(baseline.error(p)).alias(column_for("residual", p)) for p in {*beneath.values()}]
     combinations = materialise(
-        baseline.attach(rated(ratings))
+        baseline.attach_training(rated(ratings))
         .groupBy(F.col("movie_genres").alias("genres"))
         .agg(F.count("*").alias("n"), *sums)
         .dropna(subset="genres")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.models.baseline import Baseline, mean_column, movie_effect, user_effect
 from starcast.models.genre import GenreModel, genre_offset
 from starcast.models.rate import RateModel, rate_effect, with_bucket_effects
-from starcast.operators.joins import lookup_each
+from starcast.operators.joins import Lookup, lookup_batch
 from starcast.operators.reshape import stack
 from starcast.sources.store import Store
 
@@ -82,10 +82,12 @@ class SavedModel:
         The status is 'scored', 'unknown_user', 'unknown_movie' or 'unknown_both', or for a genre
         model 'no_genres'. Unless it is 'scored' the prediction is null, or with `fallback` the
         sum of the effects that exist.
+
+        `rows` is evaluated once. Of a model too large to broadcast, only the users and movies that
+        they name are moved, and hot keys are those of `rows` rather than of the training ratings.
         """
-        tables = {"user_id": self.users, "movie_id": self.movies}
-        counts = {key: table.select(key, "n") for key, table in tables.items()}
-        attached = lookup_each(rows, "left", counts, **{k: t.drop("n") for k, t in tables.items()})
+        users, movies = self.users.drop("n"), self.movies.drop("n")
+        attached = lookup_batch(rows, Lookup("user_id", users), Lookup("movie_id", movies))
         user, movie = F.col("b_u"), F.col("b_i")
         genres = F.col("b_g") if "b_g" in self.movies.columns else F.lit(0.0)
         if self.rates is not None:

@@ -7,16 +7,30 @@ from contextlib import AbstractContextManager
 from contextvars import copy_context
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialise
+from starcast.sources.scratch import materialise, materialise_all, materialise_with
 
 # The share of rows that is inspected to find hot keys. It affects balance, never the result.
 HOT_KEY_SAMPLE = 0.01
+# The most hot keys that a sketch reports. Every task sends one to the driver, so it stays small.
+SKETCHED_KEYS = 2048
+# The size of a Bloom filter in 64-bit words, and the keys at which it still stops most rows.
+SCREEN_WORDS, SCREEN_KEYS = 2**20, 2**24
+
+
+class Lookup(NamedTuple):
+    """A table with few rows per `key`, and the kind of join to it."""
+
+    key: str
+    table: DataFrame
+    how: str = "left"
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -69,6 +83,49 @@ def lookup_each(
     return joined
 
 
+def lookup_batch(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Chain lookups for rows that no stored counts describe, such as requests to be scored.
+
+    While all tables can be broadcast this is a plain lazy join. Otherwise `rows` is evaluated
+    exactly once, into scratch, and that same pass sketches its keys:
+
+    - The heaviest keys are sliced, so a new release or a bot is spread over tasks even though
+      the tables have never seen it.
+    - Unless the keys are very many, a large table is cut down to them while it is scanned. What
+      is then broadcast or shuffled grows with the batch, not with the table.
+    """
+    large = [place for place, each in enumerate(lookups) if not fits_broadcast(each.table)]
+    frequencies, cut = {}, {}
+    if large and not rows.isStreaming:
+        rows, sketches = _sketched(rows, {lookups[place].key for place in large})
+        frequencies = {key: _frequency(rows, key, sketch) for key, sketch in sketches.items()}
+        few = [place for place in large if sketches[lookups[place].key].keys <= SCREEN_KEYS]
+        if few:
+            cut = dict(zip(few, materialise_all(*(_cut(lookups[place], rows) for place in few))))
+    joined = rows
+    for place, (key, table, how) in enumerate(lookups):
+        joined = _lookup(joined, cut.get(place, table), [key], how, frequencies.get(key), rows)
+    return joined
+
+
+def screen(rows: DataFrame, members: DataFrame, hashed: Column, how: str) -> DataFrame:
+    """Without a shuffle, the rows that may be among `members` ('semi') or surely are not ('anti').
+
+    `hashed` is a 64-bit hash on both sides. The members are broadcast as a Bloom filter of at most
+    SCREEN_WORDS words, which lets ever more rows through as their number passes SCREEN_KEYS.
+    """
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(SCREEN_WORDS))
+    mask = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
+    bits = members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(bits), is_set, how)
+
+
 class PinnedRows(AbstractContextManager):
     """Stored rows that a loop joins to new tables at every step, moving only these tables.
 
@@ -107,7 +164,7 @@ class _Slicing:
     def __init__(self, rows: DataFrame, keys: list[str], frequency: DataFrame):
         self._rows, self._keys = rows, keys
         self.partitions, schema = shuffle_partitions(rows.sparkSession), rows.schema.toNullable()
-        self._key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
         self._hot = F.broadcast(_hot_keys(frequency, self._key_hash, self.partitions))
         self._slices = F.coalesce("_slices", F.lit(1))
 
@@ -152,6 +209,33 @@ def _lookup(
     return slicing.join(slicing.spread(), table, how)
 
 
+def _sketched(rows: DataFrame, keys: set[str]) -> tuple[DataFrame, dict[str, Row]]:
+    """Stored `rows`, and per key column their `total`, its distinct `keys` and its `heaviest`."""
+    wanted = min(2 * shuffle_partitions(rows.sparkSession), SKETCHED_KEYS)
+
+    def sketch(key: str) -> Column:
+        heaviest = F.call_function("approx_top_k", F.col(key), F.lit(wanted), F.lit(8 * wanted))
+        distinct = F.approx_count_distinct(key).alias("keys")
+        return F.struct(F.count("*").alias("total"), distinct, heaviest.alias("heaviest"))
+
+    return materialise_with(rows, **{key: sketch(key) for key in keys})
+
+
+def _frequency(rows: DataFrame, key: str, sketch: Row) -> DataFrame:
+    """A sketch's counts as a table, in which the null key stands for all the light ones."""
+    counts = {item: count for item, count in sketch.heaviest if item is not None}
+    counts[None] = max(0, sketch.total - sum(counts.values()))
+    listed = pa.table({key: list(counts), "count": list(counts.values())})
+    schema = rows.select(key).schema.toNullable().add("count", "long")
+    return rows.sparkSession.createDataFrame(listed, schema).coalesce(1)
+
+
+def _cut(wanted: Lookup, rows: DataFrame) -> DataFrame:
+    """The part of a table that `rows` may match."""
+    hashed = F.xxhash64(F.col(wanted.key).try_cast(rows.schema[wanted.key].dataType))
+    return screen(wanted.table, rows, hashed, "semi")
+
+
 def _fits_in_memory(table: DataFrame, pieces: int) -> bool:
     return stored_bytes(table) <= pieces * table.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,13 @@ def update_store(
     output: str,
     pace: Pace,
     update: Callable[[Store, DataFrame], Mapping[str, DataFrame]],
+    append: Collection[str] = (),
 ) -> StreamingQuery:
     """For each batch, commit the tables that `update` makes of the store and the batch.
 
-    The batch's number is committed with them, so a batch that Spark repeats after a stop is
-    recognised and not applied again. `update` must evaluate the batch exactly once.
+    They replace the stored ones, unless their names are in `append`. The batch's number is
+    committed with them, so a batch that Spark repeats after a stop is recognised and not applied
+    again. `update` must evaluate the batch exactly once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +85,7 @@ def update_store(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            store.commit(update(store, batch), properties={"batch_id": batch_id})
+            store.commit(update(store, batch), append=append, properties={"batch_id": batch_id})
 
     return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply), output, pace)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.models.saved import SavedModel
+from starcast.sources.store import Store
 from starcast.sources.tables import REQUEST_SCHEMA
-from starcast.streaming.runtime import Pace, append_to_table, read_appended, read_landing
+from starcast.streaming.runtime import Pace, read_landing, update_store
 
 ANSWER_SCHEMA = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, status STRING, pred DOUBLE"
 
@@ -15,11 +16,19 @@ ANSWER_SCHEMA = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, status STRI
 def start_scoring(
     spark: SparkSession, landing: str, output: str, model: SavedModel, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Answer every request once. An unknown user or movie counts as average."""
+    """Answer every request once. An unknown user or movie counts as average.
+
+    Each batch is scored on its own and appended to the store's table `answers`. Unlike a join
+    of the stream itself, that moves only the part of a large model which the batch asks for.
+    """
+
+    def answer(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
+        return {"answers": model.score(batch, fallback=True)}
+
     requests = read_landing(spark, landing, "parquet", REQUEST_SCHEMA, pace).drop("requested_at")
-    return append_to_table(model.score(requests, fallback=True), output, pace)
+    return update_store(requests, output, pace, answer, append=["answers"])
 
 
 def answers(spark: SparkSession, output: str) -> DataFrame:
     """The answers so far: each request's ids, its `status` and its `pred`."""
-    return read_appended(spark, output, ANSWER_SCHEMA)
+    return Store.open(spark, output).read_or_empty("answers", ANSWER_SCHEMA)

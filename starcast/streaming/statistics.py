@@ -14,9 +14,8 @@ from starcast.functions.genres import listed_genres
 from starcast.functions.ratings import rated, rated_on, received_on
 from starcast.models.baseline import DEFAULT_PENALTY, fit_movie_effects, movie_effect, movie_totals
 from starcast.models.saved import SavedModel
-from starcast.operators.joins import lookup
+from starcast.operators.joins import Lookup, lookup_batch
 from starcast.operators.reshape import add_up
-from starcast.sources.scratch import materialise
 from starcast.sources.store import Store
 from starcast.sources.tables import FEED_SCHEMA
 from starcast.streaming.loading import distinct_feed
@@ -68,14 +67,15 @@ def start_genre_days(
     spark: SparkSession, landing: str, output: str, movies: DataFrame, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each genre's number and sum of ratings per day of rating."""
+    genres = Lookup("movie_id", movies.select("movie_id", "genres"))
 
     def add_batch(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
-        movie_days = materialise(
+        movie_days = (
             batch.groupBy(rated_on().alias("rated_on"), "movie_id")
             .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
             .dropna(subset="rated_on")
         )
-        arrived = lookup(movie_days, movies.select("movie_id", "genres"), "movie_id").select(
+        arrived = lookup_batch(movie_days, genres).select(
             "rated_on", F.explode(listed_genres()).alias("genre"), "n_ratings", "total"
         )
         stored = store.read_or_empty("genre_days", GENRE_DAY_SCHEMA)

@@ -1,11 +1,13 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain pandas."""
 
-from contextlib import closing
+from contextlib import closing, contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
 from starcast.session import overridden
 from tests.datasets import SCHEMAS
@@ -16,6 +18,28 @@ def without_broadcasts(spark):
     return overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@contextmanager
+def shuffle_loads(spark, tasks: int = 16):
+    """Gives a list that fills with the rows per task of every shuffle behind a written table.
+
+    Broadcasts and adaptive execution are off, so only the library's own care evens out skew.
+    """
+    loads, write = [], DataFrameWriter.parquet
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+
+    def measure_and_write(writer, *args, **kwargs):
+        nodes = [writer._df._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += map(node.children().apply, range(node.children().size()))
+            if node.nodeName() == "Exchange":
+                loads.append([len(rows) for rows in node.execute().toJavaRDD().glom().collect()])
+        write(writer, *args, **kwargs)
+
+    with without_broadcasts(spark), overridden(spark, settings):
+        with patch.object(DataFrameWriter, "parquet", measure_and_write):
+            yield loads
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with closing(duckdb.connect()) as database:
         for table in SCHEMAS:

@@ -11,10 +11,11 @@ from starcast.models.baseline import fit_baseline
 from starcast.models.rate import fit_rate_model
 from starcast.models.saved import SavedModel
 from starcast.sources import files
+from starcast.sources.scratch import materialise
 from starcast.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA
 from starcast.streaming import loading, scoring, statistics
 from starcast.streaming.runtime import Pace
-from tests.support import rows_of, without_broadcasts, write_lines
+from tests.support import rows_of, shuffle_loads, without_broadcasts, write_lines
 
 DAY = 86_400
 EARLY, LATE = datetime(2019, 1, 1, 23, tzinfo=UTC), datetime(2021, 6, 1, tzinfo=UTC)
@@ -152,3 +153,20 @@ def test_each_request_is_answered_once(spark, tmp_path, model):
         (3, 2, 9, "unknown_movie", 2.5),
         (4, 9, 9, "unknown_both", 3.0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("start", "wave", "schema"),
+    [
+        (scoring.start_scoring, [(1, 1, 2, EARLY), (2, None, -1, EARLY)], REQUEST_SCHEMA),
+        (statistics.start_error_monitor, FIRST_WAVE, FEED_SCHEMA),
+    ],
+)
+def test_a_small_batch_does_not_shuffle_a_large_model(spark, tmp_path, start, wave, schema):
+    users = materialise(spark.range(200_000).selectExpr("id AS user_id", "1L AS n", "0.5d AS b_u"))
+    large = SavedModel(3.0, 1.0, users.toDF("movie_id", "n", "b_i"), users)
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    spark.createDataFrame(wave, schema).write.parquet(landing)
+    with shuffle_loads(spark, tasks=4) as loads:
+        start(spark, landing, output, large).awaitTermination()
+    assert 0 < max(map(sum, loads)) < 50
