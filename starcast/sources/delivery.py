@@ -7,6 +7,7 @@ for, and would damage titles that contain quotes or backslashes.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,24 @@ RATING_LINE = rf"\A{SEPARATOR.join([INTEGER, INTEGER, ANY_FIELD, ANY_FIELD])}\z"
 BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|.*\.(crc|tmp)")
 
 
+class UnreadableFiles(ValueError):
+    """Delivered files that Spark would pass over in silence, listed in `paths`."""
+
+    def __init__(self, paths: Iterable[str]):
+        self.paths = sorted(paths)
+        super().__init__(f"names that start with '_' or '.' cannot be read; rename {self.paths}")
+
+
+def unreadable_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """The `hidden_files` of a delivery that may hold data."""
+    hidden = files.hidden_files(spark, path).items()
+    return {name: state for name, state in hidden if not BOOKKEEPING.fullmatch(name.split("/")[-1])}
+
+
 def refuse_hidden_files(spark: SparkSession, path: str) -> None:
-    """Raise if a delivery has files that Spark would pass over in silence."""
-    hidden = files.hidden_files(spark, path)
-    lost = [name for name in hidden if not BOOKKEEPING.fullmatch(name.rpartition("/")[2])]
-    if lost:
-        raise ValueError(f"names that start with '_' or '.' cannot be read; rename {lost}")
+    """Raise `UnreadableFiles` if a delivery has any."""
+    if lost := unreadable_files(spark, path):
+        raise UnreadableFiles(lost)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

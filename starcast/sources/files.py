@@ -19,18 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def hidden_files(spark: SparkSession, path: str) -> list[str]:
-    """What lies at or under the glob `path` with a name that makes Spark's readers skip it."""
+def hidden_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """What lies at or under the glob `path` with a name that makes Spark's readers skip it.
+
+    Each path comes with its size and the time of its last change.
+    """
     system, _ = locate(spark, path)
 
     def matches(pattern: str):
         return system.globStatus(locate(spark, pattern)[1]) or ()
 
-    found = [s.getPath() for s in matches(path) if s.isFile() and s.getPath().getName()[0] in "_."]
+    found = [s for s in matches(path) if s.isFile() and s.getPath().getName()[0] in "_."]
     while matches(f"{path}/*"):
-        found += [status.getPath() for status in matches(f"{path}/[_.]*")]
+        found += matches(f"{path}/[_.]*")
         path += "/[^_.]*"
-    return [location.toString() for location in found]
+    return {s.getPath().toString(): (s.getLen(), s.getModificationTime()) for s in found}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

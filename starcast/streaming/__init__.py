@@ -1,5 +1,6 @@
 """Structured Streaming jobs over landing folders.
 
 Each job keeps its checkpoint inside its output folder. Started again with the same folders, it
-continues where it stopped, and no row is lost or counted twice.
+continues where it stopped, and no row is lost or counted twice. A landed file whose name Spark
+would skip stops the job with an error that names it, whenever it arrives.
 """

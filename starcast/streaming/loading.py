@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.ratings import rated, rated_on
 from starcast.session import shuffle_partitions
-from starcast.sources.delivery import parse_rating_lines, refuse_hidden_files, source_file_name
+from starcast.sources.delivery import parse_rating_lines, source_file_name
 from starcast.sources.tables import FEED_SCHEMA, RATING_COLUMNS, RATING_SCHEMA
 from starcast.streaming.runtime import Pace, append_to_table, read_appended, read_landing
 
@@ -30,10 +30,8 @@ def start_file_loader(
 
     Typed rows go to the folder `outcome=loaded` and unreadable lines to `outcome=quarantined`.
     They share one sink, so a file is read once and both halves appear together. `file_name` is
-    an expression over `_metadata` for deliveries whose files come in several parts. Files whose
-    names Spark would skip are refused each time the loader starts.
+    an expression over `_metadata` for deliveries whose files come in several parts.
     """
-    refuse_hidden_files(spark, landing)
     name = source_file_name() if file_name is None else file_name
     lines = read_landing(spark, landing, "text", "line STRING", pace)
     accepted = F.col("accepted")
@@ -43,7 +41,7 @@ def start_file_loader(
         F.when(~accepted, F.col("line")).alias("line"),
         F.when(accepted, "loaded").otherwise("quarantined").alias("outcome"),
     )
-    return append_to_table(rows, output, pace, partition_by="outcome")
+    return append_to_table(rows, landing, output, pace, partition_by="outcome")
 
 
 def loaded_ratings(spark: SparkSession, output: str) -> DataFrame:
@@ -82,7 +80,7 @@ def start_feed_loader(
     writers_per_day = max(2, shuffle_partitions(spark) // 4)
     writer = F.pmod(F.xxhash64(*RATING_COLUMNS), F.lit(writers_per_day))
     rows = distinct_feed(spark, landing, pace).withColumn("rated_on", rated_on())
-    return append_to_table(rows.repartition("rated_on", writer), output, pace, "rated_on")
+    return append_to_table(rows.repartition("rated_on", writer), landing, output, pace, "rated_on")
 
 
 def daily_ratings(spark: SparkSession, output: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starcast.session import overridden
 from starcast.sources.scratch import scratch_scope
 from starcast.sources.store import Store
+from starcast.streaming.landing import WatchedQuery, refuse_stranded_files
 
 # A rating may be sent again at any later time, so what was seen is never forgotten. State of
 # that size belongs on the executors' disks, with only its changes going to the checkpoint.
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# How often a job without an interval inspects its landing folder, and the most often that any does.
+WATCH_INTERVAL, SHORTEST_WATCH_SECONDS = "1 minute", 0.5
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,13 @@ def read_landing(
 
 
 def append_to_table(
-    stream: DataFrame, output: str, pace: Pace, partition_by: str | None = None
+    stream: DataFrame, landing: str, output: str, pace: Pace, partition_by: str | None = None
 ) -> StreamingQuery:
     """Append to a Parquet table, whose log hides the files of unfinished batches."""
     writer = stream.writeStream.format("parquet").option("path", f"{output}/table")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    return _start(stream.sparkSession, writer, output, pace)
+    return _start(stream.sparkSession, writer, landing, output, pace)
 
 
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
@@ -66,6 +69,7 @@ def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def update_store(
     stream: DataFrame,
+    landing: str,
     output: str,
     pace: Pace,
     update: Callable[[Store, DataFrame], Mapping[str, DataFrame]],
@@ -87,13 +91,18 @@ def update_store(
         with scratch_scope(batch.sparkSession):
             store.commit(update(store, batch), append=append, properties={"batch_id": batch_id})
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply), output, pace)
+    writer = stream.writeStream.foreachBatch(apply)
+    return _start(stream.sparkSession, writer, landing, output, pace)
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
+    spark: SparkSession, writer: DataStreamWriter, landing: str, output: str, pace: Pace
 ) -> StreamingQuery:
+    refuse_stranded_files(spark, landing)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     # A query copies the session's settings as it starts.
     with overridden(spark, STATE_SETTINGS):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+    triggers = spark._jvm.org.apache.spark.sql.streaming.Trigger
+    seconds = triggers.ProcessingTime(pace.interval or WATCH_INTERVAL).intervalMs() / 1000
+    return WatchedQuery(query, spark, landing, max(seconds, SHORTEST_WATCH_SECONDS))

@@ -26,7 +26,7 @@ def start_scoring(
         return {"answers": model.score(batch, fallback=True)}
 
     requests = read_landing(spark, landing, "parquet", REQUEST_SCHEMA, pace).drop("requested_at")
-    return update_store(requests, output, pace, answer, append=["answers"])
+    return update_store(requests, landing, output, pace, answer, append=["answers"])
 
 
 def answers(spark: SparkSession, output: str) -> DataFrame:

@@ -51,7 +51,7 @@ def start_movie_effects(
     store = Store.open(spark, output)
     if "live_effects" not in store.tables:
         store.commit(with_effects(movie_totals(history).withColumn("n_new", F.lit(0).cast("long"))))
-    return update_store(distinct_feed(spark, landing, pace), output, pace, add_batch)
+    return update_store(distinct_feed(spark, landing, pace), landing, output, pace, add_batch)
 
 
 def current_movie_effects(spark: SparkSession, output: str) -> DataFrame:
@@ -81,7 +81,7 @@ def start_genre_days(
         stored = store.read_or_empty("genre_days", GENRE_DAY_SCHEMA)
         return {"genre_days": add_up(stored, arrived, ["rated_on", "genre"])}
 
-    return update_store(distinct_feed(spark, landing, pace), output, pace, add_batch)
+    return update_store(distinct_feed(spark, landing, pace), landing, output, pace, add_batch)
 
 
 def current_genre_days(spark: SparkSession, output: str) -> DataFrame:
@@ -108,7 +108,7 @@ def start_error_monitor(
         return {"error_days": add_up(stored, arrived, ["received_on"])}
 
     feed = rated(read_landing(spark, landing, "parquet", FEED_SCHEMA, pace))
-    return update_store(feed, output, pace, add_batch)
+    return update_store(feed, landing, output, pace, add_batch)
 
 
 def current_daily_errors(spark: SparkSession, output: str) -> DataFrame:

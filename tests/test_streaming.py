@@ -4,6 +4,7 @@ import math
 import os
 from datetime import UTC, date, datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,9 +12,11 @@ from starcast.models.baseline import fit_baseline
 from starcast.models.rate import fit_rate_model
 from starcast.models.saved import SavedModel
 from starcast.sources import files
+from starcast.sources.delivery import UnreadableFiles
 from starcast.sources.scratch import materialise
 from starcast.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA
 from starcast.streaming import loading, scoring, statistics
+from starcast.streaming.landing import refuse_stranded_files
 from starcast.streaming.runtime import Pace
 from tests.support import rows_of, shuffle_loads, without_broadcasts, write_lines
 
@@ -83,6 +86,46 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert rows_of(quarantined) == [("a.dat", "x::2::3::4"), ("b c+%.dat", "")]
 
 
+def test_a_hidden_file_that_lands_while_the_job_idles_is_named_and_then_loaded(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    write_lines(landing / "a.dat", ["1::2::3::4"])
+    query = loading.start_file_loader(spark, str(landing), output, Pace("1 second"))
+    query.processAllAvailable()
+    write_lines(landing / "late" / "_b.dat", ["5::6::4::8"])
+    with pytest.raises(UnreadableFiles, match="late/_b.dat"):
+        query.awaitTermination(60)
+    assert not query.isActive and len(query.exception().paths) == 1
+
+    (landing / "late" / "_b.dat").rename(landing / "late" / "b.dat")
+    loading.start_file_loader(spark, str(landing), output).awaitTermination()
+    loaded = loading.loaded_ratings(spark, output)
+    assert rows_of(loaded) == [("a.dat", 1, 2, 3.0, 4), ("b.dat", 5, 6, 4.0, 8)]
+
+
+def test_the_other_jobs_name_hidden_files_too(spark, tmp_path, model):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = scoring.start_scoring(spark, str(landing), f"{tmp_path}/a", model, Pace("1 second"))
+    write_lines(landing / ".requests.parquet", [])
+    with pytest.raises(UnreadableFiles, match="requests.parquet"):
+        query.processAllAvailable()
+    with pytest.raises(UnreadableFiles, match="requests.parquet"):
+        loading.start_feed_loader(spark, str(landing), f"{tmp_path}/b")
+    assert not spark.streams.active
+
+
+def test_markers_and_files_that_are_still_being_copied_raise_no_alarm(spark, tmp_path, monkeypatch):
+    def copy_on(seconds):
+        write_lines(tmp_path / ".a.dat.Xq7", ["1::2::3::4"])
+        (tmp_path / ".b.dat.Xq7").rename(tmp_path / "b.dat")
+
+    for name in ("_SUCCESS", ".c.dat.tmp", ".a.dat.Xq7", ".b.dat.Xq7"):
+        write_lines(tmp_path / name, [])
+    monkeypatch.setattr("starcast.streaming.landing.time", SimpleNamespace(sleep=copy_on))
+    refuse_stranded_files(spark, str(tmp_path))
+    assert (tmp_path / "b.dat").exists()
+
+
 def test_redelivered_ratings_are_stored_once(spark, tmp_path):
     output = run_with_replays(spark, tmp_path, loading.start_feed_loader)
     assert rows_of(loading.daily_ratings(spark, output)) == [
