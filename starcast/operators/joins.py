@@ -19,6 +19,8 @@ from starcast.sources.scratch import materialise, materialise_all, materialise_w
 
 # The share of rows that is inspected to find hot keys. It affects balance, never the result.
 HOT_KEY_SAMPLE = 0.01
+# Slices are placed by a hash, which would pile larger ones up in a few tasks.
+SLICES_PER_TASK = 8
 # The most hot keys that a sketch reports. Every task sends one to the driver, so it stays small.
 SKETCHED_KEYS = 2048
 # The size of a Bloom filter in 64-bit words, and the keys at which it still stops most rows.
@@ -175,7 +177,8 @@ class _Slicing:
         ids = [name for name in self._rows.columns if name.endswith("_id")]
         matches_nothing = reduce(or_, (F.col(key).isNull() for key in self._keys))
         choices = F.when(matches_nothing, 2 * self.partitions).otherwise(self._slices)
-        return self._sliced(self._rows, F.pmod(F.hash(F.spark_partition_id(), *ids), choices))
+        turn = F.hash(F.lit(0), *ids).cast("long") + F.spark_partition_id()
+        return self._sliced(self._rows, F.pmod(turn, choices))
 
     def join(self, spread: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join the `spread` rows to `table`, whose rows are copied to every slice of their key."""
@@ -244,7 +247,6 @@ def _hot_keys(frequency: DataFrame, key_hash: Column, partitions: int) -> DataFr
     """The keys that would fill over half a shuffle partition: under two per partition."""
     count = F.col(frequency.columns[-1])
     share = F.try_divide(count, frequency.agg(F.sum(count)).scalar())
-    slices = F.ceil(share * 2 * partitions).cast("int")
-    return materialise(
-        frequency.select(key_hash.alias("_key"), slices.alias("_slices")).where("_slices > 1")
-    )
+    slices = F.ceil(share * SLICES_PER_TASK * partitions).cast("int")
+    sliced = frequency.select(key_hash.alias("_key"), slices.alias("_slices"))
+    return materialise(sliced.where(F.col("_slices") > SLICES_PER_TASK // 2))

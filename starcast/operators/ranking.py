@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialise
+from starcast.operators.joins import lookup
+from starcast.sources.scratch import materialise, materialise_with
 
 
 def running_total(
@@ -20,14 +21,13 @@ def running_total(
     summed on its own, and one total per range is collected to tell every range where it starts.
     The ranges are written first because their sampled bounds would differ between evaluations.
     """
-    ranged = materialise(
-        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged, n_ranges = _in_ranges(frame, order)
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
+    starts = accumulate((totals.get(i, 0) for i in range(n_ranges - 1)), initial=0)
     start = F.lit(list(starts))[F.col("_range")]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, start + F.sum(weight).over(so_far)).drop("_range")
+    placed = ranged.repartitionById(n_ranges, "_range")
+    return placed.withColumn(name, start + F.sum(weight).over(so_far)).drop("_range")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -35,6 +35,47 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     return running_total(frame, order, F.lit(1), name)
 
 
+def running_total_within(
+    frame: DataFrame, key: str, order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """Like `running_total`, but starting again for each `key`, however large its group is."""
+    ranged, n_ranges = _in_ranges(frame, [key, *order])
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a range can have begun earlier, so this has a row per range at most.
+    carried = (
+        ranged.groupBy(key, "_range")
+        .agg(F.sum(weight).alias("_own"))
+        .select("_range", F.col(key).alias("_begun"), F.sum("_own").over(earlier).alias("_start"))
+        .dropna(subset="_start")
+    )
+    start = F.zeroifnull(F.when(F.col(key).eqNullSafe(F.col("_begun")), F.col("_start")))
+    in_range = Window.partitionBy("_range", key).orderBy(*order)
+    total = start + F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    placed = ranged.repartitionById(n_ranges, "_range").join(F.broadcast(carried), "_range", "left")
+    return placed.withColumn(name, total).drop(*carried.columns)
+
+
+def number_within(
+    frame: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    name: str,
+    rows_per_task: int = 10_000,
+) -> DataFrame:
+    """Add `name`: each row's position from 1 among the rows of its `key`, which must not be null.
+
+    Groups of over `rows_per_task` rows are numbered in ranges, by several tasks.
+    """
+    sizes = frame.groupBy(key).count()
+    large, found = materialise_with(sizes.where(F.col("count") > rows_per_task), n=F.count("*"))
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    if not found["n"]:
+        return frame.withColumn(name, position)
+    few, many = (lookup(frame, large, key, how, frequency=large) for how in ("anti", "semi"))
+    in_ranges = running_total_within(many, key, order, F.lit(1), name)
+    return few.withColumn(name, position).unionByName(in_ranges)
+
+
 def top_per_group(
     frame: DataFrame, by: str | Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -45,3 +86,10 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The stored rows with the number of their sorted `_range`, and how many ranges there are."""
+    ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged, found = materialise_with(ranged, last=F.zeroifnull(F.max("_range")))
+    return ranged, found["last"] + 1

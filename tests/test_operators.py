@@ -15,13 +15,13 @@ from starcast.operators.histogram import log_histogram
 from starcast.operators.joins import PinnedRows, fits_broadcast, lookup
 from starcast.operators.nearest import SearchSettings, nearest_neighbours
 from starcast.operators.quantiles import QUARTILES, quantiles
-from starcast.operators.ranking import running_total
+from starcast.operators.ranking import number_within, running_total
 from starcast.operators.smoothing import local_linear_trend
 from starcast.operators.solver import conjugate_gradient
 from starcast.operators.unseen import first_unseen
 from starcast.session import overridden
 from starcast.sources.scratch import Steps, materialise
-from tests.support import rows_of, without_broadcasts
+from tests.support import rows_of, shuffle_loads, without_broadcasts
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,14 @@ def test_running_total(spark):
     assert [totals[row] for row in descending] == list(np.cumsum(descending % 5))
 
 
+def test_rows_are_numbered_within_their_key_and_a_large_group_by_many_tasks(spark):
+    rows = spark.range(6000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, id, id % 3) AS key")
+    with shuffle_loads(spark) as loads:
+        numbered = materialise(number_within(rows, "key", [F.desc("id")], "place", 100)).toPandas()
+    assert len(numbered) == 6000 and max(map(max, loads)) < 1500
+    assert (numbered.place == numbered.groupby("key").id.rank(ascending=False)).all()
+
+
 @pytest.mark.parametrize("distributed", [False, True])
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(-8, 8)), min_size=1))
