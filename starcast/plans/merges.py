@@ -18,6 +18,8 @@ from starcast.sources.tables import PAIR, RATING_COLUMNS
 
 # Changes are folded into the table once they reach this share of its size, or this many batches.
 COMPACT_AT_SHARE, COMPACT_AT_BATCHES = 0.25, 100
+# A batch that comes again is recognised among this many. An older one costs work, but no harm.
+REMEMBERED_BATCHES = 1000
 
 
 def store_history(store: Store, history: DataFrame) -> Store:
@@ -25,21 +27,28 @@ def store_history(store: Store, history: DataFrame) -> Store:
     rows = rated(history).withColumns(
         {"received_at": F.lit(None).cast("timestamp"), "in_history": F.lit(True)}
     )
-    return _store_whole(store, _latest_per_pair(rows))
+    return _store_whole(store, _latest_per_pair(rows), applied_batches=[])
 
 
 def merge_feed(store: Store, feed: DataFrame) -> Store:
     """Upsert a batch of arrived ratings. Batches may come in any order, and more than once.
 
     The batch's winners are appended to a table of changes, so the stored ratings are neither read
-    nor rewritten until enough changes have gathered to pay for that.
+    nor rewritten until enough changes have gathered to pay for that. A digest of each batch is
+    committed with it, so a replay commits nothing even after its changes were folded in.
     """
     stored = store.read("latest_ratings")
     arrivals = _latest_per_pair(rated(feed).withColumn("in_history", F.lit(False)))
+    digest = F.bit_xor(F.xxhash64(F.isnull("rated_at"), *arrivals.columns))
+    arrivals, batch = materialise_with(arrivals, digest=digest)
+    applied = store.properties.get("applied_batches", [])
+    if batch["digest"] in applied:
+        return store
     news, seen = materialise_with(arrivals.subtract(store.read("rating_changes")), n=F.count("*"))
     if not seen["n"]:
         return store
-    store = store.commit({"rating_changes": news}, append=["rating_changes"])
+    noted = {"applied_batches": [*applied, batch["digest"]][-REMEMBERED_BATCHES:]}
+    store = store.commit({"rating_changes": news}, append=["rating_changes"], properties=noted)
     large = stored_bytes(store.read("rating_changes")) > COMPACT_AT_SHARE * stored_bytes(stored)
     many = len(store.tables["rating_changes"]["folders"]) > COMPACT_AT_BATCHES
     return _store_whole(store, _with_changes(store)) if large or many else store
@@ -62,8 +71,9 @@ def _with_changes(store: Store) -> DataFrame:
     return stored.join(changes, PAIR, "anti").unionByName(_latest_per_pair(contested))
 
 
-def _store_whole(store: Store, latest: DataFrame) -> Store:
-    return store.commit({"latest_ratings": latest, "rating_changes": latest.limit(0)})
+def _store_whole(store: Store, latest: DataFrame, **properties: object) -> Store:
+    tables = {"latest_ratings": latest, "rating_changes": latest.limit(0)}
+    return store.commit(tables, properties=properties)
 
 
 def _latest_per_pair(rows: DataFrame) -> DataFrame:

@@ -17,19 +17,19 @@ logger = logging.getLogger(__name__)
 
 
 class StagedRun:
-    """Commits each stage to a store, together with the `inputs` that it was computed from.
+    """Commits each stage to a store, together with the inputs that it was computed from.
 
-    A later run with equal inputs skips the committed stages. With other inputs it starts over,
-    and none of its versions shows a table of the earlier run.
+    A later run skips the committed stages for as long as the job's `inputs` and each stage's own
+    are unchanged. It redoes the first stage that differs and all after it, and none of its
+    versions shows a table of these from the earlier run.
     """
 
     def __init__(self, spark: SparkSession, output: str, inputs: Mapping[str, Any]):
         self.store = Store.open(spark, output)
         self._inputs = json.dumps(inputs, sort_keys=True)
         resumes = self.store.properties.get("inputs") == self._inputs
-        self._done = list(self.store.properties["stages"]) if resumes else []
-        if not resumes:
-            self.store = replace(self.store, tables={})
+        self._finished = self.store.properties.get("finished", []) if resumes else []
+        self._reached = 0
 
     @staticmethod
     def inputs_of(store: Store) -> dict[str, Any]:
@@ -45,13 +45,21 @@ class StagedRun:
         name: str,
         build: Callable[[], Mapping[str, DataFrame]],
         partition_by: Mapping[str, str] | None = None,
+        inputs: Mapping[str, Any] | None = None,
     ) -> None:
-        """Commit the tables that `build` returns, unless this stage is done already."""
-        if name in self._done:
+        """Commit the tables that `build` returns, unless this stage is done with these `inputs`."""
+        entry = {"name": name, "inputs": json.dumps(inputs, sort_keys=True)}
+        before, rest = self._finished[: self._reached], self._finished[self._reached :]
+        self._reached += 1
+        if rest and entry.items() <= rest[0].items():
             logger.info("stage %s is done already", name)
             return
-        progress = {"inputs": self._inputs, "stages": [*self._done, name]}
+        valid = {table: self.store.tables[table] for each in before for table in each["tables"]}
         with scratch_scope(self.store.spark):
-            self.store = self.store.commit(build(), partition_by=partition_by, properties=progress)
-        self._done.append(name)
+            tables = build()
+            finished = [*before, entry | {"tables": list(tables)}]
+            progress = {"inputs": self._inputs, "finished": finished}
+            store = replace(self.store, tables=valid)
+            self.store = store.commit(tables, partition_by=partition_by, properties=progress)
+        self._finished = finished
         logger.info("stage %s committed as version %d", name, self.store.version)

@@ -19,6 +19,7 @@ from starcast.models.saved import SavedModel
 from starcast.plans import merges, queries, sql, study, training
 from starcast.plans.ingest import load_delivery, load_movies, load_ratings
 from starcast.plans.splits import Draw, split_delivery
+from starcast.plans.stages import StagedRun
 from starcast.session import overridden
 from starcast.sources import files
 from starcast.sources.delivery import read_numbered_lines
@@ -119,6 +120,20 @@ def test_other_settings_or_files_start_a_job_over(spark, delivery, tmp_path):
     assert split_delivery(spark, *delivery, output, test=draw).read("splits").count() == 1
 
 
+def test_a_stage_with_other_inputs_is_redone_with_those_after_it(spark, tmp_path):
+    def run(**inputs):
+        built, job = [], StagedRun(spark, str(tmp_path), {})
+        for name, value in inputs.items():
+            tables = {f"{name}{value}": spark.range(1, numPartitions=1)}
+            job.stage(name, lambda: built.append(name) or tables, inputs={"value": value})
+        return built, sorted(Store.open(spark, str(tmp_path)).tables)
+
+    assert run(a=1, b=1, c=1) == (["a", "b", "c"], ["a1", "b1", "c1"])
+    assert run(a=1, b=1, c=1) == ([], ["a1", "b1", "c1"])
+    assert run(a=1, b=2) == (["b"], ["a1", "b2"])
+    assert run(a=1, b=2, c=1) == (["c"], ["a1", "b2", "c1"])
+
+
 def test_the_study_resumes_and_scores_its_own_splits(spark, delivery, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -241,6 +256,14 @@ def test_merging_ignores_how_the_feed_is_batched(spark, odd_dir, tmp_path):
     assert_matches_sql(merges.latest_ratings(store), sql.LATEST_RATINGS, odd_dir)
 
 
+def test_a_batch_that_is_replayed_after_a_compaction_commits_nothing(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    store = merges.store_history(Store.open(spark, str(tmp_path)), tables.ratings.limit(3))
+    store = merges.merge_feed(store, tables.feed)
+    assert store.version == 3 and store.read("rating_changes").isEmpty()
+    assert merges.merge_feed(store, tables.feed).version == 3
+
+
 def test_a_stopped_merge_leaves_the_table_readable(spark, odd_dir, tmp_path, monkeypatch):
     tables = Tables(spark, odd_dir)
     store = merges.store_history(Store.open(spark, str(tmp_path)), tables.ratings)
