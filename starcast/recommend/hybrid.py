@@ -2,18 +2,25 @@
 
 Movies with the same genres get the same personal offset, so within such a shelf all users agree
 on the order. A user's list can only hold a shelf's first movies, one more for each that they have
-seen. So users are scored against shelves, never against the catalogue, and the lists are exact.
+seen.
+
+No movie on a shelf of k genres can score more than the shelf's best effect plus the mean of the
+user's k highest affinities. So the shelves stand in order of their best effect, and a user walks
+along them only until their list beats that bound for all the rest. The lists are exact.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.functions.genres import genre_keys
 from starcast.functions.numbers import RANKING_DECIMALS, for_ranking
@@ -31,6 +38,14 @@ RATINGS_PER_SHARD = 500_000
 SCORES_AT_ONCE = 2**20
 # Scores this close may be equal once they are rounded for ranking.
 TIE_MARGIN = 10.0 ** (1 - RANKING_DECIMALS)
+# The bound is tested after this many shelves, and again whenever half as many more are scored.
+FIRST_SHELVES = 32
+# Each pass takes the users who walk on through this many times as many aisles.
+GROWTH = 4
+
+_SCORED = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
+# A user and a movie by their rows in a task's tables, and the score.
+_ENTRY = np.dtype([("user", np.int64), ("movie", np.int64), ("score", np.float64)])
 
 
 def hybrid_lists(
@@ -39,55 +54,60 @@ def hybrid_lists(
     count: int = LIST_LENGTH,
     penalty: float = DEFAULT_PENALTY,
     shelves_per_task: int = 5_000,
+    shelves_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each user's `count` best unseen catalogue movies: `user_id`, `rank`, `movie_id`, `score`.
 
     The score is the baseline, in which an unrated movie has no effect, plus the user's mean
     affinity to the movie's genres. Any row of `ratings` makes a movie seen, rated or not. A task
-    holds one shard of users and one aisle of about `shelves_per_task` shelves.
+    holds one crowd of users and one aisle of `shelves_per_task` shelves, and only users whose
+    list is still open are sent beyond the first aisle. `shelves_scored` counts the pairs of a
+    user and a shelf that the bound did not rule out.
     """
     tastes = fit_tastes(ratings, movies, penalty)
     baseline = tastes.baseline
     effects = baseline.movies.select("movie_id", "movie_n", movie_effect(penalty).alias("effect"))
-    catalogue, sizes = _shelve(movies, effects)
+    catalogue, sizes = _shelve(movies, effects, shelves_per_task)
     crowds = Shards.of_size(ratings.sparkSession, sizes["ratings"], RATINGS_PER_SHARD).count
-    aisles = max(1, math.ceil(sizes["shelves"] / shelves_per_task))
-    own_crowd, own_aisle = deal(crowds, "user_id"), deal(aisles, "shelf")
-
-    def every(n: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
+    n_aisles = math.ceil(sizes["shelves"] / shelves_per_task)
 
-    places = catalogue.select("movie_id", "shelf", "place")
+    places = catalogue.select("movie_id", "aisle", "shelf")
     counts = baseline.frequencies["movie_id"]
     seen = lookup(distinct_pairs(ratings), places, "movie_id", "inner", frequency=counts)
-    seen = materialise(seen.withColumn("crowd", own_crowd))
-    most_seen = seen.groupBy("crowd", "shelf", "user_id").count().groupBy("crowd", "shelf")
-    further = F.sequence(F.lit(count), F.max("count") + count - 1)
-    deeper = most_seen.agg(F.explode(further).alias("place"))
-    first = catalogue.where(F.col("place") < count).withColumn("crowd", every(crowds))
-    offered = first.unionByName(deeper.join(catalogue, ["shelf", "place"]))
-
-    users = baseline.users.join(tastes.vectors, "user_id", "left").select(
+    walkers = baseline.users.join(tastes.vectors, "user_id", "left").select(
         "user_id",
         "vector",
         (baseline.mu + user_effect(penalty)).alias("start"),
-        own_crowd.alias("crowd"),
-        every(aisles).alias("aisle"),
-    )
-    viewings = seen.select("user_id", "movie_id", "crowd", own_aisle.alias("aisle"))
-    cells, shard = Shards(crowds * aisles), F.col("crowd") * aisles + F.col("aisle")
-    people = users.unionByName(viewings, allowMissingColumns=True).withColumn("shard", shard)
-    offered = offered.withColumn("aisle", own_aisle).withColumn("shard", shard)
-    best = cells.group(people).cogroup(cells.group(offered)).applyInArrow(
-        lambda left, right: _rank_cell(left, right, count),
-        "user_id BIGINT, movie_id BIGINT, score DOUBLE",
+        F.lit(-math.inf).alias("floor"),
     )
-    lists = top_per_group(best, "user_id", [for_ranking("score").desc(), "movie_id"], count)
+
+    rank = partial(_rank_cell, count, shelves_scored)
+    finished, unfinished, aisles = [], [], range(1)
+    while True:
+        seen = materialise(seen)
+        found = _cells(walkers, seen, catalogue, aisles, crowds, count)
+        found = found.applyInArrow(rank, from_arrow_schema(_SCORED))
+        found = reduce(DataFrame.unionByName, unfinished, found)
+        lists = top_per_group(found, "user_id", [for_ranking("score").desc(), "movie_id"], count)
+        if aisles.stop >= n_aisles:
+            break
+        lists, ahead = materialise(lists), catalogue.where(F.col("aisle") >= aisles.stop)
+        walkers, left = materialise_with(_still_open(walkers, lists, ahead, count), n=F.count("*"))
+        if not left["n"]:
+            break
+        of_walkers = partial(lookup, table=walkers.select("user_id"), on="user_id")
+        finished.append(of_walkers(lists, how="anti"))
+        unfinished = [of_walkers(lists, how="semi").drop("rank")]
+        seen = of_walkers(seen, how="semi")
+        aisles = range(aisles.stop, min(aisles.stop * GROWTH, n_aisles))
+    lists = reduce(DataFrame.unionByName, finished, lists)
     return lists.select("user_id", "rank", "movie_id", "score")
 
 
-def _shelve(movies: DataFrame, effects: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Each movie's `dims`, `effect`, `shelf` and `place` there from 0, and the totals."""
+def _shelve(
+    movies: DataFrame, effects: DataFrame, shelves_per_aisle: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """Each movie's `dims`, `effect`, `aisle`, `shelf` and `place` there from 0, and the totals."""
     listed = materialise(
         movies.select("movie_id", F.sort_array(genre_keys()).alias("dims"))
         .join(effects, "movie_id", "left")
@@ -99,61 +119,156 @@ def _shelve(movies: DataFrame, effects: DataFrame) -> tuple[DataFrame, dict[str,
     shelves, sizes = materialise_with(
         numbered.groupBy("shelf").agg(
             F.min("position").alias("first"),
+            F.max("effect").alias("best"),
             F.count("*").alias("n"),
             F.sum("movie_n").alias("rated"),
         ),
         shelves=F.count("*"),
         ratings=F.zeroifnull(F.sum("rated")),
     )
-    firsts, lengths = shelves.select("shelf", "first"), shelves.select("shelf", "n")
-    placed = lookup(numbered, firsts, "shelf", frequency=lengths)
+    aisle = F.lit(0).cast("long")
+    if sizes["shelves"] > shelves_per_aisle:
+        shelves = materialise(number_rows(shelves, [F.desc("best"), "shelf"], "number"))
+        aisle = F.expr(f"(number - 1) DIV {shelves_per_aisle}")
+    starts = shelves.select("shelf", "first", "best", aisle.alias("aisle"))
+    placed = lookup(numbered, starts, "shelf", frequency=shelves.select("shelf", "n"))
     place = (F.col("position") - F.col("first")).alias("place")
-    return materialise(placed.select("movie_id", "dims", "effect", "shelf", place)), sizes
+    columns = ["movie_id", "dims", "effect", "best", "aisle", "shelf", place]
+    return materialise(placed.select(columns)), sizes
+
+
+def _still_open(walkers: DataFrame, lists: DataFrame, ahead: DataFrame, count: int) -> DataFrame:
+    """The walkers whose list a movie `ahead` might enter, with its last score as their `floor`."""
+    best = ahead.agg(F.max("effect")).first()[0]
+    ceiling = F.col("start") + best + F.greatest(F.array_max("vector.value"), F.lit(0.0))
+    last = lists.where(F.col("rank") == count).select("user_id", "score")
+    floored = walkers.join(last, "user_id", "left").withColumn("floor", F.nvl("score", "floor"))
+    return floored.where(ceiling + TIE_MARGIN >= F.col("floor")).drop("score")
+
 
+def _cells(
+    walkers: DataFrame,
+    seen: DataFrame,
+    catalogue: DataFrame,
+    aisles: range,
+    crowds: int,
+    count: int,
+):
+    """Per crowd and aisle, the users and their viewings beside the movies that they may need."""
 
-def _rank_cell(people: pa.Table, offered: pa.Table, count: int) -> pa.Table:
-    """The best of some shelves' first movies for each of some users."""
+    def every(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+    visited, crowd = F.col("aisle").between(aisles[0], aisles[-1]), deal(crowds, "user_id")
+    seen, catalogue = seen.where(visited).withColumn("crowd", crowd), catalogue.where(visited)
+    most_seen = seen.groupBy("crowd", "shelf", "user_id").count().groupBy("crowd", "shelf")
+    further = F.sequence(F.lit(count), F.max("count") + count - 1)
+    deeper = most_seen.agg(F.explode(further).alias("place"))
+    first = catalogue.where(F.col("place") < count).withColumn("crowd", every(range(crowds)))
+    offered = first.unionByName(deeper.join(catalogue, ["shelf", "place"]))
+
+    users = walkers.withColumn("crowd", crowd).withColumn("aisle", every(aisles))
+    people = users.unionByName(seen.drop("shelf"), allowMissingColumns=True)
+    cells = Shards(crowds * len(aisles))
+    shard = (F.col("aisle") - aisles[0]) * crowds + F.col("crowd")
+    people, offered = (cells.group(side.withColumn("shard", shard)) for side in (people, offered))
+    return people.cogroup(offered)
+
+
+def _rank_cell(
+    count: int, shelves_scored: Accumulator | None, people: pa.Table, offered: pa.Table
+) -> pa.Table:
     users, viewings = (people.filter(people[name].is_valid()) for name in ("start", "movie_id"))
     if not len(users) or not len(offered):
-        nobody = people.select(["user_id", "movie_id", "start"])[:0]
-        return nobody.rename_columns({"start": "score"})
-    offered = offered.sort_by([("shelf", "ascending"), ("place", "ascending")])
-    movie_ids, effects = arrays.values(offered["movie_id"]), arrays.values(offered["effect"])
-    heads = np.flatnonzero(arrays.values(offered["place"]) == 0)
-    lengths, genres = np.diff(heads, append=len(offered)), offered["dims"].take(heads)
-
-    dims = np.union1d(arrays.elements(genres), arrays.elements(users["vector"], "dim"))
-    tastes, starts = arrays.dense(users["vector"], dims), arrays.values(users["start"])
-    owner, means = arrays.owners(arrays.lengths(genres)), np.zeros((len(dims), len(heads)))
-    means[np.searchsorted(dims, arrays.elements(genres)), owner] = 1 / arrays.lengths(genres)[owner]
-
-    def index(name: str, table: pa.Table) -> np.ndarray:
-        return arrays.values(pc.index_in(viewings[name], table[name]).fill_null(-1)).astype(int)
-
-    viewer, viewed = index("user_id", users), index("movie_id", offered)
-    matters = (viewer >= 0) & (viewed >= 0)
-    seen = np.sort(np.append(viewer[matters] * len(offered) + viewed[matters], -1))
-    needed = count + np.bincount(viewer[matters], minlength=len(users))
-
-    found = []
-    work = np.cumsum(len(heads) + np.minimum(needed**2, len(offered))) // SCORES_AT_ONCE
-    for some in arrays.groups(work):
-        offsets = starts[some, None] + tastes[some] @ means
-        best_of_shelf = offsets + effects[heads]
+        return _SCORED.empty_table()
+    order = [("best", "descending"), ("shelf", "ascending"), ("place", "ascending")]
+    offered = offered.sort_by(order)
+    entries, n_scored = _Aisle(users, viewings, offered, count).walk()
+    if shelves_scored is not None:
+        shelves_scored.add(n_scored)
+    user, movie, score = (entries[name].copy() for name in _ENTRY.names)
+    columns = [users["user_id"].take(user), offered["movie_id"].take(movie), score]
+    return pa.table(columns, schema=_SCORED)
+
+
+class _Aisle:
+    """Some users in front of some shelves' first movies, with the best shelf first."""
+
+    def __init__(self, users: pa.Table, viewings: pa.Table, offered: pa.Table, count: int):
+        self._count = count
+        self._movie_ids, self._effects = (arrays.values(offered[c]) for c in ("movie_id", "effect"))
+        self._heads = np.flatnonzero(arrays.values(offered["place"]) == 0)
+        self._lengths = np.diff(self._heads, append=len(offered))
+        genres = offered["dims"].take(self._heads)
+        self._n_genres = arrays.lengths(genres)
+
+        dims = np.union1d(arrays.elements(genres), arrays.elements(users["vector"], "dim"))
+        shelf, genre = arrays.owners(self._n_genres), np.searchsorted(dims, arrays.elements(genres))
+        self._shares = np.zeros((len(dims), len(genres)))
+        self._shares[genre, shelf] = 1 / self._n_genres[shelf]
+        self._tastes = arrays.dense(users["vector"], dims)
+        self._starts = arrays.values(users["start"])
+        self._floors = arrays.values(users["floor"]) - TIE_MARGIN
+
+        # Column k holds the most that a shelf of k genres can add for each user.
+        highest = np.sort(self._tastes)[:, ::-1][:, : self._n_genres.max()]
+        means = highest.cumsum(axis=1) / np.arange(1, highest.shape[1] + 1)
+        self._ceilings = self._starts[:, None] + np.pad(means, [(0, 0), (1, 0)])
+
+        def index(name: str, table: pa.Table) -> np.ndarray:
+            return arrays.values(pc.index_in(viewings[name], table[name]).fill_null(-1)).astype(int)
+
+        viewer, viewed = index("user_id", users), index("movie_id", offered)
+        matters = (viewer >= 0) & (viewed >= 0)
+        self._seen = np.sort(np.append(viewer[matters] * len(offered) + viewed[matters], -1))
+        self._needed = count + np.bincount(viewer[matters], minlength=len(users))
+
+    def walk(self) -> tuple[np.ndarray, int]:
+        """The entries of every user's list, and the number of shelves that were scored for it."""
+        walking, lists, finished = np.arange(len(self._starts)), np.empty(0, _ENTRY), []
+        start = n_scored = 0
+        while start < len(self._heads) and len(walking := self._hopeful(walking, start)):
+            stop = min(start + max(FIRST_SHELVES, start // 2), len(self._heads))
+            goes_on = np.isin(lists["user"], walking)
+            finished.append(lists[~goes_on])
+            deepest = np.minimum(self._needed[walking] ** 2, self._lengths[start:stop].sum())
+            parties = arrays.groups(np.cumsum(stop - start + deepest) // SCORES_AT_ONCE)
+            found = [self._browse(walking[party], np.arange(start, stop)) for party in parties]
+            lists = self._shortlist(np.concatenate([lists[goes_on], *found]))
+            start, n_scored = stop, n_scored + len(walking) * (stop - start)
+        return np.concatenate([*finished, lists]), n_scored
+
+    def _hopeful(self, users: np.ndarray, start: int) -> np.ndarray:
+        """The users whose floor some shelf from `start` on might reach."""
+        best = np.full(self._ceilings.shape[1], -np.inf)
+        np.maximum.at(best, self._n_genres[start:], self._effects[self._heads[start:]])
+        return users[(self._ceilings[users] + best).max(axis=1) >= self._floors[users]]
+
+    def _browse(self, users: np.ndarray, shelves: np.ndarray) -> np.ndarray:
+        """Each user's best unseen movies on `shelves` that reach their floor."""
+        heads, needed = self._heads[shelves], self._needed[users]
+        offsets = self._starts[users, None] + self._tastes[users] @ self._shares[:, shelves]
+        best_of_shelf = offsets + self._effects[heads]
         # So many shelves' first movies reach this score that `count` of them are unseen.
-        floors = np.sort(best_of_shelf)[np.arange(len(some)), -np.minimum(needed[some], len(heads))]
-        floors = np.where(needed[some] <= len(heads), floors - TIE_MARGIN, -np.inf)
+        sure = np.sort(best_of_shelf)[np.arange(len(users)), -np.minimum(needed, len(heads))]
+        sure = np.where(needed <= len(heads), sure - TIE_MARGIN, -np.inf)
+        floors = np.maximum(self._floors[users], sure)
+
         user, shelf = np.nonzero(best_of_shelf >= floors[:, None])
-        depth = np.minimum(lengths[shelf], needed[some][user])
+        depth = np.minimum(self._lengths[shelves[shelf]], needed[user])
         movie = arrays.ranges(heads[shelf], depth)
-        score = np.repeat(offsets[user, shelf], depth) + effects[movie]
+        score = np.repeat(offsets[user, shelf], depth) + self._effects[movie]
         user = np.repeat(user, depth)
-        high = score >= floors[user]
-        user, movie, score = some[user[high]], movie[high], score[high]
-        pair = user * len(offered) + movie
-        order = np.lexsort((movie_ids[movie], -score.round(RANKING_DECIMALS), user))
-        order = order[seen[np.searchsorted(seen, pair[order], side="right") - 1] != pair[order]]
-        order = order[np.arange(len(order)) - np.searchsorted(user[order], user[order]) < count]
-        found.append((user[order], movie_ids[movie[order]], score[order]))
-    user, movie_id, score = map(np.concatenate, zip(*found))
-    return pa.table({"user_id": users["user_id"].take(user), "movie_id": movie_id, "score": score})
+        entries = np.rec.fromarrays([users[user], movie, score], _ENTRY)[score >= floors[user]]
+        pair = entries["user"] * len(self._effects) + entries["movie"]
+        is_new = self._seen[np.searchsorted(self._seen, pair, side="right") - 1] != pair
+        return self._shortlist(entries[is_new])
+
+    def _shortlist(self, entries: np.ndarray) -> np.ndarray:
+        """Each user's best entries. The last of a full list becomes that user's floor."""
+        rounded = entries["score"].round(RANKING_DECIMALS)
+        ranked = entries[np.lexsort((self._movie_ids[entries["movie"]], -rounded, entries["user"]))]
+        place = np.arange(len(ranked)) - np.searchsorted(ranked["user"], ranked["user"])
+        last = ranked[place == self._count - 1]
+        self._floors[last["user"]] = last["score"] - TIE_MARGIN
+        return ranked[place < self._count]

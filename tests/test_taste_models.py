@@ -87,3 +87,22 @@ def test_hybrid_lists_are_exact_across_aisles(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     lists = hybrid_lists(tables.ratings, tables.movies, shelves_per_task=4)
     assert_matches_sql(lists, BEST_MOVIES_BY_RATINGS_AND_TASTE, odd_dir)
+
+
+@pytest.mark.parametrize("shelves_per_task", [5_000, 40])
+def test_most_genre_sets_are_never_scored(spark, tmp_path, shelves_per_task):
+    random, genre_sets, users = np.random.default_rng(0), 2**11, 150
+    movies = [
+        (movie, "", "|".join(f"g{bit}" for bit in range(11) if movie >> bit & 1))
+        for movie in range(genre_sets + 500)
+    ]
+    rated = random.integers(0, len(movies), 6000)
+    stars = random.normal(3.5, 0.8, len(movies))[rated] + random.normal(0, 0.4, len(rated))
+    rows = [(i % users, movie, star, 0) for i, (movie, star) in enumerate(zip(rated, stars))]
+    data_dir = write_tables(tmp_path, ratings=rows, movies=movies)
+    tables, scored = Tables(spark, data_dir), spark.sparkContext.accumulator(0)
+    lists = hybrid_lists(
+        tables.ratings, tables.movies, shelves_per_task=shelves_per_task, shelves_scored=scored
+    )
+    assert_matches_sql(lists, BEST_MOVIES_BY_RATINGS_AND_TASTE, data_dir)
+    assert 0 < scored.value / users < genre_sets / 10
