@@ -20,6 +20,11 @@ def shrunk_mean(total: Column, n: Column, penalty: float) -> Column:
     return total / (n + float(penalty))
 
 
+def dot_product(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two arrays of equal length; null if either is null."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def root_mean_square(value: Column) -> Column:
     """Aggregate: the RMSE when `value` is an error. Nulls are skipped, so count them too."""
     return F.sqrt(F.avg(value * value))

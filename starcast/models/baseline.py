@@ -84,7 +84,7 @@ class Baseline(AdditiveModel):
 
     @cached_property
     def frequencies(self) -> dict[str, DataFrame]:
-        """The training ratings by `user_id` and by `movie_id`, which tell lookups their hot keys."""
+        """The training ratings by `user_id` and by `movie_id`, which tell lookups the hot keys."""
         return {
             "user_id": self.users.select("user_id", "user_n"),
             "movie_id": self.movies.select("movie_id", "movie_n"),

@@ -20,6 +20,7 @@ from starcast.models.baseline import (
 from starcast.models.blends import fit_boosted_blend, linear_blend_report
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
+from starcast.models.drift import DriftModel, fit_drift_model
 from starcast.models.factors import FactorModel, fit_factor_model
 from starcast.models.genre import (
     add_genre_effects,
@@ -29,6 +30,7 @@ from starcast.models.genre import (
     genre_trait,
     with_genres_listed,
 )
+from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.peers import peer_predictions
@@ -38,7 +40,7 @@ from starcast.models.temporal import fit_temporal_model
 from starcast.models.user_genres import fit_user_genre_regression
 from starcast.operators.reshape import stack
 from starcast.sources.store import open_output
-from starcast.sources.tables import Tables
+from starcast.sources.tables import PAIR, Tables
 
 PLAIN_AND_SHRUNK = (0.0, DEFAULT_PENALTY)
 
@@ -196,6 +198,12 @@ def predict_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_neighbourhood_model(tables.ratings).predict(distinct_pairs(tables.probe))
 
 
+def predict_implicit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the known test pairs from which related movies the user saw, and what they said."""
+    tables = Tables(spark, data_dir)
+    return fit_implicit_offsets(tables.ratings).predict(distinct_pairs(tables.probe))
+
+
 def predict_slope_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the known test pairs from mean rating differences between movies."""
     tables = Tables(spark, data_dir)
@@ -212,6 +220,15 @@ def matrix_factorization(
     return model.predict(distinct_pairs(tables.probe))
 
 
+def temporal_factorization(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store drifting user factors; predict test rows at their time and at the user's first."""
+    tables = Tables(spark, data_dir)
+    model = DriftModel.read(fit_drift_model(tables.ratings).save(open_output(spark, output)))
+    return model.predict(tables.probe.select(*PAIR, "rated_at").distinct())
+
+
 def boltzmann_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the known test pairs with a restricted Boltzmann machine."""
     tables = Tables(spark, data_dir)

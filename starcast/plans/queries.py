@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from starcast.evaluation.leaderboard import rank_models
 from starcast.evaluation.tuning import tuned_rate_model
 from starcast.models.baseline import DEFAULT_PENALTY
+from starcast.models.factors import FactorModel
 from starcast.models.genre import fit_genre_model
 from starcast.models.rate import DEFAULT_RATE_PENALTY, fit_rate_model
 from starcast.models.saved import SavedModel
 from starcast.operators.reshape import stack
 from starcast.operators.warmth import warm_rows
-from starcast.plans import merges, splits, training
+from starcast.plans import folding, merges, splits, training
 from starcast.sources.store import open_output
 from starcast.sources.tables import Tables
 
@@ -139,3 +140,18 @@ def refresh_effects(spark: SparkSession, data_dir: str, output: str | None = Non
     if "applied_feed" not in store.tables:
         store = training.store_refreshable_baseline(store, tables.ratings)
     return training.last_refresh(training.refresh_baseline(store, tables.feed))
+
+
+def fold_in_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit the feed's users in a stored factor model, score it, and list its movies and users.
+
+    A first run trains the model on the history.
+    """
+    tables, store = Tables(spark, data_dir), open_output(spark, output)
+    if not store.properties.get("folding"):
+        store = folding.store_foldable_model(store, tables.ratings)
+    store = folding.report_score(folding.fold_in(store, tables.feed), tables.probe)
+    model, columns = FactorModel.read(store), ["n", "refitted", "bias AS effect", "factors"]
+    sides = {"movie": model.movies.withColumn("refitted", F.lit(False)), "user": model.users}
+    listed = {kind: side.selectExpr(f"{kind}_id AS id", *columns) for kind, side in sides.items()}
+    return stack(listed, "kind")
