@@ -8,6 +8,8 @@ their smallest shingle hashes (bottom-k MinHash) and their sizes decide how many
   than the number of shingles that its largest item may lack, so a true match always collides.
 - Each partition has a ceiling, the highest hash in its signatures. A document's sketch is its
   hashes up to the ceilings of the partitions that it is large enough to hold.
+- An item shorter than a shingle is one shingle of its own width, and each such width is a further
+  partition. Documents are shingled at every width that some item has.
 
 Pairs with enough collisions are verified on the shingles themselves. So the result is exact.
 Everything here is built from Spark's own functions.
@@ -15,14 +17,21 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import document_key, screen, take_copies, whole_text
-from starcast.operators.joins import fits_broadcast, lookup
+from starcast.llm.documents import document_key, take_copies, whole_text
+from starcast.operators.joins import fits_broadcast, lookup, screen
 from starcast.sources.scratch import materialise, materialise_all
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\x{20000}-\x{3FFFF}"
+)
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Naming a to z first spares most characters the other tests.
+WORD = rf"[a-z[{WORD_CHARACTERS}&&[^{UNSPACED}]]]+|[{WORD_CHARACTERS}]\p{{M}}*"
 # A shingle of more items than this is a template's, and enters a signature only as a last resort.
 TEMPLATE_ITEMS = 8
 
@@ -32,28 +41,37 @@ def find_leaks(
 ) -> DataFrame:
     """Every document and benchmark item with a `containment` of `threshold` or more.
 
-    Returns `key`, `doc_id`, `item_id` and `containment`, once even if rows are repeated. Words
-    are runs of letters and digits, lower-cased, so case, spacing and punctuation do not hide an
-    item. A text of fewer than `shingle_words` is a single shingle, so such an item matches only
-    a document of the same words. Null texts and texts without words match nothing.
+    Returns `key`, `doc_id`, `item_id` and `containment` once for all the `rows` of `docs` that
+    have this id and text. Words are runs of letters and digits, lower-cased, so case, spacing and
+    punctuation do not hide an item. In scripts without spaces, each character is a word. An item
+    of fewer than `shingle_words` must occur whole, so leave out items such as a bare "yes", which
+    many clean documents hold.
+
+    Texts of any length are searched whole. Null texts and texts without words match nothing, other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     # Items with the same words are searched as one.
     named = items.select("item_id", F.md5(F.array_join(_words(), " ")).alias("item"), "text")
     distinct_items = named.dropDuplicates(["item"])
-    item_shingles = materialise(_shingles(distinct_items, "item", shingle_words).distinct())
+    own_width = F.array(F.least(F.size("words"), F.lit(shingle_words)))
+    item_shingles = _shingles(distinct_items, "item", own_width, shingle_words)
+    item_shingles = materialise(item_shingles.select("item", "width", "shingle", "hash").distinct())
     keyed = docs.select(document_key(), "text")
 
     signatures = materialise(_signatures(item_shingles, threshold))
-    candidates = materialise(_candidates(keyed, signatures, shingle_words))
-    verified = _shared_shingles(keyed, candidates, item_shingles, shingle_words).where(
+    partitions = signatures.groupBy("width", "partition")
+    bounds = partitions.agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
+    widths = sorted({bound.width for bound in bounds} or {shingle_words})
+    candidates = materialise(_candidates(keyed, signatures, bounds, widths))
+    verified = _shared_shingles(keyed, candidates, item_shingles, widths).where(
         F.col("shared") >= _needed(F.col("size"), threshold)
     )
     ids = materialise(named.select("item", "item_id").distinct())
     leaks = lookup(verified, ids, "item", "inner", frequency=candidates.groupBy("item").count())
     containment = (F.col("shared") / F.col("size")).alias("containment")
-    return leaks.select("key", "key.doc_id", "item_id", containment)
+    return leaks.select("key", "key.doc_id", "item_id", containment, "rows")
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
@@ -61,10 +79,11 @@ def flag_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
 
     Clean documents have 0 in both numbers. See `find_leaks` for what counts and for `settings`.
     """
-    per_document = find_leaks(docs, items, **settings).groupBy("key")
+    per_document = find_leaks(docs, items, **settings).groupBy("key", "rows")
     figures = F.count("*").alias("n"), F.max("containment").alias("top")
     found = materialise(per_document.agg(*figures))
-    return lookup(docs.select(document_key()), found, "key", frequency=found.drop("top")).select(
+    keys, counts = docs.select(document_key()), found.select("key", "rows")
+    return lookup(keys, found, "key", frequency=counts).select(
         "key.doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
@@ -74,9 +93,8 @@ def flag_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds no item."""
-    found = find_leaks(docs, items, **settings).select("key").distinct()
-    plan = found.withColumns({"rows": F.lit(1), "copies": F.lit(0)})
-    return take_copies(docs, document_key(), plan, few_changes=True)
+    found = find_leaks(docs, items, **settings).select("key", "rows").distinct()
+    return take_copies(docs, document_key(), found.withColumn("copies", F.lit(0)), few_changes=True)
 
 
 def _words() -> Column:
@@ -88,28 +106,37 @@ def _needed(size: Column, threshold: float) -> Column:
     return F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1))
 
 
-def _shingles(texts: DataFrame, name: str, width: int) -> DataFrame:
-    """A row per shingle: the text's `name` and `length` in words, the `shingle` and its `hash`."""
-    split = texts.select(name, _words().alias("words"))
-    length = F.size("words")
-    places = F.when(length > 0, F.sequence(F.lit(0), F.greatest(length - width, F.lit(0))))
-    words = [F.get("words", F.col("place") + i) for i in range(width)]
-    return split.select(name, "words", F.explode(places).alias("place")).select(
-        name,
-        length.alias("length"),
-        F.concat_ws(" ", *words).alias("shingle"),
-        F.xxhash64(*words).alias("hash"),
+def _shingles(texts: DataFrame, name: str, widths: Column, widest: int) -> DataFrame:
+    """A row per `shingle` of each of `widths`, with its `width`, `place` and `hash`.
+
+    It also has the text's `name` and its `length` in words.
+    """
+    length, place, width = F.size("words"), F.col("place"), F.col("width")
+    words = [F.when(width > i, F.get("words", place + i)) for i in range(widest)]
+    return (
+        texts.select(name, _words().alias("words"))
+        .withColumn("place", F.explode(F.when(length > 0, F.sequence(F.lit(0), length - 1))))
+        .withColumn("width", F.explode(widths))
+        .where(place + width <= length)
+        .select(
+            name,
+            length.alias("length"),
+            "width",
+            "place",
+            F.concat_ws(" ", *words).alias("shingle"),
+            F.xxhash64(*words).alias("hash"),
+        )
     )
 
 
 def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
-    """Each `item`'s `size`, size `partition`, `signature` and the `collisions` a match needs."""
+    """Each `item`'s `width`, `size`, `partition`, `signature` and the `collisions` it needs."""
     spread = item_shingles.groupBy("hash").count()
     templates = materialise(spread.where(F.col("count") > TEMPLATE_ITEMS))
     order = F.struct(F.col("count").isNotNull().alias("is_template"), "hash")
     items = (
         lookup(item_shingles, templates, "hash", frequency=templates)
-        .groupBy("item")
+        .groupBy("item", "width")
         .agg(F.sort_array(F.collect_list(order))["hash"].alias("hashes"))
     )
     size = F.size("hashes")
@@ -118,6 +145,7 @@ def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
     length = F.least(largest - _needed(largest, threshold) + 1, size).cast("int")
     return items.select(
         "item",
+        "width",
         size.alias("size"),
         partition.alias("partition"),
         F.slice("hashes", 1, length).alias("signature"),
@@ -126,39 +154,46 @@ def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """The `key`, `item` and item `size` of each pair whose sketches collide often enough."""
-    per_partition = signatures.groupBy("partition")
-    bounds = per_partition.agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
+def _candidates(
+    docs: DataFrame, signatures: DataFrame, bounds: list[Row], widths: list[int]
+) -> DataFrame:
+    """Each `key` and `item` whose sketches collide often enough, with their `rows` and `size`."""
     in_sketch = F.lit(False)
-    for _, shortest, ceiling in bounds:
-        in_sketch |= (F.col("length") >= shortest) & (F.col("hash") <= ceiling)
-    sketches = _shingles(docs, "key", width).where(in_sketch).select("key", "hash")
+    for width, _, shortest, ceiling in bounds:
+        in_partition = (F.col("width") == width) & (F.col("length") >= shortest)
+        in_sketch |= in_partition & (F.col("hash") <= ceiling)
+    shingles = _shingles(docs, "key", F.lit(widths), max(widths))
+    sketches = shingles.where(in_sketch).select("key", "hash", "place")
 
     postings = signatures.select(F.explode("signature").alias("hash"), "item", "size", "collisions")
+    pair = ["key", "item", "size", "collisions"]
+    # Every copy of a row collides at the same places, which counts them without another scan.
     return (
         _probe(sketches, materialise(postings), "inner")
-        .groupBy("key", "item", "size", "collisions")
-        .agg(F.count_distinct("hash").alias("hits"))
+        .groupBy(*pair, "hash", "place")
+        .count()
+        .groupBy(pair)
+        .agg(F.size(F.collect_set("hash")).alias("hits"), F.max("count").alias("rows"))
         .where("hits >= collisions")
-        .select("key", "item", "size")
+        .select("key", "rows", "item", "size")
     )
 
 
 def _shared_shingles(
-    docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, width: int
+    docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, widths: list[int]
 ) -> DataFrame:
     """Add `shared` to the candidates: how many of the item's shingles the document has."""
     suspects, hashes = materialise_all(
-        candidates.groupBy("key").count(), item_shingles.select("hash").distinct()
+        candidates.select("key", "rows").distinct(), item_shingles.select("hash").distinct()
     )
     if not fits_broadcast(suspects):
         docs = screen(docs, suspects, F.xxhash64("key"), "semi")
     texts = lookup(docs, suspects.select("key"), "key", "semi", frequency=suspects)
-    present = _probe(_shingles(texts, "key", width), hashes, "semi").select("key", "shingle")
+    shingles = _shingles(texts, "key", F.lit(widths), max(widths)).select("key", "shingle", "hash")
+    present = _probe(shingles, hashes, "semi").select("key", "shingle")
     wanted = lookup(candidates, item_shingles.select("item", "shingle"), "item", "inner")
     shared = wanted.join(present.distinct(), ["key", "shingle"], "semi")
-    return shared.groupBy("key", "item", "size").agg(F.count("*").alias("shared"))
+    return shared.groupBy(candidates.columns).agg(F.count("*").alias("shared"))
 
 
 def _probe(shingles: DataFrame, index: DataFrame, how: str) -> DataFrame:

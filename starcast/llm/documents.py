@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import fits_broadcast, lookup
+from starcast.operators.joins import fits_broadcast, lookup, screen
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialise_with
 
-SCREEN_WORDS = 2**20
 # More copies of one row than this are written by several tasks.
 COPIES_PER_RUN = 10_000
 
@@ -21,6 +20,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def word_count(text: Column) -> Column:
+    """How many runs of characters other than ASCII white space a text has."""
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
 def document_key(*more: str) -> Column:
     """`key`, a small stand-in for a document that spares shuffling its text.
 
@@ -34,19 +38,6 @@ def document_key(*more: str) -> Column:
     ).alias("key")
 
 
-def screen(rows: DataFrame, members: DataFrame, hashed: Column, how: str) -> DataFrame:
-    """Without a shuffle, the rows that may be among `members` ('semi') or surely are not ('anti').
-
-    `hashed` is a 64-bit hash on both sides. The members are broadcast as a bit set of at most
-    SCREEN_WORDS words, which lets ever more rows through as their number nears that of its bits.
-    """
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(SCREEN_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bits = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bits), is_set, how)
-
-
 def take_copies(docs: DataFrame, key: Column, plan: DataFrame, few_changes: bool) -> DataFrame:
     """Each document as often as `plan` says, with exactly the columns of `docs`.
 

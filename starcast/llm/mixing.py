@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import document_key, take_copies, whole_text
+from starcast.llm.documents import document_key, take_copies, whole_text, word_count
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
 from starcast.operators.ranking import number_rows
 from starcast.operators.sampling import identify_rows
 from starcast.sources.scratch import materialise, materialise_with
 
-WORD = r"[^\x20\x09-\x0D]+"
 # A probability this near 0 or 1 is decided.
 TOLERANCE = 1e-9
 # Where one document is a good part of its source, a landing can miss by more than this share of
@@ -60,11 +59,13 @@ def plan_mix(
     words (0 for a null text), `source_size`, the source's `target` and `copies`. A source without
     words gets no copies. The result depends on `seed` but not on order or partitioning. No task
     holds much more than `block_rows` documents of a source, even if all are one repeated row.
+    A text of any length is counted and taken whole. Other columns are ignored, and no rows give no
+    rows.
     """
     if block_rows < 8:
         raise ValueError("a block must hold at least 8 rows")
     origin = F.struct("source").alias("origin")
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    size = word_count(whole_text())
     units = identify_rows(docs.select(document_key("source"), origin, size.alias("size")))
     sources = (
         units.groupBy("origin")

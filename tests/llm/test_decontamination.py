@@ -2,6 +2,7 @@
 
 import random
 from contextlib import nullcontext
+from itertools import islice
 
 import pyarrow as pa
 import pytest
@@ -9,26 +10,30 @@ import regex
 
 from starcast.llm import queries
 from starcast.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from starcast.sources.scratch import materialise
 from tests.llm.support import documents, frame, odd_rows, prose, runs_python, with_clashing_columns
-from tests.support import read_table, rows_of, without_broadcasts
+from tests.support import read_table, rows_of, shuffle_loads, without_broadcasts
 
 ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
-def shingles(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+def words_of(text):
+    unspaced = r"(?=[\p{L}\p{N}])[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}ー]\p{M}*"
+    spaced = regex.sub(unspaced, r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
 
 
 def all_leaks(docs, items):
-    held = [(doc_id, shingles(text)) for doc_id, text in docs]
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    return {
-        (doc_id, item_id): len(own & item) / len(item)
-        for doc_id, own in held
-        for item_id, item in wanted
-        if item and 5 * len(own & item) >= 4 * len(item)
-    }
+    """Look for every item's runs of five words, or for all of a shorter one, in every document."""
+    found, held = {}, [(doc_id, f" {' '.join(words_of(text))} ") for doc_id, text in docs]
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        runs = {" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+        for doc_id, text in held if runs else ():
+            lacking = (run for run in runs if f" {run} " not in text)
+            missed = len(list(islice(lacking, len(runs) // 5 + 1)))
+            if 5 * missed <= len(runs):
+                found[doc_id, item_id] = (len(runs) - missed) / len(runs)
+    return found
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
@@ -50,6 +55,43 @@ def test_items_of_every_size_are_found_exactly_around_the_threshold(spark, broad
     assert {(row.doc_id, row.item_id): row.containment for row in found} == expected
 
 
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    """The questions are made up for the test."""
+    questions = [
+        "Photosynthesis?",
+        "Define entropy.",
+        "Name three moons.",
+        "Who wrote Silas Marner?",
+        "世界上最高的山峰位于哪两个国家的边界上？",
+        "何年",
+        "コーヒーの原産地はどこですか",
+        "เมืองหลวงของประเทศไทยคืออะไร",
+        "DNA由几条链组成",
+    ]
+    docs = [
+        (i, f"{prose(i, 3000)}（前文）所以{question.upper()}然后 {prose(50 + i)}")
+        for i, question in enumerate(questions)
+    ]
+    near_misses = ["Who wrote Silas", "Marner wrote who Silas", "nonphotosynthesis", "最高的山峰"]
+    docs += [(100 + i, f"{prose(i)} {text}") for i, text in enumerate(near_misses)]
+    found = find_leaks(documents(spark, docs), frame(spark, enumerate(questions), ITEM))
+    pairs = {(row.doc_id, row.item_id): row.containment for row in found.collect()}
+    assert pairs == {(i, i): 1.0 for i in range(len(questions))} and not runs_python(found)
+    assert pairs == all_leaks(docs, enumerate(questions))
+
+
+@pytest.mark.parametrize("operator", [flag_leaks, drop_leaks])
+def test_a_heavily_repeated_leak_is_spread_over_tasks(spark, operator):
+    docs = spark.range(8000, numPartitions=16).selectExpr(
+        "if(id % 4 = 0, id, -1) AS doc_id", "if(id = 0, 'clean', 'so who wrote it then') AS text"
+    )
+    with shuffle_loads(spark, tasks=8) as loads:
+        result = materialise(operator(docs, frame(spark, [(1, "Who wrote it?")], ITEM)))
+    assert max(map(max, loads)) < 3000
+    clean = result.where("NOT contaminated") if operator is flag_leaks else result
+    assert [row.doc_id for row in clean.collect()] == [0]
+
+
 def test_the_query_flags_exactly_the_leaks_without_python(spark, larger_sample_dir):
     docs = read_table(larger_sample_dir, "documents")[["doc_id", "text"]].values
     expected = all_leaks(docs, read_table(larger_sample_dir, "benchmark").values)
