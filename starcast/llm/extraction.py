@@ -1,17 +1,20 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The standard library's streaming parser cuts a page into one line per block. Each line's ratio of
-text to tags is smoothed with a Gaussian kernel, and two-means clustering finds the threshold
-between dense and sparse lines. The dense lines select the regions of the page that are content.
-Whole regions are returned, so an article keeps its heading and its short paragraphs.
+1. A page is cut into lines, and each gets its ratio of text to tags. Tags and class names that hint
+   at menus, adverts or comments lower a ratio; they select nothing.
+2. The ratios are smoothed with a Gaussian kernel. A short line among paragraphs rises, and a
+   lone teaser among links sinks.
+3. Two-means clustering finds the threshold above which lines are dense. Runs of dense lines are
+   the candidates for content, and stretches of links far below it divide the page.
+4. The article is the run that the headline leads into, and the runs that continue it. It also gets
+   the sparse lines among and around these, such as headings, list items and a last short sentence.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,168 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import whole_text
+from starcast.llm.markup import ARTICLES, HEADINGS, PAGE, Element, Hint, Line, read_page
 
-
-def _names(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
-# Kinds of HTML elements.
-VOID = _names("area base br col embed hr img input link meta param source track wbr")
-UNSEEN = _names(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video"
-)
-PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
-PARTS = PROSE | _names(
-    "address caption dd details dl dt figcaption figure hgroup li ol section summary table tbody"
-    " tfoot th thead tr ul"
-)
-FURNITURE = _names("aside dialog footer form header menu nav")
-PAGE = _names("#page body html")
-ARTICLES = _names("article main")
-BLOCKS = PARTS | FURNITURE | PAGE | ARTICLES | _names("br center div fieldset hr legend td")
-# The open elements that a start tag ends, though their end tags are missing.
-IMPLIED_ENDS = {
-    "a": ("a",),
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog footer header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply share sidebar social sponsor sponsored subscribe widget"
-)
-# A class such as `has-sidebar` or `tag-social` describes the content; it marks no furniture.
-DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# The parser raises an error on a decimal character reference that is too long to convert.
-OVERLONG_REFERENCE = re.compile(r"&#[0-9]{600,};?")
-MARKUP_START = re.compile(r"<[A-Za-z/!?]")
-# How many times its text a region counts for, if it is marked as an article or holds a headline.
-ARTICLE_WEIGHT = 8
-
-
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element, with the range of lines inside it and what it inherits from its ancestors."""
-
-    tag: str
-    parent: Element | None = None
-    classes: str = ""
-    depth: int = 0
-    first: int = 0
-    end: int = 0
-    unseen: bool = False
-    linked: bool = False
-    furniture: bool = False
-    block: Element | None = None
-    region: Element | None = None
-
-
-@dataclass(slots=True)
-class Line:
-    """The text of one block, how much of it is not in links, and the tags that it took."""
-
-    text: str
-    unlinked: int
-    tags: int
-    block: Element
-
-    @property
-    def is_links(self) -> bool:
-        return 4 * self.unlinked < len(self.text)
-
-
-class LineReader(HTMLParser):
-    """Turns parser events into `lines`, and lists the block `elements` in page order."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self._top = Element("#page")
-        self._top.block = self._top
-        self.lines: list[Line] = []
-        self.elements = [self._top]
-        self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._tags = self._unlinked = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS and not self._top.unseen:
-            self._end_line()
-            if tag != "br" and self._top.block.tag == "p":
-                self._close("p")
-        while self._top.tag in IMPLIED_ENDS.get(tag, ()):
-            self._close(self._top.tag)
-        self._tags += 1
-        if tag in VOID:
-            return
-        parent, given = self._top, {name: value or "" for name, value in attrs}
-        element = Element(tag, parent, given.get("class", ""), parent.depth + 1, len(self.lines))
-        element.linked = parent.linked or (tag == "a" and "href" in given)
-        element.unseen = parent.unseen or tag in UNSEEN or _is_invisible(given)
-        element.block = element if tag in BLOCKS else parent.block
-        if tag in BLOCKS:
-            element.furniture = tag in FURNITURE or _names_furniture(tag, given)
-            self.elements.append(element)
-        elif parent.block.tag not in PROSE and _names_furniture(tag, given):
-            element.unseen = True
-        self._top = element
-        self._open[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._tags += 1
-        if tag in BLOCKS and not self._top.unseen:
-            self._end_line()
-        if self._open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data):
-        if not self._top.unseen:
-            self._pieces.append(data)
-            self._unlinked += 0 if self._top.linked else len(data.strip())
-
-    def parse_marked_section(self, i, report=True):
-        """Skip `<![...>` as browsers do. The inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i)
-
-    def close(self):
-        """End the page. A tag or comment that it cuts off is markup, not text."""
-        if MARKUP_START.match(self.rawdata):
-            self.rawdata = ""
-        super().close()
-        self._close("#page")
-
-    def _close(self, tag: str) -> None:
-        while True:
-            element = self._top
-            if element.block is element and not element.unseen:
-                self._end_line()
-            element.end = len(self.lines)
-            self._open[element.tag] -= 1
-            self._top = element.parent
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._unlinked, self._tags, self._top.block))
-            self._tags = 0
-        self._pieces, self._unlinked = [], 0
+# What is left of a line's ratio under each `Hint`, and outside an element marked as the article.
+HINT_WEIGHTS, OUTSIDE_WEIGHT = np.array([1, 1 / 2, 1, 1 / 32]), 1 / 4
+# Clustering splits any page in two, even one that is all furniture or all prose.
+LOWEST_THRESHOLD, HIGHEST_THRESHOLD = 0.02, 3.5
+# Links divide a page where the smoothed ratio falls below this share of the threshold.
+VALLEY = 1 / 4
+# Shares of text: of the longest run for a run to open the article, and of the article so far
+# for it to count as a substantial part.
+OPENING_SHARE, SUBSTANTIAL_SHARE = 1 / 8, 1 / 4
+SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """Add `text` to every row: the `main_text` of its `html`. An earlier `text` is replaced.
+    """Add `text` to every row: the `main_text` of its whole `html`. An earlier `text` is replaced.
 
-    Null or empty markup gives an empty text, and broken markup is read as far as it goes. Each
-    row is handled alone, so nothing is shuffled, and repeated rows or null ids need no care.
+    Null or empty markup gives an empty text, and broken markup is read as far as it goes. Time and
+    memory are linear in a page's length. Each row is handled alone, so nothing is shuffled, other
+    columns pass through, repeated rows or null ids need no care, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -196,30 +57,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
     `sigma` is the width, in lines, of the smoothing kernel.
     """
-    reader = LineReader()
-    reader.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-    lines = reader.lines
-    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
-    _settle_elements(reader.elements, lines, headlines)
-    chars = np.array([0 if line.block.furniture else line.unlinked for line in lines])
-    if not chars.any():
+    lines, elements = read_page(html)
+    if not lines:
         return ""
-    ratios = np.log1p(chars / np.maximum(1, [line.tags for line in lines]))
-    smoothed = gaussian_smooth(ratios, sigma) * (chars > 0)
-    dense = smoothed >= two_means_threshold(smoothed)
-    inside = _content_regions(lines, dense, headlines)
-
-    def belongs(line: Line, is_dense: bool) -> bool:
-        block, bare = line.block, line.block.region.tag in PAGE
-        if block.furniture:
-            return block.tag == "h1" and block.region.tag in ARTICLES
-        if line.is_links:
-            return block.tag in PROSE and not bare
-        return is_dense or block.tag in PARTS or not bare
-
-    chosen = zip(lines, inside.tolist(), dense.tolist())
-    return "\n".join(line.text for line, within, high in chosen if within and belongs(line, high))
+    article = _settle_elements(elements, lines)
+    kept = _Profile(lines, article, sigma).content()
+    return "\n".join(line.text for line, keep in zip(lines, kept.tolist()) if keep)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -240,58 +83,216 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _is_invisible(given: dict[str, str]) -> bool:
-    return "hidden" in given or ("style" in given and bool(INVISIBLE_STYLE.search(given["style"])))
-
-
-def _names_furniture(tag: str, given: dict[str, str]) -> bool:
-    if not given or tag in PAGE or tag == "main":
-        return False
-    # The id of a heading is usually made from its words, and says nothing about its place.
-    attributes = ("class", "role") if tag in PROSE and tag != "p" else ("class", "role", "id")
-    names = " ".join(given.get(attribute, "") for attribute in attributes).split()
-    words = (w for n in names if not DESCRIPTIVE_CLASS.search(n) for w in NAME_WORD.findall(n))
-    return any(word.lower() in FURNITURE_WORDS for word in words)
-
-
-def _settle_elements(elements: list[Element], lines: list[Line], headlines: np.ndarray) -> None:
-    """Pass `furniture` down to descendants, and give each block the `region` that it is part of.
-
-    An element around the headline and most of the paragraphs wraps the page, whatever its name.
+@dataclass(frozen=True, slots=True)
+class _Run:
+    """Dense lines in one region: their `length` in characters, and the shapes of the long ones."""
+
+    start: int
+    stop: int
+    region: Element
+    length: int
+    shapes: list[tuple]
+
+
+class _Profile:
+    """The ratios of a page's lines, and what their smoothed course says about it."""
+
+    def __init__(self, lines: list[Line], article: Element | None, sigma: float):
+        self._lines = lines
+        self._hints = np.array([Hint.FURNITURE if x.labelled else x.block.hint for x in lines], int)
+        self._lengths = np.array([line.unlinked for line in lines])
+        weights = HINT_WEIGHTS[self._hints]
+        if article:
+            weights[: article.first] *= OUTSIDE_WEIGHT
+            weights[article.end :] *= OUTSIDE_WEIGHT
+        tags = np.maximum(1, [line.tags for line in lines])
+        self._ratios = weights * np.log1p(self._lengths / tags)
+        self._smoothed = gaussian_smooth(self._ratios, sigma)
+        # A lowered line takes as little from its neighbours as it gives to them.
+        density = weights * self._smoothed
+        self._threshold = np.clip(two_means_threshold(density), LOWEST_THRESHOLD, HIGHEST_THRESHOLD)
+        self._runs = list(self._find_runs(density >= self._threshold))
+        self._barriers = self._find_barriers()
+        self._sections = np.cumsum(self._barriers)
+
+    def content(self) -> np.ndarray:
+        """Which lines are the article."""
+        if not self._runs:
+            return np.zeros(len(self._lines), bool)
+        headlines = [i for i, line in enumerate(self._lines) if _is_headline(line)]
+        place = self._opening_run(headlines)
+        opening = self._runs[place]
+        headline = max((i for i in headlines if i < opening.stop), default=None)
+        runs = self._continued([opening], self._runs[place + 1 :])
+        earlier = (run for run in reversed(self._runs[:place]) if run.stop > (headline or 0))
+        return self._with_sparse_lines(self._continued(runs, earlier), headline)
+
+    def _find_runs(self, dense: np.ndarray) -> Iterator[_Run]:
+        """Runs begin and end on a line that is long by itself, not just by its neighbours."""
+
+        def setting(place: int) -> tuple:
+            block = self._lines[place].block
+            return block.region, block.region.tag in PAGE and (block.box.tag, block.box.classes)
+
+        for start, stop in _stretches(dense):
+            own = self._ratios[start:stop]
+            long = start + np.flatnonzero(own >= min(self._threshold, own.max()))
+            for (region, _), group in groupby(long.tolist(), setting):
+                places = list(group)
+                shapes = [_shape(self._lines[i]) for i in places if not self._is_heading(i)]
+                length = int(self._lengths[places[0] : places[-1] + 1].sum())
+                yield _Run(places[0], places[-1] + 1, region, length, shapes)
+
+    def _find_barriers(self) -> np.ndarray:
+        """Stretches of links and furniture that hold a valley, with the heading that leads in."""
+        idle = (self._hints == Hint.FURNITURE) | [line.is_links for line in self._lines]
+        barriers = np.zeros(len(idle), bool)
+        for start, stop in _stretches(idle):
+            if self._smoothed[start:stop].min() < VALLEY * self._threshold:
+                titled = start > 0 and self._lines[start - 1].block.tag in HEADINGS - {"h1"}
+                barriers[start - titled : stop] = True
+        return barriers
+
+    def _opening_run(self, headlines: list[int]) -> int:
+        """The first run of some length under the longest run's headline, or else the longest."""
+        runs = self._runs
+        longest = max(range(len(runs)), key=lambda place: runs[place].length)
+        if not headlines:
+            return longest
+        headline = max((i for i in headlines if i < runs[longest].stop), default=headlines[0])
+        least = OPENING_SHARE * runs[longest].length
+        under = (i for i, run in enumerate(runs) if run.stop > headline and run.length >= least)
+        return next(under, longest)
+
+    def _continued(self, runs: list[_Run], others: Iterable[_Run]) -> list[_Run]:
+        """`runs` and those of `others` that show two signs of belonging to the same text."""
+        runs, last, home = list(runs), runs[0], runs[0].region
+        shapes = {shape for run in runs for shape in run.shapes}
+        length, paragraphs = sum(r.length for r in runs), sum(len(r.shapes) for r in runs)
+        for run in others:
+            within = home.tag not in PAGE and home.first <= run.start < home.end
+            substantial = len(run.shapes) > 1 and run.length >= SUBSTANTIAL_SHARE * length
+            signs = [
+                within,
+                substantial,
+                substantial and paragraphs < 2,
+                not shapes.isdisjoint(run.shapes),
+                home.classes and home.classes == run.region.classes,
+                self._sections[run.start] == self._sections[last.start],
+            ]
+            if sum(map(bool, signs)) >= 2 and (within or not self._is_signed(run, last)):
+                runs.append(last := run)
+                shapes.update(run.shapes)
+                length, paragraphs = length + run.length, paragraphs + len(run.shapes)
+        return runs
+
+    def _is_signed(self, run: _Run, last: _Run) -> bool:
+        """Whether a run's own region opens with a short line, as a comment does with its author."""
+        first = run.region.first
+        if first == run.start or first <= last.start < run.region.end or self._is_heading(first):
+            return False
+        return not self._lines[first].text.endswith(SENTENCE_ENDS)
+
+    def _with_sparse_lines(self, runs: list[_Run], headline: int | None) -> np.ndarray:
+        """Mark the runs, of which the first opens the article, and the lines that go with them."""
+        lines, home = self._lines, runs[0].region
+        dense, inside, declared = np.zeros((3, len(lines)), bool)
+        for run in runs:
+            dense[run.start : run.stop] = True
+        for region in {run.region for run in runs}:
+            wraps_page = region is not home and region.first <= home.first < region.end
+            if region.tag not in PAGE and not wraps_page:
+                inside[region.first : region.end] = True
+                declared[region.first : region.end] |= region.tag == "article"
+        if headline is not None:
+            dense[headline] = True
+        places = np.flatnonzero(dense)
+        has_text = np.bincount(self._sections[places], minlength=self._sections[-1] + 1) > 0
+        connected = has_text[self._sections] & ~self._barriers
+
+        span = np.zeros(len(lines), bool)
+        span[places[0] : places[-1] + 1] = True
+        for edge, step in ((places[0], -1), (places[-1], 1)):
+            open_end, place = edge != headline or step > 0, edge + step
+            while 0 <= place < len(lines) and connected[place]:
+                if not (inside[place] or (open_end and _go_together(lines[edge], lines[place]))):
+                    break
+                span[place], place = True, place + step
+
+        sparse = span & (inside | (connected & (self._hints != Hint.DOUBTFUL))) | declared
+        kept = dense | (sparse & (self._hints != Hint.FURNITURE))
+        for place in np.flatnonzero(kept & (self._hints == Hint.HEADER)).tolist():
+            kept[place] = not self._is_byline(place)
+        return kept
+
+    def _is_heading(self, place: int) -> bool:
+        return self._lines[place].block.tag in HEADINGS
+
+    def _is_byline(self, place: int) -> bool:
+        """In an article's header, a sparse line that is neither a heading nor a sentence."""
+        is_text = self._is_heading(place) or self._lines[place].text.endswith(SENTENCE_ENDS)
+        return not is_text and self._ratios[place] < self._threshold
+
+
+def _stretches(marked: np.ndarray) -> list[list[int]]:
+    """The start and stop of every unbroken stretch of marked lines."""
+    padded = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+
+
+def _shape(line: Line) -> tuple:
+    block = line.block
+    return block.tag, block.depth, block.box.tag, block.box.classes
+
+
+def _go_together(line: Line, sparse: Line) -> bool:
+    """Whether a sparse line shares its box with a dense one, or is a sentence built like it."""
+    fits = line.block.region is sparse.block.region or sparse.text.endswith(SENTENCE_ENDS)
+    return line.block.box is sparse.block.box or (fits and _shape(line) == _shape(sparse))
+
+
+def _is_headline(line: Line) -> bool:
+    return line.block.tag == "h1" and line.block.hint != Hint.FURNITURE and not line.is_links
+
+
+def _settle_elements(elements: list[Element], lines: list[Line]) -> Element | None:
+    """Weigh each block's hint against its place, and give it the `region` that it is part of.
+
+    Returns the element that the page itself marks as its article, if there is one.
     """
-    prose = np.cumsum([0, *(line.unlinked * (line.block.tag == "p") for line in lines)])
-    elements[0].region = elements[0]
-    for element in elements[1:]:
-        outer, first, end = element.parent.block, element.first, element.end
-        if element.furniture and element.tag != "header" and headlines[end] > headlines[first]:
-            element.furniture = 2 * (prose[end] - prose[first]) <= prose[-1]
-        element.furniture |= outer.furniture
-        is_part = element.tag in PARTS or end - first < 2 or outer.region.tag in ARTICLES
-        starts_article = element.tag in ARTICLES and outer.region.tag != "article"
-        element.region = outer.region if is_part and not starts_article else element
-
-
-def _content_regions(lines: list[Line], dense: np.ndarray, headlines: np.ndarray) -> np.ndarray:
-    """Mark the region with the most dense text, others built like it, and their headline."""
-
-    def is_headed(region: Element) -> bool:
-        return region.tag not in PAGE and headlines[region.end] > headlines[region.first]
-
-    weights: Counter[Element] = Counter()
-    for place in np.flatnonzero(dense).tolist():
-        region = lines[place].block.region
-        favoured = region.tag in ARTICLES or is_headed(region)
-        weights[region] += lines[place].unlinked * (ARTICLE_WEIGHT if favoured else 1)
-    [(best, _)] = weights.most_common(1)
-
-    inside = np.zeros(len(lines), bool)
-    for region in weights:
-        alike = (region.tag, region.classes, region.depth) == (best.tag, best.classes, best.depth)
-        if region is best or (alike and (best.classes or not is_headed(best))):
-            inside[region.first : region.end] = True
-    start = int(inside.argmax())
-    if not is_headed(best) and headlines[start]:
-        headline = np.searchsorted(headlines, headlines[start]) - 1
-        if not (lines[headline].block.furniture or lines[headline].is_links):
-            inside[headline:start] = True
-    return inside
+
+    def totals(values: Iterable[int]):
+        before = np.cumsum([0, *values]).tolist()
+        return lambda element: before[element.end] - before[element.first]
+
+    page, blocks = elements[0], elements[1:]
+    headlines = totals(line.block.tag == "h1" for line in lines)
+    prose = totals(line.unlinked * (line.block.tag == "p") for line in lines)
+    for element in blocks:
+        # An element around the headline and most paragraphs wraps the page, whatever its name.
+        if element.hint != Hint.HEADER and headlines(element) and 2 * prose(element) > prose(page):
+            element.hint = Hint.NONE
+        element.hint = max(element.hint, element.parent.block.hint)
+
+    text = totals(line.unlinked * (line.block.hint != Hint.FURNITURE) for line in lines)
+    marked = [e for e in blocks if e.tag in ARTICLES and text(e)]
+    headed = [e for e in marked if headlines(e) and e.end - e.first > 1]
+    weighty = [e for e in marked if 2 * text(e) > text(page)]
+    article = max(headed or weighty, key=lambda e: (e.tag == "article", text(e)), default=None)
+
+    page.region, links = page, totals(line.is_links for line in lines)
+    last_headline = max((i for i, line in enumerate(lines) if line.block.tag == "h1"), default=-1)
+    for element in blocks:
+        outer = element.parent.block
+        in_article = article and article.first <= element.first and element.end <= article.end
+        if element.hint == Hint.HEADER and outer.hint != Hint.HEADER and not in_article:
+            titles = element.first <= last_headline < element.end and outer.tag not in PAGE
+            element.hint = Hint.HEADER if titles and links(element) < 2 else Hint.FURNITURE
+        if outer.hint == Hint.FURNITURE:
+            element.hint = Hint.FURNITURE
+        elif element.hint == Hint.DOUBTFUL and in_article:
+            element.hint = Hint.NONE
+        is_part = element.box is not element or element.end - element.first < 2
+        is_region = element.tag in ARTICLES or not (is_part or element.hint == Hint.HEADER)
+        element.region = element if is_region and outer.region.tag != "article" else outer.region
+    return article

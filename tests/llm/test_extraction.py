@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.llm import queries
+from starcast.llm import extraction, queries
 from starcast.llm.extraction import extract_text, gaussian_smooth, main_text, two_means_threshold
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import read_table
@@ -38,12 +38,85 @@ LAYOUTS = {
     "inside a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form>",
     "line breaks": f"{LINKS}<div>{'<br>'.join(BLOCKS)}</div><form><p>{prose(8)}</p></form>",
 }
+# No tag or class in these says what is content, so the ratios alone must tell.
+TEASERS = "".join(f"{LINKS}<p>{prose(20 + i, 30)}</p>" for i in range(3)) + LINKS
+FACTS = "".join(f"<p><b>Desk</b> <i>{i}</i></p>" for i in range(12))
+BARE_LAYOUTS = {
+    "teasers among links": f"<div>{HEADLINE}{BODY}{TEASERS}</div>",
+    "facts beside the text": f"<div>{HEADLINE}{BODY}</div><div>{FACTS}</div>",
+    "siblings": f"{LINKS}<div>{HEADLINE}{PARAGRAPHS[0]}</div><div>{''.join(PARAGRAPHS[1:3])}</div>"
+    f"<div>{''.join(PARAGRAPHS[3:])}</div>{LINKS}",
+    "a box per block": f"{LINKS}{HEADLINE}<div>{'</div><div>'.join(PARAGRAPHS)}</div>{TEASERS}",
+    "comments": f"<div>{prose(9, 40)}</div>{LINKS}<div>{HEADLINE}{BODY}</div>{COMMENTS}",
+    "legal line": f"{LINKS}<div>{HEADLINE}{BODY}</div><div>{prose(9, 25)}</div>",
+}
+LAYOUTS |= BARE_LAYOUTS | {
+    "unlike parts": f"{LINKS}<div class='a'>{HEADLINE}{PARAGRAPHS[0]}</div>{LINKS}"
+    f"<div class='b'>{''.join(PARAGRAPHS[1:])}</div><div class='c'><h3>Us</h3><p>{prose(9, 30)}",
+    "header of a post": f"{LINKS}<div><div class='post-header'>{HEADLINE}<div>By a writer</div>"
+    f"{PARAGRAPHS[0]}</div><div class='text'>{''.join(PARAGRAPHS[1:])}</div></div>{LINKS}",
+}
+# Markup that looks like furniture but is part of a text, and its lines.
+LEAD = prose(30, 25)
+INSERTS = {
+    f"<section id='related-work'><h2>Before</h2><p>{LEAD}</p></section>": ["Before", LEAD],
+    "<section id='social-impact'><p>None so far.</p></section>": ["None so far."],
+    f"<div id='market-share'><h2>Share</h2><p>{LEAD}</p></div>": ["Share", LEAD],
+    "<ul><li>It rose to <span class='share-price'>12 USD</span> today</ul>": [
+        "It rose to 12 USD today"
+    ],
+    "<ul><li>Plain<li><a href='/source'>The source</a></ul>": ["Plain", "The source"],
+    "<table><tr><td>1<td>2<tr><td>3<td>4</table>": ["1", "2", "3", "4"],
+}
+
+
+def lines_of(body):
+    head = "<head><title>Tab</title><style>p{}</style><script>w('<p>no</p>')</script></head>"
+    return main_text(f"<html>{head}<body>{body}</body></html>").split("\n")
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(layout):
-    head = "<head><title>Tab</title><style>p{}</style><script>w('<p>no</p>')</script></head>"
-    assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
+    assert lines_of(LAYOUTS[layout]) == BLOCKS
+
+
+@pytest.mark.parametrize(
+    ("step", "stand_in", "layout"),
+    [
+        ("gaussian_smooth", lambda values, sigma: values, "teasers among links"),
+        ("two_means_threshold", lambda values: 0.0, "teasers among links"),
+        ("two_means_threshold", lambda values: 0.0, "facts beside the text"),
+    ],
+)
+def test_smoothing_and_threshold_are_both_needed(monkeypatch, step, stand_in, layout):
+    monkeypatch.setattr(extraction, step, stand_in)
+    assert set(lines_of(BARE_LAYOUTS[layout])) > set(BLOCKS)
+
+
+def test_the_threshold_adapts_to_a_page_of_short_lines():
+    verses = [prose(i, 4) for i in range(12)]
+    assert lines_of(f"{LINKS}<div><p>{'</p><p>'.join(verses)}</p></div>{LINKS}") == verses
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("insert", INSERTS, ids=range(len(INSERTS)))
+def test_no_block_of_an_article_is_lost_to_its_name(wrapper, insert):
+    for place in (1, len(PARAGRAPHS)):
+        body = "".join([*PARAGRAPHS[:place], insert, *PARAGRAPHS[place:]])
+        found = lines_of(f"<nav>{LINKS}</nav><{wrapper}>{HEADLINE}{body}</{wrapper}><div>Bye</div>")
+        assert found == [*BLOCKS[: place + 1], *INSERTS[insert], *BLOCKS[place + 1 :]]
+
+
+def test_an_article_keeps_the_lead_in_its_header_and_its_list_of_sources():
+    header = f"<header>{HEADLINE}<h2>In brief</h2><p>By a writer</p><p>{LEAD}</p></header>"
+    found = lines_of(f"<header>{LINKS}</header><article>{header}{BODY}{LINKS}</article>{LINKS}")
+    assert found == [BLOCKS[0], "In brief", LEAD, *BLOCKS[1:], *(f"Section {i}" for i in range(8))]
+
+
+def test_a_tiny_article_outweighs_long_furniture():
+    furniture = f"<div class='ad'>{prose(1, 500)}</div>{{}}<footer>{prose(2, 500)}</footer>"
+    assert lines_of(furniture.format("<article><h1>A</h1><p><b>A<br></article>")) == ["A", "A"]
+    assert lines_of(furniture.format("<article></article>")) == [""]
 
 
 def test_references_are_decoded_and_inline_markup_splits_no_word():
