@@ -4,8 +4,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.llm import neighbours, queries
-from starcast.llm.neighbours import CollisionIndex, Hashing, measure_recall, nearest_neighbours
+from starcast.llm import queries
+from starcast.llm.neighbours import (
+    CollisionIndex,
+    Hashing,
+    VectorIndex,
+    build_index,
+    measure_recall,
+    nearest_neighbours,
+    search_index,
+)
+from starcast.sources.store import Store
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import read_table
 
@@ -58,6 +67,20 @@ def test_few_vectors_are_verified_where_the_data_has_clusters():
     assert places.max() < 40
 
 
+def test_a_stored_index_lets_queries_on_clustered_data_skip_most_blocks(spark, tmp_path):
+    random = np.random.default_rng(0)
+    centres = np.repeat(random.normal(size=(250, 32)), 32, axis=0)
+    values = (centres + random.normal(0, 0.15, centres.shape)).astype(np.float32)
+    vectors, examined = frame(spark, enumerate(values), VECTOR), spark.sparkContext.accumulator(0)
+    store = build_index(vectors, block_values=64 * 150).save(Store.open(spark, str(tmp_path)))
+    index = VectorIndex.read(store)
+    assert index.depth > 1 and index.entries.count() == len(values)
+
+    found = search_index(index, vectors.where("vec_id % 100 = 0"), 10, examined).toPandas()
+    assert recall(found, range(8000), values.astype(float), range(0, 8000, 100), 10) >= 0.95
+    assert examined.value < 0.1 * 80 * 8000
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     vectors = frame(spark, [(i, [0.1, 0.7, -0.3]) for i in range(900)], VECTOR)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, block_values=10_000)
@@ -84,20 +107,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 2"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 1, -3.0)]
     assert nearest_neighbours(frame(spark, [], VECTOR), vectors).collect() == []
+    assert nearest_neighbours(vectors, frame(spark, [], VECTOR)).collect() == []
 
 
-def test_a_reused_id_is_spread_over_blocks_and_listed_once(spark, monkeypatch):
-    search_cell = neighbours._search_cell
-
-    def bounded(block, *others):
-        assert len(block) < 200
-        return search_cell(block, *others)
-
-    monkeypatch.setattr(neighbours, "_search_cell", bounded)
+def test_a_reused_id_is_spread_over_blocks_and_listed_once(spark):
     # Id 7 has 498 different vectors, and 500 further copies of the longest.
     vectors = spark.range(1, 1001).selectExpr(
         "if(id < 3, id, 7) AS vec_id", "array(double(least(id, 500)), 1d) AS embedding"
     )
     query = spark.range(1).selectExpr("id AS vec_id", "array(1d, 0d) AS embedding")
-    found = nearest_neighbours(vectors, query, 3, block_values=64 * 100).collect()
+    index = build_index(vectors, block_values=64 * 100)
+    assert max(size for _, size in index.entries.groupBy("node").count().collect()) <= 100
+    found = search_index(index, query, 3).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 7, 500), (0, 2, 2, 2), (0, 3, 1, 1)]
