@@ -3,6 +3,9 @@
 Chat logs break the turn order that a template expects: a user writes twice, a role is missing,
 a log starts with the answer. Dynamic programming over the automaton of legal turns finds the
 cheapest merges, relabellings and empty turns that make a conversation legal. No text is lost.
+
+Every row of the result is a whole training example: a legal chat of closed turns and bounded size,
+with a loss mask over its own text.
 """
 
 from __future__ import annotations
@@ -14,13 +17,13 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.llm.documents import whole_text
 from starcast.operators.joins import lookup
-from starcast.operators.ranking import number_rows
+from starcast.operators.ranking import running_total_within
 from starcast.sources.scratch import materialise, materialise_with
 
 # The automaton's state is the role of the open turn. A message of no known role has UNKNOWN.
@@ -44,11 +47,12 @@ ALIASES = {
     "model": ASSISTANT,
     "function": TOOL,
 }
-ROUTE_SCHEMA = "chat STRUCT<conv_id BIGINT>, piece BIGINT, part INT, entry INT, leave INT"
+ROUTE_SCHEMA = "chat STRUCT<conv_id BIGINT>, piece BIGINT, entry INT, leave INT"
 RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int32(),
+        "n_parts": pa.int32(),
         "text": pa.string(),
         "roles": pa.list_(pa.string()),
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -122,6 +126,12 @@ class Automaton:
             path.append(int(choice[path[-1]]))
         return path[1:]
 
+    def starts_exchange(self, role: int, state: int, target: int) -> bool:
+        """Whether ending a chat before this step and beginning a new one writes the same turns."""
+        move, opening = self.moves[role][state][target], self.moves[role][START][target]
+        same_turns = (*self.endings[state], *opening.inserted) == move.inserted
+        return state == START or (same_turns and not move.merged)
+
     def _move(self, role: int, state: int, target: int) -> Move:
         if target == START:
             return Move(inf)
@@ -138,19 +148,27 @@ def format_chats(
     costs: Costs = Costs(),
     template: Template = Template(),
     part_messages: int = 2_000,
+    part_bytes: int = 2**24,
 ) -> DataFrame:
     """Repair and render conversations given as `conv_id`, `turn`, `role` and `text`.
 
-    Returns `conv_id`, `part`, the rendered `text`, the `roles` of its turns, `assistant_spans`
-    (the code points that the assistant really wrote, for a loss mask), `n_messages`, `n_merged`,
-    `n_relabelled`, `n_inserted` and the `cost` of these repairs.
+    Returns `conv_id`, `part` from 0, `n_parts`, the rendered `text`, the `roles` of its turns,
+    `assistant_spans` (the code points of `text` that the assistant really wrote, for a loss mask),
+    `n_messages`, `n_merged`, `n_relabelled`, `n_inserted` and the `cost` of these repairs.
+
+    A conversation of any length gets the cheapest repair of all of it. That is then packed, in
+    whole exchanges, into parts of at most `part_messages` and about `part_bytes`, so the parts
+    joined in order are its rendering. Only an exchange of over a third of a part may be cut, and
+    empty turns then keep both sides legal. A message is never cut, however long. A conversation's
+    rows depend on nothing but its own messages.
 
     Messages are ordered by `turn`, null last, then by role and text. A null text is empty, a null
     or strange role is unknown, and repeated rows are separate messages. Null ids form one
-    conversation. A conversation is one row with `part` 0, unless it has over `part_messages`.
-    Then no task holds it whole: its parts, joined in order, are a cheapest repair of all of it.
+    conversation, other columns are ignored, and no rows give no rows.
     """
-    automaton = Automaton(costs)
+    if part_messages < 3:
+        raise ValueError("a part must have room for at least three messages")
+    automaton, least_weight = Automaton(costs), max(1, part_bytes // part_messages)
     rows = messages.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
         F.struct(
@@ -159,16 +177,19 @@ def format_chats(
             _role_number().alias("role"),
             _defused(whole_text(), template.markers).alias("text"),
         ).alias("message"),
+        F.greatest(F.octet_length(whole_text()), F.lit(least_weight)).alias("weight"),
     )
-    sizes = rows.groupBy("chat").count()
-    long, found = materialise_with(sizes.where(F.col("count") > part_messages), chats=F.count("*"))
+    sizes = rows.groupBy("chat").agg(F.sum("weight").alias("total"))
+    too_long = F.col("total") > least_weight * part_messages
+    long, found = materialise_with(sizes.where(too_long), chats=F.count("*"))
 
     short = lookup(rows, long, "chat", "anti", frequency=long) if found["chats"] else rows
-    whole = {"part": F.lit(0), "entry": F.lit(START), "leave": F.lit(None).cast("int")}
+    whole = {"part": F.lit(0), "n_parts": F.lit(1), "path": F.lit(None).cast("array<int>")}
     parts = _gathered(short, "chat").withColumns(whole)
     if found["chats"]:
         long_rows = lookup(rows, long, "chat", "semi", frequency=long)
-        parts = parts.unionByName(_split(long_rows, automaton, part_messages))
+        pieces = _pieces(long_rows, least_weight * (part_messages // 3))
+        parts = parts.unionByName(_packed(pieces, _routes(pieces, automaton), automaton))
     render = partial(_render_batches, automaton, template)
     return parts.mapInArrow(render, from_arrow_schema(RENDERED))
 
@@ -201,10 +222,18 @@ def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
     return listed.selectExpr(*keys, "listed.role AS roles", "listed.text AS texts")
 
 
-def _split(rows: DataFrame, automaton: Automaton, part_messages: int) -> DataFrame:
-    """Cut long conversations into parts, and find the states in which a best repair crosses them.
+def _pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Cut conversations into pieces of about `limit` in weight, numbered within each from 0."""
+    weight = F.least("weight", F.lit(limit))
+    placed = running_total_within(rows, "chat", ["message"], weight, "end")
+    piece = F.call_function("div", F.col("end") - weight, F.lit(limit))
+    return materialise(_gathered(placed.withColumn("piece", piece), "chat", "piece"))
 
-    A part's messages fold into one matrix of costs from state to state. The cheapest path through
+
+def _routes(pieces: DataFrame, automaton: Automaton) -> DataFrame:
+    """The states in which the cheapest repair of a conversation enters and leaves each piece.
+
+    A piece's messages fold into one matrix of costs from state to state. The cheapest path through
     a conversation's matrices is then the same search as that through single messages.
     """
 
@@ -222,28 +251,65 @@ def _split(rows: DataFrame, automaton: Automaton, part_messages: int) -> DataFra
         pieces = pieces.sort_by("piece")
         steps = np.reshape(pieces["costs"].to_pylist(), (-1, len(STATES), len(STATES)))
         borders = automaton.cheapest_path(steps, START, None)[:-1]
-        added = {"part": range(len(steps)), "entry": [START, *borders], "leave": [*borders, None]}
-        for name, values in added.items():
+        for name, values in {"entry": [START, *borders], "leave": [*borders, None]}.items():
             pieces = pieces.append_column(name, pa.array(values, pa.int32()))
         return pieces.drop_columns("costs")
 
-    numbered = number_rows(rows, ["chat", "message"], "place")
-    piece = F.floor((F.col("place") - 1) / part_messages)
-    pieces = materialise(_gathered(numbered.withColumn("piece", piece), "chat", "piece"))
-    routes = (
-        pieces.select("chat", "piece", crossing_costs("roles").alias("costs"))
-        .groupBy("chat")
-        .applyInArrow(route, ROUTE_SCHEMA)
+    matrices = pieces.select("chat", "piece", crossing_costs("roles").alias("costs"))
+    return materialise(matrices.groupBy("chat").applyInArrow(route, ROUTE_SCHEMA))
+
+
+def _packed(pieces: DataFrame, routes: DataFrame, automaton: Automaton) -> DataFrame:
+    """Regroup pieces into parts, each with the `path` of states that the repair takes through it.
+
+    A part begins at a piece's first new exchange, and what comes before that ends the part before.
+    A piece within one exchange joins the part before it, unless the previous piece did so already.
+    """
+
+    @F.arrow_udf("path ARRAY<INT>, start INT")
+    def repair(role_lists: pa.Array, entries: pa.Array, leaves: pa.Array) -> pa.Array:
+        repairs = []
+        for roles, entry, leave in zip(*(c.to_pylist() for c in (role_lists, entries, leaves))):
+            path = automaton.cheapest_path(automaton.steps(roles), entry, leave)
+            starts = map(automaton.starts_exchange, roles, [entry, *path], path)
+            repairs.append((path, next((i for i, is_start in enumerate(starts) if is_start), None)))
+        return pa.array(repairs, pa.struct({"path": pa.list_(pa.int32()), "start": pa.int32()}))
+
+    piece, start, size, cut = ["chat", "piece"], F.col("start"), F.col("size"), F.col("cut")
+    repaired = pieces.join(routes, piece).withColumn("repair", repair("roles", "entry", "leave"))
+    in_order = Window.partitionBy("chat").orderBy("piece")
+    begins_part = cut < size
+    cuts = (
+        repaired.select(*piece, "repair.start", F.size("roles").alias("size"))
+        .withColumn("cut", F.coalesce(start, F.nvl2(F.lag(start).over(in_order), size, F.lit(0))))
+        .withColumn("next_part", F.count_if(begins_part).over(in_order) - begins_part.cast("int"))
+        .withColumn("n_parts", F.count_if(begins_part).over(Window.partitionBy("chat")))
+    )
+    lists = {"roles": "roles", "texts": "texts", "path": "repair.path"}
+
+    def share(part: Column, first: Column, length: Column) -> Column:
+        sliced = (F.slice(column, first, length).alias(name) for name, column in lists.items())
+        return F.struct(part.alias("part"), F.struct("piece", *sliced).alias("share"))
+
+    head = share(F.col("next_part") - 1, F.lit(1), cut)
+    tail = share(F.col("next_part"), cut + 1, size - cut)
+    shares = F.sort_array(F.collect_list("share"))
+    return (
+        repaired.join(cuts, piece)
+        .select("chat", "n_parts", F.inline(F.array(head, tail)))
+        .where(F.size("share.roles") > 0)
+        .groupBy("chat", "part", "n_parts")
+        .agg(*(F.flatten(shares[name]).alias(name) for name in lists))
     )
-    return pieces.join(routes, ["chat", "piece"]).drop("piece")
 
 
 def _render_batches(
     automaton: Automaton, template: Template, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    render = partial(_render, automaton, template)
     for batch in batches:
         rendered = [
-            {**row.pop("chat"), "part": row.pop("part"), **_render(automaton, template, **row)}
+            row | row["chat"] | render(row["roles"], row["texts"], row["path"])
             for row in batch.to_pylist()
         ]
         yield pa.RecordBatch.from_pylist(rendered, RENDERED)
@@ -254,13 +320,12 @@ def _render(
     template: Template,
     roles: list[int],
     texts: list[str],
-    entry: int,
-    leave: int | None,
+    path: list[int] | None,
 ) -> dict:
-    """Repair and write one part. Its last turn stays open unless it ends the conversation."""
-    path = automaton.cheapest_path(automaton.steps(roles), entry, leave)
-    moves = [automaton.moves[r][s][t] for r, s, t in zip(roles, [entry, *path], path)]
-    ending = automaton.endings[path[-1]] if leave is None else ()
+    """Write one part as a legal chat, along `path` or else along its own cheapest repair."""
+    path = path or automaton.cheapest_path(automaton.steps(roles), START, None)
+    moves = [automaton.moves[r][s][t] for r, s, t in zip(roles, [START, *path], path)]
+    ending = automaton.endings[path[-1]]
     pieces, turns, spans, length = [], [], [], 0
 
     def write(piece: str) -> None:
@@ -270,7 +335,7 @@ def _render(
 
     def open_turns(opened: Iterable[int]) -> None:
         for role in opened:
-            write(template.closing if turns or entry != START else "")
+            write(template.closing if turns else "")
             write(template.opening.format(role=ROLES[role]))
             turns.append(ROLES[role])
 
@@ -283,7 +348,7 @@ def _render(
             spans.append({"start": length, "end": length + len(text)})
         write(text)
     open_turns(ending)
-    write(template.closing if leave is None else "")
+    write(template.closing)
     return {
         "text": "".join(pieces),
         "roles": turns,
@@ -292,5 +357,5 @@ def _render(
         "n_merged": sum(move.merged for move in moves),
         "n_relabelled": sum(given != taken for given, taken in zip(roles, path)),
         "n_inserted": sum(len(move.inserted) for move in moves) + len(ending),
-        "cost": sum(m.cost for m in moves) + bool(ending) * automaton.ending_costs[path[-1]],
+        "cost": sum(move.cost for move in moves) + automaton.ending_costs[path[-1]],
     }

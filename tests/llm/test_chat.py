@@ -74,12 +74,35 @@ def test_a_conversation_too_long_for_one_task_is_repaired_as_a_whole(spark):
     chats = messages(spark, [draws.choices("uuaat?s", k=length) for length in lengths])
     whole = {row.conv_id: row for row in format_chats(chats, part_messages=5000).collect()}
     split = format_chats(chats, part_messages=100).toPandas().sort_values("part")
-    assert split.n_messages.max() == 100
+    assert split.n_messages.max() <= 100
     for conv_id, parts in split.groupby("conv_id"):
         text = "".join(parts.text)
         assert parts.part.tolist() == list(range(len(parts))) and turns_of(text)
-        assert parts.cost.sum() == whole[conv_id].cost
+        assert parts.cost.sum() == whole[conv_id].cost and set(parts.n_parts) == {len(parts)}
         assert re.findall(r"m\d+", text) == [f"m{turn}" for turn in range(lengths[conv_id])]
+    for part in split.itertuples():
+        answers = " ".join(said for role, said in turns_of(part.text) if role == "assistant")
+        assert [part.text[s["start"] : s["end"]] for s in part.assistant_spans] == answers.split()
+
+
+def test_a_conversations_rows_do_not_depend_on_other_conversations(spark):
+    chats = messages(spark, ["uau" * 11, "s" + "uata" * 20, "u" * 70])
+    together = sorted(format_chats(chats, part_messages=30).collect())
+    alone = sorted(format_chats(chats.where("conv_id = 1"), part_messages=30).collect())
+    assert [row for row in together if row.conv_id == 1] == alone and len(alone) > 2
+    assert not any(row.cost for row in alone)
+
+    endless = [row for row in together if row.conv_id == 2]
+    assert all(turns_of(row.text) and row.n_messages <= 30 for row in endless)
+    assert sum(row.n_messages for row in endless) == 70
+
+
+def test_parts_are_bounded_in_bytes_too_and_keep_a_question_with_its_answer(spark):
+    rows = [(1, turn, NAMES["ua"[turn % 2]], "x" * 900) for turn in range(20)]
+    rows += [(2, 0, "user", "x" * 50_000), (2, 1, "assistant", "yes")]
+    parts = sorted(format_chats(frame(spark, rows, MESSAGE), part_bytes=6000).collect())
+    assert not any(row.cost for row in parts) and sum(row.n_messages for row in parts) == 22
+    assert max(len(row.text) for row in parts[:-1]) < 6000 and parts[-1].n_parts == 1
 
 
 def test_odd_messages(spark):
