@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from starcast.llm.quality.words import Words
 from starcast.operators import arrays
 from starcast.sources.scratch import materialise
 
-# The scorer sees this many examples, going round the sample as often as that takes.
-TRAINING_STEPS = 50_000
+# A small sample gets more epochs than were asked for, until the scorer has taken this many steps.
+LEAST_STEPS = 50_000
 LEARNING_RATE = 1.0
 
 
@@ -55,14 +56,16 @@ def fit_quality_model(
     slots: int = 2**16,
     sample_documents: int = 10_000,
     sample_words: int = 4_000_000,
+    epochs: int = 5,
 ) -> QualityModel:
     """Learn a scorer from the `text` of a corpus alone.
 
     The label model is fitted on the votes of all documents, which reach it as counts of at most
     3 ** len(labellers) patterns. The scorer is trained on a hash sample of at most
     `sample_documents` distinct whole texts with `sample_words` words in all, where no text counts
-    for more words than there are `slots`. Texts without words take no part, and a corpus of
-    nothing else gives a model that accepts any words. Order and partitioning do not matter.
+    for more words than there are `slots`. It sees each of them at least `epochs` times. Texts
+    without words take no part, and a corpus that is empty or has nothing else gives a model that
+    accepts any words. Order and partitioning do not matter.
     """
     ticket = F.xxhash64(whole_text()).alias("ticket")
     polled = docs.select(ticket, _poll(labellers).alias("poll")).select("ticket", "poll.*")
@@ -86,7 +89,7 @@ def fit_quality_model(
 
     bias = float(np.log(label_model.classes[GOOD] / label_model.classes[JUNK]))
     accuracies = dict(zip((each.name for each in labellers), label_model.accuracies.tolist()))
-    return QualityModel(_train(features, labels, bias, slots), bias, accuracies)
+    return QualityModel(_train(features, labels, bias, slots, epochs), bias, accuracies)
 
 
 def drop_low_quality(
@@ -133,13 +136,16 @@ def _feature_shares(slots: int) -> Column:
     return shares(whole_text())
 
 
-def _train(features: pa.ChunkedArray, labels: np.ndarray, bias: float, slots: int) -> np.ndarray:
+def _train(
+    features: pa.ChunkedArray, labels: np.ndarray, bias: float, slots: int, epochs: int
+) -> np.ndarray:
     """Logistic regression on soft labels by AdaGrad."""
     slot, share = arrays.elements(features, "slot"), arrays.elements(features, "share")
     bounds = pairwise(arrays.offsets(arrays.lengths(features)))
     examples = [(slot[a:b], share[a:b], y) for (a, b), y in zip(bounds, labels, strict=True)]
     weights, squares = np.zeros(slots), np.full(slots, 1e-2)
-    for used, values, label in islice(cycle(examples), TRAINING_STEPS):
+    epochs = max(epochs, math.ceil(LEAST_STEPS / max(len(examples), 1)))
+    for used, values, label in examples * epochs:
         gradient = (sigmoid(bias + weights[used] @ values) - label) * values
         squares[used] += gradient**2
         weights[used] -= LEARNING_RATE * gradient / np.sqrt(squares[used])

@@ -1,11 +1,16 @@
 """The weak-label quality classifier. The junk texts are corrupted on purpose for the test."""
 
+import math
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.quality import drop_low_quality, fit_quality_model
-from starcast.llm.quality.labels import ABSTAIN, LabelModel
+from starcast.llm.quality import classifier, drop_low_quality, fit_quality_model
+from starcast.llm.quality.labels import ABSTAIN, GOOD, JUNK, LABELLERS, PRIOR_VOTES, LabelModel
+from starcast.llm.quality.words import PUNCTUATION, SENTENCE_ENDS, Words
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import read_table, rows_of
 
@@ -21,6 +26,70 @@ def junk(seed):
     return CORRUPTIONS[seed % len(CORRUPTIONS)](prose(seed).split())
 
 
+def plain_signals(text):
+    """For each labeller, which of a text's words count towards its share."""
+    words = text.split()
+    cores = [word.strip(PUNCTUATION) for word in words]
+    marks = [len(word) - len(core) for word, core in zip(words, cores)]
+    capitals = [core.isupper() and not core.istitle() for core in cores]
+    letterless = [not core.strip(PUNCTUATION + "0123456789") for core in cores]
+    plain = [not (a or b) and n <= 1 for a, b, n in zip(capitals, letterless, marks)]
+    phrases = list(zip([None, None, *words], [None, *words], words))
+    return {
+        "plain_words": plain,
+        "running_text": [a and b for a, b in zip([True, *plain], plain)],
+        "capitals": capitals,
+        "mark_runs": [n >= 2 for n in marks],
+        "symbols": [n / len(word) for n, word in zip(marks, words)],
+        "no_letters": letterless,
+        "stutter": [b == c for _, b, c in phrases],
+        "echo": [a == c for a, _, c in phrases],
+        "repeated_phrases": [phrase in phrases[:i] for i, phrase in enumerate(phrases)],
+        "sentences": [len(word) - len(word.rstrip(SENTENCE_ENDS)) == 1 for word in words],
+    }
+
+
+def test_votes_and_their_model_equal_plain_loops():
+    texts = [f"{prose(i, 1 + 4 * i)} {junk(i) if i % 3 == 0 else '3.5 -- OK'}" for i in range(60)]
+    words = Words(pa.array(texts))
+    votes = np.column_stack([labeller.vote(words) for labeller in LABELLERS])
+    for text, row in zip(texts, votes):
+        for each, vote in zip(LABELLERS, row):
+            share, sign = np.mean(plain_signals(text)[each.name]), np.sign(each.junk - each.good)
+            cases = [sign * share >= sign * each.junk, sign * share <= sign * each.good]
+            expected = np.select(cases, [JUNK, GOOD], ABSTAIN)
+            assert vote == (expected if len(text.split()) >= each.min_words else ABSTAIN)
+
+    beliefs = np.zeros((len(texts), 2))
+    for _ in range(60):
+        joint = np.tile(np.array([2, 8]) + beliefs.sum(axis=0), (len(texts), 1))
+        for cast, truth in product(votes.T, (JUNK, GOOD)):
+            tally = [PRIOR_VOTES[truth, v] + beliefs[cast == v, truth].sum() for v in (JUNK, GOOD)]
+            joint[:, truth] *= [1 if v == ABSTAIN else tally[v] / sum(tally) for v in cast]
+        beliefs = joint / joint.sum(axis=1, keepdims=True)
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    np.testing.assert_allclose(model.posterior(votes), beliefs[:, GOOD], atol=1e-6)
+
+
+def test_scores_equal_a_plain_sum_of_weights_and_replace_columns_of_their_names(spark):
+    model = classifier.QualityModel(np.random.default_rng(0).normal(size=101), -0.2, {})
+    docs = documents(spark, [(i, junk(i) if i % 2 else prose(i, 1 + i)) for i in range(20)])
+    scored = model.classify(docs.selectExpr("*", "'old' AS keep", "'old' AS quality_score"))
+    assert scored.columns == [*docs.columns, "keep", "quality_score"]
+    for row in scored.collect():
+        slots = np.concatenate(Words(pa.array([row.text])).hashed_features(101))
+        odds = -0.2 + sum(model.weights[slot] for slot in slots) / len(row.text.split())
+        assert row.quality_score == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-6)
+        assert row.keep == (odds >= 0)
+
+
+def test_every_sampled_text_is_trained_on_however_large_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "LEAST_STEPS", 10)
+    texts = [f"{prose(i, 9)} only{i}" for i in range(60)]
+    model = fit_quality_model(documents(spark, enumerate(texts)), epochs=1)
+    assert model.weights[Words(pa.array(texts)).hashed_features(len(model.weights))[0]].all()
+
+
 def test_the_label_model_recovers_accuracies_without_seeing_the_truth():
     random, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     truth = random.random((50_000, 1)) < 0.7
