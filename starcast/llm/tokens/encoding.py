@@ -46,7 +46,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = _is_word_bpe(self._tokenizer)
         self._stems, self._rests = _Memo(), _Memo()
-        if self._by_word:
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +118,9 @@ def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
 
 def _is_word_bpe(tokenizer: Tokenizer) -> bool:
     def steps(stage, name: str) -> list[dict] | None:
-        return None if stage is None else json.loads(stage.__getstate__()).get(name)
+        """None, and so plain encoding, unless the library describes its stages as JSON."""
+        state = None if stage is None else stage.__getstate__()
+        return json.loads(state).get(name) if isinstance(state, bytes) else None
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return (

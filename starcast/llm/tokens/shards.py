@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,7 @@ from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BitPlane, WaveletMatrix
 from starcast.operators import arrays
 from starcast.operators.joins import stored_bytes
+from starcast.operators.ranking import running_total
 from starcast.operators.shards import Shards
 from starcast.session import shuffle_partitions
 
@@ -40,6 +40,7 @@ SHARD = pa.schema(
         "planes": pa.list_(PLANE),
     }
 )
+INDEX_SCHEMA = "file STRING, part INT, start BIGINT, n_tokens BIGINT"
 STORED_BYTES_PER_TASK = 2**27
 TEXT_BYTES_AT_ONCE = 2**22
 
@@ -56,7 +57,11 @@ class Shard:
 
 @dataclass(frozen=True)
 class TokenShards:
-    """A folder of shards, which together hold the ids of all documents in order of `doc_id`."""
+    """A folder of shards, which together hold the ids of all documents in order of `doc_id`.
+
+    The shards lie in `shards/part=<n>/`. The table `index` has each one's `file` below `shards/`,
+    its `part`, its `start` in the corpus and its `n_tokens`.
+    """
 
     spark: SparkSession
     path: str
@@ -69,7 +74,8 @@ class TokenShards:
 
         A null or empty text is just `end_id`. Repeated rows are all written. Equal ids are ordered
         by a hash of the text, and null ids come last. A shard ends with the document that takes
-        it to `shard_tokens`, so no document is cut. Executors need no copy of `tokenizer_file`.
+        it to `shard_tokens`, so no document is cut, however long. Other columns are ignored, and no
+        rows give no shards. Executors need no copy of `tokenizer_file`.
         """
         spark = docs.sparkSession
         # Long tasks make the most of the words that they remember.
@@ -86,8 +92,16 @@ class TokenShards:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         build = partial(_build_shards, definition, end_id, shard_tokens)
         options = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-        ordered.mapInArrow(build, from_arrow_schema(SHARD)).write.options(**options).parquet(path)
-        return cls(spark, path)
+        shards = ordered.mapInArrow(build, from_arrow_schema(SHARD))
+        shards.write.options(**options).parquet(f"{path}/shards", partitionBy="part")
+        written = cls(spark, path)
+        written._write_index()
+        return written
+
+    @property
+    def index(self) -> DataFrame:
+        """A row per shard."""
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/index")
 
     def documents(self) -> DataFrame:
         """Each document's `doc_id`, `start` in the corpus, `n_tokens` and `ids`.
@@ -105,7 +119,7 @@ class TokenShards:
         return _map_shards(self._shards(), decode, columns)
 
     def tokens_at(self, positions: Collection[int]) -> DataFrame:
-        """The `token` at each `position` of the corpus that exists."""
+        """The `token` at each `position` that exists. Only the shards that hold one are opened."""
         wanted = sorted(set(positions))
 
         def access(shard: Shard) -> list:
@@ -114,8 +128,8 @@ class TokenShards:
 
         start, end = F.col("start"), F.col("start") + F.col("n_tokens")
         needed = F.exists(F.lit(wanted).cast("array<long>"), lambda p: (start <= p) & (p < end))
-        columns = {"position": "long", "token": "long"}
-        return _map_shards(self._shards().where(needed), access, columns)
+        shards = self._shards([shard.file for shard in self.index.where(needed).collect()])
+        return _map_shards(shards, access, {"position": "long", "token": "long"})
 
     def counts(self, tokens: Collection[int]) -> DataFrame:
         """The `count` of each `token`, from two ranks per plane. An empty corpus gives no row."""
@@ -138,13 +152,24 @@ class TokenShards:
         columns = {"position": "long", "doc_id": "long", "offset": "long"}
         return _map_shards(self._shards(), locate, columns)
 
-    def _shards(self) -> DataFrame:
-        """The shards with their `start` in the corpus, from one total per writing task."""
-        shards = self.spark.read.schema(from_arrow_schema(SHARD)).parquet(self.path)
-        totals = dict(shards.groupBy("part").sum("n_tokens").collect())
-        starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-        part_start = F.get(F.lit(list(starts)).cast("array<long>"), "part")
-        return shards.withColumn("start", part_start + F.col("offset"))
+    def _files(self, files: Iterable[str] = ("",)) -> DataFrame:
+        folder = f"{self.path}/shards"
+        reader = self.spark.read.schema(from_arrow_schema(SHARD)).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{file}" for file in files))
+
+    def _shards(self, files: Iterable[str] = ("",)) -> DataFrame:
+        """Shards with their `start` in the corpus, from one number per writing task."""
+        firsts = dict(self.index.groupBy("part").min("start").collect())
+        starts = [firsts.get(part, 0) for part in range(max(firsts, default=0) + 1)]
+        part_start = F.get(F.lit(starts).cast("array<long>"), "part")
+        return self._files(files).withColumn("start", part_start + F.col("offset"))
+
+    def _write_index(self) -> None:
+        file = F.format_string("part=%d/%s", "part", "_metadata.file_name").alias("file")
+        listed = self._files().select(file, "part", "offset", "n_tokens")
+        placed = running_total(listed, ["part", "offset"], F.col("n_tokens"), "end")
+        index = placed.selectExpr("file", "part", "end - n_tokens AS start", "n_tokens")
+        index.write.parquet(f"{self.path}/index")
 
 
 def _longs(*columns: list[int]) -> list[pa.Array]:

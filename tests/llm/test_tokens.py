@@ -77,13 +77,15 @@ def test_shards_answer_lookups_and_are_smaller_than_plain_ids(spark, tmp_path, t
     shards = TokenShards.write(docs, path, tokenizer_file(), 1, shard_tokens=20_000)
     per_text = plain_ids(texts, tokenizer)
     stream = np.concatenate(per_text)
-    files = list((tmp_path / "out").glob("*.parquet"))
-    assert 8 < len(files) == spark.read.parquet(shards.path).count()
+    files = list((tmp_path / "out" / "shards").glob("*/*.parquet"))
+    assert 8 < len(files) == spark.read.parquet(f"{path}/shards").count() == shards.index.count()
     assert sum(file.stat().st_size for file in files) < 1.5 * len(stream)
 
     positions = [0, 777, len(stream) // 2, len(stream) - 1]
     found = dict(shards.tokens_at([*positions, len(stream)]).collect())
     assert found == {position: stream[position] for position in positions}
+    assert len(shards.tokens_at(positions).inputFiles()) == 3
+    assert shards.tokens_at([-1]).collect() == []
     token = int(stream[3])
     counts = dict(shards.counts([0, 1, token]).collect())
     assert counts == {0: 0, 1: 40, token: sum(stream == token)}
@@ -112,7 +114,7 @@ def test_a_repeated_row_is_encoded_by_several_tasks(spark, tmp_path):
     rows = shards.documents().sort("start").collect()
     assert [row.doc_id for row in rows] == [*range(0, 4000, 4), *[None] * 3000]
     assert [row.start for row in rows] == list(range(0, 3 * 4000, 3))
-    per_task = spark.read.parquet(path).groupBy("part").sum("n_tokens").collect()
+    per_task = shards.index.groupBy("part").sum("n_tokens").collect()
     assert max(tokens for _, tokens in per_task) < 3 * 2500
 
 
