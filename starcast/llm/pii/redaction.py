@@ -17,7 +17,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Offsets count code points from 0, and `end` is exclusive. Valid matches of the strict patterns
     are `certain` and always stay. A proposal that the model accepts is added unless another span
     covers it, so spans may still overlap in part. A null or empty text has no spans. Each row is
-    judged alone, so repeated rows and null ids need no care. An earlier `spans` is replaced.
+    judged alone, so repeated rows and null ids need no care. Texts of any length are searched
+    whole. An earlier `spans` is replaced, other columns pass through, and no rows give no rows.
     """
     return _with_field(_select_spans(docs, model), "spans", F.col("spans"))
 

@@ -56,6 +56,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed: int =
     The order is that of a seeded hash of `doc_id`, then of a hash of `text`. Each shard is
     numbered in ranges of the first hash, which are counted without reading a text. A range that a
     hot key, a reused or null id or a repeated row crowds is cut further, with the same result.
+    The length of a text plays no part, and no rows give no rows.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     ranges = math.ceil(2 * partitions / max(shards, 1))

@@ -140,6 +140,7 @@ def near_duplicate_groups(
     Returns for each row of `docs`: `key`, `doc_id`, `fingerprint`, the `component_id`, which is
     the smallest id in its group, and `leader`, the key of that document. Null and empty texts
     have fingerprint 0 and link like any other. Null ids come last, and repeated rows all appear.
+    A text of any length counts whole. Other columns are ignored, and no rows give no rows.
     """
     prints = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     printed = materialise(docs.select(document_key(), prints))

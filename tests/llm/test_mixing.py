@@ -85,6 +85,19 @@ def test_tables_without_words_give_an_empty_mix(spark):
         assert mix_sources(docs, cyclic_weights(docs, (1, 2))).collect() == []
 
 
+def plain_targets(sizes):
+    """Share the words by weight, cap whoever is above three epochs, and share the rest again."""
+    weights, capped = {name: 1 + i % 3 for i, name in enumerate(sorted(sizes))}, {}
+    while True:
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights.values())
+        above = [name for name, weight in weights.items() if weight * level > 3 * sizes[name]]
+        if not above:
+            return capped | {name: weight * level for name, weight in weights.items()}
+        for name in above:
+            capped[name] = 3 * sizes[name]
+            del weights[name]
+
+
 def test_the_query_comes_near_every_target(spark, larger_sample_dir):
     docs = read_table(larger_sample_dir, "documents")
     result = queries.source_mix(spark, larger_sample_dir).toPandas().merge(docs, validate="1:1")
@@ -93,3 +106,11 @@ def test_the_query_comes_near_every_target(spark, larger_sample_dir):
     sources = result.groupby("source")
     assert sources.target.first().sum() == pytest.approx(result["size"].sum())
     np.testing.assert_allclose(sources.taken.sum(), sources.target.first(), rtol=0.005)
+    for name, target in plain_targets(sources["size"].sum().to_dict()).items():
+        own = sources.get_group(name)
+        epochs = target / own["size"].sum()
+        assert own.target.tolist() == pytest.approx([target] * len(own))
+        assert (own.taken == own.copies * own["size"]).all()
+        assert set(own.copies) <= {np.floor(epochs), np.ceil(epochs)}
+        assert abs(own.taken.sum() - target) <= own["size"].max() / 2
+        assert abs(own.copies.sum() - epochs * len(own)) <= 2

@@ -1,13 +1,16 @@
 """Personal data. Every address and number in this file is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from starcast.llm import queries
 from starcast.llm.pii import find_personal_data, fit_span_model, redact, synthetic_examples
+from starcast.llm.pii.model import Split
 from tests.llm.support import documents, odd_rows, prose, runs_python, with_clashing_columns
 from tests.support import read_table
 
@@ -48,6 +51,24 @@ def spans_of(spark, model, texts):
     return [row.spans for row in sorted(found, key=lambda row: row.doc_id)]
 
 
+def test_the_compiled_trees_equal_a_plain_walk(spark, model):
+    def walk(tree, span):
+        while isinstance(tree, Split):
+            tree = tree.low if span[tree.feature] <= tree.at_most else tree.high
+        return tree
+
+    nodes, edges, draws = list(model.trees), {}, random.Random(0)
+    for node in (node for node in nodes if isinstance(node, Split)):
+        nodes += node.low, node.high
+        edges.setdefault(node.feature, []).extend([node.at_most, node.at_most + 1])
+    spans = [{name: draws.choice(values) for name, values in edges.items()} for _ in range(500)]
+    margins = [sum(walk(tree, span) for tree in model.trees) for span in spans]
+    expected = [1 / (1 + math.exp(-model.slope * margin - model.intercept)) for margin in margins]
+    described = spark.createDataFrame(pa.table({"described": [spans]}))
+    [found] = described.select(model.probabilities("described")).first()
+    assert found == pytest.approx(expected) and min(found) < 0.1 and max(found) > 0.9
+
+
 def test_certain_spans_equal_those_of_plain_patterns_on_scrambled_fragments(spark, model):
     fragments = "a b.c @ @x.y . - + +1 (555) 0 00255 256 12.7 1.2.3.4 4111111111111111 😀 é _ %"
     pieces, draws = [*fragments.split(), " ", " ", "\n", "9" * 30], random.Random(0)
