@@ -1,22 +1,23 @@
-"""Each corpus operator applied to its whole table, as a function of `(spark, data_dir)`."""
+"""Corpus operators applied to their whole tables, as functions of `(spark, data_dir)`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import stages
 from starcast.llm.chat import format_chats
 from starcast.llm.decontamination import flag_leaks
 from starcast.llm.documents import whole_text
 from starcast.llm.extraction import extract_text
+from starcast.llm.languages import fit_language_model
 from starcast.llm.mixing import cyclic_weights, plan_mix
 from starcast.llm.neighbours import nearest_neighbours
 from starcast.llm.pii import find_personal_data, fit_span_model, synthetic_examples
 from starcast.llm.pii.candidates import KINDS, STRICT
 from starcast.llm.quality import fit_quality_model
 from starcast.llm.sharding import shard_of, write_shards
-from starcast.llm.simhash import near_duplicate_groups
+from starcast.llm.simhash import Ring, near_duplicate_groups
+from starcast.llm.stages import PRODUCTION, tokenize
 from starcast.llm.tables import Corpus
 from starcast.sources.scratch import scratch_path
 
@@ -72,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds four fifths of the five-word shingles of a benchmark item."""
     corpus = Corpus(spark, data_dir)
-    return flag_leaks(corpus.documents, corpus.benchmark, **stages.CONTAINMENT)
+    settings = {"shingle_words": PRODUCTION.leak_words, "threshold": PRODUCTION.leak_threshold}
+    return flag_leaks(corpus.documents, corpus.benchmark, **settings)
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,21 +98,23 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` from each document when the sources weigh 1, 2 and 3 in turn."""
     docs = Corpus(spark, data_dir).documents
-    plan = plan_mix(docs, cyclic_weights(docs, stages.SOURCE_WEIGHTS), **stages.MIX)
+    weights = cyclic_weights(docs, PRODUCTION.source_weights)
+    plan = plan_mix(docs, weights, PRODUCTION.budget, PRODUCTION.max_epochs)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that steps of three bits or fewer lead to."""
-    groups = near_duplicate_groups(Corpus(spark, data_dir).documents, **stages.SIMHASH)
+    docs, ring = Corpus(spark, data_dir).documents, Ring(PRODUCTION.simhash_distance)
+    groups = near_duplicate_groups(docs, PRODUCTION.simhash_words, ring)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def token_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token shards, and give each one's place, length and checksum."""
-    return stages.tokenize(spark, Corpus(spark, data_dir).documents, data_dir, output)
+    return tokenize(spark, Corpus(spark, data_dir).documents, data_dir, output=output)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +126,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation in ChatML after its cheapest repair, with what the repair did."""
     return format_chats(Corpus(spark, data_dir).conversations)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that never saw the third of them that is `held_out`."""
+    docs = Corpus(spark, data_dir).documents.select("doc_id", "text", "lang")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    judged = fit_language_model(docs.where(~held_out)).identify(docs)
+    return judged.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected"
+    )

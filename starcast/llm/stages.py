@@ -1,13 +1,17 @@
 """The stages that turn raw documents into training tokens, with their production settings.
 
 Each takes the session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given, whatever these are called, and no rows for
-no rows. Any column may be null.
+but the last return the columns that they were given, whatever these are called. Any column may be
+null, texts of any length are handled whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from dataclasses import dataclass
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,50 +22,112 @@ from starcast.llm.quality import drop_low_quality
 from starcast.llm.simhash import Ring, drop_near_duplicates
 from starcast.llm.tables import Corpus
 from starcast.llm.tokens import TokenShards
+from starcast.sources.delivery import fingerprint
 from starcast.sources.scratch import scratch_path
 
-SIMHASH = {"shingle_words": 3, "ring": Ring(distance=3)}
-CONTAINMENT = {"shingle_words": 5, "threshold": 0.8}
-MIX = {"budget": 1.0, "max_epochs": 3}
-SOURCE_WEIGHTS = (1, 2, 3)
-TOKENIZER = "word_bpe_49k.json"
-END_ID = 1
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on these documents rejects, null and blank texts included."""
-    return drop_low_quality(docs)
+@dataclass(frozen=True)
+class Settings:
+    """What the stages can be told.
 
+    The sources, in order of name, take `source_weights` in turn. Without a `tokenizer` file, the
+    default one is read from the folder in the environment variable TOKENIZER_DIR.
+    """
+
+    quality_threshold: float = 0.5
+    simhash_words: int = 3
+    simhash_distance: int = 3
+    leak_words: int = 5
+    leak_threshold: float = 0.8
+    source_weights: tuple[float, ...] = (1.0, 2.0, 3.0)
+    budget: float = 1.0
+    max_epochs: int = 3
+    tokenizer: str = ""
+    end_id: int = 1
+
+    @property
+    def tokenizer_file(self) -> str:
+        return self.tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+
+
+PRODUCTION = Settings()
+
+
+def inputs_by_stage(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, Any]:
+    """All that each stage's result depends on, besides the documents that it is given."""
+
+    def chosen(*names: str) -> dict[str, Any]:
+        return {name: getattr(settings, name) for name in names}
+
+    benchmark = fingerprint(spark, f"{data_dir}/benchmark.parquet")
+    tokenizer = hashlib.sha256(Path(settings.tokenizer_file).read_bytes()).hexdigest()
+    return {
+        "quality": chosen("quality_threshold"),
+        "near_duplicates": chosen("simhash_words", "simhash_distance"),
+        "decontamination": chosen("leak_words", "leak_threshold") | {"benchmark": benchmark},
+        "mixing": chosen("source_weights", "budget", "max_epochs"),
+        "tokens": chosen("end_id") | {"tokenizer": tokenizer},
+    }
+
+
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, data_dir: str, settings: Settings = PRODUCTION
+) -> DataFrame:
+    """Drop what a classifier fitted on these documents rejects, null and blank texts included.
+
+    Repeated rows stay or go together.
+    """
+    return drop_low_quality(docs, threshold=settings.quality_threshold)
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+
+def deduplicate(
+    spark: SparkSession, docs: DataFrame, data_dir: str, settings: Settings = PRODUCTION
+) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of equal or nearly equal texts."""
-    return drop_near_duplicates(docs, **SIMHASH)
+    return drop_near_duplicates(
+        docs, shingle_words=settings.simhash_words, ring=Ring(settings.simhash_distance)
+    )
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts hold none."""
-    return drop_leaks(docs, Corpus(spark, data_dir).benchmark, **CONTAINMENT)
+def decontaminate(
+    spark: SparkSession, docs: DataFrame, data_dir: str, settings: Settings = PRODUCTION
+) -> DataFrame:
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null texts hold none, and repeated rows stay or go together.
+    """
+    items = Corpus(spark, data_dir).benchmark
+    return drop_leaks(
+        docs, items, shingle_words=settings.leak_words, threshold=settings.leak_threshold
+    )
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out and repeat documents, ids unchanged, until the sources have their weights."""
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), **MIX)
+def mix(
+    spark: SparkSession, docs: DataFrame, data_dir: str, settings: Settings = PRODUCTION
+) -> DataFrame:
+    """Leave out and repeat documents, ids unchanged, until the sources have their weights.
+
+    Each copy of a repeated row is drawn as a document of its own.
+    """
+    weights = cyclic_weights(docs, settings.source_weights)
+    return mix_sources(docs, weights, budget=settings.budget, max_epochs=settings.max_epochs)
 
 
 def tokenize(
     spark: SparkSession,
     docs: DataFrame,
     data_dir: str,
+    settings: Settings = PRODUCTION,
     output: str | None = None,
-    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write token shards, and return for each row what they hold when read back.
+    """Write token shards, and return for each row, repeated or not, what they hold when read back.
 
     The result has `doc_id`, `start`, `n_tokens` and `ids_crc32`; a null text is the end id alone.
-    The shards go to the new folder `output`, or else to scratch. `tokenizer_dir` defaults to the
-    environment variable TOKENIZER_DIR.
+    The shards go to the new folder `output`, or else to scratch.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    shards = TokenShards.write(docs, output or scratch_path(spark, "tokens"), tokenizer, END_ID)
+    path = output or scratch_path(spark, "tokens")
+    shards = TokenShards.write(docs, path, settings.tokenizer_file, settings.end_id)
     checksum = F.crc32("ids").alias("ids_crc32")
     return shards.documents().select("doc_id", "start", "n_tokens", checksum)

@@ -1,10 +1,15 @@
 """The stages in sequence, on a corpus with planted junk, copies and benchmark passages."""
 
+import os
+import shutil
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starcast.llm.stages import PRODUCTION
 from starcast.llm.tokens import TokenShards
 from starcast.sources.scratch import materialise
 from starcast.sources.store import Store
@@ -55,6 +60,31 @@ def test_a_stopped_run_resumes_and_leaves_its_shards(spark, sample_dir, tmp_path
     assert shards.documents().count() == index.count() == store.read("mixing").count() > 0
 
 
+def test_only_the_stages_from_a_changed_input_on_are_redone(spark, folder, tmp_path):
+    docs = {"doc_id": range(12), "text": [prose(i) for i in range(12)], "source": ["a"] * 12}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    output, tokenizer = str(tmp_path / "out"), str(tmp_path / "tokenizer.json")
+    settings = replace(PRODUCTION, tokenizer=shutil.copy(PRODUCTION.tokenizer_file, tokenizer))
+
+    def run(settings):
+        before = Store.open(spark, output).tables
+        index = corpus_pipeline.run(spark, folder, output, settings)
+        after = Store.open(spark, output).tables
+        redone = [name for name, _ in corpus_pipeline.STAGES if before.get(name) != after[name]]
+        return redone, sum(row.n_tokens for row in index.collect())
+
+    _, tokens = run(settings)
+    assert run(settings) == ([], tokens)
+    shutil.copyfile(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), tokenizer)
+    redone, other_tokens = run(settings)
+    assert redone == ["tokens"] and other_tokens != tokens
+    doubled = replace(settings, budget=2.0)
+    assert run(doubled) == (["mixing", "tokens"], 2 * other_tokens)
+    pq.write_table(pa.table({"item_id": [1], "text": [prose(0)]}), tmp_path / "benchmark.parquet")
+    redone, fewer_tokens = run(doubled)
+    assert redone == ["decontamination", "mixing", "tokens"] and fewer_tokens < 2 * other_tokens
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     pq.write_table(DOCUMENT.empty_table(), f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
