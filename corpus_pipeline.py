@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import stages
+from starcast.llm.stages import PRODUCTION, Settings
 from starcast.llm.tables import Corpus
 from starcast.plans.stages import StagedRun
 from starcast.session import build_session
@@ -26,27 +28,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: Settings = PRODUCTION
+) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the index of the token shards.
 
     Each result is committed as a Parquet table to the store at `output`, by default a scratch
     one, and read again by the next stage. The table `token_shards` holds the `path` of the shard
-    files. Started again on the same input, a stopped run continues after its last stage.
+    files. Started again, a run keeps the committed stages up to the first whose documents,
+    settings, benchmark or tokenizer have changed, and redoes the rest.
     """
     output = output or scratch_path(spark, "pipeline")
-    inputs = {t: fingerprint(spark, f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark")}
-    progress = StagedRun(spark, output, inputs)
+    documents = fingerprint(spark, f"{sf_dir}/documents.parquet")
+    progress = StagedRun(spark, output, {"documents": documents})
+    inputs = stages.inputs_by_stage(spark, sf_dir, settings)
 
     def tables(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> dict[str, DataFrame]:
         if stage is not stages.tokenize:
-            return {name: stage(spark, docs, sf_dir)}
+            return {name: stage(spark, docs, sf_dir, settings)}
         path = f"{output}/shards-{uuid.uuid4().hex[:12]}"
         location = spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
-        return {name: stage(spark, docs, sf_dir, path), "token_shards": location}
+        return {name: stage(spark, docs, sf_dir, settings, path), "token_shards": location}
 
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        progress.stage(name, partial(tables, name, stage, docs))
+        progress.stage(name, partial(tables, name, stage, docs), inputs=inputs[name])
         docs = progress.read(name)
     return docs
 
@@ -56,8 +62,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
     parser.add_argument("--output", required=True, help="store to commit the stages to")
-    args = parser.parse_args()
-    index = run(build_session("corpus-pipeline"), args.data, args.output)
+    for name, default in asdict(PRODUCTION).items():
+        kind, nargs = (float, "+") if isinstance(default, tuple) else (type(default), None)
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, type=kind, nargs=nargs)
+    options = vars(parser.parse_args())
+    data, output = options.pop("data"), options.pop("output")
+    index = run(build_session("corpus-pipeline"), data, output, Settings(**options))
     index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 
