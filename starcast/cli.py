@@ -128,8 +128,8 @@ def _draws(args: argparse.Namespace) -> tuple[Draw, Draw]:
 
 def _print_tables(store: Store) -> None:
     print(f"version {store.version} of {store.root}")
-    for name, table in store.tables.items():
-        print(f"{name:26} {', '.join(table['folders'])}")
+    for name in store.tables:
+        print(f"{name:26} {', '.join(store.folders(name))}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -50,7 +50,7 @@ def merge_feed(store: Store, feed: DataFrame) -> Store:
     noted = {"applied_batches": [*applied, batch["digest"]][-REMEMBERED_BATCHES:]}
     store = store.commit({"rating_changes": news}, append=["rating_changes"], properties=noted)
     large = stored_bytes(store.read("rating_changes")) > COMPACT_AT_SHARE * stored_bytes(stored)
-    many = len(store.tables["rating_changes"]["folders"]) > COMPACT_AT_BATCHES
+    many = len(store.folders("rating_changes")) > COMPACT_AT_BATCHES
     return _store_whole(store, _with_changes(store)) if large or many else store
 
 

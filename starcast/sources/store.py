@@ -26,6 +26,9 @@ from starcast.session import concurrently
 from starcast.sources import files
 from starcast.sources.scratch import scratch_path
 
+# A commit names at most this many folders of a table, and the version that names the earlier ones.
+FOLDERS_PER_COMMIT = 256
+
 
 @dataclass(frozen=True)
 class Store:
@@ -38,9 +41,9 @@ class Store:
     properties: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Store:
-        """The latest committed version at `root`."""
-        version = _latest_version(spark, root)
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Store:
+        """A committed version at `root`, by default the latest."""
+        version = version or _latest_version(spark, root)
         if not version:
             return cls(spark, root)
         return cls(spark, root, version, **_read_commit(spark, root, version))
@@ -49,9 +52,15 @@ class Store:
         """A table as of this version, with the schema it was written with."""
         if name not in self.tables:
             raise FileNotFoundError(f"no table {name!r} has been committed to {self.root}")
-        table = self.tables[name]
-        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in self.folders(name)))
+
+    def folders(self, name: str) -> list[str]:
+        """The folders under `root` that make up a table, oldest first."""
+        entries = [self.tables[name]] if name in self.tables else []
+        while entries and (earlier := entries[-1].get("continues")):
+            entries.append(Store.open(self.spark, self.root, earlier).tables[name])
+        return [folder for entry in reversed(entries) for folder in entry["folders"]]
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Like `read`, but a table that has not been committed yet has no rows."""
@@ -82,13 +91,14 @@ class Store:
 
     def expired_folders(self, keep: int = 1) -> list[str]:
         """The table folders that none of the last `keep` versions needs. Nothing is removed."""
-
-        def folders(versions: range) -> set[str]:
-            tables = (_read_commit(self.spark, self.root, v)["tables"].values() for v in versions)
-            return {folder for own in tables for table in own for folder in table["folders"]}
-
-        first_kept = max(1, self.version - max(keep, 1) + 1)
-        expired = folders(range(1, first_kept)) - folders(range(first_kept, self.version + 1))
+        expired = set()
+        for version in range(1, self.version + 1):
+            store = Store.open(self.spark, self.root, version)
+            for name, table in store.tables.items():
+                if version > self.version - max(keep, 1):
+                    expired.difference_update(store.folders(name))
+                else:
+                    expired.update(table["folders"])
         return sorted(f"{self.root}/{folder}" for folder in expired)
 
     def _write(
@@ -97,8 +107,11 @@ class Store:
         tables, writes = dict(self.tables), []
         for name, frame in frames.items():
             folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-            earlier = tables[name]["folders"] if name in append and name in tables else []
-            tables[name] = {"schema": frame.schema.jsonValue(), "folders": [*earlier, folder]}
+            entry = tables[name] if name in append and name in tables else {"folders": []}
+            if len(entry["folders"]) >= FOLDERS_PER_COMMIT:
+                entry = {"folders": [], "continues": self.version}
+            folders = [*entry["folders"], folder]
+            tables[name] = entry | {"schema": frame.schema.jsonValue(), "folders": folders}
             path = f"{self.root}/{folder}"
             writes.append(partial(frame.write.parquet, path, partitionBy=columns.get(name)))
         concurrently(self.spark, writes)

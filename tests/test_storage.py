@@ -58,6 +58,18 @@ def test_expired_folders_are_those_that_no_kept_version_needs(spark, tmp_path):
     assert [len(last.expired_folders(keep)) for keep in (0, 1, 3, 9)] == [2, 2, 0, 0]
 
 
+def test_commits_stay_small_however_often_a_table_is_appended_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcast.sources.store.FOLDERS_PER_COMMIT", 2)
+    store = Store.open(spark, str(tmp_path))
+    for n in range(5):
+        store = store.commit({"log": spark.range(n, n + 1, numPartitions=1)}, append=["log"])
+        assert len(store.tables["log"]["folders"]) <= 2
+    assert sorted(Store.open(spark, store.root).read("log").collect()) == spark.range(5).collect()
+    assert Store.open(spark, store.root, version=3).read("log").count() == 3
+    assert store.expired_folders() == []
+    assert len(store.commit({"log": spark.range(1)}).expired_folders()) == 5
+
+
 def test_a_loop_keeps_only_the_tables_of_its_last_step(spark):
     table, steps, written = spark.range(3), Steps(spark), []
     for _ in range(3):
