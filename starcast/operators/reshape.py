@@ -16,10 +16,15 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def sum_by(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, with the sum of every other column."""
+    sums = [F.sum(name).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(keys).agg(*sums)
+
+
 def add_up(totals: DataFrame, more: DataFrame, keys: list[str]) -> DataFrame:
     """Merge two tables of counts and sums: per key, every other column is added."""
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
-    return totals.unionByName(more).groupBy(keys).agg(*sums)
+    return sum_by(totals.unionByName(more), keys)
 
 
 def record(**fields: Any) -> Column:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,14 +72,12 @@ def update_store(
     landing: str,
     output: str,
     pace: Pace,
-    update: Callable[[Store, DataFrame], Mapping[str, DataFrame]],
-    append: Collection[str] = (),
+    update: Callable[[Store, DataFrame], Store],
 ) -> StreamingQuery:
-    """For each batch, commit the tables that `update` makes of the store and the batch.
+    """Have `update` commit each batch to the store, in one commit and evaluating it exactly once.
 
-    They replace the stored ones, unless their names are in `append`. The batch's number is
-    committed with them, so a batch that Spark repeats after a stop is recognised and not applied
-    again. `update` must evaluate the batch exactly once.
+    The batch's number goes into that commit, so a batch that Spark repeats after a stop is
+    recognised and not applied again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +87,7 @@ def update_store(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            store.commit(update(store, batch), append=append, properties={"batch_id": batch_id})
+            update(replace(store, properties={**store.properties, "batch_id": batch_id}), batch)
 
     writer = stream.writeStream.foreachBatch(apply)
     return _start(stream.sparkSession, writer, landing, output, pace)

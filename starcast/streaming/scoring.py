@@ -22,11 +22,11 @@ def start_scoring(
     of the stream itself, that moves only the part of a large model which the batch asks for.
     """
 
-    def answer(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
-        return {"answers": model.score(batch, fallback=True)}
+    def answer(store: Store, batch: DataFrame) -> Store:
+        return store.commit({"answers": model.score(batch, fallback=True)}, append=["answers"])
 
     requests = read_landing(spark, landing, "parquet", REQUEST_SCHEMA, pace).drop("requested_at")
-    return update_store(requests, landing, output, pace, answer, append=["answers"])
+    return update_store(requests, landing, output, pace, answer)
 
 
 def answers(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams that keep statistics current.
 
 Each stores counts and sums and adds every batch's to them, so the result does not depend on how
-the feed was cut or ordered, and a late rating corrects the day that it belongs to.
+the feed was cut or ordered, and a late rating corrects the day that it belongs to. A batch writes
+only the movies or days that it mentions.
 """
 
 from __future__ import annotations
@@ -15,15 +16,26 @@ from starcast.functions.ratings import rated, rated_on, received_on
 from starcast.models.baseline import DEFAULT_PENALTY, fit_movie_effects, movie_effect, movie_totals
 from starcast.models.saved import SavedModel
 from starcast.operators.joins import Lookup, lookup_batch
-from starcast.operators.reshape import add_up
 from starcast.sources.store import Store
 from starcast.sources.tables import FEED_SCHEMA
 from starcast.streaming.loading import distinct_feed
 from starcast.streaming.runtime import Pace, read_landing, update_store
+from starcast.streaming.totals import Totals
 
-GENRE_DAY_SCHEMA = "rated_on DATE, genre STRING, n_ratings BIGINT, total DOUBLE"
-ERROR_DAY_SCHEMA = (
-    "received_on DATE, n_scored BIGINT, n_unscored BIGINT, error DOUBLE, squared_error DOUBLE"
+MOVIE_TOTALS = Totals(
+    "movie_totals",
+    ["movie_id"],
+    "movie_id BIGINT, movie_n BIGINT, movie_total DOUBLE, n_new BIGINT",
+)
+GENRE_DAYS = Totals(
+    "genre_days",
+    ["rated_on", "genre"],
+    "rated_on DATE, genre STRING, n_ratings BIGINT, total DOUBLE",
+)
+ERROR_DAYS = Totals(
+    "error_days",
+    ["received_on"],
+    "received_on DATE, n_scored BIGINT, n_unscored BIGINT, error DOUBLE, squared_error DOUBLE",
 )
 
 
@@ -37,29 +49,32 @@ def start_movie_effects(
 ) -> StreamingQuery:
     """Keep shrunk movie effects current. `history` is read on the first start only.
 
-    Every batch moves the mean and with it every movie's effect, so all are stored anew.
+    Every batch moves the mean and with it every movie's effect. So an effect is stored as what it
+    is made of: the movie's totals, which only its own ratings change, and the penalty.
     """
 
-    def with_effects(totals: DataFrame) -> dict[str, DataFrame]:
-        effects, _ = fit_movie_effects(totals, [penalty])
-        return {"live_effects": effects.select(*totals.columns, movie_effect(penalty).alias("b_i"))}
-
-    def add_batch(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
+    def add_batch(store: Store, batch: DataFrame) -> Store:
         arrived = movie_totals(batch).withColumn("n_new", F.col("movie_n"))
-        return with_effects(add_up(store.read("live_effects").drop("b_i"), arrived, ["movie_id"]))
+        return MOVIE_TOTALS.add(store, arrived, penalty=penalty)
 
     store = Store.open(spark, output)
-    if "live_effects" not in store.tables:
-        store.commit(with_effects(movie_totals(history).withColumn("n_new", F.lit(0).cast("long"))))
+    if MOVIE_TOTALS.name not in store.tables:
+        earlier = movie_totals(history).withColumn("n_new", F.lit(0).cast("long"))
+        MOVIE_TOTALS.add(store, earlier, penalty=penalty)
     return update_store(distinct_feed(spark, landing, pace), landing, output, pace, add_batch)
 
 
 def current_movie_effects(spark: SparkSession, output: str) -> DataFrame:
     """Per movie: `n` ratings, `n_new` of them from the feed, `mean_rating` and the effect `b_i`."""
-    n = F.col("movie_n")
-    effects = Store.open(spark, output).read("live_effects")
+    store, n = Store.open(spark, output), F.col("movie_n")
+    penalty = store.properties.get("penalty", DEFAULT_PENALTY)
+    effects, _ = fit_movie_effects(MOVIE_TOTALS.read(store), [penalty])
     return effects.select(
-        "movie_id", n.alias("n"), "n_new", (F.col("movie_total") / n).alias("mean_rating"), "b_i"
+        "movie_id",
+        n.alias("n"),
+        "n_new",
+        (F.col("movie_total") / n).alias("mean_rating"),
+        movie_effect(penalty).alias("b_i"),
     )
 
 
@@ -69,7 +84,7 @@ def start_genre_days(
     """Keep each genre's number and sum of ratings per day of rating."""
     genres = Lookup("movie_id", movies.select("movie_id", "genres"))
 
-    def add_batch(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
+    def add_batch(store: Store, batch: DataFrame) -> Store:
         movie_days = (
             batch.groupBy(rated_on().alias("rated_on"), "movie_id")
             .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
@@ -78,15 +93,14 @@ def start_genre_days(
         arrived = lookup_batch(movie_days, genres).select(
             "rated_on", F.explode(listed_genres()).alias("genre"), "n_ratings", "total"
         )
-        stored = store.read_or_empty("genre_days", GENRE_DAY_SCHEMA)
-        return {"genre_days": add_up(stored, arrived, ["rated_on", "genre"])}
+        return GENRE_DAYS.add(store, arrived)
 
     return update_store(distinct_feed(spark, landing, pace), landing, output, pace, add_batch)
 
 
 def current_genre_days(spark: SparkSession, output: str) -> DataFrame:
     """Per `rated_on` and `genre`: `n_ratings` and `mean_rating`."""
-    days = Store.open(spark, output).read_or_empty("genre_days", GENRE_DAY_SCHEMA)
+    days = GENRE_DAYS.read(Store.open(spark, output))
     return days.withColumn("mean_rating", F.col("total") / F.col("n_ratings")).drop("total")
 
 
@@ -95,7 +109,7 @@ def start_error_monitor(
 ) -> StreamingQuery:
     """Keep a fixed model's errors on the feed per day of arrival. Every delivered row counts."""
 
-    def add_batch(store: Store, batch: DataFrame) -> dict[str, DataFrame]:
+    def add_batch(store: Store, batch: DataFrame) -> Store:
         error = F.col("rating") - F.col("pred")
         arrived = model.score(batch).select(
             received_on().alias("received_on"),
@@ -104,8 +118,7 @@ def start_error_monitor(
             error.alias("error"),
             (error * error).alias("squared_error"),
         )
-        stored = store.read_or_empty("error_days", ERROR_DAY_SCHEMA)
-        return {"error_days": add_up(stored, arrived, ["received_on"])}
+        return ERROR_DAYS.add(store, arrived)
 
     feed = rated(read_landing(spark, landing, "parquet", FEED_SCHEMA, pace))
     return update_store(feed, landing, output, pace, add_batch)
@@ -113,7 +126,7 @@ def start_error_monitor(
 
 def current_daily_errors(spark: SparkSession, output: str) -> DataFrame:
     """Per `received_on`: `n_scored`, `n_unscored`, the mean error `bias`, and `rmse`."""
-    days = Store.open(spark, output).read_or_empty("error_days", ERROR_DAY_SCHEMA)
+    days = ERROR_DAYS.read(Store.open(spark, output))
     return days.select(
         "received_on",
         "n_scored",

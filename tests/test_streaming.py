@@ -14,8 +14,9 @@ from starcast.models.saved import SavedModel
 from starcast.sources import files
 from starcast.sources.delivery import UnreadableFiles
 from starcast.sources.scratch import materialise
+from starcast.sources.store import Store
 from starcast.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA
-from starcast.streaming import loading, scoring, statistics
+from starcast.streaming import loading, scoring, statistics, totals
 from starcast.streaming.landing import refuse_stranded_files
 from starcast.streaming.runtime import Pace
 from tests.support import rows_of, shuffle_loads, without_broadcasts, write_lines
@@ -137,11 +138,35 @@ def test_redelivered_ratings_are_stored_once(spark, tmp_path):
     assert (tmp_path / "output" / "table" / "rated_on=1970-01-02").is_dir()
 
 
-def test_movie_effects_follow_the_moving_mean(spark, tmp_path):
+@pytest.mark.parametrize("summed_after", [totals.SUMMED_AFTER_BATCHES, 2])
+def test_movie_effects_follow_the_moving_mean(spark, tmp_path, monkeypatch, summed_after):
+    monkeypatch.setattr(totals, "SUMMED_AFTER_BATCHES", summed_after)
     history = spark.createDataFrame(HISTORY, RATING_SCHEMA)
     start = partial(statistics.start_movie_effects, history=history, penalty=1)
-    effects = statistics.current_movie_effects(spark, run_with_replays(spark, tmp_path, start))
+    output = run_with_replays(spark, tmp_path, start)
+    effects = statistics.current_movie_effects(spark, output)
     assert rows_of(effects) == [(1, 4, 3, 4.0, 0.8), (2, 1, 0, 1.0, -1.0), (3, 1, 1, 1.0, -1.0)]
+    assert len(Store.open(spark, output).folders("movie_totals")) <= summed_after
+
+
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_other_movies(spark, tmp_path):
+    history = spark.range(1, 20_001).selectExpr("id AS movie_id", "3d AS rating")
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    start = partial(statistics.start_movie_effects, spark, landing, output, history, penalty=0)
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(landing)
+    start().awaitTermination()
+    spark.createDataFrame([(1, 1, 5.0, DAY, LATE)], FEED_SCHEMA).write.parquet(landing, "append")
+    start().awaitTermination()
+
+    store = Store.open(spark, output)
+    assert rows_of(spark.read.parquet(f"{output}/{store.folders('movie_totals')[-1]}")) == [
+        (1, 1, 5.0, 1)
+    ]
+    untouched = statistics.current_movie_effects(spark, output).where("movie_id = 2").first()
+    assert untouched.b_i == pytest.approx(-2 / 20_001)
+    with shuffle_loads(spark, tasks=4) as loads:
+        statistics.MOVIE_TOTALS.add(store, store.read("movie_totals").where("n_new > 0"))
+    assert max(map(sum, loads)) == 1
 
 
 def test_a_late_rating_corrects_its_day(spark, tmp_path):
