@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,20 +39,33 @@ def running_total_within(
     frame: DataFrame, key: str, order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
     """Like `running_total`, but starting again for each `key`, however large its group is."""
+    return running_totals_within(frame, key, order, {name: weight})
+
+
+def running_totals_within(
+    frame: DataFrame, key: str, order: Sequence[Column | str], weights: Mapping[str, Column]
+) -> DataFrame:
+    """A `running_total_within` for each of the named `weights`, all from one sort."""
     ranged, n_ranges = _in_ranges(frame, [key, *order])
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights))
     # Only the first group of a range can have begun earlier, so this has a row per range at most.
     carried = (
         ranged.groupBy(key, "_range")
-        .agg(F.sum(weight).alias("_own"))
-        .select("_range", F.col(key).alias("_begun"), F.sum("_own").over(earlier).alias("_start"))
-        .dropna(subset="_start")
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .withColumn("_starts", F.when(F.count("*").over(earlier) > 0, starts))
+        .select("_range", F.col(key).alias("_begun"), "_starts")
+        .dropna(subset="_starts")
     )
-    start = F.zeroifnull(F.when(F.col(key).eqNullSafe(F.col("_begun")), F.col("_start")))
+    start = F.when(F.col(key).eqNullSafe(F.col("_begun")), F.col("_starts"))
     in_range = Window.partitionBy("_range", key).orderBy(*order)
-    total = start + F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.zeroifnull(start[name]) + F.sum(weight).over(so_far)
+        for name, weight in weights.items()
+    }
     placed = ranged.repartitionById(n_ranges, "_range").join(F.broadcast(carried), "_range", "left")
-    return placed.withColumn(name, total).drop(*carried.columns)
+    return placed.withColumns(totals).drop(*carried.columns)
 
 
 def number_within(
