@@ -56,6 +56,7 @@ def lookup(
     how: str = "left",
     *,
     frequency: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to `table` without sending all rows of a hot key to one task.
 
@@ -67,9 +68,12 @@ def lookup(
     proportion to the key's rows. Pass it where such counts exist, since otherwise `rows` is
     computed an extra time to sample it. A stream cannot be sampled, so without it only adaptive
     execution splits its skew.
+
+    A hot key's rows are dealt to its slices by their id columns and their input partition. Where
+    the ids are all the same, `spread_by` names further columns that tell the rows apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _lookup(rows, table, keys, how, frequency, rows)
+    return _lookup(rows, table, keys, how, frequency, rows, spread_by)
 
 
 def lookup_each(
@@ -170,14 +174,14 @@ class _Slicing:
         self._hot = F.broadcast(_hot_keys(frequency, self._key_hash, self.partitions))
         self._slices = F.coalesce("_slices", F.lit(1))
 
-    def spread(self) -> DataFrame:
+    def spread(self, by: Sequence[str] = ()) -> DataFrame:
         """The rows, each with one `_slice` of its key."""
         # A row's other ids spread it within a partition, and the partition's number spreads even
         # identical rows. Unlike a random number, both are the same when a task is retried.
         ids = [name for name in self._rows.columns if name.endswith("_id")]
         matches_nothing = reduce(or_, (F.col(key).isNull() for key in self._keys))
         choices = F.when(matches_nothing, 2 * self.partitions).otherwise(self._slices)
-        turn = F.hash(F.lit(0), *ids).cast("long") + F.spark_partition_id()
+        turn = F.hash(F.lit(0), *ids, *by).cast("long") + F.spark_partition_id()
         return self._sliced(self._rows, F.pmod(turn, choices))
 
     def join(self, spread: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -199,6 +203,7 @@ def _lookup(
     how: str,
     frequency: DataFrame | None,
     key_source: DataFrame,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -209,7 +214,7 @@ def _lookup(
     if frequency is None:
         frequency = key_source.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     slicing = _Slicing(rows, keys, frequency)
-    return slicing.join(slicing.spread(), table, how)
+    return slicing.join(slicing.spread(spread_by), table, how)
 
 
 def _sketched(rows: DataFrame, keys: set[str]) -> tuple[DataFrame, dict[str, Row]]:

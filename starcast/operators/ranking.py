@@ -84,7 +84,8 @@ def number_within(
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
     if not found["n"]:
         return frame.withColumn(name, position)
-    few, many = (lookup(frame, large, key, how, frequency=large) for how in ("anti", "semi"))
+    hints = {"frequency": large, "spread_by": [name for name in order if isinstance(name, str)]}
+    few, many = (lookup(frame, large, key, how, **hints) for how in ("anti", "semi"))
     in_ranges = running_total_within(many, key, order, F.lit(1), name)
     return few.withColumn(name, position).unionByName(in_ranges)
 
