@@ -23,7 +23,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,14 +31,17 @@ from starcast.llm.documents import whole_text, word_count
 from starcast.llm.ternary import NONE, TernaryTree
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
-from starcast.operators.ranking import number_within, running_total
+from starcast.operators.ranking import number_within, running_total, running_totals_within
 from starcast.operators.shards import Shards
 from starcast.sources.scratch import materialise, materialise_with
 
 DIGEST_BYTES = 16
+# The origin of every conversation's first segment.
+ROOT = bytes(DIGEST_BYTES)
+SHARD_TURNS = 200_000
 # Shards are no smaller than this many of the longest segments, so each can see the next.
 LEAST_SEGMENTS = 2
-NODE = ["conv_id", "depth"]
+NODE, SEGMENT = ["conv_id", "depth"], ["conv_id", "start"]
 # What a node gets from the nodes below it, and all that adds up over the shards that share it.
 BELOW = ["n_children", "n_leaves", "saved_tokens"]
 COUNTS = ["n_convs", *BELOW]
@@ -71,6 +74,16 @@ class PrefixTrie:
     nodes: DataFrame
     endings: DataFrame
 
+    def with_last_turns(self, messages: DataFrame) -> DataFrame:
+        """`nodes` with the `role` and `text` of each one's last turn, which the root lacks.
+
+        `messages` are those that the trie was built from. A text is fetched once per node, from
+        its smallest member, however many conversations share it.
+        """
+        turns = _numbered_turns(messages, SHARD_TURNS, "role", "text")
+        turns = turns.selectExpr("conv_id", "place AS depth", "role", "text")
+        return self.nodes.join(turns, NODE, "left")
+
     def with_ending_digests(self) -> DataFrame:
         """`nodes` with `ends_sha256`, the hash of the ascending, comma-joined ids that end there.
 
@@ -99,7 +112,7 @@ class PrefixTrie:
 def build_prefix_trie(
     messages: DataFrame,
     conversations: DataFrame | None = None,
-    shard_turns: int = 200_000,
+    shard_turns: int = SHARD_TURNS,
     segment_turns: int = 256,
 ) -> PrefixTrie:
     """The trie of the conversations given as `conv_id`, `turn`, `role` and `text`.
@@ -118,11 +131,12 @@ def build_prefix_trie(
     grow = partial(_partial_nodes, shards=shards, shard_weight=shard_weight)
 
     nothing_below = dict.fromkeys(BELOW, F.lit(0).cast("long"))
-    alone = {"origin": F.lit(bytes(DIGEST_BYTES)), "goes_on": F.lit(False)}
+    alone = {"origin": F.lit(ROOT), "goes_on": F.lit(False)}
     if found["deepest"]:
         segments = materialise(_chained(segments, segment_turns))
         later = grow(segments.where("start > 0").withColumns(nothing_below))
-        segments = _with_what_follows(segments, _merged(materialise(later.where("is_start"))))
+        starts = _merged(materialise(later.where("is_start")))
+        segments = _with_what_follows(segments, starts, segment_turns)
     else:
         segments = segments.withColumns(alone | nothing_below)
     parts = materialise(grow(segments))
@@ -136,7 +150,8 @@ def build_prefix_trie(
     def renamed(rows: DataFrame, name: str, boundary: str) -> DataFrame:
         """Replace a shard's smallest member of a boundary node by the smallest of all."""
         table = shared.withColumnRenamed("boundary", boundary)
-        joined = lookup(rows, table.drop("n"), boundary, frequency=table.drop("smallest"))
+        counts = table.drop("smallest")
+        joined = lookup(rows, table.drop("n"), boundary, frequency=counts, spread_by=["depth"])
         return joined.withColumn(name, F.nvl("smallest", name))
 
     nodes = _merged(parts.where("depth = 0 OR NOT is_start"))
@@ -151,63 +166,70 @@ def _weight() -> Column:
     return F.size("tokens") + 1
 
 
-def _segments(
-    messages: DataFrame, conversations: DataFrame | None, length: int, turns_per_task: int
-) -> DataFrame:
-    """Runs of turns: `conv_id`, the turns before their `start`, their `digests` and `tokens`."""
+def _numbered_turns(messages: DataFrame, turns_per_task: int, *wanted: str) -> DataFrame:
+    """Each turn's `conv_id`, `place` from 1 and `digest`, and any of `role`, `text`, `tokens`."""
     conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text()
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
+    offered = {"role": role, "text": text, "tokens": word_count(text)}
     turns = messages.where(conv_id.isNotNull()).select(
         conv_id,
         "turn",
         F.substring(digest, 1, 2 * DIGEST_BYTES).alias("digest"),
-        word_count(text).alias("tokens"),
+        *(offered[name].alias(name) for name in wanted),
     )
+    return number_within(turns, "conv_id", ["turn", "digest"], "place", turns_per_task)
+
+
+def _segments(
+    messages: DataFrame, conversations: DataFrame | None, length: int, turns_per_task: int
+) -> DataFrame:
+    """Runs of turns: `conv_id`, the turns before their `start`, their `digests` and `tokens`."""
     listed = F.sort_array(F.collect_list(F.struct("place", "digest", "tokens")))
     segments = (
-        number_within(turns, "conv_id", ["turn", "digest"], "place", turns_per_task)
+        _numbered_turns(messages, turns_per_task, "tokens")
         .groupBy("conv_id", F.expr(f"(place - 1) DIV {length} * {length}").alias("start"))
         .agg(F.unhex(F.array_join(listed["digest"], "")), listed["tokens"])
-        .toDF("conv_id", "start", "digests", "tokens")
+        .toDF(*SEGMENT, "digests", "tokens")
     )
     if conversations is None:
         return segments
-    listed_ids = conversations.select(conv_id).dropna().distinct()
-    return segments.join(listed_ids, "conv_id", "full").selectExpr(
-        "conv_id",
-        "nvl(start, 0) AS start",
-        "nvl(digests, X'') AS digests",
-        "nvl(tokens, array()) AS tokens",
-    )
+    ids = conversations.select(F.col("conv_id").cast("long")).dropna().distinct()
+    return _or_empty(segments, ids.withColumn("start", F.lit(0).cast("long")))
+
+
+def _or_empty(segments: DataFrame, needed: DataFrame) -> DataFrame:
+    """Join the rows `needed` to their segments, and make an empty segment where there is none."""
+    empty = {"digests": F.expr("nvl(digests, X'')"), "tokens": F.expr("nvl(tokens, array())")}
+    return segments.join(needed, SEGMENT, "full").withColumns(empty)
 
 
 def _chained(segments: DataFrame, length: int) -> DataFrame:
     """Add `origin`, a digest of the conversation's earlier segments, and whether it `goes_on`.
 
-    A full last segment gets an empty one after it, so every starting point has all its members.
+    The origin is made of sums of hashes, which several tasks can add up for one conversation. A
+    full last segment gets an empty one after it, so every starting point has all its members.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("start")
-    ends_full = F.lead("start").over(in_order).isNull() & (F.size("tokens") == length)
-    empty = f"struct(start + {length} AS start, X'' AS digests, slice(tokens, 1, 0) AS tokens)"
-    segments = segments.withColumn("n", 1 + ends_full.cast("int")).selectExpr(
-        "conv_id", f"inline(slice(array(struct(start, digests, tokens), {empty}), 1, n))"
+    is_full = F.size("tokens") == length
+    halves = {h: F.xxhash64(F.lit(h), "start", "digests").cast("decimal(20, 0)") for h in "ab"}
+    hashed = segments.where(is_full).withColumns(halves).select(*SEGMENT, *halves)
+    summed = running_totals_within(hashed, "conv_id", ["start"], {h: F.col(h) for h in halves})
+    origins = summed.select(
+        "conv_id",
+        (F.col("start") + length).alias("start"),
+        F.unhex(F.md5(F.concat_ws(":", *halves))).alias("origin"),
     )
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "start", "digests")).over(earlier) for half in "ab")
-    origin = F.unhex(F.concat(*(F.lpad(F.hex(F.zeroifnull(half)), 16, "0") for half in halves)))
-    goes_on = F.lead("start").over(in_order).isNotNull()
-    return segments.withColumns({"origin": origin, "goes_on": goes_on})
+    origin = F.nvl("origin", F.lit(ROOT))
+    return _or_empty(segments, origins).withColumns({"origin": origin, "goes_on": is_full})
 
 
-def _with_what_follows(segments: DataFrame, starts: DataFrame) -> DataFrame:
+def _with_what_follows(segments: DataFrame, starts: DataFrame, length: int) -> DataFrame:
     """Give each segment what lies below its end, where its conversation is the smallest member."""
-    backwards = Window.partitionBy("conv_id").orderBy(F.desc("start"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    below = {name: F.sum(name).over(later) for name in BELOW}
-    below["n_children"] = F.lag("n_children").over(backwards)
     starts = starts.selectExpr("conv_id", "depth AS start", *BELOW)
-    joined = segments.join(starts, ["conv_id", "start"], "left")
-    return joined.withColumns({name: F.zeroifnull(total) for name, total in below.items()})
+    later = segments.where("start > 0").select(SEGMENT).join(starts, SEGMENT, "left").fillna(0)
+    whole_subtree = {name: F.col(name) for name in ("n_leaves", "saved_tokens")}
+    below = running_totals_within(later, "conv_id", [F.desc("start")], whole_subtree)
+    below = below.withColumn("start", F.col("start") - length)
+    return segments.join(below, SEGMENT, "left").fillna(0, BELOW)
 
 
 def _merged(parts: DataFrame) -> DataFrame:

@@ -99,6 +99,26 @@ def test_a_common_chat_and_an_endless_one_are_spread_over_tasks(spark):
     assert common == (1, 1, -1, 2000, 0, 1, 3998, 2)
 
 
+def test_no_step_brings_all_segments_of_one_chat_to_one_task(spark):
+    columns = "7L AS conv_id", "id AS turn", "'user' AS role", "'again' AS text"
+    messages = spark.range(3000, numPartitions=4).selectExpr(*columns)
+    with shuffle_loads(spark, tasks=8) as loads:
+        trie = build_prefix_trie(messages, messages, shard_turns=400, segment_turns=2)
+        nodes = materialise(trie.nodes)
+    assert all(max(load) < sum(load) / 3 for load in loads if sum(load) > 500)
+    chain = [(7, d, 7 if d else None, 1, int(d < 3000), 1, 0, int(d > 0)) for d in range(3001)]
+    assert rows_of(nodes) == sorted(chain, key=repr)
+
+
+def test_nodes_give_back_their_last_turns(spark):
+    rows = [(c, 0, "system", "Be brief.") for c in (3, 4)] + [(4, 1, None, "Hi"), (4, 1, "x", None)]
+    messages = frame(spark, rows, MESSAGE)
+    turns = build_prefix_trie(messages).with_last_turns(messages).sort("depth")
+    root, shared, *tied = map(tuple, turns.select("n_convs", "role", "text").collect())
+    assert (root, shared) == ((2, None, None), (2, "system", "Be brief."))
+    assert sorted(tied) == [(1, "", "Hi"), (1, "x", "")]
+
+
 def test_odd_messages(spark):
     long = "word " * 200_000
     rows = [
