@@ -12,7 +12,7 @@ Short texts are far from every centroid, which is why this radius is learned per
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import starmap
 
 import numpy as np
@@ -27,6 +27,7 @@ from starcast.llm.ngrams import Ngrams, Sparse
 from starcast.operators import arrays
 from starcast.operators.ranking import top_per_group
 from starcast.sources.scratch import materialise_with
+from starcast.sources.store import Store
 
 UNDETERMINED = "und"
 # Texts are clustered in this many dimensions, into which their slots are folded with signs.
@@ -75,6 +76,35 @@ class LanguageModel:
     centroids: np.ndarray
     radii: np.ndarray
 
+    @classmethod
+    def read(cls, store: Store) -> LanguageModel:
+        """The model in one version of a store."""
+        settings = store.properties["language_model"]
+        slots = store.read("language_slots").toArrow().sort_by("slot")
+        return cls(
+            Vectoriser(Ngrams(**settings["ngrams"]), arrays.values(slots["idf"])),
+            settings["languages"],
+            np.array(settings["firsts"], np.intp),
+            arrays.elements(slots["centroids"]).reshape(len(slots), len(slots["centroids"][0])),
+            np.reshape(settings["radii"], (-1, BANDS)),
+        )
+
+    def save(self, store: Store) -> Store:
+        """Commit the model, a row per slot, so that later jobs can apply it without any labels."""
+        slots = {
+            "slot": np.arange(len(self.centroids)),
+            "idf": self.vectoriser.idf,
+            "centroids": arrays.to_lists(self.centroids),
+        }
+        settings = {
+            "ngrams": asdict(self.vectoriser.ngrams),
+            "languages": self.languages,
+            "firsts": self.firsts.tolist(),
+            "radii": self.radii.tolist(),
+        }
+        table = store.spark.createDataFrame(pa.table(slots))
+        return store.commit({"language_slots": table}, properties={"language_model": settings})
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score`, `margin` and `rejected` to every row, from its `text` alone.
 

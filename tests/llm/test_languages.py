@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import ngrams, queries
-from starcast.llm.languages import fit_language_model, keep_languages
+from starcast.llm.languages import LanguageModel, fit_language_model, keep_languages
 from starcast.llm.ngrams import Ngrams
+from starcast.sources.store import Store
 from tests.llm.support import documents, frame, odd_rows, with_clashing_columns
 from tests.support import read_table, rows_of
 
@@ -100,6 +101,21 @@ def test_each_script_gets_a_centroid_from_a_bounded_sample_in_any_order(spark):
     assert min(row.score for row in fit(docs, 1).identify(probes).collect()) < 0.75
 
 
+def test_a_stored_model_judges_like_the_fitted_one(spark, model, tmp_path):
+    model.save(Store.open(spark, str(tmp_path)))
+    stored = LanguageModel.read(Store.open(spark, str(tmp_path)))
+    fresh = frame(spark, map(sentence, range(1000, 1020)), LABELLED)
+    assert rows_of(stored.identify(fresh)) == rows_of(model.identify(fresh))
+
+
+def test_languages_that_tie_go_by_name_and_too_many_are_refused(spark):
+    twins = frame(spark, [(1, "one text", "b"), (1, "one text", "a")], LABELLED)
+    judged = fit_language_model(twins).identify(twins).select("lang_pred", "score", "margin")
+    assert rows_of(judged) == [("a", 1.0, 0.0)] * 2
+    with pytest.raises(ValueError, match="2 languages"):
+        fit_language_model(twins, max_languages=1)
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (7, "12 + 😀 ́", "a")]))
     judged = model.identify(docs.selectExpr("*", "'old' AS score"))
