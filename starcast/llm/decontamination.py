@@ -69,7 +69,8 @@ def find_leaks(
         F.col("shared") >= _needed(F.col("size"), threshold)
     )
     ids = materialise(named.select("item", "item_id").distinct())
-    leaks = lookup(verified, ids, "item", "inner", frequency=candidates.groupBy("item").count())
+    per_item = candidates.groupBy("item").count()
+    leaks = lookup(verified, ids, "item", "inner", frequency=per_item, spread_by=["key"])
     containment = (F.col("shared") / F.col("size")).alias("containment")
     return leaks.select("key", "key.doc_id", "item_id", containment, "rows")
 
@@ -166,13 +167,10 @@ def _candidates(
     sketches = shingles.where(in_sketch).select("key", "hash", "place")
 
     postings = signatures.select(F.explode("signature").alias("hash"), "item", "size", "collisions")
-    pair = ["key", "item", "size", "collisions"]
     # Every copy of a row collides at the same places, which counts them without another scan.
     return (
         _probe(sketches, materialise(postings), "inner")
-        .groupBy(*pair, "hash", "place")
-        .count()
-        .groupBy(pair)
+        .groupBy("key", "item", "size", "collisions")
         .agg(F.size(F.collect_set("hash")).alias("hits"), F.max("count").alias("rows"))
         .where("hits >= collisions")
         .select("key", "rows", "item", "size")
@@ -191,13 +189,22 @@ def _shared_shingles(
     texts = lookup(docs, suspects.select("key"), "key", "semi", frequency=suspects)
     shingles = _shingles(texts, "key", F.lit(widths), max(widths)).select("key", "shingle", "hash")
     present = _probe(shingles, hashes, "semi").select("key", "shingle")
-    wanted = lookup(candidates, item_shingles.select("item", "shingle"), "item", "inner")
-    shared = wanted.join(present.distinct(), ["key", "shingle"], "semi")
+    of_items = item_shingles.select("item", "shingle")
+    wanted = lookup(candidates, of_items, "item", "inner", spread_by=["key"])
+    shared = wanted.join(present, ["key", "shingle"], "semi")
     return shared.groupBy(candidates.columns).agg(F.count("*").alias("shared"))
 
 
 def _probe(shingles: DataFrame, index: DataFrame, how: str) -> DataFrame:
-    """Join on `hash`. Before a shuffle, a bit set of fixed size drops hashes that cannot match."""
-    if not fits_broadcast(index):
-        shingles = materialise(screen(shingles, index, F.col("hash"), "semi"))
-    return lookup(shingles, index, "hash", how)
+    """The distinct rows of a join on `hash`, each with the `count` of its copies.
+
+    Before a shuffle, a bit set of fixed size drops hashes that cannot match, and copies are merged.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns).count()
+
+    if fits_broadcast(index):
+        return counted(lookup(shingles, index, "hash", how))
+    possible = materialise(counted(screen(shingles, index, F.col("hash"), "semi")))
+    return lookup(possible, index, "hash", how, spread_by=["key"])
