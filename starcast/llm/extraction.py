@@ -26,6 +26,8 @@ from starcast.llm.markup import ARTICLES, HEADINGS, PAGE, Element, Hint, Line, r
 
 # What is left of a line's ratio under each `Hint`, and outside an element marked as the article.
 HINT_WEIGHTS, OUTSIDE_WEIGHT = np.array([1, 1 / 2, 1, 1 / 32]), 1 / 4
+# Beyond this many, the tags before a line are empty wrappers that say nothing about its text.
+MOST_TAGS = 32
 # Clustering splits any page in two, even one that is all furniture or all prose.
 LOWEST_THRESHOLD, HIGHEST_THRESHOLD = 0.02, 3.5
 # Links divide a page where the smoothed ratio falls below this share of the threshold.
@@ -105,7 +107,7 @@ class _Profile:
         if article:
             weights[: article.first] *= OUTSIDE_WEIGHT
             weights[article.end :] *= OUTSIDE_WEIGHT
-        tags = np.maximum(1, [line.tags for line in lines])
+        tags = np.clip([line.tags for line in lines], 1, MOST_TAGS)
         self._ratios = weights * np.log1p(self._lengths / tags)
         self._smoothed = gaussian_smooth(self._ratios, sigma)
         # A lowered line takes as little from its neighbours as it gives to them.
