@@ -22,7 +22,7 @@ from starcast.operators import arrays
 from starcast.operators.joins import stored_bytes
 from starcast.operators.ranking import running_total
 from starcast.operators.shards import Shards
-from starcast.session import shuffle_partitions
+from starcast.session import overridden, shuffle_partitions
 
 # A shard is a Parquet file with one row. `part` is the range of ids that a task wrote, and
 # `offset` the number of tokens in that part's earlier shards.
@@ -93,7 +93,9 @@ class TokenShards:
         build = partial(_build_shards, definition, end_id, shard_tokens)
         options = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
         shards = ordered.mapInArrow(build, from_arrow_schema(SHARD))
-        shards.write.options(**options).parquet(f"{path}/shards", partitionBy="part")
+        # A task writes one part. Unless it may open a second, Spark gathers and sorts its shards.
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+            shards.write.options(**options).parquet(f"{path}/shards", partitionBy="part")
         written = cls(spark, path)
         written._write_index()
         return written
