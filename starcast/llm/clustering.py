@@ -29,6 +29,20 @@ def spherical_kmeans(directions: np.ndarray, count: int, seed: int = 0) -> np.nd
     return centres[np.unique(nearest_centre(directions, centres))]
 
 
+def farthest_first(directions: np.ndarray, count: int) -> np.ndarray:
+    """Each unit row's group among up to `count`, of which even the widest is narrow.
+
+    A new group begins at the row farthest from all earlier beginnings (Gonzalez, 1985). So a few
+    stray rows get a group of their own, where k-means would let them widen a large one.
+    """
+    nearest, groups = np.full(len(directions), -np.inf), np.zeros(len(directions), int)
+    for group in range(count):
+        cosines = directions @ directions[nearest.argmin()]
+        groups[cosines > nearest] = group
+        nearest = np.maximum(nearest, cosines)
+    return groups
+
+
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each vector, the unit centre at the smallest angle."""
     return (vectors @ centres.T).argmax(axis=1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.clustering import nearest_centre, spherical_kmeans
+from starcast.llm.clustering import farthest_first, nearest_centre, spherical_kmeans
 from starcast.llm.neighbours.collisions import Hashing, SortedArrays, norms
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
@@ -28,7 +28,7 @@ from starcast.sources.scratch import materialise, materialise_with
 from starcast.sources.store import Store
 
 # The most children of a node, and the most cones that describe a block.
-FANOUT, BLOCK_CONES = 64, 64
+FANOUT, BLOCK_CONES = 64, 256
 # A node's centres are fitted on about one block of its vectors, and on no fewer than this many.
 LEAST_SAMPLE = 256
 # The projections of a short vector weigh more than the vector, so it counts as this long.
@@ -238,12 +238,11 @@ def _index_block(hashing: Hashing, layout: pa.Schema, rows: pa.Table) -> pa.Tabl
 
 
 def _cones(vectors: np.ndarray) -> list[tuple]:
-    lengths = norms(vectors)
-    directions = vectors / lengths[:, None]
-    axes = spherical_kmeans(directions, min(math.isqrt(len(vectors)), BLOCK_CONES))
-    nearest = nearest_centre(directions, axes)
-    cosines = np.vecdot(directions, axes[nearest])
-    return [
-        (axes[nearest[own[0]]], cosines[own].min(), lengths[own].min(), lengths[own].max())
-        for own in arrays.groups(nearest)
-    ]
+    """Cones around a block's vectors. One wide cone would be enough to draw every query."""
+    lengths, count = norms(vectors), min(2 * math.isqrt(len(vectors)), BLOCK_CONES)
+    directions, cones = vectors / lengths[:, None], []
+    for own in arrays.groups(farthest_first(directions.astype(np.float32), count)):
+        total = directions[own].sum(axis=0, keepdims=True)
+        axis = total[0] / norms(total) if total.any() else directions[own[0]]
+        cones.append((axis, (directions[own] @ axis).min(), lengths[own].min(), lengths[own].max()))
+    return cones

@@ -44,7 +44,7 @@ from starcast.sources.scratch import materialise
 
 # The size of a batch of queries against that of a block. It keeps tasks short.
 BATCH_SHARE = 1 / 4
-BOUNDED_AT_ONCE = 256
+BOUNDED_AT_ONCE = 64
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Given a query, its floor and which vectors to skip, a search returns places and their scores.

@@ -81,6 +81,17 @@ def test_a_stored_index_lets_queries_on_clustered_data_skip_most_blocks(spark, t
     assert examined.value < 0.1 * 80 * 8000
 
 
+def test_large_blocks_of_many_clusters_are_skipped_too(spark):
+    random = np.random.default_rng(0)
+    centres = np.repeat(random.normal(size=(400, 64)), 50, axis=0)
+    values = (centres + random.normal(0, 0.2, centres.shape)).astype(np.float32)
+    vectors, examined = frame(spark, enumerate(values), VECTOR), spark.sparkContext.accumulator(0)
+    index = build_index(vectors, block_values=64 * 4000)
+    found = search_index(index, vectors.where("vec_id % 500 = 0"), 10, examined).toPandas()
+    assert recall(found, range(20_000), values.astype(float), range(0, 20_000, 500), 10) >= 0.95
+    assert examined.value < 0.2 * 40 * 20_000
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     vectors = frame(spark, [(i, [0.1, 0.7, -0.3]) for i in range(900)], VECTOR)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, block_values=10_000)
