@@ -1,52 +1,22 @@
-"""Building the index: a tree of cones over blocks of vectors (Ram and Gray, 2012).
-
-Vectors of one length start in one node. A node too large for a task is divided around centres that
-are fitted on a sample of it, level by level, until every node is a block. Each node records cones
-that hold all its vectors, and these bound the score that any of them can have with a query.
-"""
+"""Building the index: sorted projections per block, and a tree of cones above the blocks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from starcast.llm.clustering import farthest_first, nearest_centre, spherical_kmeans
-from starcast.llm.neighbours.collisions import Hashing, SortedArrays, norms
+from starcast.llm.neighbours.collisions import Hashing, SortedArrays
+from starcast.llm.neighbours.cones import CONE, ConeTree, cones_around, form_blocks, vectors_of
 from starcast.operators import arrays
-from starcast.operators.joins import lookup
-from starcast.operators.shards import deal
-from starcast.sources.scratch import materialise, materialise_with
+from starcast.sources.scratch import materialise
 from starcast.sources.store import Store
 
-# The most children of a node, and the most cones that describe a block.
-FANOUT, BLOCK_CONES = 64, 256
-# A node's centres are fitted on about one block of its vectors, and on no fewer than this many.
-LEAST_SAMPLE = 256
-# The projections of a short vector weigh more than the vector, so it counts as this long.
-LEAST_WIDTH = 64
-# Cones are widened by this angle, which is far more than rounding can move a vector.
-ROUNDING_ANGLE = 1e-6
-
-# The vectors within an angle of the unit `axis`, given by its `cosine`, and between two lengths.
-CONE = pa.struct(
-    {
-        "axis": pa.list_(pa.float64()),
-        "cosine": pa.float64(),
-        "shortest": pa.float64(),
-        "longest": pa.float64(),
-    }
-)
-_CHILD = pa.schema({"node": pa.string(), "child": pa.string(), "centre": pa.list_(pa.float64())})
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -89,23 +59,7 @@ def build_index(
     rows = usable(vectors)
     ids_recur = rows.agg(F.count_distinct("vec_id") < F.count("*")).first()[0]
     rows = materialise(rows.distinct()) if ids_recur else rows
-    room = F.greatest(F.floor(block_values / F.max(weight())), F.lit(2)).alias("room")
-    size, is_large = F.count("*").alias("size"), F.col("size") > F.col("room")
-    sizes, found = materialise_with(rows.groupBy("node").agg(room, size), n=F.count_if(is_large))
-
-    settled, levels, columns = [], [], rows.columns
-    while found["n"]:
-        large = sizes.where(is_large).select("node", "room", "size")
-        marked = lookup(rows.select(columns), large, "node", frequency=sizes.select("node", "size"))
-        settled.append(marked.where("size IS NULL").select(columns))
-        children, rows = _divide(marked.where("size IS NOT NULL"), large)
-        extent = F.min("cosine"), F.min("length"), F.max("length")
-        extent = [column.alias(name) for column, name in zip(extent, CONE.names[1:])]
-        sizes = rows.groupBy("node").agg(room, size, *extent)
-        sizes, found = materialise_with(sizes, n=F.count_if(is_large))
-        levels.append(children.join(sizes.withColumnRenamed("node", "child"), "child"))
-
-    blocks = reduce(DataFrame.unionByName, settled, rows.select(columns))
+    blocks, levels = form_blocks(rows, block_values)
     cones = from_arrow_type(pa.list_(CONE))
     schema = blocks.schema.toNullable().add("place", "long").add("pages", "binary")
     schema = schema.add("keys", "binary").add("cones", cones)
@@ -113,15 +67,8 @@ def build_index(
     entries = materialise(
         blocks.groupBy("node").applyInArrow(lambda own: _index_block(hashing, layout, own), schema)
     )
-    described = entries.where("place = 0").select(F.col("node").alias("child"), "cones")
-    if levels:
-        one_cone = F.array(F.struct(F.col("centre").alias("axis"), *CONE.names[1:]))
-        edges = reduce(DataFrame.unionByName, levels).join(described, "child", "left")
-        edges = materialise(edges.select(*_CHILD.names, F.nvl("cones", one_cone).alias("cones")))
-    else:
-        no_edges = _CHILD.append(pa.field("cones", pa.list_(CONE))).empty_table()
-        edges = vectors.sparkSession.createDataFrame(no_edges)
-    return VectorIndex(entries.drop("cones"), edges, hashing, block_values, len(levels))
+    tree = ConeTree.link(levels, entries.where("place = 0"), block_values)
+    return VectorIndex(entries.drop("cones"), tree.edges, hashing, block_values, tree.depth)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -137,90 +84,6 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def weight() -> Column:
-    """How many numbers a row counts for in a block."""
-    return F.greatest(F.size("embedding"), F.lit(LEAST_WIDTH))
-
-
-def vectors_of(rows: pa.Table | pa.StructArray, column: str = "embedding") -> np.ndarray:
-    """One or more vectors of equal length as a matrix of doubles."""
-    lists = rows[column] if isinstance(rows, pa.Table) else rows.field(column)
-    return arrays.matrix(lists, len(lists[0])).astype(np.float64, copy=False)
-
-
-def highest_scores(queries: np.ndarray, cones: pa.ChunkedArray) -> np.ndarray:
-    """For each query and each list of cones, a score that no vector inside them exceeds."""
-    flat, lengths = cones.combine_chunks().flatten(), norms(queries)[:, None]
-    cosine, shortest, longest = (arrays.values(flat.field(name)) for name in CONE.names[1:])
-    to_axis = np.arccos(((queries / lengths) @ vectors_of(flat, "axis").T).clip(-1, 1))
-    least_angle = np.maximum(to_axis - np.arccos(cosine.clip(-1, 1)), 0)
-    reach = np.cos(least_angle) + ROUNDING_ANGLE
-    bounds = lengths * reach * np.where(reach > 0, longest, shortest)
-    return np.maximum.reduceat(bounds, arrays.offsets(arrays.lengths(cones))[:-1], axis=1)
-
-
-def meet(
-    rows: DataFrame,
-    residents: DataFrame,
-    batches: DataFrame,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Call `function` on batches of the `rows` at each node, beside all the node's `residents`.
-
-    The table `batches` has that number for each `node` of `rows`, which carry it as well.
-    """
-    dealt = rows.withColumn("batch", deal(F.col("batches"), "vec_id", "embedding"))
-    copied = lookup(residents, batches, "node", "inner", frequency=batches).withColumn(
-        "batch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("batches") - 1))
-    )
-    left, right = (side.drop("batches").groupBy("node", "batch") for side in (dealt, copied))
-    layout = to_arrow_schema(schema)
-    return left.cogroup(right).applyInArrow(
-        lambda batch, others: function(batch, others).select(layout.names).cast(layout), schema
-    )
-
-
-def _divide(rows: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The children of large nodes, and the rows in these with their `length` and `cosine` there."""
-    rows = rows.withColumn("ticket", F.xxhash64("node", "vec_id", "embedding"))
-    is_drawn = deal(F.col("size"), "ticket") < F.greatest("room", F.lit(LEAST_SAMPLE))
-    samples = rows.where(is_drawn).groupBy("node")
-    children = materialise(samples.applyInArrow(_fit_children, from_arrow_schema(_CHILD)))
-
-    batches = F.ceil(F.col("size") / F.col("room")).alias("batches")
-    schema = rows.select("vec_id", "embedding", "node").schema.toNullable()
-    schema = schema.add("length", "double").add("cosine", "double")
-    rows, nodes = rows.select("*", batches), nodes.select("node", batches)
-    return children, materialise(meet(rows, children, nodes, _assign, schema))
-
-
-def _fit_children(sample: pa.Table) -> pa.Table:
-    """A centre that draws most of a node is shared by several children, so every node shrinks."""
-    node, size, room = (sample[name][0].as_py() for name in ("node", "size", "room"))
-    vectors = vectors_of(sample.sort_by("ticket"))
-    directions, wanted = vectors / norms(vectors)[:, None], min(math.ceil(2 * size / room), FANOUT)
-    centres = spherical_kmeans(directions, wanted)
-    shares = np.bincount(nearest_centre(directions, centres), minlength=len(centres)) / len(sample)
-    is_shared = (shares > 1 / 2) & (shares * size > room)
-    centres = np.repeat(centres, np.where(is_shared, np.ceil(shares * wanted), 1).astype(int), 0)
-    names = [f"{node}/{child}" for child in range(len(centres))]
-    return pa.table([[node] * len(names), names, arrays.to_lists(centres)], schema=_CHILD)
-
-
-def _assign(rows: pa.Table, children: pa.Table) -> pa.Table:
-    children, vectors = children.sort_by("child"), vectors_of(rows)
-    centres, owner = np.unique(vectors_of(children, "centre"), axis=0, return_inverse=True)
-    lengths, sharers = norms(vectors), np.bincount(owner)
-    directions = vectors / lengths[:, None]
-    nearest = nearest_centre(directions, centres)
-    turn = arrays.values(rows["ticket"]) % sharers[nearest]
-    child = np.argsort(owner, kind="stable")[arrays.offsets(sharers)[nearest] + turn]
-    columns = {name: rows[name] for name in ("vec_id", "embedding")}
-    columns |= {"node": children["child"].take(child), "length": lengths}
-    return pa.table(columns | {"cosine": np.vecdot(directions, centres[nearest])})
-
-
 def _index_block(hashing: Hashing, layout: pa.Schema, rows: pa.Table) -> pa.Table:
     vectors = vectors_of(rows)
     # Sorting whole rows as bytes gives an order that does not depend on the given one.
@@ -232,17 +95,6 @@ def _index_block(hashing: Hashing, layout: pa.Schema, rows: pa.Table) -> pa.Tabl
         "place": pa.array(np.arange(len(rows))),
         "pages": pa.array([pages.tobytes() for pages in sorted_arrays.pages.T.copy()]),
         "keys": pa.array([sorted_arrays.keys.tobytes(), *blanks]),
-        "cones": pa.array([_cones(vectors), *blanks], pa.list_(CONE)),
+        "cones": pa.array([cones_around(vectors), *blanks], pa.list_(CONE)),
     }
     return pa.table([*rows.columns, *added.values()], [*rows.column_names, *added]).cast(layout)
-
-
-def _cones(vectors: np.ndarray) -> list[tuple]:
-    """Cones around a block's vectors. One wide cone would be enough to draw every query."""
-    lengths, count = norms(vectors), min(2 * math.isqrt(len(vectors)), BLOCK_CONES)
-    directions, cones = vectors / lengths[:, None], []
-    for own in arrays.groups(farthest_first(directions.astype(np.float32), count)):
-        total = directions[own].sum(axis=0, keepdims=True)
-        axis = total[0] / norms(total) if total.any() else directions[own[0]]
-        cones.append((axis, (directions[own] @ axis).min(), lengths[own].min(), lengths[own].max()))
-    return cones

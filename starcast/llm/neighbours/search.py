@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from starcast.llm.clustering import nearest_centre
 from starcast.llm.neighbours.collisions import (
     CollisionIndex,
     Examined,
@@ -27,25 +25,14 @@ from starcast.llm.neighbours.collisions import (
     SortedArrays,
     inner_products,
 )
-from starcast.llm.neighbours.index import (
-    VectorIndex,
-    build_index,
-    highest_scores,
-    meet,
-    usable,
-    vectors_of,
-    weight,
-)
+from starcast.llm.neighbours.cones import ConeTree, vectors_of, visit, weight
+from starcast.llm.neighbours.index import VectorIndex, build_index, usable
 from starcast.operators import arrays
 from starcast.operators.joins import lookup
 from starcast.operators.ranking import top_per_group
 from starcast.operators.shards import deal
 from starcast.sources.scratch import materialise
 
-# The size of a batch of queries against that of a block. It keeps tasks short.
-BATCH_SHARE = 1 / 4
-BOUNDED_AT_ONCE = 64
-
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Given a query, its floor and which vectors to skip, a search returns places and their scores.
 Search = Callable[..., Examined]
@@ -76,35 +63,21 @@ def search_index(
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
-    visit = partial(_visit, index.block_values)
+    tree = ConeTree(index.edges, index.block_values, index.depth)
     search = partial(_search_block, partial(_loaded, index.hashing, count), count, examined)
 
-    def descend(visits: DataFrame, step: Callable) -> DataFrame:
-        """Take `step` on every level, and keep the visits that reach a block."""
-        levels = [visits]
-        for _ in range(index.depth):
-            levels.append(materialise(visit(levels[-1], index.edges, step, visits.schema)))
-        inner = index.edges.select("node")
-        return lookup(reduce(DataFrame.union, levels), inner, "node", "anti")
-
-    homes = usable(queries).withColumn("floor", F.lit(-math.inf))
-    if index.depth:
-        homes = descend(homes, _to_nearest_child)
-    first = _best(visit(homes, index.entries, search, from_arrow_schema(_FOUND)), count)
-    if not index.depth:
+    def found_by(visits: DataFrame) -> DataFrame:
+        return visit(index.block_values, visits, index.entries, search, from_arrow_schema(_FOUND))
+
+    homes = tree.homes(usable(queries).withColumn("floor", F.lit(-math.inf)))
+    first = _best(found_by(homes), count)
+    if not tree.depth:
         return first
 
     first = materialise(first)
     floors = first.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), "score")
-    again = lookup(homes, floors, "vec_id").select(
-        "vec_id",
-        "embedding",
-        F.substring_index("node", "/", 1).alias("node"),
-        F.nvl("score", "floor").alias("floor"),
-        F.col("node").alias("home"),
-    )
-    others = descend(materialise(again), _to_promising_children).where("node != home")
-    further = visit(others, index.entries, search, from_arrow_schema(_FOUND))
+    again = lookup(homes, floors, "vec_id").withColumn("floor", F.nvl("score", "floor"))
+    further = found_by(tree.beyond_home(again.drop("score")))
     return _best(further.unionByName(first.drop("rank")), count)
 
 
@@ -125,49 +98,18 @@ def measure_recall(
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
     visits = usable(queries).withColumn("node", every_block).withColumn("floor", F.lit(-math.inf))
     search = partial(_search_block, _exhaustive, count, None)
-    exact = _best(_visit(block_values, visits, dealt, search, from_arrow_schema(_FOUND)), count)
+    exact = _best(visit(block_values, visits, dealt, search, from_arrow_schema(_FOUND)), count)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     marked = exact.join(hits, ["query_id", "vec_id"], "left")
     return marked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _visit(
-    block_values: int, visits: DataFrame, residents: DataFrame, step: Callable, schema: StructType
-) -> DataFrame:
-    """Bring the queries at each node to its `residents`, in as many batches as they need."""
-    batches = F.ceil(F.sum(weight()) / (block_values * BATCH_SHARE)).alias("batches")
-    crowds = materialise(visits.groupBy("node").agg(batches, F.count("*").alias("size")))
-    sized = lookup(visits, crowds.drop("size"), "node", frequency=crowds.drop("batches"))
-    return meet(sized, residents, crowds.drop("size"), step, schema.toNullable())
-
-
 def _best(found: DataFrame, count: int) -> DataFrame:
     distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(distinct, "query_id", [F.desc("score"), "vec_id"], count)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _to_nearest_child(visits: pa.Table, edges: pa.Table) -> pa.Table:
-    if not len(edges):
-        return visits[:0]
-    edges = edges.sort_by("child")
-    nearest = nearest_centre(vectors_of(visits), vectors_of(edges, "centre"))
-    return _moved(visits, edges["child"].take(nearest))
-
-
-def _to_promising_children(visits: pa.Table, edges: pa.Table) -> pa.Table:
-    if not len(edges):
-        return visits[:0]
-    parties = np.array_split(vectors_of(visits), math.ceil(len(visits) / BOUNDED_AT_ONCE))
-    bounds = np.concatenate([highest_scores(party, edges["cones"]) for party in parties])
-    query, child = np.nonzero(~(bounds < arrays.values(visits["floor"])[:, None]))
-    return _moved(visits.take(query), edges["child"].take(child))
-
-
-def _moved(visits: pa.Table, nodes: pa.ChunkedArray) -> pa.Table:
-    return visits.set_column(visits.schema.get_field_index("node"), "node", nodes)
-
-
 def _loaded(hashing: Hashing, count: int, block: pa.Table) -> tuple[np.ndarray, Search]:
     block = block.sort_by("place")
     pages = np.frombuffer(b"".join(block["pages"].to_numpy()), np.uint8).reshape(len(block), -1)
