@@ -8,13 +8,16 @@ and the best rows of other labels within that window are its negatives.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import dot_product
-from starcast.llm.threshold_join import Blocks, weight
-from starcast.sources.scratch import materialise, materialise_with
+from starcast.llm.threshold_join import best_in_windows
+from starcast.operators.ranking import top_per_group
+from starcast.sources.scratch import materialise, materialise_all, materialise_with
 
 # Two vectors of at most this squared length have an inner product well within 64 bits.
 LARGEST_SQUARE = 2**61
@@ -28,6 +31,7 @@ def mine_hard_negatives(
     window: tuple[float, float] = (0.8, 1.0),
     scale: int = 256,
     block_values: int = 2**20,
+    examined: Accumulator | None = None,
 ) -> DataFrame:
     """Triplets: `anchor_id`, `positive_id`, `rank` from 1, `negative_id` and both their scores.
 
@@ -41,16 +45,20 @@ def mine_hard_negatives(
     for 64-bit scores take no part. Vectors of different lengths are never compared. Of rows that
     repeat an id, the least by label and vector stands for it. Other columns are ignored, and no
     anchors or no vectors give no rows. A task holds about `block_values` numbers of either side,
-    however many rows share a label or a vector.
+    however many rows share a label or a vector. An anchor skips the blocks that cannot reach its
+    windows, and `examined` counts the pairs of an anchor and a row that do meet.
     """
     if min(positives, negatives) < 1 or not 0 <= window[0] <= window[1] <= 2:
         raise ValueError("expected counts of at least 1, and a window within 0 to 2")
-    blocks = _quantised(vectors, scale, block_values)
-    anywhere = anchors.select(F.col("vec_id").cast("long").alias("anchor_id")).dropna().distinct()
-    bounds = {"window_id": 0, "low": -2 * LARGEST_SQUARE, "high": 2 * LARGEST_SQUARE}
-    anywhere = anywhere.withColumns({name: F.lit(n).cast("long") for name, n in bounds.items()})
+    rows = _quantised(vectors, scale)
+    chosen = rows.join(anchors.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "semi")
+    rows, anchors = materialise_all(_first_copies(rows, max(positives + 1, negatives)), chosen)
+    search = partial(best_in_windows, rows, anchors, block_values=block_values, examined=examined)
 
-    nearest = blocks.best_in_windows(materialise(anywhere), same_label=True, count=positives)
+    bounds = {"window_id": 0, "low": -2 * LARGEST_SQUARE, "high": 2 * LARGEST_SQUARE}
+    bounds = (F.lit(number).cast("long").alias(name) for name, number in bounds.items())
+    anywhere = anchors.select(F.col("vec_id").alias("anchor_id"), *bounds)
+    nearest = search(anywhere, same_label=True, count=positives)
     low, high = (F.col("score") * F.lit(Decimal(str(share))) for share in window)
     windows = materialise(
         nearest.select(
@@ -61,7 +69,7 @@ def mine_hard_negatives(
             F.floor(high).cast("long").alias("high"),
         ).where("low <= high")
     )
-    mined = blocks.best_in_windows(windows, same_label=False, count=negatives)
+    mined = search(windows, same_label=False, count=negatives)
     return mined.join(windows, ["anchor_id", "window_id"]).selectExpr(
         "anchor_id",
         "window_id AS positive_id",
@@ -72,18 +80,24 @@ def mine_hard_negatives(
     )
 
 
-def _quantised(vectors: DataFrame, scale: int, block_values: int) -> Blocks:
+def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
     # A null, NaN or infinite component makes the square fail this test as well.
     fits = dot_product(embedding, embedding) <= LARGEST_SQUARE / scale**2
     rows = vectors.where(fits).select(
         F.col("vec_id").cast("long"),
         F.col("label").cast("string"),
-        F.transform(embedding, lambda x: F.floor(x * scale)).alias("vector"),
+        F.transform(embedding, lambda x: F.floor(x * scale)).alias("embedding"),
     )
-    totals = {"rows": F.count("*"), "values": F.zeroifnull(F.sum(weight()))}
-    rows, found = materialise_with(rows.dropna(subset=["vec_id", "label"]), **totals)
-    if rows.select("vec_id").distinct().count() < found["rows"]:
-        least = rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("least"))
-        rows, found = materialise_with(least.select("vec_id", "least.*"), **totals)
-    return Blocks(rows, found["values"], block_values)
+    rows, found = materialise_with(rows.dropna(subset=["vec_id", "label"]), rows=F.count("*"))
+    if rows.select("vec_id").distinct().count() == found["rows"]:
+        return rows
+    least = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("least"))
+    return materialise(least.select("vec_id", "least.*"))
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Rows of one label and vector score alike, so only their smallest ids can ever be chosen."""
+    keyed = rows.withColumn("digest", F.xxhash64("embedding"))
+    first = top_per_group(keyed, ["digest", "label", "embedding"], ["vec_id"], count)
+    return first.select(rows.columns)

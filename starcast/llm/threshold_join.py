@@ -6,33 +6,31 @@ Partial scores are accumulated over the indexed dimensions. A pair is pruned if
 cannot bring it into a window, and the rest are scored exactly. Each threshold starts near the top
 of its window and is lowered, indexing more dimensions, until the window is full or used up.
 
-Across the table the join runs in waves of ever more blocks. A window that one wave has filled
-starts the next from its last score, so later blocks prune more and return next to nothing.
+The rows lie in blocks of like direction. An anchor is first joined with its home block, and a
+window that this fills goes on from its last score. The anchor then meets only those blocks whose
+cones reach its lowest window, which loses nothing.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starcast.llm.neighbours.cones import grow_tree, visit
 from starcast.operators import arrays
 from starcast.operators.ranking import top_per_group
-from starcast.operators.shards import Shards, deal
-from starcast.sources.scratch import materialise, materialise_with
+from starcast.sources.scratch import materialise
 
 # A posting list covers this many dimensions, so that one matrix product walks it for all rows.
 LIST_WIDTH = 4
 # How far down its window a threshold stands in each step.
 LOWERING = (1 / 8, 1 / 4, 3 / 8, 1 / 2, 1)
-# Each wave reaches this many times as far into the blocks.
-GROWTH = 64
 PAIRS_AT_ONCE, VERIFIED_AT_ONCE = 2**19, 2**11
 # Partial scores are doubles. Bounds allow for an error of this share of the largest score.
 ROUNDING = 1e-9
@@ -41,71 +39,53 @@ WINDOW = ["anchor_id", "window_id"]
 _MATCH = pa.schema(dict.fromkeys([*WINDOW, "vec_id", "score"], pa.int64()))
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Stored `rows` of a unique `vec_id`, a `label` and a whole-number `vector`.
-
-    They hold so many `values` in all, and a task gets about `block_values` of them.
+def best_in_windows(
+    rows: DataFrame,
+    anchors: DataFrame,
+    windows: DataFrame,
+    same_label: bool,
+    count: int,
+    block_values: int,
+    examined: Accumulator | None = None,
+) -> DataFrame:
+    """For each window, the first `count` other rows whose score is from `low` to `high`.
+
+    Stored `rows` and `anchors` have a unique `vec_id`, a `label` and a whole-number `embedding`.
+    `windows` has a few rows per `anchor_id`, told apart by `window_id`. The result has both ids, a
+    `rank` from 1, `vec_id` and `score`. Higher scores come first, then smaller ids. Only rows of
+    the anchor's length, and of its label or of another, are searched. A block holds at most
+    `block_values` numbers, and `examined` counts the pairs of an anchor and a row that meet in one.
     """
+    blocks, tree = grow_tree(_at_roots(rows, same_label), block_values)
+    homes = tree.homes(_at_roots(anchors, same_label))
+    join = partial(_join_block, same_label, count, examined)
+    best = partial(top_per_group, by=WINDOW, order=[F.desc("score"), "vec_id"], count=count)
+
+    def asking(searched: DataFrame) -> DataFrame:
+        listed = searched.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+            F.collect_list(F.struct("window_id", "low", "high", "is_full")).alias("windows"),
+            F.min("low").cast("double").alias("floor"),
+        )
+        return homes.join(listed, "vec_id")
 
-    rows: DataFrame
-    values: int
-    block_values: int
+    def matches(visits: DataFrame) -> DataFrame:
+        return visit(block_values, visits, blocks, join, from_arrow_schema(_MATCH))
 
-    def best_in_windows(self, windows: DataFrame, same_label: bool, count: int) -> DataFrame:
-        """For each window, the first `count` other rows whose score is from `low` to `high`.
+    first = best(matches(asking(windows.withColumn("is_full", F.lit(False)))))
+    if not tree.depth:
+        return first
+    first = materialise(first)
+    last = first.where(F.col("rank") == count).select(*WINDOW, "score")
+    raised = {"low": F.nvl("score", "low"), "is_full": F.isnotnull("score")}
+    again = asking(windows.join(last, WINDOW, "left").withColumns(raised))
+    return best(matches(tree.beyond_home(again)).unionByName(first.drop("rank")))
 
-        `windows` has a few rows per `anchor_id`, the id of a row, told apart by `window_id`. The
-        result has both ids, a `rank` from 1, `vec_id` and `score`. Higher scores come first, then
-        smaller ids. Only rows of the anchor's length, and of its label or of another, are searched.
-        """
-        anchors = self.rows.withColumnRenamed("vec_id", "anchor_id")
-        anchors, found = materialise_with(
-            anchors.join(windows, "anchor_id", "semi"), values=F.zeroifnull(F.sum(weight()))
-        )
-        n_blocks = max(1, math.ceil(self.values / self.block_values))
-        n_batches = max(1, math.ceil(found["values"] / self.block_values))
-        join = partial(_join_cell, same_label, count)
-        wave, earlier, searched = range(1), [], windows.withColumn("is_full", F.lit(False))
-        while True:
-            cells = self._cells(anchors, searched, wave, n_blocks, n_batches)
-            best = cells.applyInArrow(join, from_arrow_schema(_MATCH))
-            best = reduce(DataFrame.unionByName, earlier, best)
-            best = top_per_group(best, WINDOW, [F.desc("score"), "vec_id"], count)
-            if wave.stop == n_blocks:
-                return best
-            best = materialise(best)
-            earlier = [best.drop("rank")]
-            last = best.where(F.col("rank") == count).select(*WINDOW, "score")
-            raised = {"low": F.nvl("score", "low"), "is_full": F.isnotnull("score")}
-            searched = windows.join(last, WINDOW, "left").withColumns(raised)
-            wave = range(wave.stop, min(wave.stop * GROWTH, n_blocks))
-
-    def _cells(
-        self, anchors: DataFrame, windows: DataFrame, wave: range, n_blocks: int, n_batches: int
-    ):
-        """Every block of the wave beside every batch of anchors, each with its windows."""
-
-        def every(numbers: range) -> Column:
-            return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
-
-        cores = anchors.sparkSession.sparkContext.defaultParallelism
-        n_batches = max(n_batches, cores // len(wave))
-        listed = F.collect_list(F.struct("window_id", "low", "high", "is_full")).alias("windows")
-        anchors = anchors.join(windows.groupBy("anchor_id").agg(listed), "anchor_id")
-        anchors = anchors.withColumn("batch", deal(n_batches, "anchor_id"))
-        rows = self.rows.withColumn("block", deal(n_blocks, "vec_id"))
-        rows = rows.where(F.col("block").between(wave[0], wave[-1]))
-        rows = rows.withColumn("batch", every(range(n_batches)))
-        anchors = anchors.withColumn("block", every(wave))
-        cells, shard = Shards(len(wave) * n_batches), F.col("block") * n_batches + F.col("batch")
-        rows, anchors = (cells.group(side.withColumn("shard", shard)) for side in (rows, anchors))
-        return rows.cogroup(anchors)
-
-
-def weight() -> Column:
-    """How many values a row counts for in a block."""
-    return F.greatest(F.size("vector"), F.lit(16))
+
+def _at_roots(rows: DataFrame, per_label: bool) -> DataFrame:
+    """Give the rows that may meet one root `node`. An empty vector scores like a single zero."""
+    width, label = F.size("embedding"), [F.hex("label")] * per_label
+    embedding = F.when(width > 0, F.col("embedding")).otherwise(F.array(F.lit(0).cast("long")))
+    return rows.withColumns({"node": F.concat_ws(":", width, *label), "embedding": embedding})
 
 
 class Strips:
@@ -201,46 +181,30 @@ def fill_windows(index: InvertedIndex, windows: pa.ChunkedArray, count: int) ->
     return best
 
 
-def _join_cell(same_label: bool, count: int, rows: pa.Table, anchors: pa.Table) -> pa.Table:
+def _join_block(
+    same_label: bool, count: int, examined: Accumulator | None, anchors: pa.Table, rows: pa.Table
+) -> pa.Table:
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        vectors = arrays.matrix(table["embedding"], len(table["embedding"][0]))
+        return arrays.values(table["vec_id"]), vectors
+
     if not len(rows) or not len(anchors):
         return _MATCH.empty_table()
-    rows, matches = rows.sort_by("vec_id"), [np.empty((4, 0), np.int64)]
-    labels, _ = arrays.encode(np.concatenate([rows["label"], anchors["label"]]))
-    widths = np.concatenate([arrays.lengths(side["vector"]) for side in (rows, anchors)])
-    for members in arrays.groups(widths * len(labels) + labels * same_label):
-        offered, asking = np.split(members, [np.searchsorted(members, len(rows))])
-        if len(offered) and len(asking):
-            block = rows.take(offered).append_column("kind", [labels[offered]])
-            batch = anchors.take(asking - len(rows)).append_column("kind", [labels[asking]])
-            matches += _join_group(block, batch, same_label, count)
-    return pa.table(list(np.hstack(matches)), schema=_MATCH)
-
-
-def _join_group(
-    rows: pa.Table, anchors: pa.Table, same_label: bool, count: int
-) -> list[np.ndarray]:
-    """The matches among vectors of one length, as rows of the result's four columns."""
-
-    def unpacked(table: pa.Table, key: str) -> list[np.ndarray]:
-        vectors = arrays.elements(table["vector"]).reshape(len(table), len(table["vector"][0]))
-        return [arrays.values(table[key]), arrays.values(table["kind"]), vectors]
-
-    ids, labels, vectors = unpacked(rows, "vec_id")
-    # Equal rows score alike, so any window is filled from the first few, even by one of them.
-    keys = np.column_stack([labels, vectors])
-    _, copy_of = np.unique(keys.view(f"V{keys[0].nbytes}").ravel(), return_inverse=True)
-    needed = np.sort(arrays.highest_per_group(copy_of, np.zeros(len(ids)), count + 1)[0])
-    ids, labels, vectors = ids[needed], labels[needed], vectors[needed]
+    if examined is not None:
+        examined.add(len(anchors) * len(rows))
+    rows = rows.sort_by("vec_id")
+    (ids, vectors), (anchor_ids, anchor_vectors) = unpacked(rows), unpacked(anchors)
+    labels, _ = arrays.encode(np.concatenate([anchors["label"], rows["label"]]))
+    own, others = (anchor_ids, ids) if same_label else np.split(labels, [len(anchors)])
     # With the heaviest dimensions first, the suffixes that can be left out are longest.
     order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
     block, step, matches = Strips(vectors, order), max(1, PAIRS_AT_ONCE // len(ids)), []
-    for some in (anchors.slice(start, step) for start in range(0, len(anchors), step)):
-        anchor_ids, anchor_labels, anchor_vectors = unpacked(some, "anchor_id")
-        index = InvertedIndex(Strips(anchor_vectors, order), block)
-        own, others = (anchor_ids, ids) if same_label else (anchor_labels, labels)
-        index.pending &= own[:, None] != others
-        window, row, score = fill_windows(index, some["windows"], count)
-        owner = arrays.owners(arrays.lengths(some["windows"]))[window]
-        window_ids = arrays.elements(some["windows"], "window_id")[window]
-        matches.append(np.stack([anchor_ids[owner], window_ids, ids[row], score]))
-    return matches
+    for some in (slice(start, start + step) for start in range(0, len(anchors), step)):
+        index = InvertedIndex(Strips(anchor_vectors[some], order), block)
+        index.pending &= own[some, None] != others
+        windows = anchors["windows"][some]
+        window, row, score = fill_windows(index, windows, count)
+        owner = arrays.owners(arrays.lengths(windows))[window]
+        window_ids = arrays.elements(windows, "window_id")[window]
+        matches.append(np.stack([anchor_ids[some][owner], window_ids, ids[row], score]))
+    return pa.table(list(np.hstack(matches)), schema=_MATCH)

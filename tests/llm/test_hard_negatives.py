@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.llm import threshold_join
 from starcast.llm.hard_negatives import mine_hard_negatives
+from starcast.llm.neighbours.cones import LEAST_WIDTH
 from starcast.llm.threshold_join import InvertedIndex, Strips, fill_windows
 from starcast.sources.scratch import materialise
 from tests.llm.support import frame, with_clashing_columns
@@ -69,12 +69,12 @@ def test_a_high_threshold_leaves_most_dimensions_and_pairs_untouched():
     assert index.indexed.max() <= 3 and index.pending.mean() > 0.6
 
 
-@pytest.mark.parametrize("block_values", [2**20, 16 * 100])
-def test_triplets_equal_brute_force_in_one_wave_or_several(spark, monkeypatch, block_values):
-    monkeypatch.setattr(threshold_join, "GROWTH", 3)
+@pytest.mark.parametrize("block_values", [2**20, LEAST_WIDTH * 100])
+def test_triplets_equal_brute_force_in_one_block_or_several(spark, block_values):
     random = np.random.default_rng(0)
     # Coarse values make many ties, and label 9 is so rare that its positives score below zero.
     values = random.integers(-2, 3, (700, 6)) / 2 * random.choice([0.1, 1, 3], (700, 1))
+    values[::45] = 0
     labels = np.where(np.arange(700) % 200 == 0, 9, random.integers(0, 3, 700))
     rows = list(zip(range(700), values.tolist(), labels.tolist()))
     vectors = frame(spark, rows, VECTOR)
@@ -87,11 +87,27 @@ def test_one_vector_and_label_in_most_rows_are_spread_over_tasks(spark):
     rows = [(i, [1.0, 0.0], 0) if i % 10 else (i, [0.9, i / 4000], 1) for i in range(1, 4001)]
     vectors = frame(spark, rows, VECTOR)
     with shuffle_loads(spark, tasks=8) as loads:
-        found = mine_hard_negatives(vectors, vectors.where("vec_id < 4"), block_values=16 * 450)
-        found = materialise(found)
+        anchors = vectors.where("vec_id < 4")
+        found = materialise(mine_hard_negatives(vectors, anchors, block_values=LEAST_WIDTH * 450))
     assert max(map(max, loads)) < 1000 and rows_of(found) == plain_triplets(rows, [1, 2, 3])
 
 
+def test_anchors_skip_other_clusters_and_surplus_copies(spark):
+    random = np.random.default_rng(0)
+    values = np.tile(random.normal(size=(60, 16)), (50, 1)) + random.normal(0, 0.1, (3000, 16))
+    values[::3] = values[0]
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    rows = list(zip(range(3000), values.tolist(), random.integers(0, 2, 3000).tolist()))
+    vectors, examined = frame(spark, rows, VECTOR), spark.sparkContext.accumulator(0)
+    found = mine_hard_negatives(
+        vectors, vectors.where("vec_id % 49 = 0"), block_values=LEAST_WIDTH * 200, examined=examined
+    )
+    anchor_ids = range(0, 3000, 49)
+    expected = plain_triplets(rows, anchor_ids)
+    assert rows_of(found) == expected and len(expected) == 25 * len(anchor_ids)
+    assert examined.value < len(anchor_ids) * len(rows) / 8
+
+
 def test_odd_rows(spark):
     fine = [(0, [1, 0], 1), (1, [1, 1], 1), (2, [0.9, 5], 2), (3, [0, 0], 2), (4, [0, 1e6], 2)]
     odd = [
