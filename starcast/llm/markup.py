@@ -61,6 +61,8 @@ LAYOUT_WORDS = _names(
     " posts primary reader right section side site slot stories text this thread tools top unit"
     " user wrap wrapper"
 )
+# Words that make a name a phrase, as in `comment-on-results`. Page parts are not named so.
+LINKING_WORDS = _names("about against and of on the versus")
 # A class such as `has-sidebar` or `tag-social` describes the content; it marks no furniture.
 DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -154,7 +156,8 @@ class _LineReader(HTMLParser):
         element.unseen = parent.unseen or tag in UNSEEN or _is_invisible(given)
         element.block = element if tag in BLOCKS else parent.block
         element.box = element if tag in BLOCKS and tag not in PARTS else parent.box
-        element.hint = _hint(tag, given)
+        # In a listing, a name such as `comment` is a kind of token.
+        element.hint = _hint(tag, {} if self._open["pre"] or self._open["code"] else given)
         if tag in BLOCKS:
             self.elements.append(element)
         elif parent is not parent.block:
@@ -230,6 +233,7 @@ def _name_hint(name: str, is_id: bool, of_section: bool) -> Hint:
         return Hint.NONE
     if words == {"header"}:
         return Hint.HEADER
-    has_topic = bool(words - sure - ambiguous)
-    in_doubt = is_id and has_topic if sure else has_topic or (is_id and of_section)
+    has_topic = bool(words - sure - ambiguous - LINKING_WORDS)
+    is_worded = is_id or not words.isdisjoint(LINKING_WORDS)
+    in_doubt = is_worded and has_topic if sure else has_topic or (is_id and of_section)
     return Hint.DOUBTFUL if in_doubt else Hint.FURNITURE

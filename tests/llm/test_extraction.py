@@ -62,6 +62,9 @@ INSERTS = {
     f"<section id='related-work'><h2>Before</h2><p>{LEAD}</p></section>": ["Before", LEAD],
     "<section id='social-impact'><p>None so far.</p></section>": ["None so far."],
     f"<div id='market-share'><h2>Share</h2><p>{LEAD}</p></div>": ["Share", LEAD],
+    f"<section class='comment-on-results'><p>{LEAD}</p></section>": [LEAD],
+    f"<div class='history-of-the-banner'><h2>Flags</h2><p>{LEAD}</p></div>": ["Flags", LEAD],
+    "<pre><code><span class='token comment'># sum</span><br>a + b</code></pre>": ["# sum", "a + b"],
     "<ul><li>It rose to <span class='share-price'>12 USD</span> today</ul>": [
         "It rose to 12 USD today"
     ],
@@ -107,6 +110,13 @@ def test_no_block_of_an_article_is_lost_to_its_name(wrapper, insert):
         assert found == [*BLOCKS[: place + 1], *INSERTS[insert], *BLOCKS[place + 1 :]]
 
 
+@pytest.mark.parametrize("name", ["ad-on-top", "ad-leaderboard", "comments-and-replies"])
+def test_adverts_and_comments_are_left_out_even_inside_an_article(name):
+    insert = f"<div class='{name}'><p>{LEAD}</p></div>"
+    body = "".join([PARAGRAPHS[0], insert, *PARAGRAPHS[1:]])
+    assert lines_of(f"<article>{HEADLINE}{body}</article>") == BLOCKS
+
+
 def test_an_article_keeps_the_lead_in_its_header_and_its_list_of_sources():
     header = f"<header>{HEADLINE}<h2>In brief</h2><p>By a writer</p><p>{LEAD}</p></header>"
     found = lines_of(f"<header>{LINKS}</header><article>{header}{BODY}{LINKS}</article>{LINKS}")
