@@ -19,19 +19,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from starcast.llm.clustering import nearest_centre, spherical_kmeans
 from starcast.llm.documents import whole_text
 from starcast.llm.ngrams import Ngrams, Sparse
 from starcast.operators import arrays
 from starcast.operators.ranking import top_per_group
-from starcast.sources.scratch import materialise_with
+from starcast.sources.scratch import materialise, materialise_with
 from starcast.sources.store import Store
 
 UNDETERMINED = "und"
 # Texts are clustered in this many dimensions, into which their slots are folded with signs.
 SKETCH_WIDTH = 2048
+# Weights are added up as whole multiples of this, so that their order does not matter.
+WEIGHT_UNIT = 2.0**-32
 # A band holds the texts whose number of distinct n-grams has so many bits.
 BANDS = 24
 # A band's radius is learned from its own texts if it has this many, and else from its neighbours.
@@ -46,6 +48,15 @@ _VERDICT = pa.struct(
         "band": pa.int32(),
     }
 )
+_SAMPLED = pa.schema(
+    {
+        "lang": pa.string(),
+        "ticket": pa.int64(),
+        "slot": pa.list_(pa.int32()),
+        "weight": pa.list_(pa.float32()),
+        "sketch": pa.list_(pa.float32()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -149,9 +160,10 @@ def fit_language_model(
 
     Document frequencies and radii cover all these rows, repeated ones included. Each language's
     centroids are fitted on a hash sample of at most `sample_per_language` of its distinct whole
-    texts. A text is rejected if its cosine is under `least_closeness` times the mean for its band
-    and language. Every task gets the model, so more than `max_languages` labels are refused. Order
-    and partitioning do not matter.
+    texts, of which one task holds only a fixed-size sketch each, however long they are. A text is
+    rejected if its cosine is under `least_closeness` times the mean for its band and language.
+    Every task gets the model, so more than `max_languages` labels are refused. Order and
+    partitioning do not matter.
     """
     labelled = docs.select(F.col("lang").cast("string"), _text().alias("text")).dropna()
     labelled = labelled.withColumn("ticket", F.xxhash64("text"))
@@ -166,12 +178,14 @@ def fit_language_model(
     drawn = labelled.join(F.broadcast(sizes), "lang").where(
         F.pmod("ticket", "texts") < sample_per_language
     )
-    sample = top_per_group(drawn.distinct(), "lang", ["ticket"], sample_per_language)
-    fitted = sample.groupBy("lang").applyInArrow(
-        lambda texts: _cluster(vectoriser, centroids_per_language, texts),
-        "lang STRING, centroid ARRAY<FLOAT>",
+    vectors = materialise(_sketched(drawn.distinct(), vectoriser))
+    sample = top_per_group(vectors.drop("slot", "weight"), "lang", ["ticket"], sample_per_language)
+    members = sample.groupBy("lang").applyInArrow(
+        lambda sketches: _cluster(centroids_per_language, sketches),
+        "lang STRING, ticket BIGINT, cluster BIGINT",
     )
-    fitted = fitted.toArrow().sort_by("lang")
+    fitted = _mean_directions(vectors.join(members, ["lang", "ticket"]), ngrams.slots)
+    fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("cluster", "ascending")])
 
     owners, languages = arrays.encode(fitted["lang"])
     firsts = np.searchsorted(owners, np.arange(len(languages)))
@@ -207,22 +221,51 @@ def _inverse_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
     return (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
 
 
-def _cluster(vectoriser: Vectoriser, count: int, sample: pa.Table) -> pa.Table:
-    """One language's centroids: the mean directions of the clusters of its sketched vectors."""
-    texts, width = sample.sort_by("ticket")["text"].combine_chunks(), vectoriser.ngrams.slots
-    vectors = [vector for vector, _ in vectoriser.vectors(texts) if len(vector[0])]
-    centroids = np.zeros((0, width), np.float32)
-    if vectors:
-        signs = np.random.default_rng(0).normal(size=width)
-        sketches = [np.bincount(s % SKETCH_WIDTH, w * signs[s], SKETCH_WIDTH) for s, w in vectors]
-        sketches /= np.linalg.norm(sketches, axis=1, keepdims=True)
-        centres = spherical_kmeans(sketches, count)
-        centroids = np.zeros((len(centres), width), np.float32)
-        for cluster, (slots, weights) in zip(nearest_centre(sketches, centres), vectors):
-            centroids[cluster, slots] += weights
-        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    names = sample["lang"][: len(centroids)]
-    return pa.table({"lang": names, "centroid": arrays.to_lists(centroids)})
+def _sketched(texts: DataFrame, vectoriser: Vectoriser) -> DataFrame:
+    """For each text with a letter, its vector as lists `slot` and `weight`, and its `sketch`."""
+
+    def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = np.random.default_rng(0).normal(size=vectoriser.ngrams.slots)
+        for batch in (some for batch in batches for some in pa.table(batch).to_batches(128)):
+            vectors = [vector for vector, _ in vectoriser.vectors(batch["text"])]
+            columns = {name: batch[name] for name in ("lang", "ticket")} | {
+                "slot": [slots.astype(np.int32) for slots, _ in vectors],
+                "weight": [weights for _, weights in vectors],
+                "sketch": [
+                    np.bincount(s % SKETCH_WIDTH, w * signs[s], SKETCH_WIDTH).astype(np.float32)
+                    for s, w in vectors
+                ],
+            }
+            yield pa.record_batch(columns, schema=_SAMPLED)
+
+    return texts.mapInArrow(vectorise, from_arrow_schema(_SAMPLED)).where(F.size("slot") > 0)
+
+
+def _cluster(count: int, sample: pa.Table) -> pa.Table:
+    """The `cluster` of each of one language's texts, by the direction of its sketch."""
+    sample = sample.sort_by("ticket")
+    sketches = arrays.matrix(sample["sketch"], SKETCH_WIDTH).astype(float)
+    sketches /= np.linalg.norm(sketches, axis=1, keepdims=True)
+    clusters = nearest_centre(sketches, spherical_kmeans(sketches, count))
+    return sample.select(["lang", "ticket"]).append_column("cluster", [clusters])
+
+
+def _mean_directions(members: DataFrame, width: int) -> DataFrame:
+    """The unit `centroid` of the vectors of each `lang` and `cluster`."""
+
+    def direction(sums: pa.Table) -> pa.Table:
+        total = np.bincount(arrays.values(sums["slot"]), arrays.values(sums["total"]), width)
+        centroid = (total / np.linalg.norm(total)).astype(np.float32)
+        return sums.select(key)[:1].append_column("centroid", arrays.to_lists(centroid[None]))
+
+    key = ["lang", "cluster"]
+    return (
+        members.select(*key, F.inline(F.arrays_zip("slot", "weight")))
+        .groupBy(*key, "slot")
+        .agg(F.sum(F.ceil(F.col("weight") / WEIGHT_UNIT)).alias("total"))
+        .groupBy(key)
+        .applyInArrow(direction, "lang STRING, cluster BIGINT, centroid ARRAY<FLOAT>")
+    )
 
 
 def _usual_scores(labelled: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -83,6 +83,20 @@ def test_scores_are_cosines_of_plain_tf_idf_vectors(spark, model):
         assert (row.score, row.margin) == pytest.approx((best, best - second), abs=1e-4)
 
 
+def test_a_lone_centroid_is_the_mean_direction_of_its_distinct_whole_texts(spark):
+    rows = [sentence(seed, words) for seed, words in [(0, 1), (5, 30), (5, 30), (10, 40_000)]]
+    taught = [plain_counts(text) for _, text, _ in rows]
+    frequencies = Counter(slot for counts in taught for slot in counts)
+    vectors = np.zeros((len(taught), 2**16))
+    for vector, counts in zip(vectors, taught):
+        for slot, count in counts.items():
+            vector[slot] = (1 + np.log(count)) * (1 + np.log(5 / (1 + frequencies[slot])))
+    total = sum(vector / np.linalg.norm(vector) for vector in vectors[[0, 1, 3]])
+    docs = frame(spark, [*rows, (None, "42", "soft"), (11, None, "soft")], LABELLED)
+    [centroid] = fit_language_model(docs, centroids_per_language=1).centroids.T
+    np.testing.assert_allclose(centroid, total / np.linalg.norm(total), atol=1e-6)
+
+
 def test_new_texts_get_their_language_and_an_unknown_one_is_rejected(spark, model):
     fresh = frame(spark, (sentence(seed, 5 + seed % 200) for seed in range(1000, 1300)), LABELLED)
     for row in model.identify(fresh).collect():
