@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording a call site for every column expression slows down wide tuning plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat hundreds of plans, which need not be compiled and warmed up again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, executors ask the driver for classes while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
