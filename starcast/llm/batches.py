@@ -8,9 +8,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from starcast.operators import arrays
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, hand Python about BATCH_BYTES at a time, unless the session has its own limit.
+
+    By default Spark sends ten thousand documents at once, and holds them twice outside its heap
+    and once more in the worker. Rows are never cut, so no result depends on this.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C allocator have freed, since neither can use the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of at most `limit` bytes plus one text."""
@@ -18,8 +37,8 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
     for start, end in pairwise([*cuts, len(texts)]):
         yield slice(start, end)
-    # Workers are reused, and Arrow would keep what it has freed from their later tasks.
-    pa.default_memory_pool().release_unused()
+    # Workers are reused, and would keep what they have freed from their later tasks.
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -2,7 +2,8 @@
 
 Each takes the session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever these are called. Any column may be
-null, texts of any length are handled whole, and no rows give no rows.
+null, texts of any length are handled whole, and no rows give no rows. The stages that hand texts to
+Python limit the size of the session's Arrow batches; see `bound_batches`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.batches import bound_batches
 from starcast.llm.decontamination import drop_leaks
 from starcast.llm.mixing import cyclic_weights, mix_sources
 from starcast.llm.quality import drop_low_quality
@@ -79,6 +81,7 @@ def filter_quality(
 
     Repeated rows stay or go together.
     """
+    bound_batches(spark)
     return drop_low_quality(docs, threshold=settings.quality_threshold)
 
 
@@ -86,6 +89,7 @@ def deduplicate(
     spark: SparkSession, docs: DataFrame, data_dir: str, settings: Settings = PRODUCTION
 ) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of equal or nearly equal texts."""
+    bound_batches(spark)
     return drop_near_duplicates(
         docs, shingle_words=settings.simhash_words, ring=Ring(settings.simhash_distance)
     )
@@ -127,6 +131,7 @@ def tokenize(
     The result has `doc_id`, `start`, `n_tokens` and `ids_crc32`; a null text is the end id alone.
     The shards go to the new folder `output`, or else to scratch.
     """
+    bound_batches(spark)
     path = output or scratch_path(spark, "tokens")
     shards = TokenShards.write(docs, path, settings.tokenizer_file, settings.end_id)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.llm.batches import text_slices
+from starcast.llm.batches import BATCH_BYTES, release_memory, text_slices
 from starcast.llm.documents import whole_text
 from starcast.llm.tokens.encoding import TextEncoder
 from starcast.llm.tokens.wavelet import BitPlane, WaveletMatrix
@@ -42,7 +42,6 @@ SHARD = pa.schema(
 )
 INDEX_SCHEMA = "file STRING, part INT, start BIGINT, n_tokens BIGINT"
 STORED_BYTES_PER_TASK = 2**27
-TEXT_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -202,14 +201,14 @@ def _build_shards(
     part, offset, filled, doc_ids, runs = 0, 0, 0, [], []
 
     def shard() -> pa.RecordBatch:
-        # Arrow keeps freed memory to itself, where the arrays built next could not use it.
-        pa.default_memory_pool().release_unused()
-        row = asdict(WaveletMatrix.build(np.concatenate(runs)))
-        row |= {"part": part, "offset": offset, "n_tokens": filled, "doc_ids": doc_ids}
-        return pa.RecordBatch.from_pylist([row | {"doc_tokens": [*map(len, runs)]}], SHARD)
+        row = {"part": part, "offset": offset, "n_tokens": filled, "doc_ids": doc_ids}
+        row["doc_tokens"], tokens = [*map(len, runs)], np.concatenate(runs)
+        runs.clear()
+        release_memory()
+        return pa.RecordBatch.from_pylist([row | asdict(WaveletMatrix.build(tokens))], SHARD)
 
     for batch in batches:
-        for rows in (batch[some] for some in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
+        for rows in (batch[some] for some in text_slices(batch["text"], BATCH_BYTES)):
             part = rows["part"][0].as_py()
             ids, sizes = encoder.encode(rows["text"], end_id)
             for doc_id, run in zip(rows["doc_id"].to_pylist(), np.split(ids, np.cumsum(sizes))):
@@ -218,6 +217,9 @@ def _build_shards(
                 filled += len(run)
                 if filled >= shard_tokens:
                     yield shard()
-                    offset, filled, doc_ids, runs = offset + filled, 0, [], []
+                    offset, filled, doc_ids = offset + filled, 0, []
     if runs:
         yield shard()
+    # The worker outlives this task, and need not keep the vocabulary and the remembered words.
+    del encoder
+    release_memory()
