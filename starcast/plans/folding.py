@@ -24,7 +24,8 @@ from starcast.models.factors import (
     normal_equations,
     solve_equations,
 )
-from starcast.operators.joins import Lookup, lookup, lookup_batch
+from starcast.operators.blocks import USER, Blocks
+from starcast.operators.joins import Lookup, lookup_batch
 from starcast.sources.scratch import materialise_with
 from starcast.sources.store import Store
 from starcast.sources.tables import RATING_COLUMNS
@@ -45,9 +46,11 @@ def store_foldable_model(
     # leave every prediction as it is.
     scale = math.sqrt(penalty / FACTOR_PENALTY)
     movies = trained.movies.withColumn("factors", F.transform("factors", lambda x: x * scale))
-    rows = lookup(rated(history), movies, "movie_id", frequency=movies.select("movie_id", "n"))
-    users = solve_equations(_equations(rows, trained.mean, rank), [penalty] * (rank + 1))
-    users = users.drop("loss", "penalty")
+    blocks = Blocks(rated(history), "user_id", trained.users.select("user_id", "n"))
+    equations = blocks.per_key(
+        blocks.attach(movie_id=movies), lambda rows: _equations(rows, USER, trained.mean, rank)
+    )
+    users = solve_equations(equations, [penalty] * (rank + 1)).drop("loss", "penalty")
     tables = {
         "movie_factors": movies,
         "user_factors": users.withColumn("refitted", F.lit(False)),
@@ -71,7 +74,7 @@ def fold_in(store: Store, feed: DataFrame) -> Store:
     if not found["n"]:
         return store
 
-    added = _equations(new, model.mean, settings["rank"])
+    added = _equations(new, "user_id", model.mean, settings["rank"])
     sums = [name for name in added.columns if name != "user_id"]
     stored = model.users.select("user_id", F.struct(*sums).alias("old"))
     totals = {
@@ -101,6 +104,6 @@ def report_score(store: Store, test: DataFrame) -> Store:
     return store
 
 
-def _equations(rows: DataFrame, mean: float | None, rank: int) -> DataFrame:
+def _equations(rows: DataFrame, user: str | list[str], mean: float | None, rank: int) -> DataFrame:
     centred = rows.withColumns({"value": F.col("rating") - mean_column(mean), "repeats": F.lit(1)})
-    return normal_equations(centred, "user_id", rank)
+    return normal_equations(centred, user, rank)

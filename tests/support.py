@@ -1,6 +1,7 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain pandas."""
 
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -40,6 +41,35 @@ def shuffle_loads(spark, tasks: int = 16):
             yield loads
 
 
+class Shuffle(NamedTuple):
+    """The plan node that feeds a shuffle, and the names and types of the columns that it moves."""
+
+    source: str
+    columns: list[str]
+    types: list[str]
+
+
+@contextmanager
+def planned_shuffles(spark):
+    """Gives a list that fills with every shuffle behind a written table, with broadcasts off."""
+    shuffles, write = [], DataFrameWriter.parquet
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+
+    def list_and_write(writer, *args, **kwargs):
+        nodes = [writer._df._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += map(node.children().apply, range(node.children().size()))
+            if node.nodeName() == "Exchange":
+                names, fields = list(node.schema().fieldNames()), node.schema().fields()
+                types = [field.dataType().typeName() for field in fields]
+                shuffles.append(Shuffle(node.child().nodeName(), names, types))
+        write(writer, *args, **kwargs)
+
+    with without_broadcasts(spark), overridden(spark, settings):
+        with patch.object(DataFrameWriter, "parquet", list_and_write):
+            yield shuffles
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with closing(duckdb.connect()) as database:
         for table in SCHEMAS:
