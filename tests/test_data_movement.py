@@ -7,13 +7,17 @@ from time import sleep
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.models.neighbourhood import fit_neighbourhood_model
+from starcast.operators import coratings
 from starcast.operators.blocks import USER, Blocks
+from starcast.operators.coratings import WorkLimits
 from starcast.plans.folding import store_foldable_model
+from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise_all
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from tests.datasets import write_tables
-from tests.support import planned_shuffles, without_broadcasts
+from tests.support import assert_matches_sql, planned_shuffles, without_broadcasts
 
 N_RATINGS = 800
 
@@ -88,3 +92,23 @@ def test_blocks_sum_like_a_plain_join_and_spread_a_heavy_user(spark, monkeypatch
 def test_a_foldable_model_shuffles_no_sums_by_user(spark, tables, tmp_path):
     store = Store.open(spark, str(tmp_path))
     assert not shuffled_user_sums(spark, lambda: store_foldable_model(store, tables.ratings, 2))
+
+
+@pytest.fixture
+def copies_per_wave(monkeypatch):
+    """Fills with the number of ratings that each wave of a movie-pair product moves."""
+    moved, pack = [], coratings._parcels
+
+    def counting(*args):
+        parcels, shards = pack(*args)
+        moved.append(parcels.selectExpr("sum(size(partner_id) + size(movie_id))").first()[0] or 0)
+        return parcels, shards
+
+    monkeypatch.setattr(coratings, "_parcels", counting)
+    return moved
+
+
+def test_similar_movies_keep_one_wave_of_copies_on_disk(tables, copies_per_wave):
+    model = fit_neighbourhood_model(tables.ratings, limits=WorkLimits(products_per_shard=50))
+    assert_matches_sql(model.neighbours, SIMILAR_MOVIES, tables.folder)
+    assert max(copies_per_wave) < 0.7 * sum(copies_per_wave)
