@@ -7,17 +7,19 @@ from time import sleep
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.models.cells import distinct_pairs
 from starcast.models.neighbourhood import fit_neighbourhood_model
+from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
 from starcast.operators import coratings
 from starcast.operators.blocks import USER, Blocks
 from starcast.operators.coratings import WorkLimits
 from starcast.plans.folding import store_foldable_model
 from starcast.recommend.sql import SIMILAR_MOVIES
-from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise_all
+from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from tests.datasets import write_tables
-from tests.support import assert_matches_sql, planned_shuffles, without_broadcasts
+from tests.support import assert_matches_sql, planned_shuffles, shuffle_loads, without_broadcasts
 
 N_RATINGS = 800
 
@@ -112,3 +114,11 @@ def test_similar_movies_keep_one_wave_of_copies_on_disk(tables, copies_per_wave)
     model = fit_neighbourhood_model(tables.ratings, limits=WorkLimits(products_per_shard=50))
     assert_matches_sql(model.neighbours, SIMILAR_MOVIES, tables.folder)
     assert max(copies_per_wave) < 0.7 * sum(copies_per_wave)
+
+
+def test_predicting_shuffles_no_row_per_pair_and_neighbour(spark, tables):
+    model = fit_neighbourhood_model(tables.ratings)
+    with shuffle_loads(spark, tasks=4) as loads:
+        predicted = materialise(model.predict(distinct_pairs(tables.probe)))
+    assert max(map(sum, loads)) <= N_RATINGS
+    assert_matches_sql(predicted, NEIGHBOURHOOD_PREDICTIONS, tables.folder)
