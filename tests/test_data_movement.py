@@ -7,6 +7,7 @@ from time import sleep
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
@@ -122,3 +123,7 @@ def test_predicting_shuffles_no_row_per_pair_and_neighbour(spark, tables):
         predicted = materialise(model.predict(distinct_pairs(tables.probe)))
     assert max(map(sum, loads)) <= N_RATINGS
     assert_matches_sql(predicted, NEIGHBOURHOOD_PREDICTIONS, tables.folder)
+
+
+def test_a_boltzmann_epoch_shuffles_no_sums_by_user(spark, tables):
+    assert not shuffled_user_sums(spark, lambda: fit_boltzmann_machine(tables.ratings, 2, epochs=1))
