@@ -14,6 +14,8 @@ from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
 from starcast.operators import coratings
 from starcast.operators.blocks import USER, Blocks
 from starcast.operators.coratings import WorkLimits
+from starcast.operators.nearest import SearchSettings
+from starcast.operators.nearest_in_group import nearest_in_group
 from starcast.plans.folding import store_foldable_model
 from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
@@ -127,3 +129,14 @@ def test_predicting_shuffles_no_row_per_pair_and_neighbour(spark, tables):
 
 def test_a_boltzmann_epoch_shuffles_no_sums_by_user(spark, tables):
     assert not shuffled_user_sums(spark, lambda: fit_boltzmann_machine(tables.ratings, 2, epochs=1))
+
+
+def test_a_large_group_is_sorted_without_its_vectors(spark):
+    vector = "array(named_struct('dim', 1L, 'value', sqrt(id))) AS vector"
+    points = spark.range(300).selectExpr("0L AS group", "id", "0D AS value", vector)
+    settings = SearchSettings(block_size=128)
+    with planned_shuffles(spark) as shuffles:
+        found = nearest_in_group(points.where("id % 10 = 0"), points, 2, settings)
+    sorts = [s for s in shuffles if "tree" in s.columns]
+    assert sorts and not any("vector" in s.columns for s in sorts)
+    assert [len(row.nearest) for row in found.collect()] == [2] * 30
