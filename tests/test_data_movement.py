@@ -16,13 +16,20 @@ from starcast.operators.blocks import USER, Blocks
 from starcast.operators.coratings import WorkLimits
 from starcast.operators.nearest import SearchSettings
 from starcast.operators.nearest_in_group import nearest_in_group
+from starcast.operators.ridge import ridge_per_key
 from starcast.plans.folding import store_foldable_model
 from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from tests.datasets import write_tables
-from tests.support import assert_matches_sql, planned_shuffles, shuffle_loads, without_broadcasts
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    planned_shuffles,
+    shuffle_loads,
+    without_broadcasts,
+)
 
 N_RATINGS = 800
 
@@ -140,3 +147,20 @@ def test_a_large_group_is_sorted_without_its_vectors(spark):
     sorts = [s for s in shuffles if "tree" in s.columns]
     assert sorts and not any("vector" in s.columns for s in sorts)
     assert [len(row.nearest) for row in found.collect()] == [2] * 30
+
+
+def test_users_are_regressed_in_their_blocks(spark):
+    rows = spark.range(900).selectExpr(
+        "if(id % 3 = 0, -1, id % 100) AS user_id",
+        "id AS movie_id",
+        "if(id % 3 = 0, 300, 9) AS size",
+        "1 AS repeats",
+    )
+    example = {"inputs": F.expr("array(1D, sin(movie_id))"), "target": F.cos("movie_id")}
+    expected = ridge_per_key(rows.withColumns(example), "user_id", [2.0, 3.0], 900)
+    with planned_shuffles(spark) as shuffles:
+        blocks = Blocks(rows, "user_id")
+        attached = blocks.attach().withColumns(example)
+        fitted = ridge_per_key(attached, "user_id", [2.0, 3.0], 900, blocks=blocks)
+    assert shuffles and not any("inputs" in s.columns for s in shuffles)
+    assert_same_rows(*(fit.drop("weights").toArrow() for fit in (fitted, expected)))
