@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import dot_product
 from starcast.functions.ratings import finite_rating
 from starcast.models.baseline import DEFAULT_PENALTY, Baseline, fit_baseline
+from starcast.models.opinions import sum_opinions
 from starcast.operators.coratings import WorkLimits, top_partners
 from starcast.operators.joins import lookup
 from starcast.operators.reshape import array_of
@@ -36,22 +37,20 @@ class Viewings:
     neighbours: DataFrame
     width: int
 
-    def evidence(self, pairs: DataFrame, frequency: DataFrame | None = None) -> DataFrame:
+    def evidence(self, pairs: DataFrame) -> DataFrame:
         """The distinct `pairs` whose user saw `n_seen` > 0 of the movie's neighbours.
 
         Their `inputs` say for each neighbour whether it was seen, and then for each what its
-        residual was, all divided by the root of `n_seen`. `frequency` counts the pairs by movie.
+        residual was, all divided by the root of `n_seen`. Pass stored pairs.
         """
         ranks = range(1, self.width + 1)
-        wanted = lookup(pairs, self.neighbours, "movie_id", "inner", frequency=frequency)
-        seen = self.cells.selectExpr("user_id", "movie_id AS neighbour_id", "residual AS opinion")
+        seen = self.cells.withColumnRenamed("residual", "opinion")
         opinions = array_of(f"max(if(rank = {rank}, opinion, NULL))" for rank in ranks)
         inputs = [f"int(isnotnull(opinions[{rank - 1}]))" for rank in ranks]
         inputs += [f"coalesce(opinions[{rank - 1}], 0d)" for rank in ranks]
+        sums = F.count("*").cast("int").alias("n_seen"), opinions.alias("opinions")
         return (
-            lookup(wanted, seen, ["user_id", "neighbour_id"], "inner")
-            .groupBy(pairs.columns)
-            .agg(F.count("*").cast("int").alias("n_seen"), opinions.alias("opinions"))
+            sum_opinions(pairs, self.neighbours, seen, *sums)
             .withColumn("inputs", array_of(f"{each} / sqrt(n_seen)" for each in inputs))
             .drop("opinions")
         )
@@ -70,7 +69,7 @@ class ImplicitOffsetModel:
         start = self.baseline.prediction(self.baseline.penalties[0]).alias("start")
         known = materialise(self.baseline.attach_known(pairs).select(*PAIR, start))
         counts = known.groupBy("movie_id").count()
-        evidence = self.viewings.evidence(known.select(PAIR), counts)
+        evidence = self.viewings.evidence(known.select(PAIR))
         shifts = lookup(evidence, self.coefficients, "movie_id", frequency=counts).select(
             *PAIR, "n_seen", dot_product("inputs", "weights").alias("shift")
         )
@@ -108,7 +107,7 @@ def fit_implicit_offsets(
     viewings = Viewings(cells.select(*PAIR, "residual"), top, neighbours)
 
     rated = cells.where("repeats > 0").withColumnRenamed("residual", "target")
-    examples = viewings.evidence(rated, baseline.frequencies["movie_id"])
+    examples = viewings.evidence(rated)
     penalties = [weight_penalty] * (2 * neighbours)
     fitted = ridge_per_key(examples, "movie_id", penalties, found["n"], ratings_per_piece)
     return ImplicitOffsetModel(baseline, viewings, fitted.select("movie_id", "weights"))

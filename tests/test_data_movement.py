@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
+from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
 from starcast.operators import coratings
@@ -164,3 +165,9 @@ def test_users_are_regressed_in_their_blocks(spark):
         fitted = ridge_per_key(attached, "user_id", [2.0, 3.0], 900, blocks=blocks)
     assert shuffles and not any("inputs" in s.columns for s in shuffles)
     assert_same_rows(*(fit.drop("weights").toArrow() for fit in (fitted, expected)))
+
+
+def test_fitting_offsets_shuffles_no_row_per_rating_and_neighbour(spark, tables):
+    with shuffle_loads(spark, tasks=4) as loads:
+        fit_implicit_offsets(tables.ratings)
+    assert max(map(sum, loads)) <= N_RATINGS
