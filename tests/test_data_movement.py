@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
+from starcast.models.factors import fit_factor_model
 from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
@@ -171,3 +172,10 @@ def test_fitting_offsets_shuffles_no_row_per_rating_and_neighbour(spark, tables)
     with shuffle_loads(spark, tasks=4) as loads:
         fit_implicit_offsets(tables.ratings)
     assert max(map(sum, loads)) <= N_RATINGS
+
+
+def test_a_factor_model_shuffles_no_vector_per_rating(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        fit_factor_model(tables.ratings, rank=2, tolerance=0.5)
+    of_ratings = [s for s in shuffles if {"user_id", "movie_id"} <= set(s.columns)]
+    assert of_ratings and not any("array" in s.types for s in of_ratings)
