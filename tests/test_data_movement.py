@@ -20,6 +20,7 @@ from starcast.operators.nearest import SearchSettings
 from starcast.operators.nearest_in_group import nearest_in_group
 from starcast.operators.ridge import ridge_per_key
 from starcast.plans.folding import store_foldable_model
+from starcast.recommend.implicit import fit_viewing_model
 from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
 from starcast.sources.store import Store
@@ -179,3 +180,7 @@ def test_a_factor_model_shuffles_no_vector_per_rating(spark, tables):
         fit_factor_model(tables.ratings, rank=2, tolerance=0.5)
     of_ratings = [s for s in shuffles if {"user_id", "movie_id"} <= set(s.columns)]
     assert of_ratings and not any("array" in s.types for s in of_ratings)
+
+
+def test_a_viewing_model_shuffles_no_sums_by_user(spark, tables):
+    assert not shuffled_user_sums(spark, lambda: fit_viewing_model(tables.ratings, rank=2))
