@@ -15,9 +15,10 @@ from starcast.evaluation.tuning import BASELINE_GRID
 from starcast.functions.numbers import shrunk_mean
 from starcast.functions.ratings import rated, rated_on
 from starcast.models.baseline import DEFAULT_PENALTY, column_for
-from starcast.operators.joins import lookup
+from starcast.operators.blocks import USER, Blocks
 from starcast.operators.reshape import record
-from starcast.sources.scratch import materialise_all
+from starcast.sources.scratch import materialise, materialise_all
+from starcast.sources.tables import PAIR
 
 
 def cross_validate(
@@ -54,16 +55,29 @@ def _score_parts(rows: DataFrame, grid: Sequence[float], folds: Sequence[int] =
     Each of the `folds`, empty or not, is predicted from all the others. Without folds, each part
     is predicted from the earlier ones. There may be thousands of parts, as of calendar years.
     """
-    part, predicted = F.col("part"), F.col("predicted")
-    is_training = part != predicted if folds else part < predicted
     active = rows.groupBy("user_id", "part").count().groupBy("user_id")
     movie_parts, user_parts = materialise_all(
         rows.groupBy("movie_id", "part").agg(F.count("*").alias("n"), F.sum("rating").alias("sum")),
         active.agg(F.collect_list("part").alias("parts"), F.sum("count").alias("count")),
     )
+    rows = rows.select(*PAIR, "rating", "part")
+    with Blocks(rows, "user_id", user_parts.drop("parts")) as blocks:
+        return materialise(_score_blocks(blocks, movie_parts, user_parts, grid, folds))
+
+
+def _score_blocks(
+    blocks: Blocks,
+    movie_parts: DataFrame,
+    user_parts: DataFrame,
+    grid: Sequence[float],
+    folds: Sequence[int],
+) -> DataFrame:
+    """A rating is repeated for each fit that needs it, but only within the block of its user."""
+    part, predicted = F.col("part"), F.col("predicted")
+    is_training = part != predicted if folds else part < predicted
     # A user's effect matters only in the fits that predict some rating of theirs.
     roles = (
-        lookup(rows, user_parts.drop("count"), "user_id", frequency=user_parts.drop("parts"))
+        blocks.attach(user_id=user_parts.drop("count"))
         .withColumn("predicted", F.explode("parts"))
         .withColumn("is_test", part == predicted)
         .where(F.col("is_test") | is_training)
@@ -83,7 +97,7 @@ def _score_parts(rows: DataFrame, grid: Sequence[float], folds: Sequence[int] =
     overall = movie_parts.groupBy("part").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
     if folds:
         every_fold = F.explode(F.lit(list(folds))).alias("predicted")
-        reported = rows.sparkSession.range(1, numPartitions=1).select(every_fold)
+        reported = roles.sparkSession.range(1, numPartitions=1).select(every_fold)
         movies = movie_parts.groupBy("movie_id").agg(F.sum("n").alias("count"))
         wanted = movies.select("movie_id", every_fold, "count")
     else:
@@ -94,10 +108,10 @@ def _score_parts(rows: DataFrame, grid: Sequence[float], folds: Sequence[int] =
         fits.select("predicted", F.col("n").alias("n_train"), F.try_divide("sum", "n").alias("mu")),
         fitted(movie_parts, wanted, F.col("movie_id")),
     )
-    keys = ["movie_id", "predicted"]
     trained = movie_fits.where("n > 0").drop("count")
-    roles = lookup(roles, trained, keys, frequency=movie_fits.select(*keys, "count"))
-    per_user = _user_errors(roles.join(F.broadcast(fits), "predicted", "left"), grid)
+    roles = blocks.lookup(roles, trained, ["movie_id", "predicted"])
+    roles = roles.join(F.broadcast(fits), "predicted", "left")
+    per_user = blocks.per_key(roles, lambda own: _user_errors(own, grid))
     return _part_errors(per_user.unionByName(fits, allowMissingColumns=True), grid)
 
 
@@ -110,7 +124,7 @@ def _user_errors(roles: DataFrame, grid: Sequence[float]) -> DataFrame:
         F.when(has_effect, _squared_error(is_training, is_scored, p)).alias(column_for("sse", p))
         for p in grid
     ]
-    return roles.groupBy("user_id", "predicted").agg(
+    return roles.groupBy(*USER, "predicted").agg(
         F.count_if("is_test").alias("n_test"),
         F.when(has_effect, F.count_if(is_scored)).alias("n_scored"),
         *errors,

@@ -7,6 +7,7 @@ from time import sleep
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.evaluation import queries as evaluation
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
@@ -184,3 +185,12 @@ def test_a_factor_model_shuffles_no_vector_per_rating(spark, tables):
 
 def test_a_viewing_model_shuffles_no_sums_by_user(spark, tables):
     assert not shuffled_user_sums(spark, lambda: fit_viewing_model(tables.ratings, rank=2))
+
+
+def assert_sums_users_in_place(query, tables):
+    spark = tables.spark
+    assert not shuffled_user_sums(spark, lambda: materialise(query(spark, tables.folder)))
+
+
+def test_cross_validation_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.cross_validate_baseline, tables)
