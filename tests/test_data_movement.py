@@ -13,7 +13,8 @@ from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
 from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.neighbourhood import fit_neighbourhood_model
-from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS
+from starcast.models.slope_one import slope_one_predictions
+from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS, SLOPE_ONE_PREDICTIONS
 from starcast.operators import coratings
 from starcast.operators.blocks import USER, Blocks
 from starcast.operators.coratings import WorkLimits
@@ -194,3 +195,18 @@ def assert_sums_users_in_place(query, tables):
 
 def test_cross_validation_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.cross_validate_baseline, tables)
+
+
+def test_slope_one_keeps_one_tally_per_asker_of_each_wave(tables, monkeypatch):
+    tallies, write = [], coratings.materialise_all
+
+    def recording(*frames):
+        written = write(*frames)
+        tallies.append(written[0].count())
+        return written
+
+    monkeypatch.setattr(coratings, "materialise_all", recording)
+    pairs, limits = distinct_pairs(tables.probe), WorkLimits(products_per_shard=150)
+    predicted = slope_one_predictions(tables.ratings, pairs, limits)
+    assert_matches_sql(predicted, SLOPE_ONE_PREDICTIONS, tables.folder)
+    assert 0 < sum(tallies) <= pairs.count()
