@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.evaluation import queries as evaluation
+from starcast.models import queries as models
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
@@ -210,3 +211,7 @@ def test_slope_one_keeps_one_tally_per_asker_of_each_wave(tables, monkeypatch):
     predicted = slope_one_predictions(tables.ratings, pairs, limits)
     assert_matches_sql(predicted, SLOPE_ONE_PREDICTIONS, tables.folder)
     assert 0 < sum(tallies) <= pairs.count()
+
+
+def test_the_audience_regression_sums_users_in_place(tables):
+    assert_sums_users_in_place(models.movie_centric_regression, tables)
