@@ -17,6 +17,7 @@ from starcast.functions.numbers import shrunk_mean
 from starcast.models.baseline import DEFAULT_PENALTY, mean_column
 from starcast.models.cells import mean_cells
 from starcast.models.saved import SavedModel
+from starcast.operators.blocks import USER, Blocks
 from starcast.operators.joins import PinnedRows, lookup
 from starcast.operators.solver import conjugate_gradient
 from starcast.sources.scratch import materialise, materialise_with
@@ -50,26 +51,26 @@ def fit_joint_model(
     else:
         movie_side = _MovieAndGenreRidge(penalty, rows, movies, max_dense_genres)
 
+    def per_user(effects: DataFrame, *sums: Column) -> DataFrame:
+        attached = blocks.attach(movie_id=effects.drop("n"))
+        return blocks.per_key(attached, lambda pairs: pairs.groupBy(USER).agg(*sums))
+
     def absorbed_by_movies(user_values: DataFrame) -> DataFrame:
-        effects = movie_side.fit(pinned.lookup(user_values, "user_id"))
-        per_user = pinned.lookup(effects.drop("n"), "movie_id").groupBy("user_id")
-        return per_user.agg(_total("b_i").alias("value"))
+        effects = movie_side.fit(blocks.attach(user_id=user_values))
+        return per_user(effects, _total("b_i").alias("value"))
 
     def solve(stars: float) -> SavedModel:
         solved = conjugate_gradient(system, "user_id", absorbed_by_movies, stars * penalty)
         users = solved.select("user_id", "n", F.col("x").alias("b_u"))
-        known = pinned.lookup(users.drop("n"), "user_id")
+        known = blocks.attach(user_id=users.drop("n"))
         effects = movie_side.fit(known.withColumn("value", F.expr("centred - b_u")))
         return SavedModel(seen["mean"], float(penalty), effects, users)
 
     first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value"))
-    with PinnedRows(rows) as pinned:
-        system = (
-            pinned.lookup(first_effects.drop("n"), "movie_id")
-            .groupBy("user_id")
-            .agg(n.alias("n"), (_total("centred") - _total("b_i")).alias("target"))
-            .withColumn("diagonal", F.col("n") + float(penalty))
-        )
+    with Blocks(rows, "user_id") as blocks:
+        target = (_total("centred") - _total("b_i")).alias("target")
+        system = per_user(first_effects, n.alias("n"), target)
+        system = system.withColumn("diagonal", F.col("n") + float(penalty))
         # An error in stars also bounds the relative error, unless a value is below one star.
         model = solve(tolerance)
         effects = model.movies.select("b_i").union(model.users.select("b_u"))
@@ -155,9 +156,10 @@ class _MovieAndGenreRidge:
         )
 
         def coupling(vector: DataFrame) -> DataFrame:
-            terms = lookup(self.gram.where(~on_diagonal), vector, "genre")
+            terms = pinned.lookup(vector, "genre")
             product = -F.sum(F.col("weight") * F.col("value"))
             return terms.groupBy(F.col("other").alias("genre")).agg(product.alias("value"))
 
-        solved = conjugate_gradient(targets.join(diagonal, "genre"), "genre", coupling, 1e-8)
+        with PinnedRows(self.gram.where(~on_diagonal)) as pinned:
+            solved = conjugate_gradient(targets.join(diagonal, "genre"), "genre", coupling, 1e-8)
         return solved.select("genre", "x")

@@ -13,6 +13,7 @@ from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
 from starcast.models.implicit_offsets import fit_implicit_offsets
+from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS, SLOPE_ONE_PREDICTIONS
@@ -215,3 +216,8 @@ def test_slope_one_keeps_one_tally_per_asker_of_each_wave(tables, monkeypatch):
 
 def test_the_audience_regression_sums_users_in_place(tables):
     assert_sums_users_in_place(models.movie_centric_regression, tables)
+
+
+def test_a_joint_fit_with_genres_shuffles_no_sums_by_user(spark, tables):
+    given = tables.ratings, tables.movies
+    assert not shuffled_user_sums(spark, lambda: fit_joint_model(*given, tolerance=0.1))
