@@ -221,3 +221,7 @@ def test_the_audience_regression_sums_users_in_place(tables):
 def test_a_joint_fit_with_genres_shuffles_no_sums_by_user(spark, tables):
     given = tables.ratings, tables.movies
     assert not shuffled_user_sums(spark, lambda: fit_joint_model(*given, tolerance=0.1))
+
+
+def test_a_joint_fit_shuffles_no_sums_by_user(spark, tables):
+    assert not shuffled_user_sums(spark, lambda: fit_joint_model(tables.ratings, tolerance=0.1))
