@@ -225,3 +225,7 @@ def test_a_joint_fit_with_genres_shuffles_no_sums_by_user(spark, tables):
 
 def test_a_joint_fit_shuffles_no_sums_by_user(spark, tables):
     assert not shuffled_user_sums(spark, lambda: fit_joint_model(tables.ratings, tolerance=0.1))
+
+
+def test_a_backtest_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.yearly_backtest, tables)
