@@ -229,3 +229,7 @@ def test_a_joint_fit_shuffles_no_sums_by_user(spark, tables):
 
 def test_a_backtest_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.yearly_backtest, tables)
+
+
+def test_tuning_genres_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.tune_genre, tables)
