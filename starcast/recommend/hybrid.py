@@ -43,7 +43,9 @@ FIRST_SHELVES = 32
 # Each pass takes the users who walk on through this many times as many aisles.
 GROWTH = 4
 
-_SCORED = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
+_SCORED = pa.schema(
+    {"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64(), "rank": pa.int32()}
+)
 # A user and a movie by their rows in a task's tables, and the score.
 _ENTRY = np.dtype([("user", np.int64), ("movie", np.int64), ("score", np.float64)])
 
@@ -86,9 +88,12 @@ def hybrid_lists(
     while True:
         seen = materialise(seen)
         found = _cells(walkers, seen, catalogue, aisles, crowds, count)
-        found = found.applyInArrow(rank, from_arrow_schema(_SCORED))
-        found = reduce(DataFrame.unionByName, unfinished, found)
-        lists = top_per_group(found, "user_id", [for_ranking("score").desc(), "movie_id"], count)
+        lists = found.applyInArrow(rank, from_arrow_schema(_SCORED))
+        # In the first aisle one task makes a user's whole list, so there is nothing to merge.
+        if unfinished:
+            found = reduce(DataFrame.unionByName, unfinished, lists.drop("rank"))
+            order = [for_ranking("score").desc(), "movie_id"]
+            lists = top_per_group(found, "user_id", order, count)
         if aisles.stop >= n_aisles:
             break
         lists, ahead = materialise(lists), catalogue.where(F.col("aisle") >= aisles.stop)
@@ -187,7 +192,9 @@ def _rank_cell(
     if shelves_scored is not None:
         shelves_scored.add(n_scored)
     user, movie, score = (entries[name].copy() for name in _ENTRY.names)
-    columns = [users["user_id"].take(user), offered["movie_id"].take(movie), score]
+    sizes = np.bincount(arrays.encode(user)[0])
+    rank = arrays.ranges(np.ones_like(sizes), sizes)
+    columns = [users["user_id"].take(user), offered["movie_id"].take(movie), score, rank]
     return pa.table(columns, schema=_SCORED)
 
 
@@ -224,7 +231,7 @@ class _Aisle:
         self._needed = count + np.bincount(viewer[matters], minlength=len(users))
 
     def walk(self) -> tuple[np.ndarray, int]:
-        """The entries of every user's list, and the number of shelves that were scored for it."""
+        """All users' lists end to end, each best first, and the number of shelves scored."""
         walking, lists, finished = np.arange(len(self._starts)), np.empty(0, _ENTRY), []
         start = n_scored = 0
         while start < len(self._heads) and len(walking := self._hopeful(walking, start)):

@@ -24,6 +24,7 @@ from starcast.operators.nearest import SearchSettings
 from starcast.operators.nearest_in_group import nearest_in_group
 from starcast.operators.ridge import ridge_per_key
 from starcast.plans.folding import store_foldable_model
+from starcast.recommend import queries as recommend
 from starcast.recommend.implicit import fit_viewing_model
 from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
@@ -233,3 +234,10 @@ def test_a_backtest_sums_users_in_place(tables):
 
 def test_tuning_genres_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.tune_genre, tables)
+
+
+def test_lists_from_one_aisle_are_not_shuffled(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        lists = materialise(recommend.hybrid_recommendations(spark, tables.folder))
+    assert not any("score" in s.columns for s in shuffles)
+    assert Counter(row.rank for row in lists.collect()) == dict.fromkeys(range(1, 11), 100)
