@@ -23,6 +23,7 @@ from starcast.operators.coratings import WorkLimits
 from starcast.operators.nearest import SearchSettings
 from starcast.operators.nearest_in_group import nearest_in_group
 from starcast.operators.ridge import ridge_per_key
+from starcast.plans import queries as plans
 from starcast.plans.folding import store_foldable_model
 from starcast.recommend import queries as recommend
 from starcast.recommend.implicit import fit_viewing_model
@@ -241,3 +242,7 @@ def test_lists_from_one_aisle_are_not_shuffled(spark, tables):
         lists = materialise(recommend.hybrid_recommendations(spark, tables.folder))
     assert not any("score" in s.columns for s in shuffles)
     assert Counter(row.rank for row in lists.collect()) == dict.fromkeys(range(1, 11), 100)
+
+
+def test_the_leaderboard_sums_users_in_place(tables):
+    assert_sums_users_in_place(plans.model_leaderboard, tables)
