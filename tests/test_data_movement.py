@@ -246,3 +246,7 @@ def test_lists_from_one_aisle_are_not_shuffled(spark, tables):
 
 def test_the_leaderboard_sums_users_in_place(tables):
     assert_sums_users_in_place(plans.model_leaderboard, tables)
+
+
+def test_the_regression_per_user_sums_users_in_place(tables):
+    assert_sums_users_in_place(models.user_centric_regression, tables)
