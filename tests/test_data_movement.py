@@ -250,3 +250,7 @@ def test_the_leaderboard_sums_users_in_place(tables):
 
 def test_the_regression_per_user_sums_users_in_place(tables):
     assert_sums_users_in_place(models.user_centric_regression, tables)
+
+
+def test_taste_profiles_sum_users_in_place(tables):
+    assert_sums_users_in_place(recommend.user_genre_profiles, tables)
