@@ -254,3 +254,7 @@ def test_the_regression_per_user_sums_users_in_place(tables):
 
 def test_taste_profiles_sum_users_in_place(tables):
     assert_sums_users_in_place(recommend.user_genre_profiles, tables)
+
+
+def test_measuring_effects_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.effect_magnitude, tables)
