@@ -258,3 +258,7 @@ def test_taste_profiles_sum_users_in_place(tables):
 
 def test_measuring_effects_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.effect_magnitude, tables)
+
+
+def test_the_final_validation_sums_users_in_place(tables):
+    assert_sums_users_in_place(plans.validate_final, tables)
