@@ -262,3 +262,7 @@ def test_measuring_effects_sums_users_in_place(tables):
 
 def test_the_final_validation_sums_users_in_place(tables):
     assert_sums_users_in_place(plans.validate_final, tables)
+
+
+def test_training_the_final_model_sums_users_in_place(tables):
+    assert_sums_users_in_place(plans.train_final_model, tables)
