@@ -266,3 +266,7 @@ def test_the_final_validation_sums_users_in_place(tables):
 
 def test_training_the_final_model_sums_users_in_place(tables):
     assert_sums_users_in_place(plans.train_final_model, tables)
+
+
+def test_tuning_rates_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.tune_rate, tables)
