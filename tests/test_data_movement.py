@@ -270,3 +270,7 @@ def test_training_the_final_model_sums_users_in_place(tables):
 
 def test_tuning_rates_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.tune_rate, tables)
+
+
+def test_shrunk_rate_predictions_sum_users_in_place(tables):
+    assert_sums_users_in_place(models.predict_rate_reg, tables)
