@@ -278,3 +278,7 @@ def test_shrunk_rate_predictions_sum_users_in_place(tables):
 
 def test_shrunk_genre_predictions_sum_users_in_place(tables):
     assert_sums_users_in_place(models.predict_genre_reg, tables)
+
+
+def test_the_penalty_search_sums_users_in_place(tables):
+    assert_sums_users_in_place(evaluation.search_lambda, tables)
