@@ -5,6 +5,7 @@ from pathlib import Path
 from time import sleep
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starcast.evaluation import queries as evaluation
@@ -18,7 +19,7 @@ from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS, SLOPE_ONE_PREDICTIONS
 from starcast.operators import coratings
-from starcast.operators.blocks import USER, Blocks
+from starcast.operators.blocks import BLOCK, USER, Blocks
 from starcast.operators.coratings import WorkLimits
 from starcast.operators.nearest import SearchSettings
 from starcast.operators.nearest_in_group import nearest_in_group
@@ -282,3 +283,24 @@ def test_shrunk_genre_predictions_sum_users_in_place(tables):
 
 def test_the_penalty_search_sums_users_in_place(tables):
     assert_sums_users_in_place(evaluation.search_lambda, tables)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Fills with the columns of every table that is written, by its path."""
+    columns, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        columns[path] = writer._df.columns
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return columns
+
+
+def test_a_factor_model_neither_sends_its_noise_nor_writes_its_losses(spark, tables, written):
+    with planned_shuffles(spark) as shuffles:
+        fit_factor_model(tables.ratings, rank=2, tolerance=0.5)
+    first, *later = [s for s in shuffles if BLOCK in s.columns and "bias" in s.columns]
+    assert "array" not in first.types and "array" in later[-1].types
+    assert not any("loss" in columns for columns in written.values())
