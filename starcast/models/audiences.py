@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.models.baseline import DEFAULT_PENALTY
-from starcast.models.cells import mean_cells
+from starcast.functions.ratings import rated
+from starcast.models.baseline import DEFAULT_PENALTY, movie_effect, user_effect
 from starcast.models.user_genres import DEFAULT_WEIGHT_PENALTY, Tastes, fit_tastes
 from starcast.operators import arrays
+from starcast.operators.blocks import Blocks
+from starcast.operators.joins import lookup
+from starcast.operators.parcels import pack, unpack
+from starcast.operators.reshape import stack
 from starcast.operators.shards import Shards, deal
-from starcast.sources.scratch import materialise
+from starcast.sources.scratch import COMPACT, materialise
+from starcast.sources.tables import PAIR
 
-# A row is a movie's finished weight for genre `dim` or, with `other`, part of a normal equation.
-_ENTRY_SCHEMA = "movie_id BIGINT, dim BIGINT, other BIGINT, value DOUBLE, target DOUBLE"
+RATINGS_PER_SHARD = 2_500_000
+MOVIES_PER_BATCH = 2_000
+
+# A movie's weights for the genres `dims`, or with a `gram` the targets of a piece's equations.
+_FITTED = pa.schema(
+    {
+        "movie_id": pa.int64(),
+        "movie_base": pa.float64(),
+        "dims": pa.list_(pa.int64()),
+        "values": pa.list_(pa.float64()),
+        "gram": pa.list_(pa.float64()),
+    }
+)
 
 
 @dataclass(frozen=True)
 class AudienceRegression:
-    """`weights` holds, per movie, a map from the 64-bit hash of a genre name to its weight."""
+    """`weights` holds, per movie, a map from the 64-bit hash of a genre name to its weight.
+
+    Beside it is the `movie_base`: the mean rating plus the movie's effect.
+    """
 
     tastes: Tastes
     weights: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and movie are both known, with `pred`."""
-        known = self.tastes.attach_known(rows, movie_id=self.weights)
+        blocks = Blocks(materialise(rows, COMPACT), "user_id")
+        joined = blocks.lookup(blocks.attach(), self.weights, "movie_id", in_order=True)
+        joined = blocks.lookup(joined, self.tastes.users.drop("labels"), "user_id")
+        base = F.col("movie_base") + user_effect(self.tastes.baseline.penalties[0])
         terms = F.transform("vector", lambda taste: F.col("weights")[taste["dim"]] * taste["value"])
         appeal = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.nvl(term, F.lit(0)))
-        return known.select(*rows.columns, (self.tastes.base + F.zeroifnull(appeal)).alias("pred"))
+        return joined.where(base.isNotNull()).select(*rows.columns, (base + appeal).alias("pred"))
 
 
 def fit_audience_regression(
@@ -46,63 +73,131 @@ def fit_audience_regression(
     """Regress each movie's baseline errors on the affinities of the users who rated it.
 
     Most movies are solved by the task that gets their raters. One with over `ratings_per_piece`
-    is dealt to several tasks, and Spark adds up their normal equations.
+    is dealt to several tasks, and Spark adds up their normal equations. Ratings travel bare, and a
+    user's vector goes once to each task that has some of them.
     """
-    tastes = fit_tastes(ratings, movies, penalty)
-    total = tastes.baseline.movies.agg(F.zeroifnull(F.sum("movie_n"))).first()[0]
-    shards = Shards.of_size(ratings.sparkSession, total, 10 * ratings_per_piece)
-    pieces = F.ceil(F.col("movie_n") / ratings_per_piece)
-    raters = tastes.attach_training(mean_cells(ratings)).dropna(subset="vector")
-    raters = shards.assign(raters, "movie_id", deal(pieces, "user_id")).select(
-        "shard",
+    rows = rated(ratings).dropna(subset="movie_id").select(*PAIR, "rating")
+    n_shards = Shards.of_size(ratings.sparkSession, rows.count(), RATINGS_PER_SHARD).count
+    pieces = F.nvl(F.ceil(F.col("movie_n") / ratings_per_piece), F.lit(1))
+
+    def shard_of(piece: Column) -> Column:
+        return deal(n_shards, "movie_id", piece.cast("long")).cast("int")
+
+    shard = shard_of(deal(pieces, "user_id"))
+    tastes = fit_tastes(ratings, movies, penalty, label=shard)
+    counts = tastes.baseline.frequencies["movie_id"]
+    rows = lookup(rows, materialise(counts.where(pieces > 1)), "movie_id", frequency=counts)
+    raters = tastes.users.select(
+        "user_id", user_effect(penalty).alias("b_u"), "vector", F.col("labels").alias("shards")
+    )
+    subjects = tastes.baseline.movies.select(
         "movie_id",
-        "vector",
-        "repeats",
-        (F.col("value") - tastes.base).alias("error"),
+        (tastes.baseline.mu + movie_effect(penalty)).alias("movie_base"),
         (pieces == 1).alias("is_whole"),
+        F.array_distinct(F.transform(F.sequence(F.lit(0), pieces - 1), shard_of)).alias("shards"),
     )
-    entries = materialise(
-        shards.group(raters).applyInArrow(lambda t: _fit_shard(t, weight_penalty), _ENTRY_SCHEMA)
-    )
-
+    parcels = {
+        "cells": pack(rows.select(*PAIR, "rating", F.array(shard).alias("shards")), _cells),
+        "raters": pack(raters),
+        "movies": pack(subjects),
+    }
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _fit_shard(batches, weight_penalty, ratings_per_piece)
+        for some in batched(found, MOVIES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=_FITTED)
+
+    by_shard = stack(parcels, "kind").repartitionById(n_shards, "shard").groupBy("shard")
+    fitted = materialise(by_shard.applyInArrow(fit, from_arrow_schema(_FITTED)))
+    merged = materialise(_merge_pieces(fitted.where(F.isnotnull("gram")), weight_penalty))
+    solved = fitted.where(F.isnull("gram")).union(merged)
+    weights = F.map_from_arrays("dims", "values").alias("weights")
+    return AudienceRegression(tastes, solved.select("movie_id", "movie_base", weights))
+
+
+def _merge_pieces(pieces: DataFrame, weight_penalty: float) -> DataFrame:
     def solve(equations: pa.Table) -> pa.Table:
         diagonal = equations.filter(pc.equal(equations["dim"], equations["other"]))
         j, k = (pc.index_in(equations[name], diagonal["dim"]) for name in ("dim", "other"))
         gram = np.zeros((len(diagonal), len(diagonal)))
         gram[arrays.values(j), arrays.values(k)] = arrays.values(equations["value"])
         weights = _ridge(gram, arrays.values(diagonal["target"]), weight_penalty)
-        return diagonal.select(["movie_id", "dim"]).append_column("value", [weights])
+        movie = (equations[name][0].as_py() for name in ("movie_id", "movie_base"))
+        row = *movie, arrays.values(diagonal["dim"]), weights, None
+        return pa.table([[value] for value in row], schema=_FITTED)
 
-    merged = (
-        entries.dropna(subset="other")
-        .groupBy("movie_id", "dim", "other")
+    entries = pieces.select("*", F.posexplode("gram")).selectExpr(
+        "movie_id",
+        "movie_base",
+        "dims[pos % size(dims)] AS dim",
+        "dims[int(pos DIV size(dims))] AS other",
+        "col AS value",
+        "values[pos % size(dims)] AS target",
+    )
+    return (
+        entries.groupBy("movie_id", "movie_base", "dim", "other")
         .agg(F.sum("value").alias("value"), F.sum("target").alias("target"))
         .groupBy("movie_id")
-        .applyInArrow(solve, "movie_id BIGINT, dim BIGINT, value DOUBLE")
+        .applyInArrow(solve, from_arrow_schema(_FITTED))
     )
-    solved = entries.where(F.isnull("other")).select(merged.columns).union(merged)
-    weights = F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("weights")
-    return AudienceRegression(tastes, materialise(solved.groupBy("movie_id").agg(weights)))
 
 
 def _ridge(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(gram + penalty * np.eye(len(gram)), target)
 
 
-def _fit_shard(raters: pa.Table, weight_penalty: float) -> pa.Table:
-    dims = np.unique(arrays.elements(raters["vector"], "dim"))
-    tastes = arrays.dense(raters["vector"], dims)
-    names = ("movie_id", "repeats", "error", "is_whole")
-    movie_ids, repeats, errors, is_whole = (arrays.values(raters[name]) for name in names)
-    found = []
-    for rows in arrays.groups(movie_ids):
-        used = np.flatnonzero(tastes[rows].any(axis=0))
-        design = tastes[np.ix_(rows, used)]
-        weighted = design.T * repeats[rows]
-        gram, target = weighted @ design, weighted @ errors[rows]
-        values = _ridge(gram, target, weight_penalty) if is_whole[rows[0]] else gram.ravel()
-        other, own = np.divmod(np.arange(len(values)), max(len(used), 1))
-        found.append((np.full(len(values), rows[0]), used[own], used[other], values, target[own]))
-    row, own, other, value, target = map(np.concatenate, zip(*found))
-    columns = [movie_ids[row], dims[own], pa.array(dims[other], mask=is_whole[row]), value, target]
-    return pa.table(columns, ["movie_id", "dim", "other", "value", "target"])
+def _cells(ratings: pa.Table) -> pa.Table:
+    """One row per pair, so that a pair which is repeated very often floods no shard."""
+    sums = [("rating", "mean"), ("rating", "count")]
+    return ratings.group_by(PAIR, use_threads=False).aggregate(sums).combine_chunks()
+
+
+def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[dict[str, list], np.ndarray]:
+    """A shard's tables by kind, and the genres that occur in it.
+
+    To save memory, the raters' vectors are laid end to end as `genres`, by number, and `values`.
+    """
+    found, numbers = defaultdict(list), {}
+    for batch in batches:
+        for kind, table in zip(batch["kind"].to_pylist(), map(unpack, batch["parcel"])):
+            if kind == "raters":
+                vectors = table["vector"]
+                places, dims = arrays.encode(arrays.elements(vectors, "dim"))
+                own = [numbers.setdefault(dim, len(numbers)) for dim in dims.tolist()]
+                found["genres"].append(np.array(own, np.min_scalar_type(len(numbers)))[places])
+                found["values"].append(np.nan_to_num(arrays.elements(vectors, "value")))
+                table = table.append_column("n", [arrays.lengths(vectors)]).drop_columns("vector")
+            found[kind].append(table)
+    return found, np.array(list(numbers), np.int64)
+
+
+def _fit_shard(
+    batches: Iterator[pa.RecordBatch], weight_penalty: float, ratings_per_piece: int
+) -> Iterator[tuple]:
+    """A row of `_FITTED` for each whole movie and each piece in a shard's parcels."""
+    found, dims = _receive(batches)
+    if not found["cells"]:
+        return
+    cells, raters, movies = (pa.concat_tables(found[k]) for k in ("cells", "raters", "movies"))
+    genres, values = (np.concatenate(found.pop(name)) for name in ("genres", "values"))
+    rater = arrays.values(pc.index_in(cells["user_id"], raters["user_id"]))
+    movie = arrays.values(pc.index_in(cells["movie_id"], movies["movie_id"]))
+    base, is_whole = arrays.values(movies["movie_base"]), arrays.values(movies["is_whole"])
+    sizes, repeats = arrays.values(raters["n"]), arrays.values(cells["rating_count"])
+    errors = arrays.values(cells["rating_mean"]) - base[movie] - arrays.values(raters["b_u"])[rater]
+    starts, movie_ids = arrays.offsets(sizes), movies["movie_id"].to_pylist()
+    for group in arrays.groups(movie):
+        own = movie[group[0]]
+        for rows in np.array_split(group, math.ceil(len(group) / ratings_per_piece)):
+            lengths = sizes[rater[rows]]
+            entries = arrays.ranges(starts[rater[rows]], lengths)
+            is_used = np.bincount(genres[entries], minlength=len(dims)) > 0
+            design = np.zeros((len(rows), is_used.sum()))
+            design[arrays.owners(lengths), is_used.cumsum()[genres[entries]] - 1] = values[entries]
+            weighted = design.T * repeats[rows]
+            gram, target = weighted @ design, weighted @ errors[rows]
+            subject = movie_ids[own], base[own], dims[is_used]
+            if is_whole[own]:
+                yield *subject, _ridge(gram, target, weight_penalty), None
+            else:
+                yield *subject, target, gram.ravel()

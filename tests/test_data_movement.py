@@ -31,7 +31,7 @@ from starcast.recommend.implicit import fit_viewing_model
 from starcast.recommend.sql import SIMILAR_MOVIES
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
 from starcast.sources.store import Store
-from starcast.sources.tables import Tables
+from starcast.sources.tables import PAIR, Tables
 from tests.datasets import write_tables
 from tests.support import (
     assert_matches_sql,
@@ -304,3 +304,12 @@ def test_a_factor_model_neither_sends_its_noise_nor_writes_its_losses(spark, tab
     first, *later = [s for s in shuffles if BLOCK in s.columns and "bias" in s.columns]
     assert "array" not in first.types and "array" in later[-1].types
     assert not any("loss" in columns for columns in written.values())
+
+
+def test_the_audience_regression_shuffles_no_vector_per_pair(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        found = materialise(models.movie_centric_regression(spark, tables.folder))
+    of_pairs = [s for s in shuffles if set(PAIR) <= set(s.columns) or "repeats" in s.columns]
+    assert of_pairs and not any({"array", "map"} & set(s.types) for s in of_pairs)
+    expected = models.movie_centric_regression(spark, tables.folder)
+    assert_same_rows(found.toArrow(), expected.toArrow())
