@@ -19,12 +19,14 @@ from starcast.models.cells import mean_cells
 from starcast.models.saved import SavedModel
 from starcast.operators.blocks import USER, Blocks
 from starcast.operators.joins import PinnedRows, lookup
-from starcast.operators.solver import conjugate_gradient
-from starcast.sources.scratch import materialise, materialise_with
+from starcast.operators.solver import MAX_STEPS, ROUNDING_FLOOR, conjugate_gradient
+from starcast.sources.scratch import COMPACT, Steps, materialise, materialise_with
 from starcast.sources.tables import PAIR
 
 # Up to this many genres, their normal equations are collected and solved as a dense matrix.
 MAX_DENSE_GENRES = 1000
+# Terms that weigh a rating by more than this cancel so far that their sum loses needed digits.
+MAX_WEIGHT = 1e4
 
 
 def fit_joint_model(
@@ -43,7 +45,8 @@ def fit_joint_model(
     if penalty <= 0:
         raise ValueError("without a positive penalty the effects are not unique")
     n = F.sum("repeats")
-    cells, seen = materialise_with(mean_cells(ratings), mean=F.try_divide(_total("value"), n))
+    average = F.try_divide(_total("value"), n)
+    cells, seen = materialise_with(mean_cells(ratings), COMPACT, mean=average)
     mean = mean_column(seen["mean"])
     rows = cells.select(*PAIR, "repeats", (F.col("value") - mean).alias("centred"))
     if movies is None:
@@ -52,25 +55,30 @@ def fit_joint_model(
         movie_side = _MovieAndGenreRidge(penalty, rows, movies, max_dense_genres)
 
     def per_user(effects: DataFrame, *sums: Column) -> DataFrame:
-        attached = blocks.attach(movie_id=effects.drop("n"))
+        attached = blocks.attach(movie_id=effects.select("movie_id", "b_i"))
         return blocks.per_key(attached, lambda pairs: pairs.groupBy(USER).agg(*sums))
 
     def absorbed_by_movies(user_values: DataFrame) -> DataFrame:
-        effects = movie_side.fit(blocks.attach(user_id=user_values))
+        effects = movie_side.fit(_sums_per_movie(blocks.attach(user_id=user_values)))
         return per_user(effects, _total("b_i").alias("value"))
 
-    def solve(stars: float) -> SavedModel:
-        solved = conjugate_gradient(system, "user_id", absorbed_by_movies, stars * penalty)
-        users = solved.select("user_id", "n", F.col("x").alias("b_u"))
-        known = blocks.attach(user_id=users.drop("n"))
-        effects = movie_side.fit(known.withColumn("value", F.expr("centred - b_u")))
-        return SavedModel(seen["mean"], float(penalty), effects, users)
-
-    first_effects = movie_side.fit(rows.withColumnRenamed("centred", "value"))
-    with Blocks(rows, "user_id") as blocks:
+    def search_by_user(limit: float) -> DataFrame:
         target = (_total("centred") - _total("b_i")).alias("target")
         system = per_user(first_effects, n.alias("n"), target)
         system = system.withColumn("diagonal", F.col("n") + float(penalty))
+        solved = conjugate_gradient(system, "user_id", absorbed_by_movies, limit)
+        return solved.select("user_id", "n", F.col("x").alias("b_u"))
+
+    def solve(stars: float) -> SavedModel:
+        users = _search_by_movie(blocks, movie_side, first_effects, stars * penalty)
+        if users is None:
+            users = search_by_user(stars * penalty)
+        known = blocks.attach(user_id=users.drop("n")).withColumn("value", F.expr("centred - b_u"))
+        effects = movie_side.fit(_sums_per_movie(known)).drop("total")
+        return SavedModel(seen["mean"], float(penalty), effects, users)
+
+    first_effects = movie_side.fit(_sums_per_movie(rows.withColumnRenamed("centred", "value")))
+    with Blocks(rows, "user_id", stretch=3) as blocks:
         # An error in stars also bounds the relative error, unless a value is below one star.
         model = solve(tolerance)
         effects = model.movies.select("b_i").union(model.users.select("b_u"))
@@ -78,23 +86,105 @@ def fit_joint_model(
         return model if smallest is None or smallest >= 1 else solve(tolerance * smallest / 2)
 
 
+def _search_by_movie(
+    blocks: Blocks,
+    movie_side: _MovieRidge | _MovieAndGenreRidge,
+    first_effects: DataFrame,
+    tolerance: float,
+) -> DataFrame | None:
+    """Each user's `n` and `b_u`, by the steps of `conjugate_gradient` with no state per user.
+
+    In every vector of that search, a user's entry is a sum over their ratings: of the rating times
+    one common weight, plus a term of its movie. So the weights and the movies' terms are the whole
+    state, and a step sums the users in their blocks. The result is None if these sums would be too
+    inexact, as when small groups of users repeat ratings of movies that nobody else has seen.
+    """
+    n, total = F.sum("repeats"), _total("term")
+    diagonal = n + float(movie_side.penalty)
+    of_user = (
+        (total / diagonal).alias("value"),
+        (total * total / diagonal / n).alias("energy"),
+        (F.abs(total) - ROUNDING_FLOOR * diagonal).alias("miss"),
+    )
+    weights = {"x": 0.0, "residual": 1.0, "direction": 0.0}
+    x, r, p, q = map(F.col, ("x", "residual", "direction", "product"))
+    state = first_effects.selectExpr(
+        "movie_id", "0d AS x", "-b_i AS residual", "0d AS direction", "0d AS product"
+    )
+
+    def terms(vector: str) -> DataFrame:
+        rows = blocks.attach(movie_id=state.select("movie_id", vector))
+        return rows.withColumn("term", weights[vector] * F.col("centred") + F.zeroifnull(vector))
+
+    earlier_energy, curvature, steps = float("inf"), 0.0, Steps(state.sparkSession)
+    for _ in range(MAX_STEPS + 1):
+        with steps.next():
+            rows = blocks.with_summary(
+                terms("residual"), lambda own: own.groupBy(USER).agg(*of_user), onto=blocks.attach()
+            )
+            sums, energy, worst = _residual_sums(rows)
+            if worst is None or worst <= tolerance:
+                effect = n.alias("n"), (total / diagonal).alias("b_u")
+                users = blocks.per_key(terms("x"), lambda own: own.groupBy(USER).agg(*effect))
+                return materialise(users)
+            kept = energy / earlier_energy
+            turned = {"direction": r + kept * p, "product": r - F.col("b_i") + kept * q}
+            state, seen = materialise_with(
+                state.join(movie_side.fit(sums), "movie_id")
+                .withColumns(turned)
+                .select(*state.columns, F.expr("total * b_i AS absorbed")),
+                absorbed=F.zeroifnull(F.sum("absorbed")),
+            )
+        curvature = energy - seen["absorbed"] - kept**2 * curvature
+        if not curvature > 0:
+            return None
+        step, earlier_energy = energy / curvature, energy
+        weights["direction"] = weights["residual"] + kept * weights["direction"]
+        weights["x"] += step * weights["direction"]
+        weights["residual"] -= step * weights["direction"]
+        if abs(weights["x"]) > MAX_WEIGHT:
+            return None
+        state = state.withColumns({"x": x + step * p, "residual": r - step * q}).drop("absorbed")
+    return None
+
+
+def _residual_sums(rows: DataFrame) -> tuple[DataFrame, float | None, float | None]:
+    """In one pass, the sums of `value` per movie, the total `energy` and the largest `miss`."""
+    is_overall = F.col("is_overall")
+    sums, seen = materialise_with(
+        rows.withColumn("is_overall", F.explode(F.lit([False, True])))
+        .withColumns({name: F.when(is_overall, F.col(name)) for name in ("energy", "miss")})
+        .groupBy(F.when(~is_overall, F.col("movie_id")).alias("movie_id"))
+        .agg(
+            F.sum("repeats").alias("n"),
+            _total("value").alias("total"),
+            _total("energy").alias("energy"),
+            F.max("miss").alias("miss"),
+        ),
+        energy=F.sum("energy"),
+        miss=F.max("miss"),
+    )
+    return sums.dropna(subset="movie_id").drop("energy", "miss"), seen["energy"], seen["miss"]
+
+
 def _total(column: str) -> Column:
     return F.sum(F.col(column) * F.col("repeats"))
 
 
 def _sums_per_movie(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("movie_id").agg(F.sum("repeats").alias("n"), _total("value").alias("total"))
+    sums = F.sum("repeats").alias("n"), _total("value").alias("total")
+    return materialise(rows.groupBy("movie_id").agg(*sums))
 
 
 class _MovieRidge:
-    """The exact ridge fit of a `value` on movies."""
+    """The exact ridge fit of a value on movies, from its stored `n` and `total` per movie."""
 
     def __init__(self, penalty: float):
         self.penalty = penalty
 
-    def fit(self, rows: DataFrame) -> DataFrame:
+    def fit(self, sums: DataFrame) -> DataFrame:
         effect = shrunk_mean(F.col("total"), F.col("n"), self.penalty)
-        return materialise(_sums_per_movie(rows).select("movie_id", "n", effect.alias("b_i")))
+        return sums.select("movie_id", "n", "total", effect.alias("b_i"))
 
 
 class _MovieAndGenreRidge:
@@ -126,9 +216,9 @@ class _MovieAndGenreRidge:
             entries = self.gram.toArrow().to_pandas()
             self.dense = entries.pivot(index="genre", columns="other", values="weight").fillna(0)
 
-    def fit(self, rows: DataFrame) -> DataFrame:
+    def fit(self, sums: DataFrame) -> DataFrame:
         n, total = F.col("n"), F.col("total")
-        sums = materialise(_sums_per_movie(rows).join(self.catalogue, "movie_id", "left"))
+        sums = materialise(sums.join(self.catalogue, "movie_id", "left"))
         members = sums.withColumn("genre", F.explode("genre_list"))
         targets = members.groupBy("genre").agg(
             F.sum(shrunk_mean(total, n, self.penalty)).alias("target")
@@ -141,7 +231,7 @@ class _MovieAndGenreRidge:
             priors = effects.groupBy("movie_id").agg(F.sum("x").alias("prior"))
             sums, prior = materialise(sums.join(priors, "movie_id", "left")), F.col("prior")
         effect = shrunk_mean(total + self.penalty * F.zeroifnull(prior), n, self.penalty)
-        return sums.select("movie_id", "n", effect.alias("b_i"))
+        return sums.select("movie_id", "n", "total", effect.alias("b_i"))
 
     def _solve_dense(self, targets: DataFrame) -> dict[str, float]:
         genres, given = list(self.dense.index), dict(targets.collect())

@@ -12,13 +12,15 @@ from starcast.sources.scratch import Steps, materialise, materialise_with
 # An equation that sums very many terms cannot be met more closely than this share of its size.
 ROUNDING_FLOOR = 1e-11
 
+MAX_STEPS = 500
+
 
 def conjugate_gradient(
     system: DataFrame,
     key: str,
     coupling: Callable[[DataFrame], DataFrame],
     tolerance: float,
-    max_steps: int = 500,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Solve (D - C) x = b for a symmetric positive definite D - C, adding `x` to `system`.
 

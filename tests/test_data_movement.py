@@ -313,3 +313,18 @@ def test_the_audience_regression_shuffles_no_vector_per_pair(spark, tables):
     assert of_pairs and not any({"array", "map"} & set(s.types) for s in of_pairs)
     expected = models.movie_centric_regression(spark, tables.folder)
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_a_joint_fit_writes_its_users_once(spark, tables, written):
+    with without_broadcasts(spark):
+        fit_joint_model(tables.ratings)
+    assert sum("user_id" in each and "movie_id" not in each for each in written.values()) == 1
+
+
+def test_a_joint_fit_stays_exact_for_isolated_pairs_with_many_repeats(spark):
+    repeats = [100, 1000, 10_000, 100_000]
+    pairs = spark.createDataFrame(list(enumerate(repeats)), "user_id BIGINT, n INT")
+    columns = "user_id", "user_id AS movie_id", "1d + user_id AS rating", "explode(sequence(1, n))"
+    model = fit_joint_model(pairs.selectExpr(*columns), tolerance=1e-6)
+    exact = {i: n * (1 + i - model.mean) / (2 * n + 4.75) for i, n in enumerate(repeats)}
+    assert dict(model.users.drop("n").collect()) == pytest.approx(exact, abs=1e-6)
