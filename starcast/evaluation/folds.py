@@ -15,7 +15,7 @@ from starcast.evaluation.tuning import BASELINE_GRID
 from starcast.functions.numbers import shrunk_mean
 from starcast.functions.ratings import rated, rated_on
 from starcast.models.baseline import DEFAULT_PENALTY, column_for
-from starcast.operators.blocks import USER, Blocks
+from starcast.operators.blocks import USER, Blocks, find_routes
 from starcast.operators.reshape import record
 from starcast.sources.scratch import materialise, materialise_all
 from starcast.sources.tables import PAIR
@@ -55,29 +55,27 @@ def _score_parts(rows: DataFrame, grid: Sequence[float], folds: Sequence[int] =
     Each of the `folds`, empty or not, is predicted from all the others. Without folds, each part
     is predicted from the earlier ones. There may be thousands of parts, as of calendar years.
     """
-    active = rows.groupBy("user_id", "part").count().groupBy("user_id")
-    movie_parts, user_parts = materialise_all(
-        rows.groupBy("movie_id", "part").agg(F.count("*").alias("n"), F.sum("rating").alias("sum")),
-        active.agg(F.collect_list("part").alias("parts"), F.sum("count").alias("count")),
+    movie_parts = materialise(
+        rows.groupBy("movie_id", "part").agg(F.count("*").alias("n"), F.sum("rating").alias("sum"))
     )
-    rows = rows.select(*PAIR, "rating", "part")
-    with Blocks(rows, "user_id", user_parts.drop("parts")) as blocks:
-        return materialise(_score_blocks(blocks, movie_parts, user_parts, grid, folds))
+    with Blocks(rows.select(*PAIR, "rating", "part"), "user_id") as blocks:
+        return materialise(_score_blocks(blocks, movie_parts, grid, folds))
+
+
+def _active_parts(rows: DataFrame) -> DataFrame:
+    active = rows.select(*USER, "part").distinct()
+    return active.groupBy(USER).agg(F.collect_list("part").alias("parts"))
 
 
 def _score_blocks(
-    blocks: Blocks,
-    movie_parts: DataFrame,
-    user_parts: DataFrame,
-    grid: Sequence[float],
-    folds: Sequence[int],
+    blocks: Blocks, movie_parts: DataFrame, grid: Sequence[float], folds: Sequence[int]
 ) -> DataFrame:
     """A rating is repeated for each fit that needs it, but only within the block of its user."""
     part, predicted = F.col("part"), F.col("predicted")
     is_training = part != predicted if folds else part < predicted
     # A user's effect matters only in the fits that predict some rating of theirs.
     roles = (
-        blocks.attach(user_id=user_parts.drop("count"))
+        blocks.with_summary(blocks.attach(), _active_parts)
         .withColumn("predicted", F.explode("parts"))
         .withColumn("is_test", part == predicted)
         .where(F.col("is_test") | is_training)
@@ -95,6 +93,7 @@ def _score_blocks(
         return together.withColumns(totals).dropna(subset="count")
 
     overall = movie_parts.groupBy("part").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    movie_fit, routes = ["movie_id", "predicted"], None
     if folds:
         every_fold = F.explode(F.lit(list(folds))).alias("predicted")
         reported = roles.sparkSession.range(1, numPartitions=1).select(every_fold)
@@ -102,14 +101,15 @@ def _score_blocks(
         wanted = movies.select("movie_id", every_fold, "count")
     else:
         reported = overall.select(part.alias("predicted"))
-        wanted = roles.groupBy("movie_id", "predicted").count()
+        routes = find_routes(roles, movie_fit)
+        wanted = routes[0].groupBy(movie_fit).count()
     fits = fitted(overall, reported.withColumn("count", F.lit(1)), F.isnull("predicted"))
     fits, movie_fits = materialise_all(
         fits.select("predicted", F.col("n").alias("n_train"), F.try_divide("sum", "n").alias("mu")),
         fitted(movie_parts, wanted, F.col("movie_id")),
     )
     trained = movie_fits.where("n > 0").drop("count")
-    roles = blocks.lookup(roles, trained, ["movie_id", "predicted"])
+    roles = blocks.lookup(roles, trained, movie_fit, known=routes)
     roles = roles.join(F.broadcast(fits), "predicted", "left")
     per_user = blocks.per_key(roles, lambda own: _user_errors(own, grid))
     return _part_errors(per_user.unionByName(fits, allowMissingColumns=True), grid)

@@ -328,3 +328,10 @@ def test_a_joint_fit_stays_exact_for_isolated_pairs_with_many_repeats(spark):
     model = fit_joint_model(pairs.selectExpr(*columns), tolerance=1e-6)
     exact = {i: n * (1 + i - model.mean) / (2 * n + 4.75) for i, n in enumerate(repeats)}
     assert dict(model.users.drop("n").collect()) == pytest.approx(exact, abs=1e-6)
+
+
+def test_a_backtest_finds_each_users_years_in_place(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        evaluation.yearly_backtest(spark, tables.folder)
+    by_user = [s for s in shuffles if "user_id" in s.columns and "movie_id" not in s.columns]
+    assert shuffles and not any({"part", "parts"} & set(s.columns) for s in by_user)
