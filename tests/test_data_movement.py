@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation import queries as evaluation
 from starcast.models import queries as models
+from starcast.models.baseline import fit_baseline
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
@@ -335,3 +336,19 @@ def test_a_backtest_finds_each_users_years_in_place(spark, tables):
         evaluation.yearly_backtest(spark, tables.folder)
     by_user = [s for s in shuffles if "user_id" in s.columns and "movie_id" not in s.columns]
     assert shuffles and not any({"part", "parts"} & set(s.columns) for s in by_user)
+
+
+def copies_of_ratings(written):
+    """The files of each written table that has a row per rating."""
+    paths = [path for path, columns in written.items() if {*PAIR, "rating"} <= set(columns)]
+    return [list(Path(path.removeprefix("file:")).glob("*.parquet")) for path in paths]
+
+
+def test_scratch_copies_take_a_few_bytes_per_rating(spark, written):
+    ratings = spark.range(50_000, numPartitions=1).selectExpr(
+        "id DIV 7 AS user_id", "hash(id) % 500L AS movie_id", "pmod(hash(-id), 10) / 2 AS rating"
+    )
+    with without_broadcasts(spark):
+        fit_baseline(ratings).attach(ratings)
+    sizes = [sum(file.stat().st_size for file in files) for files in copies_of_ratings(written)]
+    assert len(sizes) == 2 and max(sizes) < 3.5 * 50_000
