@@ -18,6 +18,7 @@ from starcast.models.baseline import AdditiveModel, fit_baseline
 from starcast.models.genre import add_genre_effects, genre_trait
 from starcast.models.rate import add_rate_effect, bucket_tally, bucket_trait
 from starcast.session import concurrently
+from starcast.sources.tables import PAIR
 
 MODEL_NAMES = ("baseline", "baseline_reg", "genre", "genre_reg", "rate", "rate_reg")
 
@@ -56,6 +57,7 @@ def rank_models(
     `n_scored` makes visible.
     """
     spark = train.sparkSession
+    train, test = (rows.select(*PAIR, "rating") for rows in (train, test))
     traits = [bucket_trait(as_of_year), genre_trait()]
     penalties = [0.0, *baseline_grid, *rate_grid]
     baseline = fit_baseline(train, penalties, movies, traits, [bucket_tally()])

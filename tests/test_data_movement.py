@@ -352,3 +352,10 @@ def test_scratch_copies_take_a_few_bytes_per_rating(spark, written):
         fit_baseline(ratings).attach(ratings)
     sizes = [sum(file.stat().st_size for file in files) for files in copies_of_ratings(written)]
     assert len(sizes) == 2 and max(sizes) < 3.5 * 50_000
+
+
+def test_the_leaderboard_writes_its_user_effects_once_and_no_times(spark, tables, written):
+    with without_broadcasts(spark):
+        plans.model_leaderboard(spark, tables.folder)
+    counts = Counter(name for columns in written.values() for name in columns)
+    assert (counts["b_u_4_75"], counts["rated_at"]) == (1, 0)
