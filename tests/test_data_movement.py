@@ -359,3 +359,9 @@ def test_the_leaderboard_writes_its_user_effects_once_and_no_times(spark, tables
         plans.model_leaderboard(spark, tables.folder)
     counts = Counter(name for columns in written.values() for name in columns)
     assert (counts["b_u_4_75"], counts["rated_at"]) == (1, 0)
+
+
+def test_taste_profiles_shuffle_the_ratings_once(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        materialise(recommend.user_genre_profiles(spark, tables.folder))
+    assert sum("rating" in s.columns for s in shuffles) == 1
