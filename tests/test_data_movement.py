@@ -19,7 +19,7 @@ from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS, SLOPE_ONE_PREDICTIONS
-from starcast.operators import coratings
+from starcast.operators import coratings, joins
 from starcast.operators.blocks import BLOCK, USER, Blocks
 from starcast.operators.coratings import WorkLimits
 from starcast.operators.nearest import SearchSettings
@@ -365,3 +365,15 @@ def test_taste_profiles_shuffle_the_ratings_once(spark, tables):
     with planned_shuffles(spark) as shuffles:
         materialise(recommend.user_genre_profiles(spark, tables.folder))
     assert sum("rating" in s.columns for s in shuffles) == 1
+
+
+def test_a_large_batch_is_scored_in_tasks_of_a_bounded_size(spark, tables, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200, raising=False)
+    baseline = fit_baseline(tables.ratings)
+    rows = spark.range(4000, numPartitions=2).selectExpr("id AS user_id", "id % 997 AS movie_id")
+    with shuffle_loads(spark, tasks=2) as loads:
+        scored = materialise(baseline.predict(rows, 4.75))
+    of_rows = [load for load in loads if sum(load) == 4000]
+    assert len(of_rows) == 2 and max(map(max, of_rows)) < 400
+    assert [len(load) for load in loads].count(20) == 4
+    assert_same_rows(scored.toArrow(), baseline.predict(rows, 4.75).toArrow())
