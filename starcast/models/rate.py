@@ -81,8 +81,10 @@ def fit_rate_model(
     as_of_year: int = AS_OF_YEAR,
 ) -> RateModel:
     """Fit movie, user and bucket effects in turn, all three shrunk by the same penalty."""
-    bucket = bucket_trait(as_of_year)
-    baseline = fit_baseline(ratings, penalties, movies, [bucket], [bucket_tally()])
+    # A title can be thousands of characters long, so only its year enters the join.
+    ages = movies.select("movie_id", (as_of_year - release_year()).alias("age"))
+    bucket = rate_bucket(F.col("movie_n"), F.col("age")).alias("bucket")
+    baseline = fit_baseline(ratings, penalties, ages, [bucket], [bucket_tally()])
     return add_rate_effect(baseline, baseline.penalties)
 
 

@@ -377,3 +377,9 @@ def test_a_large_batch_is_scored_in_tasks_of_a_bounded_size(spark, tables, monke
     assert len(of_rows) == 2 and max(map(max, of_rows)) < 400
     assert [len(load) for load in loads].count(20) == 4
     assert_same_rows(scored.toArrow(), baseline.predict(rows, 4.75).toArrow())
+
+
+def test_the_final_validation_sorts_no_titles(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        plans.validate_final(spark, tables.folder)
+    assert shuffles and not any("title" in s.columns for s in shuffles)
