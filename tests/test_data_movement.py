@@ -383,3 +383,14 @@ def test_the_final_validation_sorts_no_titles(spark, tables):
     with planned_shuffles(spark) as shuffles:
         plans.validate_final(spark, tables.folder)
     assert shuffles and not any("title" in s.columns for s in shuffles)
+
+
+def test_a_fit_spreads_a_heavy_user_without_counting_every_user(spark):
+    ratings = spark.range(9000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, -1, id) AS user_id", "id % 499 AS movie_id", "1d + id % 5 AS rating"
+    )
+    with shuffle_loads(spark) as loads:
+        users = fit_baseline(ratings).users
+    assert Counter(row.user_n for row in users.collect()) == {1: 6000, 3000: 1}
+    heavy, light = sorted((load for load in loads if sum(load) in (3000, 6000)), key=sum)
+    assert max(heavy) < 2 * 3000 / len(light) and max(map(sum, loads)) == 6000
