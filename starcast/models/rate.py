@@ -20,6 +20,7 @@ from starcast.models.baseline import (
 )
 from starcast.operators.reshape import add_up
 from starcast.sources.scratch import materialise
+from starcast.sources.tables import PAIR
 
 # The penalty that jobs use for this model when they do not tune one.
 DEFAULT_RATE_PENALTY = 4.0
@@ -84,7 +85,8 @@ def fit_rate_model(
     # A title can be thousands of characters long, so only its year enters the join.
     ages = movies.select("movie_id", (as_of_year - release_year()).alias("age"))
     bucket = rate_bucket(F.col("movie_n"), F.col("age")).alias("bucket")
-    baseline = fit_baseline(ratings, penalties, ages, [bucket], [bucket_tally()])
+    rows = ratings.select(*PAIR, "rating")
+    baseline = fit_baseline(rows, penalties, ages, [bucket], [bucket_tally()])
     return add_rate_effect(baseline, baseline.penalties)
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from starcast.models.factors import fit_factor_model
 from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
+from starcast.models.rate import fit_rate_model
 from starcast.models.slope_one import slope_one_predictions
 from starcast.models.sql import NEIGHBOURHOOD_PREDICTIONS, SLOPE_ONE_PREDICTIONS
 from starcast.operators import coratings, joins
@@ -394,3 +396,14 @@ def test_a_fit_spreads_a_heavy_user_without_counting_every_user(spark):
     assert Counter(row.user_n for row in users.collect()) == {1: 6000, 3000: 1}
     heavy, light = sorted((load for load in loads if sum(load) in (3000, 6000)), key=sum)
     assert max(heavy) < 2 * 3000 / len(light) and max(map(sum, loads)) == 6000
+
+
+def test_the_rate_model_copies_its_ratings_to_short_files_without_times(spark, tables, written):
+    ratings = spark.range(600_000, numPartitions=1).selectExpr(
+        "id % 100 AS user_id", "id % 31 AS movie_id", "1d + id % 5 AS rating", "id AS rated_at"
+    )
+    with without_broadcasts(spark):
+        fit_rate_model(ratings, tables.movies)
+    (files,) = copies_of_ratings(written)
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [100_000, 500_000]
+    assert pq.read_schema(files[0]).names == [*PAIR, "rating"]
