@@ -44,7 +44,9 @@ class Tuned(Generic[Model]):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`rows` with the chosen penalty as `lam`, and `pred`."""
-        return self.model.predict(rows.withColumn("lam", F.lit(self.penalty)), self.penalty)
+        lam = {"lam": F.lit(self.penalty)}
+        predicted = self.model.predict(rows, self.penalty).withColumns(lam)
+        return predicted.select(*rows.withColumns(lam).columns, "pred")
 
 
 def tuning_curve(

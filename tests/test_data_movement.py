@@ -407,3 +407,10 @@ def test_the_rate_model_copies_its_ratings_to_short_files_without_times(spark, t
     (files,) = copies_of_ratings(written)
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [100_000, 500_000]
     assert pq.read_schema(files[0]).names == [*PAIR, "rating"]
+
+
+def test_tuned_predictions_carry_no_penalty_through_their_joins(spark, tables):
+    with planned_shuffles(spark) as shuffles:
+        predicted = materialise(models.predict_rate_reg(spark, tables.folder))
+    assert shuffles and not any("lam" in s.columns for s in shuffles)
+    assert predicted.columns == [*tables.probe.columns, "lam", "pred"]
