@@ -25,7 +25,7 @@ from starcast.models.baseline import (
     column_for,
     fit_baseline,
 )
-from starcast.operators.joins import lookup
+from starcast.operators.joins import fits_broadcast, lookup
 from starcast.sources.scratch import materialise
 
 
@@ -161,6 +161,12 @@ def add_genre_effects(
 
 
 def with_genres_listed(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows whose movie has a genre string, which are those that a genre model applies to."""
+    """The rows whose movie has a genre string, which are those that a genre model applies to.
+
+    The other movies are usually few enough to broadcast, even when the catalogue is not.
+    """
     listed = movies.where(has_genre_string()).select("movie_id")
-    return lookup(rows, listed, "movie_id", "semi").select(rows.columns)
+    if fits_broadcast(listed) or rows.isStreaming:
+        return lookup(rows, listed, "movie_id", "semi").select(rows.columns)
+    others = materialise(rows.select("movie_id").distinct().join(listed, "movie_id", "anti"))
+    return lookup(rows.dropna(subset="movie_id"), others, "movie_id", "anti").select(rows.columns)

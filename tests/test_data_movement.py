@@ -15,6 +15,7 @@ from starcast.models.baseline import fit_baseline
 from starcast.models.boltzmann import fit_boltzmann_machine
 from starcast.models.cells import distinct_pairs
 from starcast.models.factors import fit_factor_model
+from starcast.models.genre import with_genres_listed
 from starcast.models.implicit_offsets import fit_implicit_offsets
 from starcast.models.joint import fit_joint_model
 from starcast.models.neighbourhood import fit_neighbourhood_model
@@ -32,6 +33,7 @@ from starcast.plans.folding import store_foldable_model
 from starcast.recommend import queries as recommend
 from starcast.recommend.implicit import fit_viewing_model
 from starcast.recommend.sql import SIMILAR_MOVIES
+from starcast.session import overridden
 from starcast.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialise, materialise_all
 from starcast.sources.store import Store
 from starcast.sources.tables import PAIR, Tables
@@ -414,3 +416,13 @@ def test_tuned_predictions_carry_no_penalty_through_their_joins(spark, tables):
         predicted = materialise(models.predict_rate_reg(spark, tables.folder))
     assert shuffles and not any("lam" in s.columns for s in shuffles)
     assert predicted.columns == [*tables.probe.columns, "lam", "pred"]
+
+
+def test_rows_are_not_shuffled_to_find_those_with_genres(spark, capsys):
+    movies = spark.range(100_000).selectExpr("id AS movie_id", "if(id = 3, NULL, 'War') AS genres")
+    rows = spark.range(-2, 6).selectExpr("id AS user_id", "nullif(id, 1) AS movie_id")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        listed = with_genres_listed(rows, materialise(movies))
+        listed.explain()
+        assert sorted(listed.collect()) == [(i, i) for i in (0, 2, 4, 5)]
+    assert "hashpartitioning" not in capsys.readouterr().out
