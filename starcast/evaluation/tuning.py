@@ -25,6 +25,7 @@ from starcast.models.baseline import (
 )
 from starcast.models.rate import RateModel, fit_rate_model
 from starcast.operators.reshape import ranked_summary_rows, record
+from starcast.sources.tables import PAIR
 
 # The penalties that are tried for each model.
 BASELINE_GRID = (4.75, 4.77, 4.79, 4.81, 4.83, 4.85)
@@ -113,6 +114,7 @@ def search_penalty(
     search takes one sweep instead of a fit per step, and finds the global minimum. The reported
     error comes from a real fit at the penalty found.
     """
+    test = test.select(*PAIR, "rating")
     ends = np.log1p([low, high])
     places = np.interp(np.polynomial.chebyshev.chebpts2(nodes), [-1, 1], ends)
     sweep = tuned_baseline(train, test, np.expm1(places).tolist())
@@ -126,7 +128,7 @@ def search_penalty(
         best = float(np.clip(np.expm1(fine[np.argmin(smooth(fine))]), low, high))
 
     totals = sweep.model.movies.select("movie_id", "movie_n", "movie_total")
-    result = tuning_curve(fit_from_totals(train, totals, [best]), test)
+    result = tuning_curve(fit_from_totals(train, totals, [best], blocks=sweep.model.blocks), test)
     return result.select("n_scored", F.when(F.col("n_scored") > 0, best).alias("lam"), "rmse")
 
 

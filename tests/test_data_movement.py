@@ -426,3 +426,10 @@ def test_rows_are_not_shuffled_to_find_those_with_genres(spark, capsys):
         listed.explain()
         assert sorted(listed.collect()) == [(i, i) for i in (0, 2, 4, 5)]
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_the_penalty_search_routes_its_ratings_once(spark, tables, written):
+    with without_broadcasts(spark):
+        found = evaluation.search_lambda(spark, tables.folder).toArrow()
+    assert sum("_mask" in columns for columns in written.values()) == 1
+    assert_same_rows(found, evaluation.search_lambda(spark, tables.folder).toArrow())
